@@ -1,0 +1,80 @@
+"""File operations through the session's Hadoop configuration, so they work wherever Spark can read."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from casemart.errors import MissingInputError
+
+
+class Location:
+    """A path on any file system that the session knows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        """Whether the path, which may be a glob pattern, names anything."""
+        return bool(self._fs.globStatus(self._path))
+
+    def require(self, what: str) -> None:
+        """Stop with a plain message if the path names nothing."""
+        if not self.exists():
+            raise MissingInputError(f"No {what} found at {self}.")
+
+    def last_match(self) -> "Location | None":
+        """The match of this glob pattern that sorts last."""
+        matches = self._fs.globStatus(self._path)
+        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
+
+    def first_data_file(self) -> "Location | None":
+        """Some file at or under this path, leaving out hidden names as Spark does."""
+        for match in self._fs.globStatus(self._path) or ():
+            if match.isFile():
+                return Location(self._spark, match.getPath().toString())
+            found = Location(self._spark, f"{match.getPath().toString()}/[^_.]*").first_data_file()
+            if found:
+                return found
+        return None
+
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Location") -> bool:
+        """Rename this path, unless the target exists. Tells whether it did."""
+        return not self._fs.exists(target._path) and self._fs.rename(self._path, target._path)
+
+    def create(self, content: bytes) -> bool:
+        """Make the file appear whole, unless it exists. Tells whether it did."""
+        draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return draft.move_to(self)
+
+
+class TemporaryFolder(Location):
+    """A newly made folder with a unique name. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/casemart-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,0 +1,57 @@
+"""Intermediate tables on shared storage, which outlive any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casemart.errors import ConfigurationError
+from casemart.sources.filesystem import TemporaryFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return f"file:{tempfile.gettempdir()}"
+    raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+
+
+class Scratch:
+    """A private folder under the shared one.
+
+    It lasts until the application ends, because a lazy result may still read from it. A job that is done
+    with its intermediate tables sooner uses it in a `with` block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = TemporaryFolder(spark, shared_folder(spark))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._root.remove()
+
+    def new_path(self) -> str:
+        """A path that nothing has used yet."""
+        return f"{self._root}/{uuid4().hex}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and read them back: computed once, with no lineage, and of known size."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the application ends."""
+    return Scratch(spark).new_path()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """`rows` as a written table that lasts until the application ends."""
+    return Scratch(rows.sparkSession).materialize(rows)

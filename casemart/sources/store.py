@@ -1,0 +1,158 @@
+"""A folder of Parquet tables that change together or not at all.
+
+Plain Parquet has no transactions, and overwriting a table shows readers half of it. So every write goes to
+a new folder, and a small numbered commit file then says which folders make up each table:
+
+    <root>/<table>/<write id>/part-*.parquet
+    <root>/commits/0000000001.json
+
+A job that fails before its commit leaves no trace that a reader can see. Nothing is ever overwritten or
+deleted, so a reader keeps a consistent version for as long as it needs.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from casemart.errors import ConcurrentCommitError, MissingInputError
+from casemart.sources.filesystem import Location
+
+
+@dataclass(frozen=True)
+class Batch:
+    """What makes a load repeatable: a name, and for a stream the number of the micro-batch."""
+
+    name: str
+    number: int = 0
+
+
+@dataclass(frozen=True)
+class Version:
+    """The content of one commit file.
+
+    `folders` and `schemas` describe each table, and `batches` holds the last number applied under each batch
+    name. `state` is carried from version to version, whereas `notes` describe this commit alone.
+    """
+
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+    state: dict[str, Any] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def __contains__(self, table: str) -> bool:
+        return table in self.folders
+
+    def includes(self, batch: Batch) -> bool:
+        return batch.number <= self.batches.get(batch.name, -1)
+
+
+class TableStore:
+    """The tables under `root`. Any number of jobs may read them while one writes."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(Location(spark, root))
+
+    def latest(self) -> Version:
+        """The version that readers see now; number 0, without tables, if nothing was ever committed."""
+        commit = self._commit_file("*").last_match()
+        return Version(**json.loads(commit.read_bytes())) if commit else Version()
+
+    def version(self, number: int) -> Version:
+        """An earlier version, which stays readable."""
+        commit = self._commit_file(f"{number:010d}")
+        commit.require(f"version {number}")
+        return Version(**json.loads(commit.read_bytes()))
+
+    def read(self, table: str, version: Version | None = None) -> DataFrame:
+        """A table as of `version`, by default the latest."""
+        version = version or self.latest()
+        if table not in version:
+            raise MissingInputError(f"No table {table} found at {self.root}.")
+        return self.read_folders(version.folders[table], StructType.fromJson(version.schemas[table]))
+
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Folders are relative to the root, so that a store can be moved; adopted ones are full URIs."""
+        paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write rows where no reader looks yet."""
+        folder = f"{table}/{uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return folder
+
+    def publish(self, version: Version) -> None:
+        """Make `version` the one that readers see."""
+        if not self._commit_file(f"{version.number:010d}").create(json.dumps(asdict(version)).encode()):
+            raise ConcurrentCommitError(f"Another job committed version {version.number} of {self.root} first.")
+
+    def begin(self) -> "Change":
+        """Start a change on top of the latest version."""
+        return Change(self, self.latest())
+
+    def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace one table whole, and return it as stored."""
+        change = self.begin()
+        stored = change.replace(table, rows, partition_by)
+        change.commit(f"save {table}")
+        return stored
+
+    def _commit_file(self, name: str) -> Location:
+        return Location(self.spark, f"{self.root}/commits/{name}.json")
+
+
+class Change:
+    """Writes that become visible together on `commit`. Different tables may be written from different threads."""
+
+    def __init__(self, store: TableStore, base: Version):
+        self.store = store
+        self.base = base
+        self.state = dict(base.state)
+        self._folders = dict(base.folders)
+        self._schemas = dict(base.schemas)
+
+    @property
+    def is_empty(self) -> bool:
+        return self._folders == self.base.folders
+
+    def stored(self, table: str) -> DataFrame | None:
+        """A table as it was when the change began, if it existed."""
+        return self.store.read(table, self.base) if table in self.base else None
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return those rows as written."""
+        return self._add(table, self.store.write_folder(table, rows), rows.schema, self._folders.get(table, []))
+
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table, and return them as written."""
+        return self._add(table, self.store.write_folder(table, rows, partition_by), rows.schema, kept=[])
+
+    def adopt(self, table: str, path: str, schema: StructType) -> None:
+        """Make existing Parquet files the whole table. They are not copied, and will never be changed."""
+        location = Location(self.store.spark, path)
+        location.require(f"files for table {table}")
+        self._folders[table], self._schemas[table] = [str(location)], schema.jsonValue()
+
+    def commit(self, operation: str, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> Version:
+        """Publish the writes, and with them the fact that `batch` has been applied."""
+        about = {"operation": operation, "committed_at": datetime.now(UTC).isoformat(), **(notes or {})}
+        batches = dict(self.base.batches)
+        if batch:
+            about["batch"] = asdict(batch)
+            batches[batch.name] = batch.number
+        version = Version(self.base.number + 1, self._folders, self._schemas, batches, self.state, about)
+        self.store.publish(version)
+        return version
+
+    def _add(self, table: str, folder: str, schema: StructType, kept: list[str]) -> DataFrame:
+        self._folders[table], self._schemas[table] = [*kept, folder], schema.jsonValue()
+        return self.store.read_folders([folder], schema)
