@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import date_key, parse_day
-from casemart.functions.text import clean
+from casemart.functions.text import clean, clean_all
 from casemart.model import (
     AGE_TEXT,
     CLASSIFICATION,
@@ -46,10 +46,10 @@ def _aspects() -> dict[str, Column]:
     return {
         **{role.event: date_key(parse_day(role.column)) for role in OPENING_DATES},
         "neighbourhood": F.xxhash64(clean("bairro")),
-        "patient": F.xxhash64(*map(clean, PATIENT.attributes)),
-        "tests": F.xxhash64(*map(clean, EXAM.attributes)),
-        "symptoms": F.xxhash64(*map(clean, CLINICAL.attributes)),
-        "follow_up": F.xxhash64(*map(clean, CLASSIFICATION.attributes), *closing_days),
+        "patient": F.xxhash64(clean_all(PATIENT.attributes)),
+        "tests": F.xxhash64(clean_all(EXAM.attributes)),
+        "symptoms": F.xxhash64(clean_all(CLINICAL.attributes)),
+        "follow_up": F.xxhash64(clean_all(CLASSIFICATION.attributes), *closing_days),
     }
 
 
@@ -60,12 +60,12 @@ def link_cases(extract: DataFrame) -> DataFrame:
     on which they disagree.
     """
     aspects = _aspects()
-    person = [clean(column) for column in PERSON]
+    person = clean_all(PERSON)
     entries = materialize(
         spread(extract, ORDER).select(
             ORDER,
-            F.xxhash64(*person).alias("person"),
-            F.array_contains(F.array(*person), UNKNOWN).alias("is_anonymous"),
+            F.xxhash64(person).alias("person"),
+            F.array_contains(person, UNKNOWN).alias("is_anonymous"),
             *(value.alias(name) for name, value in aspects.items()),
         )
     )

@@ -67,19 +67,22 @@ def symptom_clusters(extract: DataFrame, k: int = 5, seed: int = 0) -> DataFrame
     if combinations:
         masks, cases = np.array(combinations).T
         points = (masks[:, None] >> np.arange(len(SYMPTOMS))) & 1
-        labels, distances = _weighted_k_means(points, cases, min(k, len(points)), seed)
+        by_fever_and_cough = 2 * points[:, SYMPTOMS.index("febre")] + points[:, SYMPTOMS.index("tosse")]
+        labels, distances = _weighted_k_means(points, cases, min(k, len(points)), by_fever_and_cough, seed)
         patterns = ("".join(map(str, point)) for point in points)
         rows = zip(patterns, cases.tolist(), labels.tolist(), distances.tolist(), strict=True)
     return literal_table(extract.sparkSession, rows, "pattern string, cases long, cluster int, distance double")
 
 
-def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, baseline: np.ndarray, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The best of several runs of Lloyd's algorithm: each point's label and squared distance from its mean.
 
-    One run starts from the groups that the first two coordinates define, so the result is never worse than those.
+    One run starts from the `baseline` labels, so the result is never worse than those.
     """
     generator = np.random.default_rng(seed)
-    starts = [(2 * points[:, 0] + points[:, 1]) % k]
+    starts = [baseline % k]
     for _ in range(_RANDOM_STARTS):
         centres = generator.choice(points, k, replace=False, p=weights / weights.sum())
         starts.append(_squared_distances(points, centres).argmin(axis=1))

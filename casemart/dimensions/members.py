@@ -60,11 +60,8 @@ def _member_columns(dimension: Dimension) -> list[Column]:
 
 
 def sightings(identified: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """One row per identified row and dimension: the member and `src_order`.
-
-    Each branch of the union reads only its own columns, so columnar input is still read once.
-    """
-    return union_all(identified.select(*_member_columns(dimension), ORDER) for dimension in dimensions)
+    """One row per identified row and dimension: the member and `src_order`."""
+    return identified.select(F.inline(F.array(*(F.struct(*_member_columns(d)) for d in dimensions))), ORDER)
 
 
 def match_members(identified: DataFrame, stored: Mapping[Dimension, DataFrame | None]) -> DataFrame:
@@ -89,8 +86,8 @@ def assign_keys(matched: DataFrame, usage: Mapping[str, KeyUsage]) -> DataFrame:
     """Give matched members a `member_key` and `is_new`. New ones continue their dimension's keys as first seen."""
     next_keys = F.create_map(*(F.lit(part) for table, keys in usage.items() for part in (table, keys.next_key)))
     stored_key = F.col("stored_key")
-    numbered = dense_ids(matched.where(stored_key.isNull()), "first_seen", "_rank", start=0, within=["dimension"])
-    new = numbered.withColumn("member_key", F.col("_rank") + F.element_at(next_keys, F.col("dimension")))
+    numbered = dense_ids(matched.where(stored_key.isNull()), "first_seen", "_rank", within=["dimension"])
+    new = numbered.withColumn("member_key", F.col("_rank") - 1 + F.element_at(next_keys, F.col("dimension")))
     known = matched.where(stored_key.isNotNull()).withColumn("member_key", stored_key)
     columns = [*MEMBER, "member_key", "n_rows", stored_key.isNull().alias("is_new")]
     return known.select(columns).unionByName(new.select(columns))

@@ -6,7 +6,6 @@ from casemart.dataset import Dataset
 from casemart.dimensions.history import reclassifications, repair_history, version_changes
 from casemart.dimensions.members import assign_keys, attach_keys, growth, key_usage, match_members, stored_key_map
 from casemart.model import DIMENSIONS, LOCATION, ORDER
-from casemart.operators.sizing import spread
 from casemart.sources.scratch import materialize
 from casemart.staging.conform import identify
 
@@ -15,7 +14,7 @@ def surrogate_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dimension keys of each notification; -1 shows a member that the warehouse does not know yet."""
     data = Dataset(spark, folder)
     key_maps = {dimension: stored_key_map(data.stored(dimension.table), dimension) for dimension in DIMENSIONS}
-    keyed = attach_keys(identify(spread(data.extract(), ORDER), data.regions()), key_maps)
+    keyed = attach_keys(identify(data.extract(), data.regions()), key_maps)
     return keyed.select(ORDER, *(dimension.foreign_key for dimension in DIMENSIONS))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casemart.functions.text import clean
+from casemart.functions.text import clean_all, quoted
 
 # Cleaned values are upper case, so lower-case letters are free to serve as placeholders. That lets a
 # key be escaped once as a whole instead of once per column.
@@ -23,7 +23,7 @@ def natural_key(columns: Sequence[str]) -> Column:
 
     Bars and backslashes inside a value get a backslash, so different values never share a key.
     """
-    joined = F.concat_ws(_SEPARATOR, *map(clean, columns))
+    joined = F.concat_ws(_SEPARATOR, clean_all(columns))
     return _replace(joined, ("\\", "\\\\"), ("|", "\\|"), (_SEPARATOR, "|"))
 
 
@@ -35,11 +35,11 @@ def split_natural_key(key: str) -> Column:
 
 def content_digest(columns: Sequence[str]) -> Column:
     """32 bytes that stand for the cleaned columns, so that wide rows need not be shuffled to be compared."""
-    return F.unhex(F.sha2(F.concat_ws(_SEPARATOR, *map(clean, columns)), 256))
+    return F.unhex(F.sha2(F.concat_ws(_SEPARATOR, clean_all(columns)), 256))
 
 
 def raw_digest(columns: Sequence[str]) -> Column:
     """Like `content_digest`, for the columns exactly as they are; null differs from every text."""
     # The bytes FE and FF occur in no UTF-8 text, so they can mark nulls and column boundaries.
-    values = ", ".join(f"coalesce(`{column}`, string(X'FE'))" for column in columns)
+    values = ", ".join(f"coalesce({quoted(column)}, string(X'FE'))" for column in columns)
     return F.unhex(F.sha2(F.expr(f"concat_ws(string(X'FF'), {values})"), 256))

@@ -1,6 +1,8 @@
 """Cleaning of free text."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.model import UNKNOWN
@@ -8,50 +10,53 @@ from casemart.model import UNKNOWN
 # The white space of Latin-1. Spark's plain `trim` would leave tabs and no-break spaces behind.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
 
-# The notification form's stock answers, commonest first. They fill most cells of an extract, and
-# recognising them is several times cheaper than Unicode trimming and case mapping. The list only
-# affects speed: any other value is cleaned the long way.
-_STOCK_ANSWERS = (
-    "Não",
-    "Sim",
-    "Não Informado",
-    "Ignorado",
-    "Não se aplica",
-    "Negativo",
-    "Positivo",
-    "Laboratorial",
-    "Encerrado",
-    "Cura",
-    "Descartados",
-    "Confirmados",
-    "F",
-    "M",
-)
+# The form's stock answers fill most cells of an extract. Looking them up, instead of trimming and case-mapping
+# them as Unicode, halves the cost of cleaning. The list affects nothing but speed.
+_STOCK_ANSWERS = ("Não", "Sim", "Não Informado", "Ignorado", "Não se aplica")
 _STOCK_ANSWER_MAP = "str_to_map('{}')".format(",".join(f"{answer}:{answer.upper()}" for answer in _STOCK_ANSWERS))
 
 _RANK_WITHOUT_NUMBER = 999.0
 
 
-def _folded_sql(column: str) -> str:
-    return f"coalesce({_STOCK_ANSWER_MAP}[`{column}`], upper(btrim(`{column}`, '{WHITE_SPACE}')), '')"
+def quoted(column: str) -> str:
+    """A column name as it must be written in SQL."""
+    return "`{}`".format(column.replace("`", "``"))
+
+
+def _clean_sql(value: str) -> str:
+    has_content = f"trim(LEADING '{WHITE_SPACE}' FROM {value}) != ''"
+    folded = f"upper(btrim({value}, '{WHITE_SPACE}'))"
+    return f"coalesce({_STOCK_ANSWER_MAP}[{value}], if({has_content}, {folded}, '{UNKNOWN}'))"
 
 
 def clean(column: str) -> Column:
     """The column without outer white space and in upper case; null or blank becomes the unknown marker."""
-    # Naming the folded value twice makes it a common subexpression, which Spark evaluates once, in a
-    # method of its own. Forty of them inlined in one method would be too long for the JIT compiler.
-    folded = _folded_sql(column)
-    return F.expr(f"concat({folded}, if({folded} = '', '{UNKNOWN}', ''))")
+    return F.expr(_clean_sql(quoted(column)))
+
+
+def clean_all(columns: Sequence[str]) -> Column:
+    """The cleaned values of many columns, as an array.
+
+    This is one loop, where `clean` on each column would be unrolled. Dozens of them make a generated method too
+    long for the JVM to compile, which then runs at half the speed.
+    """
+    return F.expr(f"transform(array({', '.join(map(quoted, columns))}), raw -> {_clean_sql('raw')})")
+
+
+def clean_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The table with `columns` cleaned in place."""
+    cleaned = {column: f"get(_cleaned, {i}) AS {quoted(column)}" for i, column in enumerate(columns)}
+    return table.withColumn("_cleaned", clean_all(columns)).selectExpr(*(cleaned.get(c, quoted(c)) for c in table.columns))
 
 
 def cleans_to(column: str, *answers: str) -> Column:
-    """Whether the trimmed, upper-cased column is one of `answers`. Never null."""
-    return F.expr(_folded_sql(column)).isin(*answers)
+    """Whether the cleaned column is one of `answers`. Never null."""
+    return clean(column).isin(*answers)
 
 
 def upper(column: str) -> Column:
     """The column in upper case, padding included."""
-    return F.expr(f"coalesce({_STOCK_ANSWER_MAP}[`{column}`], upper(`{column}`))")
+    return F.expr(f"coalesce({_STOCK_ANSWER_MAP}[{quoted(column)}], upper({quoted(column)}))")
 
 
 def first_number(label: str) -> Column:

@@ -66,9 +66,11 @@ def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id
         return rows.join(lookup.table, list(lookup.on), lookup.how)
     hot = F.broadcast(literal_table(rows.sparkSession, slices.items(), "_key_hash long, _slices int"))
     n_slices = F.coalesce("_slices", F.lit(1))
+    # Equal keys of different types would hash differently.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in lookup.on))
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*lookup.on)).join(hot, "_key_hash", "left")
+        return side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
 
     dealt = with_slices(rows).select(*rows.columns, F.pmod(F.hash(row_id), n_slices).alias("_salt"))
     copied = with_slices(lookup.table).select(

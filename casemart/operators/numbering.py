@@ -1,67 +1,79 @@
 """Running sums and gap-free ids over a whole table, without sorting it in one task.
 
-Rows are ordered by a unique 64-bit integer. Dropping its low bits cuts the rows into blocks, and dropping
-more cuts the blocks into sections. A row's running sum is its sum within the block, plus the earlier blocks
-of its section, plus the earlier sections. Because the integers are unique, no window sees more than 2^18
-rows, 2^23 block totals or 2^23 section totals, however they are distributed. Nothing is sampled, so a task
-that is run again gives the same numbers.
+Rows are ordered by a unique 64-bit integer, and dropping its low bits cuts them into blocks. A row's running sum
+is its sum within the block plus the total of all earlier blocks. Because the integers are unique, no block exceeds
+2^18 rows, however they are distributed. Nothing is sampled, so a task that is run again gives the same numbers.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 18
-_SECTION_BITS = 23
+from casemart.operators.literals import literal_table
+from casemart.sources.scratch import materialize
 
+BLOCK_BITS = 18
+# Up to this many block totals are added up in memory. More are themselves summed block by block.
+MAX_BLOCKS_IN_MEMORY = 20_000
 
-def running_sums(
-    rows: DataFrame,
-    order: str,
-    sums: Mapping[str, Column],
-    within: Sequence[str] = (),
-    counted_in: DataFrame | None = None,
-) -> DataFrame:
-    """Add one column per entry of `sums`: that value summed over this and all earlier rows of the group.
 
-    `order` must be unique within a group; it, the `within` columns and the values must not be null. The
-    block totals take a second pass, over `counted_in` if that is a cheaper table with the same rows.
+class RunningSums:
+    """Sums of some values over each row and all earlier ones of its group, in two passes.
+
+    Creating the object makes the first pass, which reads only the columns involved. `order` must be unique within
+    a group, groups must be few, and nothing involved may be null.
     """
-    derived = {"_block": F.shiftright(F.col(order).cast("long"), _BLOCK_BITS), **sums}
-    counted = (rows if counted_in is None else counted_in).withColumns(derived)
-    block_keys, section_keys = [*within, "_block"], [*within, "_section"]
-    totals = [F.sum(name).alias(name) for name in sums]
-    blocks = counted.groupBy(*block_keys).agg(*totals).withColumn("_section", F.shiftright("_block", _SECTION_BITS))
-    sections = blocks.groupBy(*section_keys).agg(*totals)
-
-    def so_far(name: str, group: Sequence[str], by: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*group).orderBy(by).rowsBetween(Window.unboundedPreceding, 0))
-
-    section_starts = sections.select(
-        *section_keys, *((so_far(name, within, "_section") - F.col(name)).alias(f"_before_{name}") for name in sums)
-    )
-    block_starts = blocks.join(section_starts, section_keys).select(
-        *block_keys,
-        *(
-            (F.col(f"_before_{name}") + so_far(name, section_keys, "_block") - F.col(name)).alias(f"_before_{name}")
-            for name in sums
-        ),
-    )
-    placed = rows.withColumns(derived).join(block_starts, block_keys, "left")
-    return placed.select(
-        *rows.columns, *((F.col(f"_before_{name}") + so_far(name, block_keys, order)).alias(name) for name in sums)
-    )
-
-
-def dense_ids(
-    rows: DataFrame,
-    order: str,
-    name: str,
-    start: int = 1,
-    within: Sequence[str] = (),
-    counted_in: DataFrame | None = None,
-) -> DataFrame:
-    """Add the column `name`: `start`, `start` + 1, ... by ascending `order`, afresh in each group."""
-    counted = running_sums(rows, order, {name: F.lit(1)}, within, counted_in)
-    return counted.withColumn(name, F.col(name) + (start - 1))
+
+    def __init__(self, rows: DataFrame, order: str, sums: Mapping[str, Column], within: Sequence[str] = ()):
+        self._order, self._sums, self._within = order, sums, list(within)
+        self._block = f"_block_of_{order}"
+        self._starts = self._block_starts(
+            self._in_blocks(rows).groupBy(*within, self._block).agg(*(F.sum(name).alias(name) for name in sums))
+        )
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, order: str, name: str, within: Sequence[str] = ()) -> "RunningSums":
+        """The running count, which numbers the rows from 1 without gaps."""
+        return cls(rows, order, {name: F.lit(1)}, within)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add the sums to the same rows as before, which may meanwhile have gained or lost other columns."""
+        keys = [*self._within, self._block]
+        so_far = Window.partitionBy(*keys).orderBy(self._order).rowsBetween(Window.unboundedPreceding, 0)
+        sums = ((F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in self._sums)
+        return self._in_blocks(rows).join(self._starts, keys, "left").select(*rows.columns, *sums)
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({self._block: F.shiftright(F.col(self._order).cast("long"), BLOCK_BITS), **self._sums})
+
+    def _block_starts(self, totals: DataFrame) -> DataFrame:
+        """For each block, the sums over all earlier blocks of its group."""
+        keys = [*self._within, self._block]
+        names = [*keys, *(f"_before_{name}" for name in self._sums)]
+        blocks = [tuple(block) for block in totals.take(MAX_BLOCKS_IN_MEMORY + 1)]
+        if len(blocks) > MAX_BLOCKS_IN_MEMORY:
+            sums = {f"_through_{name}": F.col(name) for name in self._sums}
+            through = running_sums(materialize(totals), self._block, sums, self._within)
+            return through.select(*keys, *(F.col(name) - own for name, own in sums.items())).toDF(*names)
+        if any(None in block for block in blocks):
+            raise ValueError(f"Cannot order rows by {self._order}: it, a group column or a summed value is null.")
+
+        starts = []
+        for _, group in groupby(sorted(blocks), key=lambda block: block[: len(self._within)]):
+            before = [0] * len(self._sums)
+            for block in group:
+                starts.append((*block[: len(keys)], *before))
+                before = [earlier + own for earlier, own in zip(before, block[len(keys) :], strict=True)]
+        return literal_table(totals.sparkSession, starts, totals.schema).toDF(*names)
+
+
+def running_sums(rows: DataFrame, order: str, sums: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
+    """Add one column per entry of `sums`: that value summed over this and all earlier rows of the group."""
+    return RunningSums(rows, order, sums, within).add_to(rows)
+
+
+def dense_ids(rows: DataFrame, order: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add the column `name`: 1, 2, 3, ... by ascending `order`, afresh in each group."""
+    return RunningSums.of_rows(rows, order, name, within).add_to(rows)

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.dimensions.members import attach_keys, key_map
-from casemart.errors import ReconciliationError
+from casemart.errors import MissingInputError, ReconciliationError
 from casemart.functions.cases import measure_sums
 from casemart.model import DIMENSIONS, FACT_KEY, FACT_TABLE, MEASURES, ORDER, SCHEMAS
 from casemart.operators.concurrency import run_together
-from casemart.operators.numbering import dense_ids
+from casemart.operators.numbering import RunningSums
 from casemart.plans.upkeep import DimensionUpdate
 from casemart.plans.warehouse import Warehouse
 from casemart.quality.totals import ControlTotals, Reconciliation
@@ -92,6 +92,8 @@ def load_deliveries(
         return None
     with Scratch(warehouse.spark) as scratch:
         deliveries = Deliveries.read(warehouse.spark, folder, file_id, scratch)
+        if not batch and FACT_TABLE in change.base and deliveries.check_headers().where("accepted").isEmpty():
+            raise MissingInputError(f"No file under {folder} has the required columns, so the stored facts were kept.")
         reports = {REFUSED_FILES_TABLE: deliveries.refused_files(), QUARANTINE_TABLE: deliveries.faulty_lines()}
         return _load(warehouse, change, deliveries.records(), regions, batch, reports)
 
@@ -103,11 +105,17 @@ def audit(warehouse: Warehouse) -> Reconciliation:
     return Reconciliation(FactLedger.of(warehouse, version).totals, facts)
 
 
-def build_facts(conformed: DataFrame, members: DataFrame, first_id: int = 1) -> DataFrame:
+def history(warehouse: Warehouse) -> DataFrame:
+    """One row per version: when and by what operation it was committed, and for a load its batch and totals."""
+    totals = ", ".join(f"{metric} long" for metric in asdict(ControlTotals()))
+    commits = warehouse.commits(f"audit struct<source struct<{totals}>>")
+    return commits.select("version", "committed_at", "operation", "batch", "audit.source.*")
+
+
+def _facts(conformed: DataFrame, members: DataFrame, numbering: RunningSums, highest_id: int) -> DataFrame:
     """One fact per conformed row. Ids come last, so that only rows of integers are shuffled to be numbered."""
     keyed = attach_keys(conformed, {dimension: key_map(members, dimension) for dimension in DIMENSIONS})
-    numbered = dense_ids(keyed, ORDER, FACT_KEY, start=first_id, counted_in=conformed)
-    return numbered.select(*SCHEMAS[FACT_TABLE].names)
+    return numbering.add_to(keyed).withColumn(FACT_KEY, F.col(FACT_KEY) + highest_id).select(*SCHEMAS[FACT_TABLE].names)
 
 
 def _is_loaded(change: Change, batch: Batch) -> bool:
@@ -136,13 +144,18 @@ def _load(
             lambda: FactLedger.of(warehouse, change.base) if batch else FactLedger(),
             *(partial(write, table, rows) for table, rows in reports.items()),
         )
-        members = update.key_members(conformed, scratch)
-        facts = build_facts(conformed, members, first_id=ledger.highest_id + 1)
-        fact_totals, *_ = run_together(
-            spark, lambda: ControlTotals.of_facts(write(FACT_TABLE, facts)), *update.writes(members)
+        members, numbering = run_together(
+            spark,
+            lambda: update.key_members(conformed, scratch),
+            lambda: RunningSums.of_rows(conformed, ORDER, FACT_KEY),
+        )
+        written_facts, *_ = run_together(
+            spark,
+            lambda: write(FACT_TABLE, _facts(conformed, members, numbering, ledger.highest_id)),
+            *update.writes(members),
         )
 
-    result = Reconciliation(source_totals, fact_totals)
+    result = Reconciliation(source_totals, ControlTotals.of_facts(written_facts))
     if not result.ok:
         raise ReconciliationError(f"Nothing was published to {warehouse.root}, as the facts are {result}")
     change.state[FACT_TABLE] = asdict(FactLedger(ledger.highest_id + source_totals.rows, ledger.totals + source_totals))

@@ -26,27 +26,28 @@ class DimensionUpdate:
     def __init__(self, change: Change, dimensions: Sequence[Dimension] = DIMENSIONS, with_calendar: bool = True):
         self._change = change
         self._spark = change.store.spark
-        self._dimensions = dimensions
-        tables = [dimension.table for dimension in dimensions] + ([CALENDAR_TABLE] if with_calendar else [])
+        self._dimensions = {dimension.table: dimension for dimension in dimensions}
+        tables = [*self._dimensions, CALENDAR_TABLE] if with_calendar else self._dimensions
         self._stored = {table: change.stored(table) for table in tables}
         self.usage: dict[str, KeyUsage] = key_usage(self._stored)
 
     def key_members(self, identified: DataFrame, scratch: Scratch) -> DataFrame:
         """Every member of the rows with its key, stored or new."""
-        stored = {dimension: self._stored[dimension.table] for dimension in self._dimensions}
+        stored = {dimension: self._stored[table] for table, dimension in self._dimensions.items()}
         matched = scratch.materialize(match_members(identified, stored))
         return scratch.materialize(assign_keys(matched, self.usage))
 
     def writes(self, members: DataFrame | None = None) -> list[Callable[[], None]]:
         """One independent step per table, which stores the new members and any fixed rows that it lacks."""
-        additions = {} if members is None else {d.table: new_rows(members, d) for d in self._dimensions}
-        return [partial(self._extend, table, additions.get(table)) for table in self._stored]
+        return [partial(self._extend, table, members) for table in self._stored]
 
-    def _extend(self, table: str, additions: DataFrame | None) -> None:
+    def _extend(self, table: str, members: DataFrame | None) -> None:
         stored, parts = self._stored[table], self._missing_fixed_rows(table)
         write = self._change.append
+        dimension = self._dimensions.get(table)
+        additions = new_rows(members, dimension) if dimension and members is not None else None
         if additions is not None and (stored is None or not additions.isEmpty()):
-            if table != LOCATION.table:
+            if not dimension.versioned:
                 parts.append(additions)
             elif stored is None or superseded(stored, additions).isEmpty():
                 parts.append(with_history(additions))

@@ -35,6 +35,14 @@ def check_unique(table: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def check_primary_keys(star: Star) -> DataFrame:
+    """`check_unique` on the key of each of the warehouse's tables."""
+    return union_all(
+        check_unique(star.table(table), [key]).select(F.lit(table).alias("table_name"), "*")
+        for table, key in PRIMARY_KEYS.items()
+    )
+
+
 def check_foreign_keys(star: Star) -> DataFrame:
     """For each foreign key, the facts that have the default key, that match a row, and that reports would drop."""
     date_keys = [role.foreign_key for role in DATE_ROLES]

@@ -106,7 +106,7 @@ def broken_date_rules(extract: DataFrame) -> DataFrame:
     )
     unreadable = outside = F.lit(False)
     for role in DATE_ROLES:
-        unreadable |= F.when(F.col(role.event).isNull(), ~cleans_to(role.column, "", UNKNOWN))
+        unreadable |= F.when(F.col(role.event).isNull(), ~cleans_to(role.column, UNKNOWN))
         outside |= ~in_calendar(F.col(role.event))
     has_death_day = F.col(DIED.event).isNotNull()
     verdicts = parsed.select(

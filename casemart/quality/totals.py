@@ -65,10 +65,10 @@ class Reconciliation:
 
 def totals_by_batch(extract: DataFrame, batch_sizes: Sequence[int] = (DEFAULT_BATCH_SIZE,)) -> DataFrame:
     """Cut the extract into batches of each size, in file order, and give their own and their running totals."""
-    numbered = dense_ids(extract.select(ORDER, *measure_columns()), ORDER, "position", start=0)
+    numbered = dense_ids(extract.select(ORDER, *measure_columns()), ORDER, "position")
     batches = materialize(
         numbered.withColumn("batch_size", F.explode(F.lit(sorted(set(batch_sizes)))))
-        .groupBy("batch_size", F.expr("position DIV batch_size + 1").alias("batch_no"))
+        .groupBy("batch_size", F.expr("(position - 1) DIV batch_size + 1").alias("batch_no"))
         .agg(
             F.min(ORDER).alias("first_src_order"),
             F.max(ORDER).alias("last_src_order"),

@@ -81,11 +81,12 @@ def _breakdowns(view: View, pyramid_sexes: Column) -> list[Breakdown]:
 
 def _weights(view: View) -> dict[str, Column]:
     """What a notification adds to each total. The optimizer drops those that no figure uses."""
+    is_classified = F.col("evolucao").isNotNull()
     return {
         "total": F.lit(1),
         **{measure.label: F.col(measure.column) for measure in HEADLINE_MEASURES},
         **{column: view.says(column, YES) for column in COMORBIDITIES},
-        **{name: view.lacks_date(role)[1] for name, role in OPTIONAL_DATES.items()},
+        **{name: is_classified & view.lacks_date(role)[1] for name, role in OPTIONAL_DATES.items()},
         "no_outcome": ~view.is_known("evolucao"),
     }
 

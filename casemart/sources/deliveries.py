@@ -28,15 +28,18 @@ _WELL_FORMED_LINE = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
 class Deliveries:
     """The files behind a table of lines: `file_id`, `line_no` (1 is the header) and the Latin-1 `line_bytes`."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, first_lines: DataFrame | None = None):
+        """`first_lines`, if at hand, has line 1 of every file, and spares looking for them among all lines."""
         self.lines = lines
+        self._first_lines = lines.where(F.col("line_no") == 1) if first_lines is None else first_lines
+        self._files = lines.select("file_id").distinct() if first_lines is None else first_lines.select("file_id")
 
     @classmethod
     def read(
         cls, spark: SparkSession, folder: str, file_id: Column | None = None, scratch: Scratch | None = None
     ) -> "Deliveries":
         """All files under `folder`, in the order of their paths unless `file_id` says otherwise."""
-        Location(spark, folder).require("delivered files")
+        Location(spark, folder).require("folder of delivered files")
         scan = tag_origin(spark.read.options(**TEXT_OPTIONS).text(folder), file_id)
         return cls.from_scan(scan, scratch or Scratch(spark))
 
@@ -45,8 +48,9 @@ class Deliveries:
         """The files of a text scan that went through `tag_origin`. Lines may end in LF or CR LF."""
         content = F.col("value").cast("binary")
         length = F.octet_length(content) - F.col("value").endswith("\r").cast("int")
-        lines = scan.withColumn("line_bytes", content.substr(F.lit(1), length)).drop("value")
-        return cls(number_in_file_order(lines, scratch))
+        unnumbered = scan.withColumn("line_bytes", content.substr(F.lit(1), length)).drop("value")
+        lines = number_in_file_order(unnumbered, scratch)
+        return cls(lines, scratch.materialize(lines.where(F.col("line_no") == 1)))
 
     def records(self) -> DataFrame:
         """The records of every accepted file, with the required columns picked by header name.
@@ -54,19 +58,17 @@ class Deliveries:
         Null tokens and the fields that a short record lacks are null. Nothing is trimmed or converted.
         """
         placed = look_up(self._body.where(_holds_fields()), self._accepted_layouts, row_id="line_no")
-        values = (
-            f"{unless_null_token(f'get(fields, positions[{i}])')} AS {column}" for i, column in enumerate(HEADER_NAMES)
-        )
+        values = F.expr(f"transform(indexes, i -> {unless_null_token('get(fields, i)')})")
         locators = (column for column in self.lines.columns if column != "line_bytes")
-        return placed.withColumn("fields", _fields()).selectExpr(*locators, *values)
+        picked = (f"get(picked, {i}) AS {column}" for i, column in enumerate(HEADER_NAMES))
+        return placed.withColumn("fields", _fields()).withColumn("picked", values).selectExpr(*locators, *picked)
 
     def check_headers(self) -> DataFrame:
         """For each file, the required names that its header lacks, its other names, and whether it is accepted."""
         names = F.coalesce("names", F.array().cast("array<string>"))
         required = F.lit(list(HEADER_NAMES.values()))
         missing = F.array_except(required, names)
-        files = self.lines.select("file_id").distinct()
-        return files.join(self._headers, "file_id", "left").select(
+        return self._files.join(self._headers, "file_id", "left").select(
             "file_id",
             F.size(names).alias("n_columns"),
             F.array_join(F.sort_array(missing), ",").alias("missing_columns"),
@@ -135,9 +137,9 @@ class Deliveries:
     def _accepted_layouts(self) -> Lookup:
         """For each file that has all required columns, the index of each among its fields."""
         required = F.lit(list(HEADER_NAMES.values()))
-        positions = F.transform(required, lambda name: (F.array_position("names", name) - 1).cast("int"))
+        indexes = F.transform(required, lambda name: (F.array_position("names", name) - 1).cast("int"))
         complete = self._headers.where(F.size(F.array_except(required, "names")) == 0)
-        return Lookup(complete.select("file_id", positions.alias("positions")), ["file_id"])
+        return Lookup(complete.select("file_id", indexes.alias("indexes")), ["file_id"])
 
 
 def _text() -> Column:

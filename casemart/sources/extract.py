@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.errors import MissingInputError
+from casemart.functions.text import quoted
 from casemart.model import HEADER_NAMES, ORDER, TEXT_COLUMNS
 from casemart.sources.file_order import number_in_file_order, tag_origin
 from casemart.sources.filesystem import Location
@@ -32,7 +33,7 @@ def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> Dat
         path, header=True, sep=SEPARATOR, encoding=ENCODING, escape=QUOTE, multiLine=multiline, enforceSchema=False
     )
     return _with_columns(text, HEADER_NAMES.values(), location).selectExpr(
-        *(f"{unless_null_token(_quoted(name))} AS {_quoted(_COLUMN_OF_HEADER.get(name, name))}" for name in text.columns)
+        *(f"{unless_null_token(quoted(name))} AS {quoted(_COLUMN_OF_HEADER.get(name, name))}" for name in text.columns)
     )
 
 
@@ -49,7 +50,3 @@ def _with_columns(extract: DataFrame, required: Iterable[str], location: Locatio
     if missing:
         raise MissingInputError(f"The extract at {location} lacks the columns {', '.join(missing)}.")
     return extract
-
-
-def _quoted(name: str) -> str:
-    return "`{}`".format(name.replace("`", "``"))

@@ -106,6 +106,22 @@ class TableStore:
         change.commit(f"save {table}")
         return stored
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that consists of many appends as one folder of well-sized files."""
+        change = self.begin()
+        rows = self.read(table, change.base)
+        if len(change.base.folders[table]) > 1:
+            change.replace(table, rows.hint("rebalance"))
+            change.commit(f"compact {table}")
+
+    def commits(self, *note_fields: str) -> DataFrame:
+        """The notes of every `version`, oldest first: the standard ones, and any `note_fields` given as DDL."""
+        files = self._commit_file("*")
+        files.require("commits")
+        fields = ("committed_at timestamp", "operation string", "batch struct<name string, number long>", *note_fields)
+        commits = self.spark.read.schema(f"number long, notes struct<{', '.join(fields)}>").json(str(files))
+        return commits.selectExpr("number AS version", "notes.*").orderBy("version")
+
     def _commit_file(self, name: str) -> Location:
         return Location(self.spark, f"{self.root}/commits/{name}.json")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemart.functions.cases import age_in_years, indicator
 from casemart.functions.dates import date_key, parse_day
 from casemart.functions.keys import natural_key
-from casemart.functions.text import clean
+from casemart.functions.text import clean_columns
 from casemart.model import (
     AGE,
     AGE_TEXT,
@@ -17,17 +17,16 @@ from casemart.model import (
     FACT_COUNT,
     MEASURES,
     ORDER,
-    REGION,
     TEXT_COLUMNS,
     Dimension,
 )
 from casemart.operators.sizing import spread
-from casemart.staging.regions import with_region
+from casemart.staging.regions import select_with_region
 
 
 def clean_extract(extract: DataFrame) -> DataFrame:
     """The extract with uniform case, no padding and one marker for missing values."""
-    return spread(extract, ORDER).select(ORDER, *(clean(column).alias(column) for column in TEXT_COLUMNS))
+    return clean_columns(spread(extract, ORDER), TEXT_COLUMNS)
 
 
 def date_key_columns() -> list[Column]:
@@ -56,12 +55,12 @@ def identify(
     A member is identified by its natural key, and in the versioned dimension by the region as well.
     """
     columns = [*natural_key_columns(dimensions), *more]
-    if not any(dimension.versioned for dimension in dimensions):
-        return extract.select(ORDER, *columns)
-    return with_region(extract, regions).select(ORDER, REGION, *columns)
+    if any(dimension.versioned for dimension in dimensions):
+        return select_with_region(spread(extract, ORDER), regions, *columns)
+    return spread(extract, ORDER).select(ORDER, *columns)
 
 
 def conform(extract: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Everything that a fact needs, with natural keys where it will have surrogate keys."""
     age = age_in_years(AGE_TEXT).alias(AGE)
-    return identify(spread(extract, ORDER), regions, DIMENSIONS, *date_key_columns(), age, *measure_columns())
+    return identify(extract, regions, DIMENSIONS, *date_key_columns(), age, *measure_columns())

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.dataset import Dataset
 from casemart.functions import cases
 from casemart.functions.text import clean
-from casemart.model import AGE, AGE_TEXT, FACT_KEY, ORDER, REGION
+from casemart.model import AGE, AGE_TEXT, FACT_KEY, ORDER
 from casemart.operators.numbering import dense_ids
 from casemart.operators.sizing import spread
 from casemart.staging.conform import clean_extract, date_key_columns, measure_columns, natural_key_columns
-from casemart.staging.regions import with_region
+from casemart.staging.regions import select_with_region
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
 def assign_health_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each notification's cleaned municipality and its health region on the day."""
     data = Dataset(spark, folder)
-    return with_region(data.extract(), data.regions()).select(ORDER, clean("municipio").alias("municipio"), REGION)
+    return select_with_region(data.extract(), data.regions(), clean("municipio").alias("municipio"))
 
 
 def natural_keys(spark: SparkSession, folder: str) -> DataFrame:

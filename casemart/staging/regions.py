@@ -1,19 +1,10 @@
 """The health region of each notification."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.text import clean
-from casemart.model import (
-    HEALTH_REGIONS,
-    NOTIFIED,
-    ORDER,
-    OTHER_REGIONS,
-    REGION,
-    REGION_TRANSFER,
-    REGIONS_SCHEMA,
-    RegionTransfer,
-)
+from casemart.model import HEALTH_REGIONS, NOTIFIED, ORDER, OTHER_REGIONS, REGION, REGION_TRANSFER, REGIONS_SCHEMA
 from casemart.operators.literals import literal_table
 from casemart.operators.lookup import Lookup, look_up
 
@@ -24,21 +15,21 @@ def default_regions(spark: SparkSession) -> DataFrame:
     return literal_table(spark, listed, REGIONS_SCHEMA)
 
 
-def with_region(
-    extract: DataFrame, regions: DataFrame | None = None, transfer: RegionTransfer = REGION_TRANSFER
-) -> DataFrame:
-    """Add `regional_saude`: what `regions` lists, once, for the cleaned municipality, else the catch-all region.
+def select_with_region(extract: DataFrame, regions: DataFrame | None, *columns: Column) -> DataFrame:
+    """`src_order`, the `columns`, and `regional_saude`: what `regions` lists for the municipality, or the catch-all.
 
-    The transferred municipality's region depends on the notification date instead. That date is compared
-    with the cutover as text, as in the warehouses this library continues: a missing date counts as after it.
+    `regions` names a municipality at most once; None stands for the built-in table. The region of the transferred
+    municipality depends on the notification date instead. That date is compared with the cutover as text, as in
+    the warehouses that this library continues, so a missing date counts as after it.
     """
     regions = default_regions(extract.sparkSession) if regions is None else regions
     listed = Lookup(regions.select("municipio", REGION).toDF("_municipality", "_listed"), ["_municipality"], "left")
-    after_cutover = clean(NOTIFIED.column) >= transfer.cutover.isoformat()
-    region = (
-        F.when(F.col("_municipality") != transfer.municipality, F.coalesce("_listed", F.lit(OTHER_REGIONS)))
-        .when(after_cutover, transfer.after)
-        .otherwise(transfer.before)
+    by_date = F.when(clean("_notified") >= REGION_TRANSFER.cutover.isoformat(), REGION_TRANSFER.after)
+    transferred = F.when(F.col("_municipality") == REGION_TRANSFER.municipality, by_date.otherwise(REGION_TRANSFER.before))
+    # Selecting first keeps the raw columns out of the join.
+    rows = extract.select(ORDER, *columns, clean("municipio").alias("_municipality"), F.col(NOTIFIED.column).alias("_notified"))
+    return (
+        look_up(rows, listed, row_id=ORDER)
+        .withColumn(REGION, F.coalesce(transferred, "_listed", F.lit(OTHER_REGIONS)))
+        .drop("_municipality", "_notified", "_listed")
     )
-    named = extract.withColumn("_municipality", clean("municipio"))
-    return look_up(named, listed, row_id=ORDER).withColumn(REGION, region).drop("_municipality", "_listed")

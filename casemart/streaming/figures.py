@@ -16,7 +16,7 @@ from casemart.functions.text import clean
 from casemart.model import MEASURES, NOTIFIED, REGION, REGISTERED
 from casemart.sources.store import Batch, TableStore
 from casemart.staging.conform import measure_columns
-from casemart.staging.regions import with_region
+from casemart.staging.regions import select_with_region
 from casemart.streaming.runner import start_job
 
 KPI_TABLE = "municipality_kpis"
@@ -39,13 +39,14 @@ def track_months(
 ) -> StreamingQuery:
     """Keep each region's notifications per month current, with those that were registered in a later month."""
     notified, registered = parse_day(NOTIFIED.column), parse_day(REGISTERED.column)
+    month = F.when(in_calendar(notified), year_month(notified))
     is_late = in_calendar(registered) & (registered > F.last_day(notified))
     keys, counts = (REGION, "ano_mes"), ("n", "registered_late")
     months = (
-        with_region(notifications, regions)
-        .where(in_calendar(notified))
-        .groupBy(REGION, year_month(notified).alias("ano_mes"))
-        .agg(F.count("*").alias("n"), F.count_if(is_late).alias("registered_late"))
+        select_with_region(notifications, regions, month.alias("ano_mes"), is_late.alias("is_late"))
+        .groupBy(*keys)
+        .agg(F.count("ano_mes").alias("n"), F.count_if("is_late").alias("registered_late"))
+        .where(F.col("n") > 0)
     )
 
     def upsert(changed: DataFrame, batch: Batch) -> None:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemart.functions.text import clean
-from casemart.model import MEASURES, TEXT_COLUMNS
+from casemart.functions.text import clean_columns
+from casemart.model import MEASURES, ORDER, TEXT_COLUMNS
 from casemart.sources.deliveries import TEXT_OPTIONS, Deliveries
 from casemart.sources.file_order import tag_origin
 from casemart.sources.scratch import Scratch
@@ -30,8 +30,7 @@ def ingest_deliveries(
             return
         with Scratch(store.spark) as scratch:
             deliveries = Deliveries.from_scan(lines, scratch)
-            cleaned = deliveries.records().select("file_id", "line_no", *(clean(c).alias(c) for c in TEXT_COLUMNS))
-            staged = change.append(STAGED_RECORDS_TABLE, cleaned)
+            staged = change.append(STAGED_RECORDS_TABLE, clean_columns(deliveries.records().drop(ORDER), TEXT_COLUMNS))
             change.append(FILE_TOTALS_TABLE, _file_totals(deliveries, staged))
         change.commit("ingest", batch)
 
