@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import date_key, parse_day
-from casemart.functions.text import clean, clean_all
+from casemart.functions.keys import cleaned_content
+from casemart.functions.text import clean
 from casemart.model import (
     AGE_TEXT,
     CLASSIFICATION,
@@ -46,21 +47,21 @@ def _aspects() -> dict[str, Column]:
     return {
         **{role.event: date_key(parse_day(role.column)) for role in OPENING_DATES},
         "neighbourhood": F.xxhash64(clean("bairro")),
-        "patient": F.xxhash64(clean_all(PATIENT.attributes)),
-        "tests": F.xxhash64(clean_all(EXAM.attributes)),
-        "symptoms": F.xxhash64(clean_all(CLINICAL.attributes)),
-        "follow_up": F.xxhash64(clean_all(CLASSIFICATION.attributes), *closing_days),
+        "patient": F.xxhash64(cleaned_content(PATIENT.attributes)),
+        "tests": F.xxhash64(cleaned_content(EXAM.attributes)),
+        "symptoms": F.xxhash64(cleaned_content(CLINICAL.attributes)),
+        "follow_up": F.xxhash64(cleaned_content(CLASSIFICATION.attributes), *closing_days),
     }
 
 
 def link_cases(extract: DataFrame) -> DataFrame:
-    """The notifications of every case whose entries are not all alike.
+    """The notifications of every case that has more than one.
 
     `case_id` is the case's lowest `src_order`, `entries` its number of notifications, and `differs_in` the aspects
-    on which they disagree.
+    on which they disagree: none for plain repeats, or where only the way of writing differs.
     """
     aspects = _aspects()
-    person = clean_all(PERSON)
+    person = F.array(*map(clean, PERSON))
     entries = materialize(
         spread(extract, ORDER).select(
             ORDER,
@@ -73,13 +74,11 @@ def link_cases(extract: DataFrame) -> DataFrame:
     entries = entries.where(~F.col("is_anonymous") & (opening_dates >= MIN_OPENING_DATES))
 
     match_keys = (F.xxhash64(F.lit(name), *(other for other in aspects if other != name)) for name in aspects)
-    keyed = entries.select(ORDER, "person", F.xxhash64(*aspects).alias("content"), F.explode(F.array(*match_keys)))
-    keyed = keyed.withColumnRenamed("col", "match_key")
-    # Exact copies share every key, so a key that only copies have adds nothing to a case with differing entries.
+    keyed = entries.select(ORDER, "person", F.explode(F.array(*match_keys)).alias("match_key"))
     shared = materialize(
         keyed.groupBy("person", "match_key")
-        .agg(F.min(ORDER).alias("first"), (F.min("content") != F.max("content")).alias("differs"))
-        .where("differs")
+        .agg(F.min(ORDER).alias("first"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
     )
     links = materialize(
         look_up(keyed, Lookup(shared, ["person", "match_key"]), row_id=ORDER).select(ORDER, "first").toDF("a", "b")

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.cases import indicator, percent
+from casemart.functions.cases import flag, indicator, percent
 from casemart.functions.text import cleans_to
 from casemart.model import COMORBIDITIES, CONFIRMED, DEATHS, SYMPTOMS, YES
 from casemart.operators.literals import literal_table
@@ -21,7 +21,7 @@ _RANDOM_STARTS = 8
 
 def _flag_combinations(extract: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Confirmed `cases` and their `deaths` for each `mask`, whose bit i says whether flag i is set."""
-    mask = sum(cleans_to(flag, YES).cast("int") * (1 << bit) for bit, flag in enumerate(flags))
+    mask = sum(flag(name, YES) * (1 << bit) for bit, name in enumerate(flags))
     return (
         extract.where(cleans_to("classificacao", CONFIRMED))
         .groupBy(mask.alias("mask"))
@@ -51,7 +51,7 @@ def frequent_patterns(extract: DataFrame, min_share: Fraction = Fraction(1, 200)
         .withColumn("is_frequent", F.col("cases") * min_share.denominator >= all_cases * min_share.numerator)
         .where(F.col("is_frequent") & (F.col("subset") != 0))
         .select(
-            F.concat_ws("+", *(F.when(has("subset", 1 << i), flag) for i, flag in enumerate(flags))).alias("pattern"),
+            F.concat_ws("+", *(F.when(has("subset", 1 << i), name) for i, name in enumerate(flags))).alias("pattern"),
             F.bit_count("subset").alias("n_items"),
             "cases",
             "deaths",

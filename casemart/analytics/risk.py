@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.cases import age_in_years
+from casemart.functions.cases import age_in_years, flag
 from casemart.functions.dates import parse_day
 from casemart.functions.text import clean, cleans_to
 from casemart.model import (
@@ -48,8 +48,8 @@ def case_features(extract: DataFrame, training_period: tuple[date, date] = TRAIN
         F.when(outcome == RECOVERED, 0).when(outcome == DIED_OF_DISEASE, 1).alias("label"),
         parse_day(NOTIFIED.column).alias("day"),
         age_in_years(AGE_TEXT).alias(AGE),
-        cleans_to("sexo", MALE).cast("int").alias("male"),
-        *(cleans_to(flag, YES).cast("int").alias(flag) for flag in (*SYMPTOMS, *COMORBIDITIES)),
+        flag("sexo", MALE).alias("male"),
+        *(flag(name, YES).alias(name) for name in (*SYMPTOMS, *COMORBIDITIES)),
     )
     plausible = F.col(AGE).between(0, _OLDEST_PLAUSIBLE_AGE)
     split = F.when(F.isnull("label"), "unlabelled").when(F.col("day").between(*training_period), "train").otherwise("test")

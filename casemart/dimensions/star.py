@@ -1,9 +1,9 @@
-"""Reading the star schema: facts with just the attributes that a question needs."""
+"""Reading the star schema: facts, or totals of them, with just the attributes that a question needs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.dimensions.calendar import calendar_days
@@ -22,9 +22,17 @@ from casemart.model import (
     Dimension,
 )
 from casemart.operators.lookup import Lookup, look_up
+from casemart.operators.reshape import sum_by
 
-# Any other attribute belongs to the location dimension, which callers may have enriched.
-_OWNERS = {attribute: dimension for dimension in DIMENSIONS for attribute in dimension.attributes}
+_OWNERS = {
+    **dict.fromkeys(SCHEMAS[CALENDAR_TABLE].names, CALENDAR_TABLE),
+    **{attribute: dimension.table for dimension in DIMENSIONS for attribute in dimension.attributes},
+}
+
+
+def _owned_by(table: str, attributes: Sequence[str]) -> tuple[str, ...]:
+    """Any attribute without another owner belongs to the location dimension, which callers may have enriched."""
+    return tuple(name for name in attributes if _OWNERS.get(name, LOCATION.table) == table)
 
 
 class Star:
@@ -32,6 +40,7 @@ class Star:
 
     def __init__(self, open_table: Callable[[str], DataFrame | None]):
         self._open_table = cache(open_table)
+        self._lookups: dict[tuple, Lookup] = {}
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "Star":
@@ -71,19 +80,39 @@ class Star:
         `keep_unmatched` is set: then it needs only its location, and other attributes may be null.
         """
         how = "left" if keep_unmatched else "inner"
-        of_day = [name for name in attributes if name in SCHEMAS[CALENDAR_TABLE].names]
-        facts = self.join_calendar(self.facts, NOTIFIED, {name: name for name in of_day}, how) if of_day else self.facts
-        lookups = []
-        for dimension in DIMENSIONS:
-            names = [name for name in attributes if name not in of_day and _OWNERS.get(name, LOCATION) is dimension]
-            if names:
-                lookups.append(self.lookup(dimension, names, "inner" if dimension is LOCATION else how))
+        facts = self.facts
+        if of_day := _owned_by(CALENDAR_TABLE, attributes):
+            facts = self.join_calendar(facts, NOTIFIED, {name: name for name in of_day}, how)
+        lookups = (
+            self.lookup(dimension, names, "inner" if dimension is LOCATION else how)
+            for dimension in DIMENSIONS
+            if (names := _owned_by(dimension.table, attributes))
+        )
         return look_up(facts, *lookups, row_id=FACT_KEY)
 
-    def lookup(self, dimension: Dimension, attributes: list[str], how: str = "inner") -> Lookup:
-        """Attributes of a dimension, ready to be joined to facts."""
-        rows = self.table(dimension.table).select(F.col(dimension.key).alias(dimension.foreign_key), *attributes)
-        return Lookup(rows, [dimension.foreign_key], how)
+    def totals(
+        self, by: Sequence[str], sums: Mapping[str, Column], using: Sequence[str] = (), keep_unmatched: bool = False
+    ) -> DataFrame:
+        """`sums` over the facts, grouped `by` attributes. They may be `using` others, except those of the location.
+
+        The location dimension is the one that grows with the facts. Once it is too large to broadcast, the facts
+        are summed per location first, so that only those sums are shuffled to meet it.
+        """
+        of_place = _owned_by(LOCATION.table, by)
+        if not of_place or (places := self.lookup(LOCATION, of_place)).is_small:
+            return sum_by(self.facts_with(*by, *using, keep_unmatched=keep_unmatched), by, sums)
+        others = [name for name in by if name not in of_place]
+        facts = self.facts_with(*others, *using, keep_unmatched=keep_unmatched)
+        per_place = sum_by(facts, [LOCATION.foreign_key, *others], sums).join(places.table, LOCATION.foreign_key)
+        return sum_by(per_place, by, {name: F.col(name) for name in sums})
+
+    def lookup(self, dimension: Dimension, attributes: Sequence[str], how: str = "inner") -> Lookup:
+        """Attributes of a dimension, ready to be joined to facts. It is kept, so that its size is checked once."""
+        request = (dimension, *attributes, how)
+        if request not in self._lookups:
+            rows = self.table(dimension.table).select(F.col(dimension.key).alias(dimension.foreign_key), *attributes)
+            self._lookups[request] = Lookup(rows, [dimension.foreign_key], how)
+        return self._lookups[request]
 
     def join_calendar(self, facts: DataFrame, role: DateRole, names: Mapping[str, str], how: str = "left") -> DataFrame:
         """Add calendar attributes, each under its new name, for one of the facts' dates.

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casemart.functions.text import WHITE_SPACE, cleans_to
+from casemart.functions.codegen import outlined
+from casemart.functions.text import WHITE_SPACE, clean
 from casemart.model import MISSING, Measure
 
 _YEARS = rf"(?i)(?<!\d)(\d++)[{WHITE_SPACE}]*+ano"
@@ -14,12 +15,22 @@ def age_in_years(column: str) -> Column:
     text = F.col(column)
     years = F.nullif(F.regexp_extract(text, _YEARS, 1), F.lit("")).try_cast("int")
     is_infant = text.rlike("(?i)mes|dia") & ~text.rlike("(?i)ano")
-    return F.coalesce(years, F.when(is_infant, 0), F.lit(MISSING))
+    return outlined(F.coalesce(years, F.when(is_infant, 0), F.lit(MISSING)))
+
+
+def flag(column: str, answer: str) -> Column:
+    """1 if the uncleaned column holds `answer` once cleaned, else 0."""
+    return (outlined(clean(column)) == answer).cast("int")
 
 
 def indicator(measure: Measure) -> Column:
     """The 0/1 value of a measure for a row of the uncleaned extract."""
-    return cleans_to(measure.source, measure.value).cast("int")
+    return flag(measure.source, measure.value)
+
+
+def by_label(*measures: Measure) -> dict[str, Column]:
+    """The measures' fact columns under their report labels."""
+    return {measure.label: F.col(measure.column) for measure in measures}
 
 
 def measure_sums(*measures: Measure) -> list[Column]:

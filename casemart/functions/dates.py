@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casemart.functions.codegen import outlined
 from casemart.functions.text import WHITE_SPACE
 from casemart.model import MISSING
 
@@ -41,7 +42,7 @@ def parse_day(column: str, layouts: Sequence[DateLayout] = DATE_LAYOUTS) -> Colu
         whole = rf"\A{layout.pattern}\z"
         iso = F.regexp_replace(text, whole, layout.as_iso) if layout.as_iso else text
         readings.append(F.when(text.rlike(whole), iso.try_cast("date")))
-    return F.coalesce(*readings)
+    return outlined(F.coalesce(*readings))
 
 
 def date_key(day: Column) -> Column:

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casemart.functions.text import clean_all, quoted
+from casemart.functions.codegen import outlined
+from casemart.functions.text import clean, quoted
 
 # Cleaned values are upper case, so lower-case letters are free to serve as placeholders. That lets a
 # key be escaped once as a whole instead of once per column.
 _SEPARATOR, _BACKSLASH, _BAR = "s", "b", "v"
+_COLUMNS_PER_METHOD = 8
 
 
 def _replace(text: Column, *replacements: tuple[str, str]) -> Column:
@@ -18,13 +20,18 @@ def _replace(text: Column, *replacements: tuple[str, str]) -> Column:
     return text
 
 
+def cleaned_content(columns: Sequence[str]) -> Column:
+    """A string that two rows share exactly when their cleaned columns are equal."""
+    groups = (columns[i : i + _COLUMNS_PER_METHOD] for i in range(0, len(columns), _COLUMNS_PER_METHOD))
+    return F.concat_ws(_SEPARATOR, *(outlined(F.concat_ws(_SEPARATOR, *map(clean, group))) for group in groups))
+
+
 def natural_key(columns: Sequence[str]) -> Column:
     """The cleaned columns joined by bars.
 
     Bars and backslashes inside a value get a backslash, so different values never share a key.
     """
-    joined = F.concat_ws(_SEPARATOR, clean_all(columns))
-    return _replace(joined, ("\\", "\\\\"), ("|", "\\|"), (_SEPARATOR, "|"))
+    return _replace(cleaned_content(columns), ("\\", "\\\\"), ("|", "\\|"), (_SEPARATOR, "|"))
 
 
 def split_natural_key(key: str) -> Column:
@@ -35,7 +42,7 @@ def split_natural_key(key: str) -> Column:
 
 def content_digest(columns: Sequence[str]) -> Column:
     """32 bytes that stand for the cleaned columns, so that wide rows need not be shuffled to be compared."""
-    return F.unhex(F.sha2(F.concat_ws(_SEPARATOR, clean_all(columns)), 256))
+    return F.unhex(F.sha2(cleaned_content(columns), 256))
 
 
 def raw_digest(columns: Sequence[str]) -> Column:

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.codegen import outlined
 from casemart.model import UNKNOWN
 
 # The white space of Latin-1. Spark's plain `trim` would leave tabs and no-break spaces behind.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
 
-# The form's stock answers fill most cells of an extract. Looking them up, instead of trimming and case-mapping
+# The form's stock answers fill most cells of an extract. Recognising them, instead of trimming and case-mapping
 # them as Unicode, halves the cost of cleaning. The list affects nothing but speed.
-_STOCK_ANSWERS = ("Não", "Sim", "Não Informado", "Ignorado", "Não se aplica")
-_STOCK_ANSWER_MAP = "str_to_map('{}')".format(",".join(f"{answer}:{answer.upper()}" for answer in _STOCK_ANSWERS))
+_STOCK_ANSWERS = ("Não", "Sim", "Não Informado")
 
 _RANK_WITHOUT_NUMBER = 999.0
 
@@ -23,30 +23,22 @@ def quoted(column: str) -> str:
     return "`{}`".format(column.replace("`", "``"))
 
 
-def _clean_sql(value: str) -> str:
-    has_content = f"trim(LEADING '{WHITE_SPACE}' FROM {value}) != ''"
-    folded = f"upper(btrim({value}, '{WHITE_SPACE}'))"
-    return f"coalesce({_STOCK_ANSWER_MAP}[{value}], if({has_content}, {folded}, '{UNKNOWN}'))"
+def _unless_stock_answer(value: str, otherwise: str) -> Column:
+    for answer in reversed(_STOCK_ANSWERS):
+        otherwise = f"if({value} = '{answer}', '{answer.upper()}', {otherwise})"
+    return F.expr(otherwise)
 
 
 def clean(column: str) -> Column:
     """The column without outer white space and in upper case; null or blank becomes the unknown marker."""
-    return F.expr(_clean_sql(quoted(column)))
-
-
-def clean_all(columns: Sequence[str]) -> Column:
-    """The cleaned values of many columns, as an array.
-
-    This is one loop, where `clean` on each column would be unrolled. Dozens of them make a generated method too
-    long for the JVM to compile, which then runs at half the speed.
-    """
-    return F.expr(f"transform(array({', '.join(map(quoted, columns))}), raw -> {_clean_sql('raw')})")
+    value = quoted(column)
+    has_content = f"trim(LEADING '{WHITE_SPACE}' FROM {value}) != ''"
+    return _unless_stock_answer(value, f"if({has_content}, upper(btrim({value}, '{WHITE_SPACE}')), '{UNKNOWN}')")
 
 
 def clean_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The table with `columns` cleaned in place."""
-    cleaned = {column: f"get(_cleaned, {i}) AS {quoted(column)}" for i, column in enumerate(columns)}
-    return table.withColumn("_cleaned", clean_all(columns)).selectExpr(*(cleaned.get(c, quoted(c)) for c in table.columns))
+    return table.withColumns({column: outlined(clean(column)) for column in columns})
 
 
 def cleans_to(column: str, *answers: str) -> Column:
@@ -56,7 +48,7 @@ def cleans_to(column: str, *answers: str) -> Column:
 
 def upper(column: str) -> Column:
     """The column in upper case, padding included."""
-    return F.expr(f"coalesce({_STOCK_ANSWER_MAP}[{quoted(column)}], upper({quoted(column)}))")
+    return _unless_stock_answer(quoted(column), f"upper({quoted(column)})")
 
 
 def first_number(label: str) -> Column:

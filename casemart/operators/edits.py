@@ -9,6 +9,8 @@ and the work grows linearly with its length.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.operators.sizing import shuffle_partitions
+
 # Two independent 64-bit hashes make a chance match negligible among any number of patterns that can be stored.
 _SEEDS = (1, 2)
 
@@ -19,7 +21,8 @@ def one_edit_links(texts: DataFrame, text_id: str, text: str, within: str) -> Da
     Texts that share a pattern are each linked to the lowest id among them. They differ in one character, so there
     are no more of them than the alphabet has letters.
     """
-    gaps = texts.repartition(text_id).select(
+    # The partitions are about to grow many times over, so they must not be merged for being small.
+    gaps = texts.repartition(shuffle_partitions(texts), text_id).select(
         F.col(text_id).alias("a"),
         F.length(text).alias("length"),
         *(F.xxhash64(F.lit(seed), within).alias(f"group_{seed}") for seed in _SEEDS),

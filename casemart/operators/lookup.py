@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.literals import literal_table
-from casemart.operators.sizing import fits_broadcast
+from casemart.operators.sizing import fits_broadcast, shuffle_partitions
 
 # Any key that is not among this many commonest holds under 0.1% of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1000
@@ -55,8 +55,7 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]
     hashes = rows.select(*(F.xxhash64(*lookup.on).alias(f"key_{i}") for i, lookup in enumerate(lookups)))
     sketches = [F.expr(f"approx_top_k({key}, {_MAX_HOT_KEYS})") for key in hashes.columns]
     n_rows, *commonest = hashes.agg(F.count("*"), *sketches).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(n_rows / (partitions * _SLICES_PER_PARTITION), 1)
+    slice_rows = max(n_rows / (shuffle_partitions(rows) * _SLICES_PER_PARTITION), 1)
     return [{key: math.ceil(n / slice_rows) for key, n in keys if n > slice_rows} for keys in commonest]
 
 

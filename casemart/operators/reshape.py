@@ -1,9 +1,9 @@
-"""Ranking and reshaping of aggregated tables.
+"""Summing, ranking and reshaping.
 
 The windows here hold one row per label or per day, so they belong after an aggregation, not before it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -16,6 +16,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def sum_by(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """The named sums for each combination of the `keys`. A condition is summed as 0 or 1."""
+    return rows.groupBy(*keys).agg(*(F.sum(value.cast("long")).alias(name) for name, value in sums.items()))
+
+
 def list_flags(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """One row per row and true boolean column: the `keys`, and that column's name as `name`."""
     raised = (F.when(F.col(flag), flag) for flag in table.columns if flag not in keys)

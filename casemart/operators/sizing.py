@@ -1,8 +1,12 @@
 """Decisions that depend on how large a table is."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.sources.filesystem import Location
+
 _FIELD_OVERHEAD_BYTES = 8
 _BYTES_WORTH_A_TASK = 512 * 1024
 _MIN_GAIN_FROM_SPREADING = 3
@@ -22,6 +26,11 @@ def _settings(table: DataFrame):
     return table.sparkSession._jsparkSession.sessionState().conf()
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    """The number of partitions that a shuffle of `table` starts with."""
+    return _settings(table).numShufflePartitions()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -33,15 +42,26 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
-    """Share a small input among the cores before costly per-row work; a large one is returned as it is.
+    """Share the rows among the cores before costly per-row work, if their scan would leave most cores idle.
 
-    Parquet packs millions of repetitive rows in one row group, and a row group is read by one task.
+    Parquet packs up to millions of repetitive rows in one row group, and a row group is read by one task. Any input
+    of a size that calls for a cluster has plenty of them, and is returned as it is.
     """
     if rows.isStreaming:
         return rows
     size = _estimated_bytes(rows)
-    scan_tasks = max(len(rows.inputFiles()), size // _settings(rows).filesMaxPartitionBytes(), 1)
-    useful_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if useful_tasks < scan_tasks * _MIN_GAIN_FROM_SPREADING:
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    too_few = tasks // _MIN_GAIN_FROM_SPREADING
+    if size >= too_few * _settings(rows).filesMaxPartitionBytes() or _scan_tasks(rows, size, too_few) > too_few:
         return rows
-    return rows.repartition(useful_tasks, row_id)
+    return rows.repartition(tasks, row_id)
+
+
+def _scan_tasks(rows: DataFrame, size: int, enough: int) -> int:
+    """About how many tasks get rows from a scan of `size` bytes. Footers are read only if there are few files."""
+    files = rows.inputFiles()
+    splits = max(len(files), size // max(_settings(rows).filesOpenCostInBytes(), 1) + 1)
+    if not 0 < len(files) <= enough < splits:
+        return splits
+    located = [Location(rows.sparkSession, unquote(file)) for file in files]
+    return sum(file.parquet_row_groups() if file.is_parquet_file() else splits for file in located)

@@ -31,12 +31,14 @@ from casemart.quality.keys import calendar_usage, table_inventory
 from casemart.sources.store import Batch
 
 CASES_BY_PLACE_AND_OUTCOME = """
-    SELECT count(*) AS facts, coalesce(sum(qtd_confirmados), 0) AS confirmed
-    FROM fato_notificacoes
-    WHERE fk_localidade IN (SELECT sk_localidade FROM dim_localidade WHERE municipio = ?)
-      AND fk_classificacao_evolucao IN (
-        SELECT sk_classificacao_evolucao FROM dim_classificacao_evolucao WHERE evolucao = ?
-      )
+    SELECT coalesce(sum(facts), 0) AS facts, coalesce(sum(confirmed), 0) AS confirmed
+    FROM (
+        SELECT fk_localidade, fk_classificacao_evolucao, count(*) AS facts, sum(qtd_confirmados) AS confirmed
+        FROM fato_notificacoes GROUP BY ALL
+    )
+    JOIN dim_classificacao_evolucao ON fk_classificacao_evolucao = sk_classificacao_evolucao
+    JOIN dim_localidade ON fk_localidade = sk_localidade
+    WHERE municipio = ? AND evolucao = ?
 """
 
 _EXTRACT_BATCH = Batch("notifications")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemart.dimensions.calendar import in_calendar
 from casemart.dimensions.star import Star
-from casemart.functions.cases import indicator, measure_sums
+from casemart.functions.cases import by_label, indicator
 from casemart.functions.dates import parse_day, year_month
 from casemart.functions.text import clean
 from casemart.model import CONFIRMED_CASES, DEATHS, NOTIFIED
@@ -20,7 +20,7 @@ _FIGURES = ("total", *(measure.label for measure in _MEASURES))
 
 def build_summary(store: TableStore, star: Star) -> DataFrame:
     """Store the summary of all facts, replacing any earlier one."""
-    summary = star.facts_with(*_KEYS).groupBy(*_KEYS).agg(F.count("*").alias("total"), *measure_sums(*_MEASURES))
+    summary = star.totals(_KEYS, {"total": F.lit(1), **by_label(*_MEASURES)})
     return store.save(SUMMARY_TABLE, summary.withColumn("action", F.lit("inserted")))
 
 
@@ -33,11 +33,12 @@ def merge_batch(store: TableStore, extract: DataFrame, batch: Batch) -> DataFram
     stored = store.read(SUMMARY_TABLE, change.base)
     if change.base.includes(batch):
         return stored
+    # Undated rows are dropped after the aggregation; a filter before it would parse every date a second time.
     day = parse_day(NOTIFIED.column)
-    arrivals = extract.where(in_calendar(day)).select(
+    arrivals = extract.select(
         clean("municipio").alias("municipio"),
-        year_month(day).alias("ano_mes"),
-        F.lit(1).alias("total"),
+        F.when(in_calendar(day), year_month(day)).alias("ano_mes"),
+        in_calendar(day).cast("int").alias("total"),
         *(indicator(measure).alias(measure.label) for measure in _MEASURES),
         F.lit(True).alias("in_batch"),
     )
@@ -47,7 +48,8 @@ def merge_batch(store: TableStore, extract: DataFrame, batch: Batch) -> DataFram
         stored.select(*_KEYS, *_FIGURES, F.lit(False).alias("in_batch"))
         .unionByName(arrivals)
         .groupBy(*_KEYS)
-        .agg(*(F.sum(figure).alias(figure) for figure in _FIGURES), action.alias("action")),
+        .agg(*(F.sum(figure).alias(figure) for figure in _FIGURES), action.alias("action"))
+        .where(F.col("total") > 0),
     )
     change.commit("merge summary", batch)
     return merged

@@ -8,6 +8,7 @@ from casemart.dimensions.star import Star
 from casemart.model import FACT_KEY, LOCATION, MISSING, REGION, REGION_TRANSFER, RegionTransfer
 from casemart.operators.lookup import Lookup, look_up
 from casemart.operators.reshape import list_flags
+from casemart.sources.scratch import materialize
 
 
 def history_faults(locations: DataFrame, transfer: RegionTransfer = REGION_TRANSFER) -> DataFrame:
@@ -51,6 +52,8 @@ def facts_outside_validity(star: Star) -> DataFrame:
         .select(FACT_KEY, day, LOCATION.foreign_key, PLACE)
     )
     versions = Lookup(locations.select(PLACE, KEY, REGION, "data_inicio", "data_fim"), [PLACE])
+    if not versions.is_small:
+        misplaced = materialize(misplaced)
     valid_key = F.when(is_valid, F.col(KEY))
     return (
         look_up(misplaced, versions, row_id=FACT_KEY)

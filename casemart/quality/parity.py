@@ -33,7 +33,7 @@ def compare_headlines(extract: DataFrame, star: Star) -> DataFrame:
 
 def location_star(extract: DataFrame, regions: DataFrame | None = None) -> Star:
     """The part of a star that headline counts need, built as a load would: locations, and facts with measures."""
-    rows = identify(extract, regions, [LOCATION], *measure_columns())
+    rows = materialize(identify(extract, regions, [LOCATION], *measure_columns()))
     matched = materialize(match_members(rows, {LOCATION: None}))
     members = materialize(assign_keys(matched, {LOCATION.table: KeyUsage()}))
     facts = attach_keys(rows, {LOCATION: key_map(members, LOCATION)}).withColumnRenamed(ORDER, FACT_KEY)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemart.dimensions.history import with_current_region
 from casemart.dimensions.star import Star
-from casemart.functions.cases import measure_sums, percent
+from casemart.functions.cases import by_label, measure_sums, percent
 from casemart.model import COMORBIDITIES, CONFIRMED_CASES, DEATHS, HEADLINE_MEASURES, NO, REGION, UNKNOWN, YES
 
 ALL = "*"
@@ -14,9 +14,9 @@ ALL = "*"
 def region_rollup(star: Star) -> DataFrame:
     """Headline counts by region, municipality and month, with subtotals; `level` is the number of keys kept."""
     keys = (REGION, "municipio", "ano_mes")
-    figures = ("total", *(measure.label for measure in HEADLINE_MEASURES))
+    figures = {"total": F.lit(1), **by_label(*HEADLINE_MEASURES)}
     # A rollup copies its input once per level, so it is given the finest totals and not the facts.
-    finest = star.facts_with(*keys).groupBy(*keys).agg(F.count("*").alias("total"), *measure_sums(*HEADLINE_MEASURES))
+    finest = star.totals(keys, figures)
     level = (len(keys) - F.bit_count(F.grouping_id())).alias("level")
     return (
         finest.rollup(*keys)
@@ -30,9 +30,8 @@ def restated_regions(star: Star) -> DataFrame:
     """Yearly figures by the region that a fact was recorded under and the one that its place is in now."""
     return (
         star.with_locations(with_current_region(star.locations))
-        .facts_with("ano", REGION, "current_region")
-        .groupBy("ano", F.col(REGION).alias("recorded_region"), "current_region")
-        .agg(F.count("*").alias("total"), *measure_sums(CONFIRMED_CASES, DEATHS))
+        .totals(["ano", REGION, "current_region"], {"total": F.lit(1), **by_label(CONFIRMED_CASES, DEATHS)})
+        .withColumnRenamed(REGION, "recorded_region")
     )
 
 
@@ -42,10 +41,10 @@ def leading_neighbourhoods(star: Star, top: int = 5) -> DataFrame:
     # which Spark applies in every task before the shuffle, however many places one municipality has.
     in_order = Window.partitionBy("municipio").orderBy(F.desc("confirmed"), F.asc_nulls_first("bairro"))
     return (
-        star.facts_with("municipio", "bairro")
+        star.totals(["municipio", "bairro"], by_label(CONFIRMED_CASES, DEATHS))
         .where((F.col("municipio") != UNKNOWN) & (F.col("bairro") != UNKNOWN))
         .groupingSets([["municipio", "bairro"], ["municipio"]], "municipio", "bairro")
-        .agg(*measure_sums(CONFIRMED_CASES, DEATHS))
+        .agg(F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"))
         .where(F.col("confirmed") > 0)
         .withColumn("rank", F.row_number().over(in_order))
         .where(F.col("rank") <= top + 1)

@@ -4,17 +4,19 @@ Asking the questions one by one would scan and join the notifications once each.
 cell that it falls in on each panel, and a single aggregation fills them all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.cases import percent
+from casemart.functions.cases import by_label, percent
 from casemart.model import COMORBIDITIES, DIED_OF_DISEASE, FEMALE, HEADLINE_MEASURES, MALE, YES
-from casemart.reports.standard import OPTIONAL_DATES, TOP_MUNICIPALITIES, keep_leading_municipalities, with_blank_rows
+from casemart.reports.standard import OPTIONAL_DATES, TOP_MUNICIPALITIES, keep_leading_municipalities
 from casemart.reports.views import FILTER, WHOLE_STATE, View
 
+_LABELS = ("panel", "row_label", "col_label")
+_CELL = "struct<panel string, row_label string, col_label string, value double>"
 _ATTRIBUTES = (
     "municipio",
     "ano_mes",
@@ -59,7 +61,7 @@ def dashboard(view: View) -> DataFrame:
 def standard_report(view: View) -> DataFrame:
     """The ten standard questions, for each filter: size, missing values and the eight charts."""
     figures = [Figure("shape", "rows", F.col("total")), Figure("missing", "evolucao", F.col("no_outcome"))]
-    figures += [Figure("missing", view.lacks_date(role)[0], F.col(name)) for name, role in OPTIONAL_DATES.items()]
+    figures += [Figure("missing", view.date_column(role), F.col(name)) for name, role in OPTIONAL_DATES.items()]
     if view.n_columns is not None:
         figures.append(Figure("shape", "columns", F.lit(view.n_columns)))
     return _cells(view, figures, pyramid_sexes=view.says("sexo", MALE, FEMALE))
@@ -84,54 +86,64 @@ def _weights(view: View) -> dict[str, Column]:
     is_classified = F.col("evolucao").isNotNull()
     return {
         "total": F.lit(1),
-        **{measure.label: F.col(measure.column) for measure in HEADLINE_MEASURES},
+        **by_label(*HEADLINE_MEASURES),
         **{column: view.says(column, YES) for column in COMORBIDITIES},
-        **{name: is_classified & view.lacks_date(role)[1] for name, role in OPTIONAL_DATES.items()},
+        **{name: is_classified & view.lacks_date(role) for name, role in OPTIONAL_DATES.items()},
         "no_outcome": ~view.is_known("evolucao"),
     }
 
 
-def _cell(panel: str | None, row: Column, column: Column, value: Column) -> Column:
-    return F.struct(F.lit(panel).alias("panel"), row.alias("row_label"), column.alias("col_label"), value.alias("value"))
+def _cells(view: View, figures: Sequence[Figure], pyramid_sexes: Column) -> DataFrame:
+    figures = [*figures, *(Figure("comorbidity", label, F.col(c)) for c, label in view.comorbidity_labels.items())]
+    weights = _weights(view)
+    groups = _with_grand_totals(view, _tally(view, _breakdowns(view, pyramid_sexes), weights), list(weights))
+    if WHOLE_STATE in view.filters:
+        is_outcome = F.col("panel").eqNullSafe("outcome")
+        groups = keep_leading_municipalities(groups, view, "row_label", TOP_MUNICIPALITIES, among=is_outcome)
 
+    own_cell = F.struct(*_LABELS, F.coalesce(F.col("hits") / F.col("n") * 100, F.col("n")).alias("value"))
+    figure_cells = (F.struct(F.lit(f.panel), F.lit(f.label), F.lit(""), f.value).cast(_CELL) for f in figures)
+    cells = F.when(F.isnull("panel"), F.array(*figure_cells)).otherwise(F.array(own_cell))
+    # A fact without a classification has counted towards its municipality, but has no outcome to show.
+    return groups.select(FILTER, F.inline(cells)).where(F.col("col_label").isNotNull())
 
-def _placement(breakdown: Breakdown) -> Column:
-    """The cell that a notification falls in, with its 0/1 towards a rate; the row label is null if there is none."""
-    row = F.col(breakdown.row) if breakdown.where is None else F.when(breakdown.where, F.col(breakdown.row))
-    column = F.col(breakdown.column) if breakdown.column else F.lit("")
-    return _cell(breakdown.panel, row, column, F.lit(breakdown.rate_of).cast("int"))
 
+def _tally(view: View, breakdowns: Sequence[Breakdown], weights: Mapping[str, Column]) -> DataFrame:
+    """For each cell of the breakdowns: its `n` notifications, their `hits` towards a rate, and their summed weights."""
 
-def _cells(view: View, figures: Sequence[Figure], pyramid_sexes: Column) -> DataFrame:
-    figures = [*figures, *(Figure("comorbidity", label, F.col(c)) for c, label in view.comorbidity_labels.items())]
-    weights = _weights(view)
-    blank = F.lit("")
+    def placement(number: int, breakdown: Breakdown) -> Column:
+        row = F.col(breakdown.row)
+        return F.struct(
+            F.lit(number).alias("panel"),
+            (row if breakdown.where is None else F.when(breakdown.where, row)).alias("row_label"),
+            (F.col(breakdown.column) if breakdown.column else F.lit("")).alias("col_label"),
+            F.lit(breakdown.rate_of).cast("int").alias("hits"),
+        )
 
-    # Besides its cells, every notification falls in one group without a panel, which yields the figures.
-    placements = F.array(_cell(None, blank, blank, F.lit(None)), *map(_placement, _breakdowns(view, pyramid_sexes)))
-    placed = (
-        view.rows(*_ATTRIBUTES, keep_unmatched=True)
+    placements = F.array(*(placement(*numbered) for numbered in enumerate(breakdowns)))
+    return (
+        view.rows(*_ATTRIBUTES)
         .select(FILTER, placements.alias("cells"), *(w.cast("int").alias(name) for name, w in weights.items()))
         .select(FILTER, F.inline("cells"), *weights)
         .where(F.col("row_label").isNotNull())
+        .groupBy(FILTER, *_LABELS)
+        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("hits", *weights)))
+        .withColumn("panel", F.get(F.lit([breakdown.panel for breakdown in breakdowns]), "panel"))
     )
-    groups = (
-        with_blank_rows(placed, view)
-        .fillna("", "row_label")
-        .groupBy(FILTER, "panel", "row_label", F.when(F.isnotnull("panel"), F.col("col_label")).alias("col_label"))
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("value").alias("hits"),
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in weights),
-        )
-    )
-    if WHOLE_STATE in view.filters:
-        is_outcome = F.col("panel").eqNullSafe("outcome")
-        groups = keep_leading_municipalities(groups, view, "row_label", TOP_MUNICIPALITIES, among=is_outcome)
 
-    value = F.coalesce(F.col("hits") / F.col("n") * 100, F.col("n")).alias("value")
-    own_cell = F.array(F.struct("panel", "row_label", "col_label", value))
-    figure_cells = F.array(*(_cell(f.panel, F.lit(f.label), blank, f.value.cast("double")) for f in figures))
-    cells = groups.select(FILTER, F.inline(F.when(F.isnull("panel"), figure_cells).otherwise(own_cell)))
-    # A fact without a classification has helped to rank its municipality, but has no outcome to show.
-    return cells.where(F.col("col_label").isNotNull())
+
+def _with_grand_totals(view: View, tallies: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Add for each filter a row without labels that has the weights of all its notifications.
+
+    Every notification falls in exactly one cell of the outcome panel, so those cells add up to it.
+    """
+    own, unlabelled = F.struct(*_LABELS), F.lit(None)
+    destinations = F.when(F.col("panel") == "outcome", F.array(own, unlabelled)).otherwise(F.array(own))
+    return (
+        tallies.select(FILTER, F.inline(destinations), "n", "hits", *weights)
+        .unionByName(view.filter_table(tallies.sparkSession), allowMissingColumns=True)
+        .repartition(FILTER)
+        .groupBy(FILTER, *_LABELS)
+        .agg(*(F.sum(name).alias(name) for name in ("n", "hits", *weights)))
+        .fillna(0, list(weights))
+    )

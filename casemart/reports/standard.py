@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.cases import percent
+from casemart.functions.cases import by_label, percent
 from casemart.functions.text import first_number
 from casemart.model import CLOSED, DIAGNOSED, DIED, DIED_OF_DISEASE, FEMALE, HEADLINE_MEASURES, MALE, REGISTERED, YES
-from casemart.operators.literals import literal_table
 from casemart.operators.reshape import fill_empty_cells, position, share_of_total, to_matrix
 from casemart.reports.views import FILTER, WHOLE_STATE, View
 
@@ -18,34 +17,33 @@ OPTIONAL_DATES = {"no_registration": REGISTERED, "no_diagnosis": DIAGNOSED, "no_
 
 def kpi_summary(view: View) -> DataFrame:
     """Headline counts and case fatality. Deaths are not limited to confirmed cases, so it can pass 100%."""
-    weights = {"total": F.lit(1)} | {measure.label: F.col(measure.column) for measure in HEADLINE_MEASURES}
-    return _totals(view, [], weights).withColumn("fatality_pct", percent("deaths", "confirmed"))
+    counts = _row_per_filter(view, {"total": F.lit(1), **by_label(*HEADLINE_MEASURES)})
+    return counts.withColumn("fatality_pct", percent("deaths", "confirmed"))
 
 
 def table_shape(view: View) -> DataFrame:
     """The number of notifications and, for the raw extract, of columns."""
-    return _totals(view, [], {"n_rows": F.lit(1)}).withColumn("n_columns", F.lit(view.n_columns).cast("int"))
+    return _row_per_filter(view, {"n_rows": F.lit(1)}).withColumn("n_columns", F.lit(view.n_columns).cast("int"))
 
 
 def missing_profile(view: View) -> DataFrame:
     """How many notifications lack each optional date, and how many an outcome."""
-    dates = {name: view.lacks_date(role)[1] for name, role in OPTIONAL_DATES.items()}
-    return _totals(view, ["evolucao"], {"n_rows": F.lit(1), **dates, "no_outcome": ~view.is_known("evolucao")})
+    dates = {name: view.lacks_date(role) for name, role in OPTIONAL_DATES.items()}
+    return _row_per_filter(view, {"n_rows": F.lit(1), **dates, "no_outcome": ~view.is_known("evolucao")}, ["evolucao"])
 
 
 def monthly_notifications(view: View) -> DataFrame:
     """Notifications per month. Months without any are not filled in."""
-    return _counts(view.rows("ano_mes"), "ano_mes").select("*", position(FILTER, "ano_mes"))
+    return _counts(view, "ano_mes").select("*", position(FILTER, "ano_mes"))
 
 
 def death_pyramid(view: View) -> DataFrame:
     """Deaths from the disease by age band and sex; `male_signed` is negative, to be drawn to the left."""
-    sex = F.col("sexo")
+    died, sex = view.says("evolucao", DIED_OF_DISEASE), F.col("sexo")
+    sides = {"male": died & (sex == MALE), "female": died & (sex == FEMALE)}
     return (
-        view.rows("faixa_etaria", "sexo", "evolucao")
-        .where(view.says("evolucao", DIED_OF_DISEASE) & view.says("sexo", MALE, FEMALE))
-        .groupBy(FILTER, "faixa_etaria")
-        .agg(F.count_if(sex == MALE).alias("male"), F.count_if(sex == FEMALE).alias("female"))
+        view.totals(["faixa_etaria"], sides, using=["sexo", "evolucao"])
+        .where(F.col("male") + F.col("female") > 0)
         .select("*", (-F.col("male")).alias("male_signed"), _age_band_position())
     )
 
@@ -53,44 +51,42 @@ def death_pyramid(view: View) -> DataFrame:
 def comorbidity_counts(view: View) -> DataFrame:
     """Notifications that report each comorbidity, rarest first. One may count under several."""
     labels = view.comorbidity_labels
-    totals = _totals(view, list(labels), {label: view.says(column, YES) for column, label in labels.items()})
+    totals = _row_per_filter(view, {label: view.says(column, YES) for column, label in labels.items()}, list(labels))
     return totals.unpivot(FILTER, None, "comorbidity", "n").select("*", position(FILTER, "n", "comorbidity"))
 
 
 def top_municipality_outcomes(view: View, top: int = TOP_MUNICIPALITIES) -> DataFrame:
     """Outcomes in the `top` known municipalities with most notifications, or in the chosen one."""
-    counts = _counts(view.rows("municipio", "evolucao", keep_unmatched=True), "municipio", "evolucao")
-    leading = keep_leading_municipalities(counts, view, "municipio", top).where(F.col("evolucao").isNotNull())
-    cells = fill_empty_cells(leading, FILTER, ["municipio", "position"], "evolucao")
+    counts = view.totals(["municipio", "evolucao"], {"n": F.lit(1)}, keep_unmatched=True)
+    leading = keep_leading_municipalities(counts.repartition(FILTER), view, "municipio", top)
+    cells = fill_empty_cells(leading.dropna(subset="evolucao"), FILTER, ["municipio", "position"], "evolucao")
     return cells.select(FILTER, "municipio", "evolucao", "n", "position")
 
 
 def race_by_sex(view: View) -> DataFrame:
     """Notifications by race and sex, unknown values included."""
-    return fill_empty_cells(_counts(view.rows("raca_cor", "sexo"), "raca_cor", "sexo"), FILTER, ["raca_cor"], "sexo")
+    return fill_empty_cells(_counts(view, "raca_cor", "sexo"), FILTER, ["raca_cor"], "sexo")
 
 
 def rapid_test_results(view: View) -> DataFrame:
     """Rapid tests of a known type, by type and result."""
     kind, result = "tipo_teste_rapido", "resultado_teste_rapido"
-    tests = view.rows(kind, result).where(view.is_known(kind))
-    return fill_empty_cells(_counts(tests, kind, result), FILTER, [kind], result)
+    return fill_empty_cells(_counts(view, kind, result).where(view.is_known(kind)), FILTER, [kind], result)
 
 
 def hospitalisation_rate(view: View) -> DataFrame:
     """The share that was hospitalised, per age band, among notifications with any answer to that question."""
+    answers = {"hospitalised": view.says("ficou_internado", YES), "total": view.is_known("ficou_internado")}
     return (
-        view.rows("faixa_etaria", "ficou_internado")
-        .where(view.is_known("ficou_internado"))
-        .groupBy(FILTER, "faixa_etaria")
-        .agg(F.count_if(view.says("ficou_internado", YES)).alias("hospitalised"), F.count("*").alias("total"))
+        view.totals(["faixa_etaria"], answers, using=["ficou_internado"])
+        .where(F.col("total") > 0)
         .select("*", percent("hospitalised", "total").alias("pct"), _age_band_position())
     )
 
 
 def health_worker_share(view: View) -> DataFrame:
     """Notifications by whether the patient is a health worker, largest share first."""
-    counts = _counts(view.rows("profissional_saude"), "profissional_saude")
+    counts = _counts(view, "profissional_saude")
     return counts.select("*", share_of_total("n", FILTER), position(FILTER, F.desc("n"), "profissional_saude"))
 
 
@@ -112,7 +108,6 @@ def keep_leading_municipalities(
     size = F.sum(F.when(competes, F.col("n"))).over(Window.partitionBy(FILTER, label))
     return (
         counts.where(is_exempt | view.is_known(label))
-        .repartition(FILTER)
         .withColumn("_size", size)
         .withColumn("position", F.dense_rank().over(Window.partitionBy(FILTER).orderBy(F.desc("_size"), label)))
         .where(is_exempt | (F.col("position") <= top))
@@ -120,21 +115,14 @@ def keep_leading_municipalities(
     )
 
 
-def with_blank_rows(rows: DataFrame, view: View) -> DataFrame:
-    """Add a row of nulls for each filter, so that one that matches nothing still forms a group."""
-    filters = literal_table(rows.sparkSession, [(name,) for name in view.filters], f"{FILTER} string")
-    return rows.unionByName(filters, allowMissingColumns=True)
+def _row_per_filter(view: View, sums: Mapping[str, Column], using: Sequence[str] = ()) -> DataFrame:
+    """The sums over each filter's notifications; zeros for a filter that matches nothing."""
+    totals = view.totals([], sums, using)
+    return view.filter_table(totals.sparkSession).join(totals, FILTER, "left").fillna(0) if view.filters else totals
 
 
-def _totals(view: View, attributes: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
-    """One row per filter with the sum of each weight, zeros included."""
-    weighted = view.rows(*attributes).select(FILTER, *(w.cast("int").alias(name) for name, w in weights.items()))
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in weights)
-    return with_blank_rows(weighted, view).groupBy(FILTER).agg(*sums)
-
-
-def _counts(rows: DataFrame, *labels: str) -> DataFrame:
-    return rows.groupBy(FILTER, *labels).agg(F.count("*").alias("n"))
+def _counts(view: View, *labels: str) -> DataFrame:
+    return view.totals(labels, {"n": F.lit(1)})
 
 
 def _age_band_position() -> Column:

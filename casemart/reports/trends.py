@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.dimensions.star import Star
-from casemart.functions.cases import measure_sums, percent
+from casemart.functions.cases import by_label, percent
 from casemart.functions.dates import week_start
 from casemart.model import (
     CALENDAR_END,
@@ -28,9 +28,9 @@ from casemart.operators.reshape import fill_days
 
 def epidemic_curve(star: Star) -> DataFrame:
     """Each municipality's confirmed cases per day, their seven-day average and their running total."""
-    daily = star.facts_with("municipio", "data").groupBy("municipio", F.col("data").alias("day"))
+    daily = star.totals(["municipio", "data"], by_label(CONFIRMED_CASES)).withColumnRenamed("data", "day")
     by_day = Window.partitionBy("municipio").orderBy("day")
-    return fill_days(daily.agg(*measure_sums(CONFIRMED_CASES)), "municipio", ["confirmed"]).select(
+    return fill_days(daily, "municipio", ["confirmed"]).select(
         "*",
         (F.sum("confirmed").over(by_day.rowsBetween(-6, 0)) / 7).alias("avg_7d"),
         F.sum("confirmed").over(by_day).alias("cumulative"),

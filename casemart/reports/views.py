@@ -1,18 +1,21 @@
 """The two sources that the standard reports can be asked of, behind one interface.
 
-A view yields one row per notification and municipality filter that takes it in, so several filters are answered
-in one pass. The raw and the star view agree on clean data; they differ in how they treat padding and case.
+A view counts a notification once for each municipality filter that takes it in, so several filters are answered in
+one pass. The raw and the star view agree on clean data; they differ in how they treat padding, case and bad dates.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.dimensions.star import Star
+from casemart.functions.codegen import outlined
 from casemart.functions.text import upper
 from casemart.model import COMORBIDITIES, MEASURES, MISSING, NOTIFIED, ORDER, UNKNOWN, DateRole
+from casemart.operators.literals import literal_table
+from casemart.operators.reshape import sum_by
 
 FILTER = "municipality_filter"
 WHOLE_STATE = ""
@@ -25,7 +28,8 @@ RAW_UNKNOWN = "Não Informado"
 class View(ABC):
     """Notifications under one or more municipality filters.
 
-    A filter is trimmed and upper-cased; a blank one stands for the whole state.
+    A filter is trimmed and upper-cased; a blank one stands for the whole state. Attributes are named as in the
+    extract, and include the month `ano_mes`.
     """
 
     unknown: str
@@ -37,10 +41,16 @@ class View(ABC):
         self.filters = sorted({name.strip().upper() for name in names})
 
     @abstractmethod
-    def rows(self, *attributes: str, keep_unmatched: bool = False) -> DataFrame:
-        """Rows with the filter column, the measures and the `attributes`, which may include the month `ano_mes`.
+    def rows(self, *attributes: str) -> DataFrame:
+        """Every notification with its filter, its measures and the `attributes`, which are null where it has none."""
 
-        A row that has no value for an attribute is left out, unless `keep_unmatched` is set; it is then null.
+    @abstractmethod
+    def totals(
+        self, by: Sequence[str], sums: Mapping[str, Column], using: Sequence[str] = (), keep_unmatched: bool = False
+    ) -> DataFrame:
+        """`sums` per filter and the attributes `by`, which may be `using` others.
+
+        A notification that lacks one of all those attributes is left out, unless `keep_unmatched` is set.
         """
 
     @abstractmethod
@@ -48,12 +58,20 @@ class View(ABC):
         """Whether a column holds one of the upper-case `answers`."""
 
     @abstractmethod
-    def lacks_date(self, role: DateRole) -> tuple[str, Column]:
-        """The column that holds one of the dates, and whether that date is missing."""
+    def date_column(self, role: DateRole) -> str:
+        """The column that holds one of the dates."""
+
+    @abstractmethod
+    def lacks_date(self, role: DateRole) -> Column:
+        """Whether one of the dates is missing."""
 
     def is_known(self, column: str) -> Column:
         return F.col(column) != self.unknown
 
+    def filter_table(self, spark: SparkSession) -> DataFrame:
+        """One row per filter, whether or not it matches anything."""
+        return literal_table(spark, [(name,) for name in self.filters], f"{FILTER} string")
+
     def _under_filters(self, rows: DataFrame, municipality: Column) -> DataFrame:
         named = [name for name in self.filters if name != WHOLE_STATE]
         if WHOLE_STATE not in self.filters:
@@ -75,14 +93,22 @@ class StarView(View):
         super().__init__(municipalities)
         self._star = star.with_locations(self._under_filters(star.locations, F.col("municipio")))
 
-    def rows(self, *attributes: str, keep_unmatched: bool = False) -> DataFrame:
-        return self._star.facts_with(FILTER, *attributes, keep_unmatched=keep_unmatched)
+    def rows(self, *attributes: str) -> DataFrame:
+        return self._star.facts_with(FILTER, *attributes, keep_unmatched=True)
+
+    def totals(
+        self, by: Sequence[str], sums: Mapping[str, Column], using: Sequence[str] = (), keep_unmatched: bool = False
+    ) -> DataFrame:
+        return self._star.totals([FILTER, *by], sums, using, keep_unmatched)
 
     def says(self, column: str, *answers: str) -> Column:
         return F.col(column).isin(*answers)
 
-    def lacks_date(self, role: DateRole) -> tuple[str, Column]:
-        return role.foreign_key, F.col(role.foreign_key) == MISSING
+    def date_column(self, role: DateRole) -> str:
+        return role.foreign_key
+
+    def lacks_date(self, role: DateRole) -> Column:
+        return F.col(role.foreign_key) == MISSING
 
 
 class RawView(View):
@@ -98,13 +124,20 @@ class RawView(View):
         filtered = self._under_filters(extract.fillna(RAW_UNKNOWN), upper("municipio"))
         self._rows = filtered.withColumns({"ano_mes": month, **measures})
 
-    def rows(self, *attributes: str, keep_unmatched: bool = False) -> DataFrame:
-        if "ano_mes" in attributes and not keep_unmatched:
-            return self._rows.where(F.col("ano_mes").isNotNull())
+    def rows(self, *attributes: str) -> DataFrame:
         return self._rows
 
+    def totals(
+        self, by: Sequence[str], sums: Mapping[str, Column], using: Sequence[str] = (), keep_unmatched: bool = False
+    ) -> DataFrame:
+        totals = sum_by(self._rows, [FILTER, *by], sums)
+        return totals if keep_unmatched else totals.dropna()
+
     def says(self, column: str, *answers: str) -> Column:
-        return upper(column).isin(*answers)
+        return outlined(upper(column)).isin(*answers)
+
+    def date_column(self, role: DateRole) -> str:
+        return role.column
 
-    def lacks_date(self, role: DateRole) -> tuple[str, Column]:
-        return role.column, ~self.is_known(role.column)
+    def lacks_date(self, role: DateRole) -> Column:
+        return ~self.is_known(role.column)

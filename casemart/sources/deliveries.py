@@ -131,7 +131,7 @@ class Deliveries:
     @cached_property
     def _headers(self) -> DataFrame:
         """The names in each header that has any."""
-        return self.lines.where((F.col("line_no") == 1) & _holds_fields()).select("file_id", _fields().alias("names"))
+        return self._first_lines.where(_holds_fields()).select("file_id", _fields().alias("names"))
 
     @cached_property
     def _accepted_layouts(self) -> Lookup:

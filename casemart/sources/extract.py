@@ -12,7 +12,6 @@ from casemart.sources.filesystem import Location
 from casemart.sources.scratch import Scratch
 from casemart.sources.text_format import ENCODING, QUOTE, SEPARATOR, unless_null_token
 
-_PARQUET_MAGIC = b"PAR1"
 _COLUMN_OF_HEADER = {name: column for column, name in HEADER_NAMES.items()}
 
 
@@ -26,7 +25,7 @@ def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     sample = location.first_data_file()
     if sample is None:
         raise MissingInputError(f"No extract found at {location}.")
-    if sample.read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
+    if sample.is_parquet_file():
         return _with_columns(spark.read.parquet(path), TEXT_COLUMNS, location)
 
     text = spark.read.csv(

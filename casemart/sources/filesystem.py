@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from casemart.errors import MissingInputError
 
+_PARQUET_MAGIC = b"PAR1"
+
 
 class Location:
     """A path on any file system that the session knows."""
@@ -52,6 +54,18 @@ class Location:
         finally:
             stream.close()
 
+    def is_parquet_file(self) -> bool:
+        return self.read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+
+    def parquet_row_groups(self) -> int:
+        """The number of row groups, read from the file's footer."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf()))
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def move_to(self, target: "Location") -> bool:
         """Rename this path, unless the target exists. Tells whether it did."""
         return not self._fs.exists(target._path) and self._fs.rename(self._path, target._path)

@@ -195,7 +195,7 @@ def test_linkage_equals_a_comparison_of_all_pairs(spark):
         return {name for name in choices if usable[i][name] != usable[j][name]}
 
     pairs = [pair for pair in combinations(usable, 2) if len(d := differences(*pair)) <= 1 and d.isdisjoint(PERSON)]
-    cases = {case for case in brute_force_components(usable, pairs) if any(differences(min(case), i) for i in case)}
+    cases = {case for case in brute_force_components(usable, pairs) if len(case) > 1}
 
     linked = link_cases(extract_of(spark, rows)).collect()
     assert len(cases) > 5

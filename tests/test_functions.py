@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemart.functions.cases import age_in_years, percent
 from casemart.functions.dates import DateLayout, date_key, parse_day
 from casemart.functions.keys import natural_key, raw_digest, split_natural_key
-from casemart.functions.text import clean, clean_all, first_number
+from casemart.functions.text import clean, first_number
 from casemart.model import UNKNOWN
 from casemart.operators.literals import literal_table
 from casemart.sources.scratch import materialize
@@ -72,7 +72,6 @@ def test_cleaning_agrees_with_python_on_all_of_latin_1(spark):
     values += [text for code in range(256) for text in (chr(code), f"{chr(code)}a{chr(code)}")]
     expected = {value: cleaned(value) for value in values}
     assert evaluate(spark, clean("value"), values) == expected
-    assert evaluate(spark, clean_all(["value"])[0], values) == expected
     assert expected[None] == expected["\xa0"] == UNKNOWN
 
 

@@ -24,6 +24,23 @@ def test_query_matches_its_statement(spark, folders, name):
     run_together(spark, *(partial(check, folder) for folder in folders.values()))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_line_check",
+        "location_as_of_check",
+        "missing_profile",
+        "neighbourhood_spelling_groups",
+        "region_month_rollup",
+        "star_dashboard",
+        "top_municipality_outcomes",
+    ],
+)
+def test_the_plans_for_large_dimensions_give_the_same_result(spark, folders, name):
+    assert_matches_sql(QUERIES[name](spark, folders["awkward"]), STATEMENTS[name], folders["awkward"])
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_other_queries_run_on_empty_tables(spark, folders, name):
     fixed_rows = {"approx_dimension_sizes": 5, "late_report_nowcast": 28}
