@@ -92,4 +92,5 @@ def link_cases(extract: DataFrame) -> DataFrame:
         F.count("*").alias("entries"),
         F.concat_ws(",", *disagreements).alias("differs_in"),
     )
-    return look_up(members, Lookup(cases, ["component"]), row_id=ORDER).select(ORDER, "case_id", "entries", "differs_in")
+    described = look_up(members, Lookup(cases, ["component"]), row_id=ORDER)
+    return described.select(ORDER, "case_id", "entries", "differs_in")

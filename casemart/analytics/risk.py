@@ -52,10 +52,10 @@ def case_features(extract: DataFrame, training_period: tuple[date, date] = TRAIN
         *(flag(name, YES).alias(name) for name in (*SYMPTOMS, *COMORBIDITIES)),
     )
     plausible = F.col(AGE).between(0, _OLDEST_PLAUSIBLE_AGE)
-    split = F.when(F.isnull("label"), "unlabelled").when(F.col("day").between(*training_period), "train").otherwise("test")
+    is_early = F.col("day").between(*training_period)
     return cases.withColumns(
         {
-            "split": split,
+            "split": F.when(F.isnull("label"), "unlabelled").when(is_early, "train").otherwise("test"),
             "age_decades": F.when(plausible, F.col(AGE) / 10).otherwise(0.0),
             "age_unknown": (~plausible).cast("int"),
         }

@@ -1,5 +1,6 @@
 WITH RECURSIVE spellings AS (
-    SELECT municipio, bairro, count(*) AS n_rows FROM cleaned WHERE 'NÃO INFORMADO' NOT IN (municipio, bairro) GROUP BY ALL
+    SELECT municipio, bairro, count(*) AS n_rows FROM cleaned
+    WHERE 'NÃO INFORMADO' NOT IN (municipio, bairro) GROUP BY ALL
 ),
 shortened AS (
     SELECT municipio, bairro, i, bairro[:i - 1] || bairro[i + 1:] AS rest

@@ -9,6 +9,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.analytics.linkage import link_cases
+from casemart.analytics.spelling import spelling_groups
 from casemart.catalog import ready_made_queries
 from casemart.errors import CasemartError, ReconciliationError
 from casemart.plans import load, upkeep
@@ -20,6 +22,7 @@ from casemart.reports import breakdowns, standard, trends
 from casemart.reports.dashboard import dashboard, standard_report
 from casemart.reports.mart import build_mart, read_mart
 from casemart.reports.views import WHOLE_STATE, RawView, StarView
+from casemart.session import session_builder
 from casemart.sources.deliveries import Deliveries
 from casemart.sources.extract import read_extract, read_ordered_extract
 from casemart.sources.filesystem import Location
@@ -67,6 +70,10 @@ EXTRACT_CHECKS = {
     "values": profile.frequencies,
     "repeats": profile.repeated_records,
     "dates": profile.broken_date_rules,
+    "ages": profile.ages_outside_band,
+    "accents": profile.values_differing_in_accents,
+    "spellings": spelling_groups,
+    "same-cases": link_cases,
 }
 DELIVERY_CHECKS = {"headers": Deliveries.check_headers, "lines": Deliveries.faulty_lines}
 DERIVED_TABLES = {"mart": build_mart, "summary": build_summary, "flat": export_flat}
@@ -93,8 +100,10 @@ def _load_files(spark: SparkSession, args: Namespace) -> str:
     """Load a folder of delivered text files of differing layouts, setting aside those that do not fit."""
     warehouse = Warehouse(spark, args.warehouse)
     result = load.load_deliveries(warehouse, args.input, _regions(spark, args), args.batch)
-    set_aside = (f"{table}: {warehouse.read(table).count()}" for table in (load.REFUSED_FILES_TABLE, load.QUARANTINE_TABLE))
-    return "\n".join([str(result), *set_aside]) if result else "already loaded"
+    if result is None:
+        return "already loaded"
+    set_aside = (load.REFUSED_FILES_TABLE, load.QUARANTINE_TABLE)
+    return "\n".join([str(result), *(f"rows in {table}: {warehouse.read(table).count()}" for table in set_aside)])
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -215,9 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_load, "input", "warehouse", "--batch", "--regions", "--multiline")
     command(_load_files, "input", "warehouse", "--batch", "--regions")
-    command(_watch, "input", "warehouse", "--regions", names=("load", "ingest", "kpis", "months", "locations")).add_argument(
-        "--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say"
-    )
+    watch = command(_watch, "input", "warehouse", "--regions", names=("load", "ingest", "kpis", "months", "locations"))
+    watch.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
     command(_audit, "warehouse")
     command(_history, "warehouse", *shown)
     command(_repair, "warehouse", *shown)
@@ -241,7 +249,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casemart").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("casemart").getOrCreate()
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         result = args.handler(spark, args)
     except CasemartError as error:

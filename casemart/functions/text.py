@@ -1,5 +1,6 @@
 """Cleaning of free text."""
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,13 @@ def upper(column: str) -> Column:
     return _unless_stock_answer(quoted(column), f"upper({quoted(column)})")
 
 
+def without_accents(cleaned: str) -> Column:
+    """A cleaned column with the accented letters of Latin-1 replaced by plain ones."""
+    decomposed = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xC0, 0xDF))}
+    plain = {letter: parts[0] for letter, parts in decomposed.items() if len(parts) > 1}
+    return F.translate(cleaned, "".join(plain), "".join(plain.values()))
+
+
 def first_number(label: str) -> Column:
     """A sort key that puts '5 a 9 anos' before '10 a 19 anos', and labels without digits after both."""
     return F.coalesce(F.regexp_substr(label, F.lit(r"\d+")).cast("double"), F.lit(_RANK_WITHOUT_NUMBER))

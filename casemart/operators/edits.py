@@ -28,8 +28,8 @@ def one_edit_links(texts: DataFrame, text_id: str, text: str, within: str) -> Da
         *(F.xxhash64(F.lit(seed), within).alias(f"group_{seed}") for seed in _SEEDS),
         F.posexplode(F.array_append(F.split(text, ""), F.lit(""))).alias("gap", "next_char"),
     )
-    whole_text = Window.partitionBy("a").orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before_gap = whole_text.rowsBetween(Window.unboundedPreceding, -1)
+    before_gap = Window.partitionBy("a").orderBy("gap").rowsBetween(Window.unboundedPreceding, -1)
+    whole_text = before_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def char_hash(seed: int, place: Column) -> Column:
         return F.when(F.col("next_char") != "", F.xxhash64(F.lit(seed), place, "next_char")).otherwise(0)

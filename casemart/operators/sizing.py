@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemart.sources.filesystem import Location
 
 _FIELD_OVERHEAD_BYTES = 8
-_BYTES_WORTH_A_TASK = 512 * 1024
+_BYTES_WORTH_A_TASK = 256 * 1024
 _MIN_GAIN_FROM_SPREADING = 3
 
 
@@ -57,6 +57,16 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.repartition(tasks, row_id)
 
 
+def even_out(rows: DataFrame, row_id: str) -> DataFrame:
+    """Give each core an equal share of an input that is smaller than one full split each.
+
+    Spark deals small files out by number, largest first, which can leave one task with most of the rows.
+    """
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    is_small = cores * _BYTES_WORTH_A_TASK <= size < cores * _settings(rows).filesMaxPartitionBytes()
+    return rows.repartition(cores, row_id) if is_small and len(rows.inputFiles()) != 1 else rows
+
+
 def _scan_tasks(rows: DataFrame, size: int, enough: int) -> int:
     """About how many tasks get rows from a scan of `size` bytes. Footers are read only if there are few files."""
     files = rows.inputFiles()

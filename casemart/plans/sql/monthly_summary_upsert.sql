@@ -1,4 +1,5 @@
-SELECT municipio, ano_mes, count(*) AS total, sum(qtd_confirmados)::BIGINT AS confirmed, sum(qtd_obitos)::BIGINT AS deaths,
+SELECT municipio, ano_mes, count(*) AS total,
+    sum(qtd_confirmados)::BIGINT AS confirmed, sum(qtd_obitos)::BIGINT AS deaths,
     if(count(DISTINCT side) = 2, 'updated', any_value(side)) AS action
 FROM (
     SELECT 'kept' AS side, municipio, ano_mes, qtd_confirmados, qtd_obitos FROM dated_facts

@@ -47,9 +47,10 @@ def check_foreign_keys(star: Star) -> DataFrame:
     """For each foreign key, the facts that have the default key, that match a row, and that reports would drop."""
     date_keys = [role.foreign_key for role in DATE_ROLES]
     foreign_keys = date_keys + [dimension.foreign_key for dimension in DIMENSIONS]
+    # The default key is a target of every column, which also gives each a row when there are no facts.
+    defaults = [(name, MISSING) for name in foreign_keys]
     targets = [
-        # The default key is a target of every column, which also gives each a row when there are no facts.
-        literal_table(star.facts.sparkSession, [(name, MISSING) for name in foreign_keys], "fk_column string, key long"),
+        literal_table(star.facts.sparkSession, defaults, "fk_column string, key long"),
         star.days.select(F.explode(F.lit(date_keys)), CALENDAR_KEY),
         *(star.table(dimension.table).select(F.lit(dimension.foreign_key), dimension.key) for dimension in DIMENSIONS),
     ]

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.dimensions.calendar import in_calendar
+from casemart.functions.cases import age_in_years
 from casemart.functions.dates import parse_day
 from casemart.functions.keys import content_digest, raw_digest
-from casemart.functions.text import clean, cleans_to
+from casemart.functions.text import clean, cleans_to, without_accents
 from casemart.model import (
+    AGE,
+    AGE_TEXT,
     CLOSED,
     DATE_ROLES,
     DIED,
@@ -41,6 +44,10 @@ def _raw_value_counts(extract: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.groupBy("column_name", "raw").agg(F.count("*").alias("n")).withColumn("value", clean("raw"))
 
 
+def _value_counts(extract: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _raw_value_counts(extract, columns).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+
+
 def profile_columns(extract: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """For each column, how much is missing, how much cleaning changes, and exactly how many values it has."""
 
@@ -71,10 +78,29 @@ def profile_columns(extract: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -
 
 def frequencies(extract: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """The cleaned values of categorical columns, with their counts, shares and ranks, commonest first."""
-    counts = _raw_value_counts(extract, columns).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    counts = _value_counts(extract, columns)
     return counts.select("*", share_of_total("n", "column_name"), position("column_name", F.desc("n"), "value"))
 
 
+def values_differing_in_accents(extract: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
+    """The cleaned values that differ from a commoner `usual_value` only in their accents.
+
+    Cleaning keeps accents, so such a value is counted apart: as no death, say, or in the catch-all region.
+    """
+    alike = Window.partitionBy("column_name", without_accents("value")).orderBy(F.desc("n"), "value")
+    usual = {f"usual_{name}": F.first(name).over(alike) for name in ("value", "n")}
+    return _value_counts(extract, columns).withColumns(usual).where(F.col("value") != F.col("usual_value"))
+
+
+def ages_outside_band(extract: DataFrame) -> DataFrame:
+    """The notifications whose age contradicts their age band, where both can be read."""
+    band = r"\A(\d+) (?:A (\d+) ANOS|ANOS OU MAIS)\z"
+    youngest, oldest = (F.nullif(F.regexp_extract("faixa_etaria", band, i), F.lit("")).cast("double") for i in (1, 2))
+    age = F.col(AGE)
+    readings = extract.select(ORDER, age_in_years(AGE_TEXT), clean("faixa_etaria"))
+    return readings.toDF(ORDER, AGE, "faixa_etaria").where(((age < youngest) | (age > oldest)) & (age >= 0))
+
+
 def repeated_records(extract: DataFrame) -> DataFrame:
     """Groups of rows that are equal once cleaned, with their number of `copies` and of uncleaned `raw_forms`.
 

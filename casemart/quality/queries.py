@@ -7,10 +7,10 @@ from casemart.dataset import STORED_TABLES, Dataset
 from casemart.model import AGE_TEXT, FACT_TABLE, LOCATION, NOTIFIED, PRIMARY_KEYS
 from casemart.operators.reshape import union_all
 from casemart.plans.load import refresh
+from casemart.quality import profile
 from casemart.quality.keys import check_foreign_keys, check_unique, member_usage
 from casemart.quality.locations import facts_outside_validity, history_faults
 from casemart.quality.parity import compare_headlines, location_star
-from casemart.quality.profile import broken_date_rules, frequencies, profile_columns, repeated_records
 from casemart.quality.totals import DEFAULT_BATCH_SIZE, ControlTotals, Reconciliation, totals_by_batch
 
 _NOTIFICATION_IDENTITY = (NOTIFIED.column, AGE_TEXT, "municipio", "bairro", "sexo")
@@ -21,9 +21,10 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.empty_warehouse()
     loaded = refresh(warehouse, data.extract(), data.regions())
-    audits = {"loaded": loaded, "stored": Reconciliation(loaded.source, ControlTotals.of_facts(data.stored(FACT_TABLE)))}
+    stored = Reconciliation(loaded.source, ControlTotals.of_facts(data.stored(FACT_TABLE)))
+    audits = {"loaded": loaded, "stored": stored}
     rows = (audit.to_table(spark).select(F.lit(target).alias("target"), "*") for target, audit in audits.items())
-    return warehouse.save("load_audit", union_all(rows))
+    return warehouse.save("load_audit", union_all(rows).hint("rebalance"))
 
 
 def batch_control_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,9 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
     checks = {name: (data.stored(table), [PRIMARY_KEYS[table]]) for table, name in STORED_TABLES.items()}
     checks["location_version"] = (data.stored(LOCATION.table), [LOCATION.natural_key, "versao"])
     checks["notification_identity"] = (data.extract(), _NOTIFICATION_IDENTITY)
-    return union_all(check_unique(*check).select(F.lit(name).alias("check_name"), "*") for name, check in checks.items())
+    return union_all(
+        check_unique(table, key).select(F.lit(name).alias("check_name"), "*") for name, (table, key) in checks.items()
+    )
 
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,22 +65,32 @@ def location_as_of_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """The records that occur more than once in the extract, and so inflate the warehouse's counts."""
-    return repeated_records(Dataset(spark, folder).extract())
+    return profile.repeated_records(Dataset(spark, folder).extract())
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every raw column: missing values, the effect of cleaning, and distinct values."""
-    return profile_columns(Dataset(spark, folder).extract())
+    return profile.profile_columns(Dataset(spark, folder).extract())
 
 
 def value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Tabulate the values of every categorical column, commonest first."""
-    return frequencies(Dataset(spark, folder).extract())
+    return profile.frequencies(Dataset(spark, folder).extract())
+
+
+def accent_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers and municipalities that reports count apart only because of a lost or added accent."""
+    return profile.values_differing_in_accents(Dataset(spark, folder).extract())
+
+
+def age_band_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The notifications whose age contradicts the age band under which reports count them."""
+    return profile.ages_outside_band(Dataset(spark, folder).extract())
 
 
 def record_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     """The notifications whose dates are unreadable, outside the calendar, out of order or at odds with the outcome."""
-    return broken_date_rules(Dataset(spark, folder).extract())
+    return profile.broken_date_rules(Dataset(spark, folder).extract())
 
 
 def raw_star_parity(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ WITH key_values (check_name, parts) AS (
     UNION ALL SELECT 'notification_identity', [data_notificacao, idade_na_data_notificacao, municipio, bairro, sexo]
         FROM notifications
 ),
-counted AS (SELECT check_name, parts, list_count(parts) < len(parts) AS has_null, count(*) AS n FROM key_values GROUP BY ALL)
+counted AS (
+    SELECT check_name, parts, list_count(parts) < len(parts) AS has_null, count(*) AS n FROM key_values GROUP BY ALL
+)
 SELECT check_name,
     coalesce(sum(n), 0)::BIGINT AS n_rows,
     coalesce(sum(n) FILTER (has_null), 0)::BIGINT AS null_rows,

@@ -1,5 +1,5 @@
-SELECT *, (raw_total, raw_confirmed, raw_deaths, raw_recovered) = (star_total, star_confirmed, star_deaths, star_recovered)
-    AS agree
+SELECT *, (raw_total, raw_confirmed, raw_deaths, raw_recovered)
+    = (star_total, star_confirmed, star_deaths, star_recovered) AS agree
 FROM (
     SELECT c.municipio,
         count(r.src_order) AS raw_total, count(*) AS star_total,
@@ -10,6 +10,7 @@ FROM (
         count(*) FILTER (upper(r.evolucao) = 'CURA') AS raw_recovered,
         count(*) FILTER (c.evolucao = 'CURA') AS star_recovered
     FROM cleaned c
-    LEFT JOIN notifications r ON r.src_order = c.src_order AND upper(coalesce(r.municipio, 'Não Informado')) = c.municipio
+    LEFT JOIN notifications r
+        ON r.src_order = c.src_order AND upper(coalesce(r.municipio, 'Não Informado')) = c.municipio
     GROUP BY c.municipio
 )

@@ -56,7 +56,8 @@ class Reconciliation:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per metric, with its own verdict and the overall one."""
         rows = [(metric, source, facts, source == facts, self.ok) for metric, source, facts in self.metrics()]
-        return literal_table(spark, rows, "metric string, source_total long, fact_total long, ok boolean, all_ok boolean")
+        schema = "metric string, source_total long, fact_total long, ok boolean, all_ok boolean"
+        return literal_table(spark, rows, schema)
 
     def __str__(self) -> str:
         figures = ", ".join(f"{metric} {facts} of {source}" for metric, source, facts in self.metrics())

@@ -68,15 +68,14 @@ def standard_report(view: View) -> DataFrame:
 
 
 def _breakdowns(view: View, pyramid_sexes: Column) -> list[Breakdown]:
+    was_hospitalised = view.says("ficou_internado", YES)
     return [
         Breakdown("month", "ano_mes"),
         Breakdown("pyramid", "faixa_etaria", "sexo", where=view.says("evolucao", DIED_OF_DISEASE) & pyramid_sexes),
         Breakdown("outcome", "municipio", "evolucao"),
         Breakdown("race", "raca_cor", "sexo"),
         Breakdown("rapid_test", "tipo_teste_rapido", "resultado_teste_rapido", view.is_known("tipo_teste_rapido")),
-        Breakdown(
-            "hospital", "faixa_etaria", where=view.is_known("ficou_internado"), rate_of=view.says("ficou_internado", YES)
-        ),
+        Breakdown("hospital", "faixa_etaria", where=view.is_known("ficou_internado"), rate_of=was_hospitalised),
         Breakdown("worker", "profissional_saude"),
     ]
 

@@ -37,4 +37,5 @@ def build_mart(store: TableStore, star: Star) -> DataFrame:
 def read_mart(store: TableStore, municipality: str) -> DataFrame:
     """The stored cells of one municipality. Only the file that holds them is opened."""
     name = F.lit(municipality.strip().upper())
-    return store.read(MART_TABLE).where((F.col("folder") == _folder(name)) & (F.col("municipio") == name)).drop("folder")
+    is_wanted = (F.col("folder") == _folder(name)) & (F.col("municipio") == name)
+    return store.read(MART_TABLE).where(is_wanted).drop("folder")

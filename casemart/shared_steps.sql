@@ -12,15 +12,12 @@ cleaned_dates AS (
     UNPIVOT (SELECT src_order, COLUMNS('^data_') FROM cleaned) ON COLUMNS('^data_') INTO NAME role VALUE written
 ),
 read_dates AS (
-    SELECT *, CASE WHEN regexp_full_match(
-        written, '\d{4}-\d\d?-\d\d?( \d\d?:\d\d?:\d\d?)?|\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4}'
-    ) THEN try_strptime(written, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y/%m/%d', '%m/%d/%Y', '%d/%m/%Y'])::DATE END AS day
+    SELECT *, CASE
+        WHEN regexp_full_match(written, '\d{4}-\d\d?-\d\d?( \d\d?:\d\d?:\d\d?)?|\d{4}/\d\d?/\d\d?')
+            THEN try_strptime(written, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y/%m/%d'])
+        WHEN regexp_full_match(written, '\d\d?/\d\d?/\d{4}') THEN try_strptime(written, ['%m/%d/%Y', '%d/%m/%Y'])
+    END::DATE AS day
     FROM cleaned_dates
-    WHERE NOT regexp_full_match(written, '\d\d?/\d\d?/\d{4}')
-    UNION ALL
-    SELECT *, coalesce(try_strptime(written, '%m/%d/%Y'), try_strptime(written, '%d/%m/%Y'))::DATE
-    FROM cleaned_dates
-    WHERE regexp_full_match(written, '\d\d?/\d\d?/\d{4}')
 ),
 case_days AS (
     SELECT src_order,
@@ -94,7 +91,8 @@ stored_members (dimension, member_key, natural_key, region) AS (
 ),
 stored_sizes AS (
     SELECT dimension, count(member_key) AS stored_rows, greatest(max(member_key), -1) + 1 AS next_key
-    FROM unnest(['dim_localidade', 'dim_paciente', 'dim_exame', 'dim_classificacao_evolucao', 'dim_clinico']) d (dimension)
+    FROM unnest(['dim_localidade', 'dim_paciente', 'dim_exame', 'dim_classificacao_evolucao', 'dim_clinico'])
+        AS names (dimension)
     LEFT JOIN stored_members USING (dimension) GROUP BY dimension
 ),
 extract_members AS (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.model import HEADER_NAMES
 from casemart.operators.lookup import Lookup, look_up
+from casemart.operators.reshape import sum_by
 from casemart.sources.file_order import number_in_file_order, tag_origin
 from casemart.sources.filesystem import Location
 from casemart.sources.scratch import Scratch
@@ -103,7 +104,7 @@ class Deliveries:
 
     def check_declared_rows(self, manifest: DataFrame) -> DataFrame:
         """Compare each file's `declared_rows` in the senders' manifest with the records that it really holds."""
-        counts = self._body.groupBy("file_id").agg(F.count_if(_holds_fields()).alias("records"), F.count("*").alias("n"))
+        counts = sum_by(self._body, ["file_id"], {"records": _holds_fields(), "n": F.lit(1)})
         records, declared = F.col("records"), F.col("declared_rows")
         status = (
             F.when(declared.isNull(), "undeclared")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casemart.model import ORDER
 from casemart.operators.lookup import Lookup, look_up
+from casemart.operators.sizing import even_out
 from casemart.sources.scratch import Scratch
 
 _SPLIT = ("_path", "_split_start")
@@ -30,9 +31,9 @@ def number_in_file_order(tagged: DataFrame, scratch: Scratch) -> DataFrame:
 
     A task counts its rows as it reads them, and the totals of the splits before it turn that count into a
     position. The rows are written down in between, because Spark may split the files differently on a second
-    scan. They are never shuffled; the windows see one row per split.
+    scan. A large input is never shuffled; the windows see one row per split.
     """
-    staged = scratch.materialize(tagged.withColumn("_seen", F.monotonically_increasing_id()))
+    staged = scratch.materialize(even_out(tagged.withColumn("_seen", F.monotonically_increasing_id()), "_seen"))
     earlier = Window.orderBy("file_id", *_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
 
     def shift(window) -> Column:

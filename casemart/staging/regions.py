@@ -24,10 +24,12 @@ def select_with_region(extract: DataFrame, regions: DataFrame | None, *columns:
     """
     regions = default_regions(extract.sparkSession) if regions is None else regions
     listed = Lookup(regions.select("municipio", REGION).toDF("_municipality", "_listed"), ["_municipality"], "left")
-    by_date = F.when(clean("_notified") >= REGION_TRANSFER.cutover.isoformat(), REGION_TRANSFER.after)
-    transferred = F.when(F.col("_municipality") == REGION_TRANSFER.municipality, by_date.otherwise(REGION_TRANSFER.before))
+    move = REGION_TRANSFER
+    by_date = F.when(clean("_notified") >= move.cutover.isoformat(), move.after).otherwise(move.before)
+    transferred = F.when(F.col("_municipality") == move.municipality, by_date)
     # Selecting first keeps the raw columns out of the join.
-    rows = extract.select(ORDER, *columns, clean("municipio").alias("_municipality"), F.col(NOTIFIED.column).alias("_notified"))
+    clues = (clean("municipio").alias("_municipality"), F.col(NOTIFIED.column).alias("_notified"))
+    rows = extract.select(ORDER, *columns, *clues)
     return (
         look_up(rows, listed, row_id=ORDER)
         .withColumn(REGION, F.coalesce(transferred, "_listed", F.lit(OTHER_REGIONS)))

@@ -1,5 +1,7 @@
 """Continuous loading of the warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +21,7 @@ def load_stream(
 
     The batch number is committed together with the facts, so a replayed batch is recognised and skipped.
     """
-    return start_job(notifications, warehouse, "load", lambda rows, batch: append(warehouse, rows, batch, regions), every)
+    return start_job(notifications, warehouse, "load", partial(append, warehouse, regions=regions), every)
 
 
 def catch_up(warehouse: Warehouse, notifications: DataFrame, regions: DataFrame | None = None) -> Reconciliation:

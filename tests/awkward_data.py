@@ -45,14 +45,15 @@ _NO_ANSWER = [None, "", " \t", "\xa0", "Não Informado", "NÃO INFORMADO", "NA",
 _GOOD_DATES = ["2020-01-01", "2020-12-31", "2021-01-01", "2021-1-8", "2022-01-30", "2024-02-29", "2026-12-31"]
 _ODD_DATES = ["2021/3/4", "04/03/2021", "25/12/2020", "\t2021-03-04 9:5:59\xa0", "2019-12-31", "2027-01-01", "1202-1-1"]
 _BAD_DATES = ["2021-02-29", "2021-03-04 24:00:00", "2021-03-04T10:00:00", "13/13/2021", "21-03-04", "2021-03", "ontem"]
+_ODD_NAMES = ["A|B", "A", "a/b=c", "Z", "😷"]
 _ADDRESS = 'beco "azul"; km 4\\5 | ' * 120
 _VALUES = {
     **dict.fromkeys((role.column for role in DATE_ROLES), _GOOD_DATES * 3 + _ODD_DATES + _BAD_DATES),
     **dict.fromkeys(TEST_RESULTS, ["Positivo", "negativo ", "Inconclusivo"]),
     AGE_TEXT: ["34 anos, 2 meses", "72ANOS", "3 meses e 40\xa0anos", "7 meses", "1 mês", "45", "99999999999 anos"],
-    "municipio": ["SERRA"] * 4 + ["Serra", " serra", "ANCHIETA", "anchieta\t", "Vitória", "A|B", "A", "a/b=c", "Z", "😷"],
+    "municipio": ["SERRA"] * 4 + ["Serra", " serra", "ANCHIETA", "anchieta\t", "Vitória", *_ODD_NAMES],
     "bairro": ["Centro", "CENTRO\x85", "Centr", "Cêntro", "B|C", "C", "\\", "\\|", "'", _ADDRESS, _ADDRESS + "x"],
-    "faixa_etaria": ["5 a 9 anos", "10 a 19 anos", "10 a 14 anos", "idoso", "1000 ou mais"],
+    "faixa_etaria": ["5 a 9 anos", "10 a 19 anos", "10 a 14 anos", "40 anos ou mais", "idoso", "1000 ou mais"],
     "sexo": ["M", "F", "m", "f", "M ", "I"],
     "raca_cor": ["Parda", "parda", "Indígena"],
     "tipo_teste_rapido": ["Antígeno", "Anticorpo"],
@@ -89,7 +90,10 @@ def _stored_tables(rng: random.Random, notifications: list[dict]) -> dict[str, l
     tables = {}
     for dimension in DIMENSIONS:
         members = sorted({tuple(cleaned(row.get(name)) for name in dimension.attributes) for row in notifications[:70]})
-        rows = [{**dict(zip(dimension.attributes, m, strict=True)), dimension.natural_key: joined_key(m)} for m in members]
+        rows = [
+            {**dict(zip(dimension.attributes, member, strict=True)), dimension.natural_key: joined_key(member)}
+            for member in members
+        ]
         if dimension is LOCATION:
             rows = [
                 {
@@ -121,7 +125,8 @@ def _stored_tables(rng: random.Random, notifications: list[dict]) -> dict[str, l
 
 
 def _delivered_lines(notifications: list[dict]) -> list[dict]:
-    corrupted = ["", '"open', 'a;"closed"late;b', '"a""', 'in"side;""', ";", " ", "a\rb;c\r", "x;" * 60, '"NA";Null;\xff']
+    corrupted = ["", '"open', 'a;"closed"late;b', '"a""', 'in"side;""']
+    corrupted += [";", " ", "a\rb;c\r", "x;" * 60, '"NA";Null;\xff']
     reordered = ["Extra", *reversed(TEXT_COLUMNS), "sexo", "", "Extra"]
     header, *records = text_lines(notifications[:20])
     files = {

@@ -113,4 +113,4 @@ def test_raw_digests_tell_nulls_and_boundaries_apart(spark):
 
 
 def test_a_percentage_of_nothing_is_zero(spark):
-    assert tuple(spark.range(1).select(percent(F.lit(3), F.lit(0)), percent(F.lit(3), F.lit(2))).first()) == (0.0, 150.0)
+    assert dict(spark.range(3).select("id", percent(F.lit(3), "id")).collect()) == {0: 0.0, 1: 300.0, 2: 150.0}

@@ -105,7 +105,8 @@ class FailsAfterSomeFacts(Warehouse):
 
 class LosesAFact(Warehouse):
     def write_folder(self, table, rows, partition_by=()):
-        return super().write_folder(table, rows.where(f"{FACT_KEY} != 6") if table == FACT_TABLE else rows, partition_by)
+        kept = rows.where(f"{FACT_KEY} != 6") if table == FACT_TABLE else rows
+        return super().write_folder(table, kept, partition_by)
 
 
 def test_a_failed_or_unreconciled_load_publishes_nothing(spark, warehouse, worked):

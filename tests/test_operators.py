@@ -130,7 +130,9 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     links = tuples(one_edit_links(table, "id", "name", within="town"))
 
     pairs = {
-        (j, i) for i, j in combinations(texts, 2) if texts[i][0] == texts[j][0] and one_edit_apart(texts[i][1], texts[j][1])
+        (j, i)
+        for i, j in combinations(texts, 2)
+        if texts[i][0] == texts[j][0] and one_edit_apart(texts[i][1], texts[j][1])
     }
     assert set(links) <= pairs
     assert brute_force_components(texts, links) == brute_force_components(texts, pairs)

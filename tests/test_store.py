@@ -50,7 +50,8 @@ def test_batches_are_remembered_across_many_versions(store):
         store.begin().commit("test", Batch("feed", number))
     latest = store.latest()
     assert latest.number == 12
-    assert [latest.includes(batch) for batch in (Batch("feed", 11), Batch("feed", 12), Batch("x"))] == [True, False, False]
+    assert latest.includes(Batch("feed", 11))
+    assert not latest.includes(Batch("feed", 12)) and not latest.includes(Batch("other"))
 
 
 def test_compaction_keeps_the_rows(spark, store):

@@ -87,16 +87,17 @@ def test_kpis_are_published_after_each_batch_and_continue(warehouse, landing, st
 
 
 def test_a_late_report_revises_its_month_even_after_a_far_future_one(warehouse, landing, stream):
-    def reports(*days):
-        return [{"municipio": "Serra", "data_notificacao": first, "data_cadastro": second} for first, second in days]
+    def deliver(name, *days):
+        rows = [{"municipio": "Alegre", "data_notificacao": first, "data_cadastro": second} for first, second in days]
+        write_parquet_extract(landing / name, rows)
 
-    write_parquet_extract(landing / "1", reports(("2020-03-01", "2020-03-31"), ("2026-12-31", None), ("2202-01-01", None)))
+    deliver("1", ("2020-03-01", "2020-03-31"), ("2026-12-31", None), ("2202-01-01", None))
     track_months(warehouse, stream).awaitTermination()
-    write_parquet_extract(landing / "2", reports(("2020-03-31", "2020-04-01"), ("2020-03-02", "2202-01-01"), (None, None)))
+    deliver("2", ("2020-03-31", "2020-04-01"), ("2020-03-02", "2202-01-01"), (None, None))
     crash_twice(warehouse, lambda failing: track_months(failing, stream))
     track_months(warehouse, stream).awaitTermination()
 
-    assert tuples(warehouse.read(MONTHLY_TABLE)) == [("METROPOLITANA", "2020-03", 3, 1), ("METROPOLITANA", "2026-12", 1, 0)]
+    assert tuples(warehouse.read(MONTHLY_TABLE)) == [("SUL", "2020-03", 3, 1), ("SUL", "2026-12", 1, 0)]
 
 
 def test_each_new_location_is_announced_once(spark, warehouse, landing, stream):
