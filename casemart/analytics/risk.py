@@ -26,6 +26,7 @@ from casemart.model import (
 )
 from casemart.operators.literals import literal_table
 from casemart.operators.sizing import spread
+from casemart.sources.scratch import materialize
 from casemart.sources.store import TableStore
 
 MODEL_TABLE = "death_risk_model"
@@ -76,7 +77,7 @@ class RiskModel:
         # Half a case of each outcome, a standard weak prior, keeps the fit finite when an outcome is absent.
         prior = literal_table(features.sparkSession, [(0, 0.5), (1, 0.5)], "label int, n double")
         examples = distinct.unionByName(prior.withColumn("age_unknown", F.lit(1)), allowMissingColumns=True).fillna(0)
-        vectors = examples.select("label", "n", array_to_vector(F.array(*FEATURES)).alias("features"))
+        vectors = materialize(examples).select("label", "n", array_to_vector(F.array(*FEATURES)).alias("features"))
         fitted = LogisticRegression(weightCol="n", regParam=_RIDGE_PENALTY, tol=1e-4).fit(vectors)
         return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)))
 

@@ -16,8 +16,10 @@ PLACE_SKETCHES_TABLE = "monthly_place_sketches"
 _HLL_BITS = 14
 # Ranks are off by at most a thousandth of the group.
 _QUANTILE_ACCURACY = 1000
-# With this many counters per reportable key, counts are off by less than a tenth of the reporting threshold.
-_COUNTERS_PER_KEY = 40
+# With this many counters per reportable key, counts are off by less than a fifth of the reporting threshold.
+_COUNTERS_PER_KEY = 7
+# Sketches that hold keys are bulky, so those of all tasks are merged in this many lots before the final merge.
+_MERGE_LOTS = 64
 
 
 def _distinct_sketch(*columns: str) -> Column:
@@ -41,11 +43,15 @@ def estimate_dimension_sizes(extract: DataFrame, regions: DataFrame | None = Non
 def dominant_members(extract: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every natural key that at least `min_share` of the rows have, and none that under half as many have."""
     reportable = int(2 / min_share)
-    commonest = F.expr(f"approx_top_k(natural_key, {reportable}, {reportable * _COUNTERS_PER_KEY})")
+    sketch = F.expr(f"approx_top_k_accumulate(natural_key, {reportable * _COUNTERS_PER_KEY})")
+    commonest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reportable})")
     return (
         sightings(identify(extract))
+        .withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy("dimension", "lot")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
         .groupBy("dimension")
-        .agg(commonest.alias("commonest"), F.count("*").alias("n_rows"))
+        .agg(commonest.alias("commonest"), F.sum("n_rows").alias("n_rows"))
         .select("dimension", "n_rows", F.inline("commonest").alias("natural_key", "rows_estimate"))
         .where(F.col("rows_estimate") >= F.col("n_rows") * min_share * 0.75)
         .drop("n_rows")

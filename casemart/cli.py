@@ -13,6 +13,7 @@ from casemart.analytics.linkage import link_cases
 from casemart.analytics.spelling import spelling_groups
 from casemart.catalog import ready_made_queries
 from casemart.errors import CasemartError, ReconciliationError
+from casemart.functions.text import first_number
 from casemart.plans import load, upkeep
 from casemart.plans.export import export_flat
 from casemart.plans.summary import build_summary
@@ -194,6 +195,18 @@ def _regions(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.read.parquet(args.regions)
 
 
+def _in_reading_order(result: DataFrame) -> DataFrame:
+    """Sorted by the first column, then by rank or as a dashboard's axes are, then by the other columns in turn."""
+    first, *others = result.columns
+    if "position" in others:
+        return result.orderBy(first, "position", *others)
+    if "panel" in result.columns:
+        return result.orderBy(first, "panel", first_number("row_label"), *others)
+    # The columns of a matrix are labels, which need not make valid or distinct names.
+    neutral = [f"column_{i}" for i in range(len(result.columns))]
+    return result.toDF(*neutral).orderBy(*neutral).toDF(*result.columns)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casemart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -260,5 +273,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(args.rows, truncate=False)
+        (result if args.handler is _sql else _in_reading_order(result)).show(args.rows, truncate=False)
     return 0

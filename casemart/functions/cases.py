@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casemart.functions.codegen import outlined
-from casemart.functions.text import WHITE_SPACE, clean
+from casemart.functions.text import WHITE_SPACE, cleans_to
 from casemart.model import MISSING, Measure
 
 _YEARS = rf"(?i)(?<!\d)(\d++)[{WHITE_SPACE}]*+ano"
@@ -20,7 +20,7 @@ def age_in_years(column: str) -> Column:
 
 def flag(column: str, answer: str) -> Column:
     """1 if the uncleaned column holds `answer` once cleaned, else 0."""
-    return (outlined(clean(column)) == answer).cast("int")
+    return outlined(cleans_to(column, answer).cast("int"))
 
 
 def indicator(measure: Measure) -> Column:

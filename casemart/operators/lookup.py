@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.literals import literal_table
-from casemart.operators.sizing import fits_broadcast, shuffle_partitions
+from casemart.operators.sizing import dwarfs, estimated_bytes, fits_broadcast, shuffle_partitions
 
-# Any key that is not among this many commonest holds under 0.1% of the rows, and is joined unsalted.
-_MAX_HOT_KEYS = 1000
+# A key that is not among this many commonest holds a fraction of a percent of the rows, and is joined unsalted.
+_MAX_HOT_KEYS = 2000
 # Hot keys are cut finer than a partition, so that their slices even out over the partitions.
 _SLICES_PER_PARTITION = 8
+# How much of the rows is looked at to find the hot keys. That decides only how the join is balanced.
+_PROBE_BYTES = 16 * 1024 * 1024
+_MIN_PROBE_FRACTION = 0.001
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,15 +51,33 @@ def look_up(rows: DataFrame, *lookups: Lookup, row_id: str) -> DataFrame:
     return rows
 
 
+def relevant_to(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """At least those `stored` rows whose key occurs in `batch`.
+
+    A stored table that dwarfs the batch is filtered as it is scanned, so that a small batch never has it shuffled.
+    """
+    keys = batch.select(key).distinct()
+    if dwarfs(stored, batch) and fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), key, "left_semi")
+    return stored
+
+
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
     """For each lookup, the hashes of its common keys and how many slices each needs; found in one pass."""
+    slices = [{} for _ in lookups]
     if not lookups or rows.isStreaming:
-        return [{} for _ in lookups]
-    hashes = rows.select(*(F.xxhash64(*lookup.on).alias(f"key_{i}") for i, lookup in enumerate(lookups)))
-    sketches = [F.expr(f"approx_top_k({key}, {_MAX_HOT_KEYS})") for key in hashes.columns]
-    n_rows, *commonest = hashes.agg(F.count("*"), *sketches).first()
-    slice_rows = max(n_rows / (shuffle_partitions(rows) * _SLICES_PER_PARTITION), 1)
-    return [{key: math.ceil(n / slice_rows) for key, n in keys if n > slice_rows} for keys in commonest]
+        return slices
+    fraction = min(max(_PROBE_BYTES / max(estimated_bytes(rows), 1), _MIN_PROBE_FRACTION), 1.0)
+    # The constant is a key that every row has, so the highest count is the number of rows.
+    hashes = F.array(*(F.xxhash64(*lookup.on) for lookup in lookups), F.lit(0))
+    counts = rows.sample(fraction, seed=0).select(F.posexplode(hashes)).groupBy("pos", "col").count()
+    commonest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    all_slices = shuffle_partitions(rows) * _SLICES_PER_PARTITION
+    for position, key_hash, n in commonest:
+        needed = min(math.ceil(n / commonest[0]["count"] * all_slices), n)
+        if needed > 1 and position < len(lookups):
+            slices[position][key_hash] = needed
+    return slices
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id: str) -> DataFrame:

@@ -10,9 +10,10 @@ from casemart.sources.filesystem import Location
 _FIELD_OVERHEAD_BYTES = 8
 _BYTES_WORTH_A_TASK = 256 * 1024
 _MIN_GAIN_FROM_SPREADING = 3
+_DWARFING_RATIO = 4
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's estimate, which it derives from file sizes without running a job."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -38,7 +39,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     as well: one pass over it is cheap beside the shuffle of a larger table that a broadcast saves.
     """
     limit = _settings(table).autoBroadcastJoinThreshold()
-    return limit > 0 and (_estimated_bytes(table) <= limit or _measured_bytes(table) <= limit)
+    return limit > 0 and (estimated_bytes(table) <= limit or _measured_bytes(table) <= limit)
+
+
+def dwarfs(table: DataFrame, other: DataFrame) -> bool:
+    """Whether `table` is estimated to be beyond the broadcast threshold, and several times the size of `other`."""
+    size = estimated_bytes(table)
+    return size > _settings(table).autoBroadcastJoinThreshold() and size > _DWARFING_RATIO * estimated_bytes(other)
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
@@ -49,7 +56,7 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = _estimated_bytes(rows)
+    size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     too_few = tasks // _MIN_GAIN_FROM_SPREADING
     if size >= too_few * _settings(rows).filesMaxPartitionBytes() or _scan_tasks(rows, size, too_few) > too_few:
@@ -62,7 +69,7 @@ def even_out(rows: DataFrame, row_id: str) -> DataFrame:
 
     Spark deals small files out by number, largest first, which can leave one task with most of the rows.
     """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     is_small = cores * _BYTES_WORTH_A_TASK <= size < cores * _settings(rows).filesMaxPartitionBytes()
     return rows.repartition(cores, row_id) if is_small and len(rows.inputFiles()) != 1 else rows
 

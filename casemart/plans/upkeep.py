@@ -13,6 +13,7 @@ from casemart.dimensions.members import KeyUsage, assign_keys, key_usage, match_
 from casemart.model import CALENDAR_KEY, CALENDAR_TABLE, DIMENSIONS, FACT_TABLE, LOCATION, SCHEMAS, Dimension
 from casemart.operators.concurrency import run_together
 from casemart.operators.literals import literal_table
+from casemart.operators.lookup import relevant_to
 from casemart.operators.reshape import union_all
 from casemart.plans.warehouse import Warehouse
 from casemart.sources.scratch import Scratch
@@ -33,7 +34,10 @@ class DimensionUpdate:
 
     def key_members(self, identified: DataFrame, scratch: Scratch) -> DataFrame:
         """Every member of the rows with its key, stored or new."""
-        stored = {dimension: self._stored[table] for table, dimension in self._dimensions.items()}
+        stored = {}
+        for table, dimension in self._dimensions.items():
+            rows = self._stored[table]
+            stored[dimension] = None if rows is None else relevant_to(identified, rows, dimension.natural_key)
         matched = scratch.materialize(match_members(identified, stored))
         return scratch.materialize(assign_keys(matched, self.usage))
 

@@ -134,7 +134,7 @@ class RawView(View):
         return totals if keep_unmatched else totals.dropna()
 
     def says(self, column: str, *answers: str) -> Column:
-        return outlined(upper(column)).isin(*answers)
+        return outlined(upper(column).isin(*answers))
 
     def date_column(self, role: DateRole) -> str:
         return role.column

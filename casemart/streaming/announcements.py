@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemart.dimensions.history import PLACE
 from casemart.model import LOCATION, ORDER, REGION
+from casemart.operators.lookup import relevant_to
 from casemart.sources.store import Batch, TableStore
 from casemart.staging.conform import identify
 from casemart.streaming.runner import start_job
@@ -32,8 +33,8 @@ def announce_new_locations(
             return
         unseen = rows.groupBy(PLACE, REGION).agg(F.min(ORDER).alias("seen_at"))
         if (announced := change.stored(ANNOUNCEMENTS_TABLE)) is not None:
-            unseen = unseen.join(announced, [PLACE, REGION], "left_anti")
-        known = locations.groupBy(PLACE).agg(F.collect_set(REGION).alias("regions"))
+            unseen = unseen.join(relevant_to(rows, announced, PLACE), [PLACE, REGION], "left_anti")
+        known = relevant_to(rows, locations, PLACE).groupBy(PLACE).agg(F.collect_set(REGION).alias("regions"))
         is_new_place = F.col("regions").isNull()
         change.append(
             ANNOUNCEMENTS_TABLE,

@@ -24,6 +24,7 @@ def paths(spark, tmp_path_factory) -> dict[str, str]:
         (["load-files", "FOLDER", "WAREHOUSE", "--batch", "june"], "alreadyloaded"),
         (["history", "WAREHOUSE"], "|append|{june,0}|8|5|4|1|2|"),
         (["report", "kpis", "WAREHOUSE", "--municipality", "serra"], "|SERRA|2|2|1|1|50.0|"),
+        (["report", "months", "WAREHOUSE"], "||2020-06|2|1|\n||2020-12|1|2|\n||2021-01|2|3|"),
         (["report", "dashboard", "WAREHOUSE"], "|kpi|fatality_pct||80.0|"),
         (["report", "standard", "EXTRACT", "--raw", "--municipality", "serra"], "|SERRA|shape|columns||41.0|"),
         (["report", "race", "EXTRACT", "--raw"], "|raca_cor|F|I|M|NãoInformado|m|"),

@@ -11,7 +11,7 @@ from casemart.operators.components import connected_components
 from casemart.operators.concurrency import run_together
 from casemart.operators.edits import one_edit_links
 from casemart.operators.literals import literal_table
-from casemart.operators.lookup import Lookup, look_up
+from casemart.operators.lookup import Lookup, look_up, relevant_to
 from casemart.operators.numbering import dense_ids, running_sums
 from casemart.operators.reshape import to_matrix
 from casemart.operators.sizing import fits_broadcast, spread
@@ -94,6 +94,14 @@ def test_only_tables_within_the_threshold_are_broadcast(spark, configure):
     assert not fits_broadcast(large)
 
 
+def test_a_huge_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    small, huge = spark.range(5, 8), spark.range(100_000)
+    assert tuples(relevant_to(small, huge, "id")) == [(5,), (6,), (7,)]
+    assert "SortMergeJoin" not in physical_plan(relevant_to(small, huge, "id"))
+    assert relevant_to(huge, small, "id") is small
+
+
 def test_only_a_single_sizeable_file_is_spread(spark):
     def stored(rows: int, files: int):
         return materialize(spark.range(rows, numPartitions=files).withColumn("noise", F.xxhash64("id")))
