@@ -9,7 +9,7 @@ from casemart.reports.dashboard import dashboard, standard_report
 from casemart.reports.views import RawView, StarView
 from casemart.sources.deliveries import Deliveries
 from casemart.sources.extract import read_extract, read_ordered_extract
-from casemart.sources.store import Batch
+from casemart.storage.store import Batch
 
 __all__ = [
     "Batch",

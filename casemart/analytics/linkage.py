@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import date_key, parse_day
-from casemart.functions.keys import cleaned_content
+from casemart.functions.keys import natural_key
 from casemart.functions.text import clean
 from casemart.model import (
     AGE_TEXT,
@@ -33,7 +33,7 @@ from casemart.model import (
 from casemart.operators.components import connected_components
 from casemart.operators.lookup import Lookup, look_up
 from casemart.operators.sizing import spread
-from casemart.sources.scratch import materialize
+from casemart.storage.scratch import materialize
 
 PERSON = ("municipio", "sexo", AGE_TEXT)
 OPENING_DATES = (NOTIFIED, REGISTERED, DIAGNOSED)
@@ -47,10 +47,10 @@ def _aspects() -> dict[str, Column]:
     return {
         **{role.event: date_key(parse_day(role.column)) for role in OPENING_DATES},
         "neighbourhood": F.xxhash64(clean("bairro")),
-        "patient": F.xxhash64(cleaned_content(PATIENT.attributes)),
-        "tests": F.xxhash64(cleaned_content(EXAM.attributes)),
-        "symptoms": F.xxhash64(cleaned_content(CLINICAL.attributes)),
-        "follow_up": F.xxhash64(cleaned_content(CLASSIFICATION.attributes), *closing_days),
+        "patient": F.xxhash64(natural_key(PATIENT.attributes)),
+        "tests": F.xxhash64(natural_key(EXAM.attributes)),
+        "symptoms": F.xxhash64(natural_key(CLINICAL.attributes)),
+        "follow_up": F.xxhash64(natural_key(CLASSIFICATION.attributes), *closing_days),
     }
 
 

@@ -11,8 +11,7 @@ from casemart.analytics.patterns import frequent_patterns, symptom_clusters
 from casemart.analytics.risk import RiskModel, case_features
 from casemart.analytics.spelling import spelling_groups
 from casemart.dataset import Dataset
-from casemart.model import ORDER
-from casemart.sources.scratch import materialize
+from casemart.storage.scratch import materialize
 
 
 def approx_dimension_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +62,7 @@ def death_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     features = materialize(case_features(data.extract()))
     model = RiskModel.fit(features)
     model.save(data.empty_warehouse())
-    return features.select(ORDER, "label", "split", model.risk().alias("risk"))
+    return model.score(features)
 
 
 def late_report_nowcast(spark: SparkSession, folder: str, cutoff: date = date(2022, 1, 31)) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.cases import age_in_years, flag
@@ -26,8 +26,8 @@ from casemart.model import (
 )
 from casemart.operators.literals import literal_table
 from casemart.operators.sizing import spread
-from casemart.sources.scratch import materialize
-from casemart.sources.store import TableStore
+from casemart.storage.scratch import materialize
+from casemart.storage.store import TableStore
 
 MODEL_TABLE = "death_risk_model"
 TRAINING_PERIOD = (date(2020, 1, 1), date(2021, 12, 31))
@@ -91,7 +91,7 @@ class RiskModel:
         terms = [(_INTERCEPT, self.intercept), *self.weights.items()]
         store.save(MODEL_TABLE, literal_table(store.spark, terms, "term string, weight double"))
 
-    def risk(self) -> Column:
-        """The probability of death, as an expression over `case_features`."""
+    def score(self, features: DataFrame) -> DataFrame:
+        """Each case of `case_features` with its `risk`, the probability of death."""
         log_odds = sum((F.col(name) * self.weights[name] for name in FEATURES), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-log_odds))
+        return features.select(ORDER, "label", "split", (1 / (1 + F.exp(-log_odds))).alias("risk"))

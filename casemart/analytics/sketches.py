@@ -7,8 +7,8 @@ from casemart.dimensions.members import sightings
 from casemart.dimensions.star import Star
 from casemart.model import AGE, CONFIRMED_CASES, DIMENSIONS, LOCATION, REGION
 from casemart.operators.literals import literal_table
-from casemart.sources.store import TableStore
 from casemart.staging.conform import identify
+from casemart.storage.store import TableStore
 
 PLACE_SKETCHES_TABLE = "monthly_place_sketches"
 

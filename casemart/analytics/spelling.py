@@ -8,7 +8,7 @@ from casemart.model import LOCATION, ORDER, UNKNOWN
 from casemart.operators.components import connected_components
 from casemart.operators.edits import one_edit_links
 from casemart.operators.lookup import Lookup, look_up
-from casemart.sources.scratch import materialize
+from casemart.storage.scratch import materialize
 
 
 def spelling_groups(extract: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.analytics.linkage import link_cases
+from casemart.analytics.risk import MODEL_TABLE, RiskModel, case_features
 from casemart.analytics.spelling import spelling_groups
 from casemart.catalog import ready_made_queries
 from casemart.errors import CasemartError, ReconciliationError
 from casemart.functions.text import first_number
+from casemart.model import FACT_TABLE
 from casemart.plans import load, upkeep
 from casemart.plans.export import export_flat
-from casemart.plans.summary import build_summary
+from casemart.plans.summary import build_summary, merge_batch
 from casemart.plans.warehouse import Warehouse
 from casemart.quality import keys, locations, profile
 from casemart.reports import breakdowns, standard, trends
@@ -26,8 +28,8 @@ from casemart.reports.views import WHOLE_STATE, RawView, StarView
 from casemart.session import session_builder
 from casemart.sources.deliveries import Deliveries
 from casemart.sources.extract import read_extract, read_ordered_extract
-from casemart.sources.filesystem import Location
-from casemart.sources.store import Batch
+from casemart.storage.filesystem import StoragePath
+from casemart.storage.store import Batch
 from casemart.streaming.announcements import announce_new_locations
 from casemart.streaming.figures import track_kpis, track_months
 from casemart.streaming.ingest import ingest_deliveries
@@ -107,9 +109,9 @@ def _load_files(spark: SparkSession, args: Namespace) -> str:
     return "\n".join([str(result), *(f"rows in {table}: {warehouse.read(table).count()}" for table in set_aside)])
 
 
-def _watch(spark: SparkSession, args: Namespace) -> None:
+def _watch(spark: SparkSession, args: Namespace) -> str | None:
     """Keep tables current from a landing folder: of text files for `ingest`, else of Parquet extracts."""
-    Location(spark, args.input).require("landing folder")
+    StoragePath(spark, args.input).require("landing folder")
     warehouse, regions = Warehouse(spark, args.warehouse), _regions(spark, args)
     rows = watch_extracts(spark, args.input)
     jobs = {
@@ -120,6 +122,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
         "locations": lambda: announce_new_locations(warehouse, rows, warehouse.star().locations, regions, args.every),
     }
     jobs[args.name]().awaitTermination()
+    return _audit(spark, args) if args.name == "load" and FACT_TABLE in warehouse.latest() else None
 
 
 def _audit(spark: SparkSession, args: Namespace) -> str:
@@ -145,12 +148,33 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).compact(args.table)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> str:
+    """List the folders that the latest versions do not need. They are safe to remove while no job is writing."""
+    return "\n".join(Warehouse(spark, args.warehouse).unused_folders(args.keep))
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Store a derived table in the warehouse: the dashboard mart, the monthly summary or the flat export."""
     warehouse = Warehouse(spark, args.warehouse)
     DERIVED_TABLES[args.name](warehouse, warehouse.star())
 
 
+def _merge_summary(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a named batch to the stored monthly summary, once, and show the rows that the latest batch changed."""
+    extract = read_extract(spark, args.input, args.multiline)
+    return merge_batch(Warehouse(spark, args.warehouse), extract, args.batch).where("action != 'kept'")
+
+
+def _risk(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train the risk-of-death model on an extract and store it, or score an extract with the stored model."""
+    warehouse = Warehouse(spark, args.warehouse)
+    features = case_features(read_ordered_extract(spark, args.input, args.multiline))
+    if args.name == "score":
+        return RiskModel.load(warehouse).score(features)
+    RiskModel.fit(features).save(warehouse)
+    return warehouse.read(MODEL_TABLE)
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a standard question from the warehouse or, with --raw, straight from an extract."""
     municipalities = args.municipality or WHOLE_STATE
@@ -191,7 +215,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _regions(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.regions is None:
         return None
-    Location(spark, args.regions).require("table of regions")
+    StoragePath(spark, args.regions).require("table of regions")
     return spark.read.parquet(args.regions)
 
 
@@ -243,7 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_history, "warehouse", *shown)
     command(_repair, "warehouse", *shown)
     command(_compact, "warehouse").add_argument("table")
+    command(_unused, "warehouse").add_argument("--keep", type=int, default=1, help="versions to keep readable")
     command(_build, "warehouse", names=DERIVED_TABLES)
+    command(_merge_summary, "input", "warehouse", "--multiline", *shown).add_argument("batch", type=Batch)
+    command(_risk, "input", "warehouse", "--multiline", *shown, names=("train", "score"))
     report = command(_report, "source", "--multiline", *shown, names=REPORTS)
     report.add_argument("--raw", action="store_true", help="the source is an uncleaned extract, Parquet or text")
     report.add_argument("--municipality", action="append", help="may be repeated (default: the whole state)")

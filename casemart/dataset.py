@@ -28,8 +28,8 @@ from casemart.model import (
 from casemart.operators.sizing import spread
 from casemart.plans.warehouse import Warehouse
 from casemart.sources.deliveries import Deliveries
-from casemart.sources.filesystem import Location
-from casemart.sources.scratch import scratch_path
+from casemart.storage.filesystem import StoragePath
+from casemart.storage.scratch import scratch_path
 
 STORED_TABLES = {
     LOCATION.table: "stored_localidade",
@@ -85,5 +85,5 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        Location(self.spark, self._path(name)).require(f"table {name}")
+        StoragePath(self.spark, self._path(name)).require(f"table {name}")
         return self.spark.read.schema(schema).parquet(self._path(name))

@@ -6,8 +6,8 @@ from casemart.dataset import Dataset
 from casemart.dimensions.history import reclassifications, repair_history, version_changes
 from casemart.dimensions.members import assign_keys, attach_keys, growth, key_usage, match_members, stored_key_map
 from casemart.model import DIMENSIONS, LOCATION, ORDER
-from casemart.sources.scratch import materialize
 from casemart.staging.conform import identify
+from casemart.storage.scratch import materialize
 
 
 def surrogate_key_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,41 +8,31 @@ from pyspark.sql import functions as F
 from casemart.functions.codegen import outlined
 from casemart.functions.text import clean, quoted
 
-# Cleaned values are upper case, so lower-case letters are free to serve as placeholders. That lets a
-# key be escaped once as a whole instead of once per column.
-_SEPARATOR, _BACKSLASH, _BAR = "s", "b", "v"
 _COLUMNS_PER_METHOD = 8
 
 
-def _replace(text: Column, *replacements: tuple[str, str]) -> Column:
-    for old, new in replacements:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
-
-
-def cleaned_content(columns: Sequence[str]) -> Column:
-    """A string that two rows share exactly when their cleaned columns are equal."""
-    groups = (columns[i : i + _COLUMNS_PER_METHOD] for i in range(0, len(columns), _COLUMNS_PER_METHOD))
-    return F.concat_ws(_SEPARATOR, *(outlined(F.concat_ws(_SEPARATOR, *map(clean, group))) for group in groups))
-
-
 def natural_key(columns: Sequence[str]) -> Column:
     """The cleaned columns joined by bars.
 
-    Bars and backslashes inside a value get a backslash, so different values never share a key.
+    Bars and backslashes inside a value get a backslash, so two rows share a key exactly when their values are equal.
     """
-    return _replace(cleaned_content(columns), ("\\", "\\\\"), ("|", "\\|"), (_SEPARATOR, "|"))
+    values = [clean(column, escaped=True) for column in columns]
+    groups = (values[i : i + _COLUMNS_PER_METHOD] for i in range(0, len(values), _COLUMNS_PER_METHOD))
+    return F.concat_ws("|", *(outlined(F.concat_ws("|", *group)) for group in groups))
 
 
 def split_natural_key(key: str) -> Column:
     """The array of cleaned values that `natural_key` joined."""
-    masked = _replace(F.col(key), ("\\\\", _BACKSLASH), ("\\|", _BAR), ("|", _SEPARATOR))
-    return F.split(_replace(masked, (_BACKSLASH, "\\"), (_BAR, "|")), _SEPARATOR)
+    # Cleaned values are upper case, so lower-case letters can stand in for backslash, bar and separator meanwhile.
+    text = F.col(key)
+    for old, new in (("\\\\", "b"), ("\\|", "v"), ("|", "s"), ("b", "\\"), ("v", "|")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.split(text, "s")
 
 
 def content_digest(columns: Sequence[str]) -> Column:
     """32 bytes that stand for the cleaned columns, so that wide rows need not be shuffled to be compared."""
-    return F.unhex(F.sha2(cleaned_content(columns), 256))
+    return F.unhex(F.sha2(natural_key(columns), 256))
 
 
 def raw_digest(columns: Sequence[str]) -> Column:

@@ -30,11 +30,17 @@ def _unless_stock_answer(value: str, otherwise: str) -> Column:
     return F.expr(otherwise)
 
 
-def clean(column: str) -> Column:
-    """The column without outer white space and in upper case; null or blank becomes the unknown marker."""
+def clean(column: str, escaped: bool = False) -> Column:
+    """The column without outer white space and in upper case; null or blank becomes the unknown marker.
+
+    With `escaped`, a backslash is put before each bar and each backslash, as in a natural key.
+    """
     value = quoted(column)
     has_content = f"trim(LEADING '{WHITE_SPACE}' FROM {value}) != ''"
-    return _unless_stock_answer(value, f"if({has_content}, upper(btrim({value}, '{WHITE_SPACE}')), '{UNKNOWN}')")
+    folded = f"upper(btrim({value}, '{WHITE_SPACE}'))"
+    if escaped:
+        folded = rf"replace(replace({folded}, r'\', r'\\'), '|', r'\|')"
+    return _unless_stock_answer(value, f"if({has_content}, {folded}, '{UNKNOWN}')")
 
 
 def clean_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.lookup import Lookup, look_up
-from casemart.sources.scratch import Scratch
+from casemart.storage.scratch import Scratch
 
 # Most groups of near-duplicates are stars, which the plain order of ids collapses within two steps.
 _STEPS_IN_ID_ORDER = 2

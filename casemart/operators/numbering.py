@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.literals import literal_table
-from casemart.sources.scratch import materialize
+from casemart.storage.scratch import materialize
 
 BLOCK_BITS = 18
 # Up to this many block totals are added up in memory. More are themselves summed block by block.

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.sources.filesystem import Location
+from casemart.storage.filesystem import StoragePath
 
 _FIELD_OVERHEAD_BYTES = 8
 _BYTES_WORTH_A_TASK = 256 * 1024
@@ -80,5 +80,5 @@ def _scan_tasks(rows: DataFrame, size: int, enough: int) -> int:
     splits = max(len(files), size // max(_settings(rows).filesOpenCostInBytes(), 1) + 1)
     if not 0 < len(files) <= enough < splits:
         return splits
-    located = [Location(rows.sparkSession, unquote(file)) for file in files]
+    located = [StoragePath(rows.sparkSession, unquote(file)) for file in files]
     return sum(file.parquet_row_groups() if file.is_parquet_file() else splits for file in located)

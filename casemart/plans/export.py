@@ -6,7 +6,7 @@ from casemart.dimensions.star import Star
 from casemart.model import AGE, DATE_ROLES, DIMENSIONS, FACT_COUNT, FACT_KEY, MEASURES, REGION, UNKNOWN
 from casemart.operators.lookup import look_up
 from casemart.operators.sizing import spread
-from casemart.sources.store import TableStore
+from casemart.storage.store import TableStore
 
 FLAT_TABLE = "flat_notifications"
 

@@ -29,9 +29,9 @@ from casemart.plans.upkeep import DimensionUpdate
 from casemart.plans.warehouse import Warehouse
 from casemart.quality.totals import ControlTotals, Reconciliation
 from casemart.sources.deliveries import Deliveries
-from casemart.sources.scratch import Scratch
-from casemart.sources.store import Batch, Change, Version
 from casemart.staging.conform import conform
+from casemart.storage.scratch import Scratch
+from casemart.storage.store import Batch, Change, Version
 
 REFUSED_FILES_TABLE = "refused_files"
 QUARANTINE_TABLE = "quarantined_lines"
@@ -62,6 +62,7 @@ def refresh(warehouse: Warehouse, extract: DataFrame, regions: DataFrame | None
     """Replace all facts with those of a full extract, creating the warehouse if need be.
 
     Dimensions keep their keys and grow. Fact ids run from 1 in the order of `src_order`, which must be unique.
+    A full extract is taken to include the batches appended before, so their names still count as loaded.
     """
     return _load(warehouse, warehouse.begin(), extract, regions, batch=None, reports={})
 

@@ -28,7 +28,7 @@ from casemart.plans.summary import build_summary, merge_batch
 from casemart.plans.upkeep import initialize, repair_locations, update_dimensions
 from casemart.plans.warehouse import Warehouse
 from casemart.quality.keys import calendar_usage, table_inventory
-from casemart.sources.store import Batch
+from casemart.storage.store import Batch
 
 CASES_BY_PLACE_AND_OUTCOME = """
     SELECT coalesce(sum(facts), 0) AS facts, coalesce(sum(confirmed), 0) AS confirmed

@@ -1,4 +1,8 @@
-"""A stored summary by municipality and month, which batches update without the facts being read again."""
+"""A stored summary by municipality and month, which batches update without the facts being read again.
+
+The summary keeps its own record of the batches that it covers, so the same batch can be both loaded as facts and
+merged here, in either order.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from casemart.functions.cases import by_label, indicator
 from casemart.functions.dates import parse_day, year_month
 from casemart.functions.text import clean
 from casemart.model import CONFIRMED_CASES, DEATHS, NOTIFIED
-from casemart.sources.store import Batch, TableStore
+from casemart.storage.store import Batch, TableStore
 
 SUMMARY_TABLE = "monthly_summary"
 
@@ -19,9 +23,13 @@ _FIGURES = ("total", *(measure.label for measure in _MEASURES))
 
 
 def build_summary(store: TableStore, star: Star) -> DataFrame:
-    """Store the summary of all facts, replacing any earlier one."""
+    """Store the summary of all facts, replacing any earlier one. It covers the batches loaded into `store` so far."""
+    change = store.begin()
     summary = star.totals(_KEYS, {"total": F.lit(1), **by_label(*_MEASURES)})
-    return store.save(SUMMARY_TABLE, summary.withColumn("action", F.lit("inserted")))
+    stored = change.replace(SUMMARY_TABLE, summary.withColumn("action", F.lit("inserted")))
+    change.state[SUMMARY_TABLE] = change.base.batches
+    change.commit("build summary")
+    return stored
 
 
 def merge_batch(store: TableStore, extract: DataFrame, batch: Batch) -> DataFrame:
@@ -31,7 +39,8 @@ def merge_batch(store: TableStore, extract: DataFrame, batch: Batch) -> DataFram
     """
     change = store.begin()
     stored = store.read(SUMMARY_TABLE, change.base)
-    if change.base.includes(batch):
+    covered = change.state[SUMMARY_TABLE]
+    if batch.is_among(covered):
         return stored
     # Undated rows are dropped after the aggregation; a filter before it would parse every date a second time.
     day = parse_day(NOTIFIED.column)
@@ -51,5 +60,6 @@ def merge_batch(store: TableStore, extract: DataFrame, batch: Batch) -> DataFram
         .agg(*(F.sum(figure).alias(figure) for figure in _FIGURES), action.alias("action"))
         .where(F.col("total") > 0),
     )
-    change.commit("merge summary", batch)
+    change.state[SUMMARY_TABLE] = {**covered, batch.name: batch.number}
+    change.commit(f"merge {batch.name} into summary")
     return merged

@@ -16,9 +16,9 @@ from casemart.operators.literals import literal_table
 from casemart.operators.lookup import relevant_to
 from casemart.operators.reshape import union_all
 from casemart.plans.warehouse import Warehouse
-from casemart.sources.scratch import Scratch
-from casemart.sources.store import Change
 from casemart.staging.conform import identify
+from casemart.storage.scratch import Scratch
+from casemart.storage.store import Change
 
 
 class DimensionUpdate:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from casemart.dimensions.star import Star
 from casemart.errors import MissingInputError, NotAQueryError
 from casemart.model import FACT_TABLE, SCHEMAS
-from casemart.sources.store import TableStore, Version
+from casemart.storage.store import TableStore, Version
 
 
 class Warehouse(TableStore):

@@ -8,7 +8,7 @@ from casemart.dimensions.star import Star
 from casemart.model import FACT_KEY, LOCATION, MISSING, REGION, REGION_TRANSFER, RegionTransfer
 from casemart.operators.lookup import Lookup, look_up
 from casemart.operators.reshape import list_flags
-from casemart.sources.scratch import materialize
+from casemart.storage.scratch import materialize
 
 
 def history_faults(locations: DataFrame, transfer: RegionTransfer = REGION_TRANSFER) -> DataFrame:

@@ -8,8 +8,8 @@ from casemart.dimensions.star import Star
 from casemart.model import FACT_KEY, FACT_TABLE, HEADLINE_MEASURES, LOCATION, ORDER
 from casemart.reports.standard import kpi_summary
 from casemart.reports.views import EACH_MUNICIPALITY, FILTER, RawView, StarView
-from casemart.sources.scratch import materialize
 from casemart.staging.conform import identify, measure_columns
+from casemart.storage.scratch import materialize
 
 _FIGURES = ("total", *(measure.label for measure in HEADLINE_MEASURES))
 
@@ -33,7 +33,7 @@ def compare_headlines(extract: DataFrame, star: Star) -> DataFrame:
 
 def location_star(extract: DataFrame, regions: DataFrame | None = None) -> Star:
     """The part of a star that headline counts need, built as a load would: locations, and facts with measures."""
-    rows = materialize(identify(extract, regions, [LOCATION], *measure_columns()))
+    rows = materialize(identify(extract, regions, [LOCATION], measure_columns()))
     matched = materialize(match_members(rows, {LOCATION: None}))
     members = materialize(assign_keys(matched, {LOCATION.table: KeyUsage()}))
     facts = attach_keys(rows, {LOCATION: key_map(members, LOCATION)}).withColumnRenamed(ORDER, FACT_KEY)

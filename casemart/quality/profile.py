@@ -93,12 +93,14 @@ def values_differing_in_accents(extract: DataFrame, columns: Sequence[str] = CAT
 
 
 def ages_outside_band(extract: DataFrame) -> DataFrame:
-    """The notifications whose age contradicts their age band, where both can be read."""
+    """The notifications whose age is `too_young` or `too_old` for their age band, where both can be read."""
     band = r"\A(\d+) (?:A (\d+) ANOS|ANOS OU MAIS)\z"
     youngest, oldest = (F.nullif(F.regexp_extract("faixa_etaria", band, i), F.lit("")).cast("double") for i in (1, 2))
     age = F.col(AGE)
-    readings = extract.select(ORDER, age_in_years(AGE_TEXT), clean("faixa_etaria"))
-    return readings.toDF(ORDER, AGE, "faixa_etaria").where(((age < youngest) | (age > oldest)) & (age >= 0))
+    keys = [ORDER, AGE, "faixa_etaria"]
+    readings = extract.select(ORDER, age_in_years(AGE_TEXT), clean("faixa_etaria")).toDF(*keys)
+    verdicts = readings.withColumns({"too_young": (age >= 0) & (age < youngest), "too_old": age > oldest})
+    return list_flags(verdicts, keys, "fault")
 
 
 def repeated_records(extract: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT src_order, idade_anos, faixa_etaria
+SELECT src_order, idade_anos, faixa_etaria, if(idade_anos < ends[1], 'too_young', 'too_old') AS fault
 FROM (
     SELECT *, [number::DOUBLE FOR number IN regexp_extract_all(faixa_etaria, '\d+')] AS ends
     FROM cleaned JOIN case_ages USING (src_order)

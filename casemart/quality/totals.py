@@ -10,8 +10,8 @@ from casemart.functions.cases import measure_sums
 from casemart.model import MEASURES, ORDER
 from casemart.operators.literals import literal_table
 from casemart.operators.numbering import dense_ids, running_sums
-from casemart.sources.scratch import materialize
 from casemart.staging.conform import measure_columns
+from casemart.storage.scratch import materialize
 
 DEFAULT_BATCH_SIZE = 500_000
 

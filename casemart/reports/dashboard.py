@@ -4,7 +4,7 @@ Asking the questions one by one would scan and join the notifications once each.
 cell that it falls in on each panel, and a single aggregation fills them all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,31 +15,19 @@ from casemart.model import COMORBIDITIES, DIED_OF_DISEASE, FEMALE, HEADLINE_MEAS
 from casemart.reports.standard import OPTIONAL_DATES, TOP_MUNICIPALITIES, keep_leading_municipalities
 from casemart.reports.views import FILTER, WHOLE_STATE, View
 
-_LABELS = ("panel", "row_label", "col_label")
-_CELL = "struct<panel string, row_label string, col_label string, value double>"
-_ATTRIBUTES = (
-    "municipio",
-    "ano_mes",
-    "faixa_etaria",
-    "sexo",
-    "raca_cor",
-    "profissional_saude",
-    "tipo_teste_rapido",
-    "resultado_teste_rapido",
-    "evolucao",
-    "ficou_internado",
-    *COMORBIDITIES,
-)
-
 
 class Breakdown(NamedTuple):
-    """A panel whose labels come from the data. It counts rows, or gives the percentage that satisfy `rate_of`."""
+    """A panel whose labels are the values of one or two attributes.
+
+    It counts the notifications that meet the condition `where`, or gives the percentage of them that also meet
+    `rate_of`. Both are names from `_conditions`.
+    """
 
     panel: str
     row: str
     column: str | None = None
-    where: Column | None = None
-    rate_of: Column | None = None
+    where: str | None = None
+    rate_of: str | None = None
 
 
 class Figure(NamedTuple):
@@ -50,6 +38,22 @@ class Figure(NamedTuple):
     value: Column
 
 
+BREAKDOWNS = (
+    Breakdown("month", "ano_mes"),
+    Breakdown("pyramid", "faixa_etaria", "sexo", where="in_pyramid"),
+    Breakdown("outcome", "municipio", "evolucao"),
+    Breakdown("race", "raca_cor", "sexo"),
+    Breakdown("rapid_test", "tipo_teste_rapido", "resultado_teste_rapido", where="has_rapid_test"),
+    Breakdown("hospital", "faixa_etaria", where="has_hospital_answer", rate_of="was_hospitalised"),
+    Breakdown("worker", "profissional_saude"),
+)
+
+_AXES = {axis for breakdown in BREAKDOWNS for axis in (breakdown.row, breakdown.column) if axis}
+_ATTRIBUTES = (*sorted(_AXES), "ficou_internado", *COMORBIDITIES)
+_LABELS = ("panel", "row_label", "col_label")
+_CELL = "struct<panel string, row_label string, col_label string, value double>"
+
+
 def dashboard(view: View) -> DataFrame:
     """The headline figures and the eight charts of the dashboard, for each filter."""
     headlines = [Figure("kpi", name, F.col(name)) for name in ("total", *(m.label for m in HEADLINE_MEASURES))]
@@ -67,35 +71,34 @@ def standard_report(view: View) -> DataFrame:
     return _cells(view, figures, pyramid_sexes=view.says("sexo", MALE, FEMALE))
 
 
-def _breakdowns(view: View, pyramid_sexes: Column) -> list[Breakdown]:
-    was_hospitalised = view.says("ficou_internado", YES)
-    return [
-        Breakdown("month", "ano_mes"),
-        Breakdown("pyramid", "faixa_etaria", "sexo", where=view.says("evolucao", DIED_OF_DISEASE) & pyramid_sexes),
-        Breakdown("outcome", "municipio", "evolucao"),
-        Breakdown("race", "raca_cor", "sexo"),
-        Breakdown("rapid_test", "tipo_teste_rapido", "resultado_teste_rapido", view.is_known("tipo_teste_rapido")),
-        Breakdown("hospital", "faixa_etaria", where=view.is_known("ficou_internado"), rate_of=was_hospitalised),
-        Breakdown("worker", "profissional_saude"),
-    ]
+def _conditions(view: View, pyramid_sexes: Column) -> dict[str, Column]:
+    return {
+        "in_pyramid": view.says("evolucao", DIED_OF_DISEASE) & pyramid_sexes,
+        "has_rapid_test": view.is_known("tipo_teste_rapido"),
+        "has_hospital_answer": view.is_known("ficou_internado"),
+        "was_hospitalised": view.says("ficou_internado", YES),
+    }
 
 
 def _weights(view: View) -> dict[str, Column]:
     """What a notification adds to each total. The optimizer drops those that no figure uses."""
     is_classified = F.col("evolucao").isNotNull()
-    return {
+    weights = {
         "total": F.lit(1),
         **by_label(*HEADLINE_MEASURES),
-        **{column: view.says(column, YES) for column in COMORBIDITIES},
+        **{f"has_{column}": view.says(column, YES) for column in COMORBIDITIES},
         **{name: is_classified & view.lacks_date(role) for name, role in OPTIONAL_DATES.items()},
         "no_outcome": ~view.is_known("evolucao"),
     }
+    return {name: weight.cast("int") for name, weight in weights.items()}
 
 
 def _cells(view: View, figures: Sequence[Figure], pyramid_sexes: Column) -> DataFrame:
-    figures = [*figures, *(Figure("comorbidity", label, F.col(c)) for c, label in view.comorbidity_labels.items())]
+    comorbidities = (Figure("comorbidity", label, F.col(f"has_{c}")) for c, label in view.comorbidity_labels.items())
+    figures = [*figures, *comorbidities]
     weights = _weights(view)
-    groups = _with_grand_totals(view, _tally(view, _breakdowns(view, pyramid_sexes), weights), list(weights))
+    rows = view.rows(*_ATTRIBUTES).withColumns(_conditions(view, pyramid_sexes) | weights)
+    groups = _with_grand_totals(view, _tally(rows, list(weights)), list(weights))
     if WHOLE_STATE in view.filters:
         is_outcome = F.col("panel").eqNullSafe("outcome")
         groups = keep_leading_municipalities(groups, view, "row_label", TOP_MUNICIPALITIES, among=is_outcome)
@@ -107,27 +110,19 @@ def _cells(view: View, figures: Sequence[Figure], pyramid_sexes: Column) -> Data
     return groups.select(FILTER, F.inline(cells)).where(F.col("col_label").isNotNull())
 
 
-def _tally(view: View, breakdowns: Sequence[Breakdown], weights: Mapping[str, Column]) -> DataFrame:
+def _tally(rows: DataFrame, weights: Sequence[str]) -> DataFrame:
     """For each cell of the breakdowns: its `n` notifications, their `hits` towards a rate, and their summed weights."""
-
-    def placement(number: int, breakdown: Breakdown) -> Column:
-        row = F.col(breakdown.row)
-        return F.struct(
-            F.lit(number).alias("panel"),
-            (row if breakdown.where is None else F.when(breakdown.where, row)).alias("row_label"),
-            (F.col(breakdown.column) if breakdown.column else F.lit("")).alias("col_label"),
-            F.lit(breakdown.rate_of).cast("int").alias("hits"),
-        )
-
-    placements = F.array(*(placement(*numbered) for numbered in enumerate(breakdowns)))
+    panel, numbered = F.col("panel"), dict(enumerate(BREAKDOWNS, start=1))
+    row_labels = (F.when(F.col(b.where), F.col(b.row)) if b.where else F.col(b.row) for b in BREAKDOWNS)
+    col_labels = (F.col(b.column) if b.column else F.lit("") for b in BREAKDOWNS)
+    hit = F.coalesce(*(F.when(panel == number, F.col(b.rate_of)) for number, b in numbered.items() if b.rate_of))
     return (
-        view.rows(*_ATTRIBUTES)
-        .select(FILTER, placements.alias("cells"), *(w.cast("int").alias(name) for name, w in weights.items()))
-        .select(FILTER, F.inline("cells"), *weights)
+        rows.withColumn("panel", F.explode(F.lit(list(numbered))))
+        .withColumns({"row_label": F.elt(panel, *row_labels), "col_label": F.elt(panel, *col_labels)})
         .where(F.col("row_label").isNotNull())
         .groupBy(FILTER, *_LABELS)
-        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("hits", *weights)))
-        .withColumn("panel", F.get(F.lit([breakdown.panel for breakdown in breakdowns]), "panel"))
+        .agg(F.count("*").alias("n"), F.sum(hit.cast("int")).alias("hits"), *(F.sum(w).alias(w) for w in weights))
+        .withColumn("panel", F.element_at(F.lit([breakdown.panel for breakdown in BREAKDOWNS]), panel))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.dimensions.star import Star
 from casemart.reports.dashboard import dashboard
 from casemart.reports.views import EACH_MUNICIPALITY, FILTER, StarView
-from casemart.sources.store import TableStore
+from casemart.storage.store import TableStore
 
 MART_TABLE = "municipality_dashboards"
 

@@ -1 +1 @@
-"""Reading extracts and delivered files, and storing tables."""
+"""Reading extracts and delivered files."""

@@ -14,9 +14,9 @@ from casemart.model import HEADER_NAMES
 from casemart.operators.lookup import Lookup, look_up
 from casemart.operators.reshape import sum_by
 from casemart.sources.file_order import number_in_file_order, tag_origin
-from casemart.sources.filesystem import Location
-from casemart.sources.scratch import Scratch
 from casemart.sources.text_format import ENCODING, QUOTE, SEPARATOR, unless_null_token
+from casemart.storage.filesystem import StoragePath
+from casemart.storage.scratch import Scratch
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -40,7 +40,7 @@ class Deliveries:
         cls, spark: SparkSession, folder: str, file_id: Column | None = None, scratch: Scratch | None = None
     ) -> "Deliveries":
         """All files under `folder`, in the order of their paths unless `file_id` says otherwise."""
-        Location(spark, folder).require("folder of delivered files")
+        StoragePath(spark, folder).require("folder of delivered files")
         scan = tag_origin(spark.read.options(**TEXT_OPTIONS).text(folder), file_id)
         return cls.from_scan(scan, scratch or Scratch(spark))
 

@@ -8,9 +8,9 @@ from casemart.errors import MissingInputError
 from casemart.functions.text import quoted
 from casemart.model import HEADER_NAMES, ORDER, TEXT_COLUMNS
 from casemart.sources.file_order import number_in_file_order, tag_origin
-from casemart.sources.filesystem import Location
-from casemart.sources.scratch import Scratch
 from casemart.sources.text_format import ENCODING, QUOTE, SEPARATOR, unless_null_token
+from casemart.storage.filesystem import StoragePath
+from casemart.storage.scratch import Scratch
 
 _COLUMN_OF_HEADER = {name: column for column, name in HEADER_NAMES.items()}
 
@@ -21,17 +21,17 @@ def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     Parquet is told from text by content. Text files must share one header; use `Deliveries` where they do
     not. `multiline` allows line breaks inside quotes, at the price of one task per file.
     """
-    location = Location(spark, path)
-    sample = location.first_data_file()
+    source = StoragePath(spark, path)
+    sample = source.first_data_file()
     if sample is None:
-        raise MissingInputError(f"No extract found at {location}.")
+        raise MissingInputError(f"No extract found at {source}.")
     if sample.is_parquet_file():
-        return _with_columns(spark.read.parquet(path), TEXT_COLUMNS, location)
+        return _with_columns(spark.read.parquet(path), TEXT_COLUMNS, source)
 
     text = spark.read.csv(
         path, header=True, sep=SEPARATOR, encoding=ENCODING, escape=QUOTE, multiLine=multiline, enforceSchema=False
     )
-    return _with_columns(text, HEADER_NAMES.values(), location).selectExpr(
+    return _with_columns(text, HEADER_NAMES.values(), source).selectExpr(
         *(f"{unless_null_token(quoted(name))} AS {quoted(_COLUMN_OF_HEADER.get(name, name))}" for name in text.columns)
     )
 
@@ -44,8 +44,8 @@ def read_ordered_extract(spark: SparkSession, path: str, multiline: bool = False
     return extract.select(ORDER, *TEXT_COLUMNS)
 
 
-def _with_columns(extract: DataFrame, required: Iterable[str], location: Location) -> DataFrame:
+def _with_columns(extract: DataFrame, required: Iterable[str], source: StoragePath) -> DataFrame:
     missing = sorted(set(required) - set(extract.columns))
     if missing:
-        raise MissingInputError(f"The extract at {location} lacks the columns {', '.join(missing)}.")
+        raise MissingInputError(f"The extract at {source} lacks the columns {', '.join(missing)}.")
     return extract

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.model import ORDER
 from casemart.operators.lookup import Lookup, look_up
 from casemart.operators.sizing import even_out
-from casemart.sources.scratch import Scratch
+from casemart.storage.scratch import Scratch
 
 _SPLIT = ("_path", "_split_start")
 

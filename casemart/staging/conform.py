@@ -48,7 +48,7 @@ def identify(
     extract: DataFrame,
     regions: DataFrame | None = None,
     dimensions: Sequence[Dimension] = DIMENSIONS,
-    *more: Column,
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """`src_order`, what identifies each row's member in the `dimensions`, and `more` columns over the extract.
 
@@ -63,4 +63,4 @@ def identify(
 def conform(extract: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Everything that a fact needs, with natural keys where it will have surrogate keys."""
     age = age_in_years(AGE_TEXT).alias(AGE)
-    return identify(extract, regions, DIMENSIONS, *date_key_columns(), age, *measure_columns())
+    return identify(extract, regions, more=[*date_key_columns(), age, *measure_columns()])

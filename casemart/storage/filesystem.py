@@ -9,7 +9,7 @@ from casemart.errors import MissingInputError
 _PARQUET_MAGIC = b"PAR1"
 
 
-class Location:
+class StoragePath:
     """A path on any file system that the session knows."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -20,8 +20,8 @@ class Location:
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+    def __truediv__(self, name: str) -> "StoragePath":
+        return StoragePath(self._spark, f"{self}/{name}")
 
     def exists(self) -> bool:
         """Whether the path, which may be a glob pattern, names anything."""
@@ -32,17 +32,21 @@ class Location:
         if not self.exists():
             raise MissingInputError(f"No {what} found at {self}.")
 
-    def last_match(self) -> "Location | None":
+    def matches(self) -> list[str]:
+        """The paths that this glob pattern matches."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or ()]
+
+    def last_match(self) -> "StoragePath | None":
         """The match of this glob pattern that sorts last."""
         matches = self._fs.globStatus(self._path)
-        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
+        return StoragePath(self._spark, matches[-1].getPath().toString()) if matches else None
 
-    def first_data_file(self) -> "Location | None":
+    def first_data_file(self) -> "StoragePath | None":
         """Some file at or under this path, leaving out hidden names as Spark does."""
         for match in self._fs.globStatus(self._path) or ():
             if match.isFile():
-                return Location(self._spark, match.getPath().toString())
-            found = Location(self._spark, f"{match.getPath().toString()}/[^_.]*").first_data_file()
+                return StoragePath(self._spark, match.getPath().toString())
+            found = StoragePath(self._spark, f"{match.getPath().toString()}/[^_.]*").first_data_file()
             if found:
                 return found
         return None
@@ -66,13 +70,13 @@ class Location:
         finally:
             reader.close()
 
-    def move_to(self, target: "Location") -> bool:
+    def move_to(self, target: "StoragePath") -> bool:
         """Rename this path, unless the target exists. Tells whether it did."""
         return not self._fs.exists(target._path) and self._fs.rename(self._path, target._path)
 
     def create(self, content: bytes) -> bool:
         """Make the file appear whole, unless it exists. Tells whether it did."""
-        draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
+        draft = StoragePath(self._spark, f"{self}.{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(content)
@@ -81,7 +85,7 @@ class Location:
         return draft.move_to(self)
 
 
-class TemporaryFolder(Location):
+class TemporaryFolder(StoragePath):
     """A newly made folder with a unique name. It is removed on request, or else when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.errors import ConfigurationError
-from casemart.sources.filesystem import TemporaryFolder
+from casemart.storage.filesystem import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,7 +3,7 @@
 Plain Parquet has no transactions, and overwriting a table shows readers half of it. So every write goes to
 a new folder, and a small numbered commit file then says which folders make up each table:
 
-    <root>/<table>/<write id>/part-*.parquet
+    <root>/<table>/write-<id>/part-*.parquet
     <root>/commits/0000000001.json
 
 A job that fails before its commit leaves no trace that a reader can see. Nothing is ever overwritten or
@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casemart.errors import ConcurrentCommitError, MissingInputError
-from casemart.sources.filesystem import Location
+from casemart.storage.filesystem import StoragePath
+
+_WRITE_PREFIX = "write-"
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,10 @@ class Batch:
     name: str
     number: int = 0
 
+    def is_among(self, applied: Mapping[str, int]) -> bool:
+        """Whether the batch is covered by a record of the last number applied under each name."""
+        return self.number <= applied.get(self.name, -1)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -51,7 +57,7 @@ class Version:
         return table in self.folders
 
     def includes(self, batch: Batch) -> bool:
-        return batch.number <= self.batches.get(batch.name, -1)
+        return batch.is_among(self.batches)
 
 
 class TableStore:
@@ -59,7 +65,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(Location(spark, root))
+        self.root = str(StoragePath(spark, root))
 
     def latest(self) -> Version:
         """The version that readers see now; number 0, without tables, if nothing was ever committed."""
@@ -80,14 +86,13 @@ class TableStore:
         return self.read_folders(version.folders[table], StructType.fromJson(version.schemas[table]))
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """Folders are relative to the root, so that a store can be moved; adopted ones are full URIs."""
-        paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        """The rows of some folders, committed or not."""
+        return self.spark.read.schema(schema).parquet(*map(self._full_path, folders))
 
     def write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows where no reader looks yet."""
-        folder = f"{table}/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        folder = f"{table}/{_WRITE_PREFIX}{uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(self._full_path(folder))
         return folder
 
     def publish(self, version: Version) -> None:
@@ -114,6 +119,14 @@ class TableStore:
             change.replace(table, rows.hint("rebalance"))
             change.commit(f"compact {table}")
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The written folders that the latest versions do not list, for an operator to remove while nothing writes."""
+        latest = self.latest()
+        earlier = (self.version(number) for number in range(max(latest.number - keep_versions, 0) + 1, latest.number))
+        used = {folder for version in (latest, *earlier) for folders in version.folders.values() for folder in folders}
+        written = StoragePath(self.spark, f"{self.root}/*/{_WRITE_PREFIX}*").matches()
+        return sorted(set(written) - set(map(self._full_path, used)))
+
     def commits(self, *note_fields: str) -> DataFrame:
         """The notes of every `version`, oldest first: the standard ones, and any `note_fields` given as DDL."""
         files = self._commit_file("*")
@@ -122,8 +135,12 @@ class TableStore:
         commits = self.spark.read.schema(f"number long, notes struct<{', '.join(fields)}>").json(str(files))
         return commits.selectExpr("number AS version", "notes.*").orderBy("version")
 
-    def _commit_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.root}/commits/{name}.json")
+    def _full_path(self, folder: str) -> str:
+        """Folders are relative to the root, so that a store can be moved; adopted ones are full URIs."""
+        return folder if ":" in folder else f"{self.root}/{folder}"
+
+    def _commit_file(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.root}/commits/{name}.json")
 
 
 class Change:
@@ -154,9 +171,9 @@ class Change:
 
     def adopt(self, table: str, path: str, schema: StructType) -> None:
         """Make existing Parquet files the whole table. They are not copied, and will never be changed."""
-        location = Location(self.store.spark, path)
-        location.require(f"files for table {table}")
-        self._folders[table], self._schemas[table] = [str(location)], schema.jsonValue()
+        files = StoragePath(self.store.spark, path)
+        files.require(f"files for table {table}")
+        self._folders[table], self._schemas[table] = [str(files)], schema.jsonValue()
 
     def commit(self, operation: str, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> Version:
         """Publish the writes, and with them the fact that `batch` has been applied."""

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from casemart.dimensions.history import PLACE
 from casemart.model import LOCATION, ORDER, REGION
 from casemart.operators.lookup import relevant_to
-from casemart.sources.store import Batch, TableStore
 from casemart.staging.conform import identify
+from casemart.storage.store import Batch, TableStore
 from casemart.streaming.runner import start_job
 
 ANNOUNCEMENTS_TABLE = "location_announcements"

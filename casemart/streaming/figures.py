@@ -14,14 +14,17 @@ from casemart.functions.cases import measure_sums, percent
 from casemart.functions.dates import parse_day, year_month
 from casemart.functions.text import clean
 from casemart.model import MEASURES, NOTIFIED, REGION, REGISTERED
-from casemart.sources.store import Batch, TableStore
 from casemart.staging.conform import measure_columns
 from casemart.staging.regions import select_with_region
-from casemart.streaming.runner import start_job
+from casemart.storage.store import Batch, TableStore
+from casemart.streaming.runner import start_job, state_partitions
 
 KPI_TABLE = "municipality_kpis"
 MONTHLY_TABLE = "monthly_region_counts"
 
+# The state has a few hundred rows, and every state store writes files in every batch.
+_STATE_PARTITIONS = 4
+
 
 def track_kpis(store: TableStore, notifications: DataFrame, every: str | None = None) -> StreamingQuery:
     """Publish each municipality's headline counts and fatality after every batch."""
@@ -31,7 +34,8 @@ def track_kpis(store: TableStore, notifications: DataFrame, every: str | None =
         .agg(F.count("*").alias("total"), *measure_sums(*MEASURES))
         .withColumn("fatality_pct", percent("deaths", "confirmed"))
     )
-    return start_job(figures, store, "kpis", lambda rows, _: store.save(KPI_TABLE, rows), every, "complete")
+    with state_partitions(notifications.sparkSession, _STATE_PARTITIONS):
+        return start_job(figures, store, "kpis", lambda rows, _: store.save(KPI_TABLE, rows), every, "complete")
 
 
 def track_months(
@@ -57,4 +61,5 @@ def track_months(
         change.replace(MONTHLY_TABLE, changed)
         change.commit("update months", batch)
 
-    return start_job(months, store, "months", upsert, every, "update")
+    with state_partitions(notifications.sparkSession, _STATE_PARTITIONS):
+        return start_job(months, store, "months", upsert, every, "update")

@@ -8,8 +8,8 @@ from casemart.functions.text import clean_columns
 from casemart.model import MEASURES, ORDER, TEXT_COLUMNS
 from casemart.sources.deliveries import TEXT_OPTIONS, Deliveries
 from casemart.sources.file_order import tag_origin
-from casemart.sources.scratch import Scratch
-from casemart.sources.store import Batch, TableStore
+from casemart.storage.scratch import Scratch
+from casemart.storage.store import Batch, TableStore
 from casemart.streaming.runner import start_job
 
 STAGED_RECORDS_TABLE = "staged_records"

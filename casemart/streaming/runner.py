@@ -1,12 +1,13 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.model import EXTRACT_SCHEMA
-from casemart.sources.store import Batch, TableStore
+from casemart.storage.store import Batch, TableStore
 
 
 def watch_extracts(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -17,6 +18,18 @@ def watch_extracts(spark: SparkSession, folder: str, max_files_per_batch: int |
     return reader.parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams started in this block `count` state stores, not one per shuffle partition of a batch job."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_job(
     rows: DataFrame,
     store: TableStore,

@@ -16,7 +16,7 @@ from casemart.analytics.patterns import symptom_clusters
 from casemart.analytics.risk import RiskModel, case_features
 from casemart.model import AGE_TEXT, ORDER
 from casemart.portable_sql import with_shared_steps
-from tests.support import brute_force_components, duckdb_over, extract_of, groups_of, tuples
+from tests.support import brute_force_components, column, duckdb_over, extract_of, groups_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -109,15 +109,15 @@ def test_the_risk_model_learns_from_training_cases_only_and_can_be_stored(spark,
     model = RiskModel.fit(case_features(extract_of(spark, early + late)))
     model.save(warehouse)
 
-    scored = case_features(extract_of(spark, late[:2])).select(ORDER, RiskModel.load(warehouse).risk())
-    (_, young), (_, old) = tuples(scored)
+    scored = RiskModel.load(warehouse).score(case_features(extract_of(spark, late[:2])))
+    young, old = column(scored, "risk", ORDER)
     assert young < 0.1 and old > 0.9
     assert RiskModel.load(warehouse) == model
 
 
 def test_the_risk_model_copes_with_a_single_outcome(spark):
     features = case_features(extract_of(spark, resolved_cases("2021-05-05", dying_age=0)))
-    assert all(0 <= risk < 0.1 for (risk,) in features.select(RiskModel.fit(features).risk()).collect())
+    assert all(0 <= case.risk < 0.1 for case in RiskModel.fit(features).score(features).collect())
 
 
 def test_clusters_are_consistent_and_beat_two_symptoms(spark, folder):

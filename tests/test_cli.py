@@ -63,3 +63,17 @@ def test_watching_a_folder(warehouse, tmp_path):
     write_parquet_extract(tmp_path / "landing" / "1.parquet", WORKED_ROWS)
     assert main(["watch", "kpis", str(tmp_path / "landing"), warehouse.root]) == 0
     assert tuples(warehouse.sql("SELECT sum(total) FROM municipality_kpis")) == [(8,)]
+
+
+def test_a_stored_model_scores_a_later_extract(paths, warehouse, capsys):
+    assert main(["risk", "score", paths["EXTRACT"], warehouse.root]) == 1
+    assert main(["risk", "train", paths["EXTRACT"], warehouse.root]) == 0
+    assert main(["risk", "score", paths["EXTRACT"], warehouse.root]) == 0
+    assert "|2|1|train|0." in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_batch_is_merged_into_the_summary_once(paths, capsys):
+    assert main(["build", "summary", paths["WAREHOUSE"]]) == 0
+    for _ in range(2):
+        assert main(["merge-summary", paths["EXTRACT"], paths["WAREHOUSE"], "july"]) == 0
+        assert "|SERRA|2020-06|4|4|2|updated|" in capsys.readouterr().out.replace(" ", "")

@@ -11,7 +11,7 @@ from casemart.functions.keys import natural_key, raw_digest, split_natural_key
 from casemart.functions.text import clean, first_number
 from casemart.model import UNKNOWN
 from casemart.operators.literals import literal_table
-from casemart.sources.scratch import materialize
+from casemart.storage.scratch import materialize
 from tests.awkward_data import cleaned, joined_key
 
 DATE_KEYS = {

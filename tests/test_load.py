@@ -10,6 +10,7 @@ from casemart.errors import MissingInputError, NotAQueryError, ReconciliationErr
 from casemart.model import AGE, CALENDAR_TABLE, FACT_KEY, FACT_TABLE, LOCATION, OPEN_END, REGION, SCHEMAS, TEXT_COLUMNS
 from casemart.plans.export import flatten
 from casemart.plans.load import QUARANTINE_TABLE, REFUSED_FILES_TABLE, history
+from casemart.plans.summary import build_summary, merge_batch
 from casemart.plans.upkeep import extend_calendar, repair_locations, update_dimensions
 from casemart.quality.keys import check_primary_keys
 from casemart.quality.locations import history_faults
@@ -95,6 +96,21 @@ def test_history_does_not_depend_on_the_order_of_batches(spark, warehouse, worke
     assert keys_given <= set(tuples(locations, LOCATION.key, LOCATION.natural_key, REGION))
 
 
+def test_a_batch_counts_once_in_the_facts_and_once_in_the_summary_in_either_order(spark, warehouse):
+    extract = extract_of(spark, WORKED_ROWS[:1])
+
+    def merged(name: str) -> int:
+        return merge_batch(warehouse, extract, Batch(name)).first().total
+
+    append(warehouse, extract, Batch("summarised"))
+    build_summary(warehouse, warehouse.star())
+    assert merged("summarised") == 1
+    assert merged("merged first") == merged("merged first") == 2
+    assert append(warehouse, extract, Batch("merged first")).ok
+    assert append(warehouse, extract, Batch("loaded first")).ok
+    assert merged("loaded first") == audit(warehouse).facts.rows == 3
+
+
 class FailsAfterSomeFacts(Warehouse):
     def write_folder(self, table, rows, partition_by=()):
         folder = super().write_folder(table, rows.limit(2), partition_by)

@@ -15,7 +15,7 @@ from casemart.operators.lookup import Lookup, look_up, relevant_to
 from casemart.operators.numbering import dense_ids, running_sums
 from casemart.operators.reshape import to_matrix
 from casemart.operators.sizing import fits_broadcast, spread
-from casemart.sources.scratch import materialize
+from casemart.storage.scratch import materialize
 from tests.support import brute_force_components, groups_of, physical_plan, tuples
 
 
@@ -86,6 +86,19 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, configure):
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_salted_and_numbered_rows_come_out_the_same_after_an_executor_is_lost(spark):
+    joined = look_up(skewed_rows(spark), Lookup(spark.range(1000).toDF("key"), ["key"]), row_id="id")
+    numbered = dense_ids(joined.withColumn("position", F.col("id") * 1000), "position", "number")
+    before = sorted(numbered.collect())
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert sorted(numbered.collect()) == before
+    assert sorted(row.number for row in before) == list(range(1, len(before) + 1))
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
     large = spark.range(100_000)

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from casemart.errors import ConcurrentCommitError, ConfigurationError, MissingInputError
-from casemart.sources.scratch import Scratch, shared_folder
-from casemart.sources.store import Batch, TableStore
+from casemart.storage.scratch import Scratch, shared_folder
+from casemart.storage.store import Batch, TableStore
 from tests.support import tuples
 
 
@@ -65,6 +65,18 @@ def test_compaction_keeps_the_rows(spark, store):
     assert len(store.read("a").inputFiles()) == 1
 
 
+def test_unused_folders_are_those_of_old_versions_and_failed_jobs(spark, store):
+    old, current = (store.save("a", spark.range(size, numPartitions=1)) for size in (1, 2))
+    abandoned = store.begin().append("b", spark.range(3, numPartitions=1))
+
+    def names(*tables) -> set[str]:
+        return {Path(table.inputFiles()[0]).parent.name for table in tables}
+
+    assert {Path(folder).name for folder in store.unused_folders()} == names(old, abandoned)
+    assert {Path(folder).name for folder in store.unused_folders(keep_versions=5)} == names(abandoned)
+    assert current.count() == 2
+
+
 def test_a_store_can_be_moved(spark, store, tmp_path):
     store.save("a", spark.range(4))
     (tmp_path / "a store").rename(tmp_path / "moved")
