@@ -11,33 +11,47 @@ from pyspark.sql import functions as F
 from casemart.operators.lookup import Lookup, look_up
 from casemart.storage.scratch import Scratch
 
-# Most groups of near-duplicates are stars, which the plain order of ids collapses within two steps.
-_STEPS_IN_ID_ORDER = 2
+# Most groups of near-duplicates are stars, which the plain order of ids collapses within a few steps.
+_STEPS_IN_ID_ORDER = 3
 
 
 def connected_components(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFrame:
-    """Add the column `component`: the id of one node, shared by all that a chain of edges connects with it.
+    """Add the column `component`: the smallest id among all nodes that a chain of edges connects with this one."""
+    labels = component_labels(edges, Scratch(nodes.sparkSession)).toDF(node_id, "component")
+    labelled = look_up(nodes, Lookup(labels, [node_id], "left"), row_id=node_id)
+    return labelled.select(*nodes.columns, F.coalesce("component", node_id).alias("component"))
 
-    `edges` has the bigint columns `a` and `b`. Each step's edges are written to the shared scratch folder,
-    so that a lost executor costs at most that step.
+
+def component_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` that has an edge to another, with the smallest id of its `component`.
+
+    `edges` has the bigint columns `a` and `b`. Each step is written to `scratch`, so that a lost executor costs at
+    most that step.
     """
-    scratch = Scratch(nodes.sparkSession)
     merges = []
-    edges = scratch.materialize(_distinct_edges(edges))
+    edges = scratch.materialize(edges.select("a", "b").where(F.col("a") != F.col("b")))
     while not edges.isEmpty():
-        merged_into = _first_neighbours(edges, step=len(merges))
+        merged_into = scratch.materialize(_first_neighbours(edges, step=len(merges)))
         merges.append(merged_into)
         ends = [Lookup(merged_into.toDF(end, f"new_{end}"), [end]) for end in ("a", "b")]
         moved = look_up(edges.withColumn("edge", F.xxhash64("a", "b")), *ends, row_id="edge")
         edges = scratch.materialize(_distinct_edges(moved.select("new_a", "new_b").toDF("a", "b")))
+    if not merges:
+        return edges.toDF("node", "component")
+
+    # Going back from the last step keeps all but the final join small.
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        labels = scratch.materialize(relabel(earlier, labels, row_id="node"))
+    if len(merges) <= _STEPS_IN_ID_ORDER:
+        return labels
+    return scratch.materialize(relabel(labels, labels.groupBy("component").agg(F.min("node")), row_id="node"))
+
 
-    labelled = nodes.withColumn("component", F.col(node_id))
-    for merged_into in merges:
-        merge = Lookup(merged_into.toDF("component", "_into"), ["component"], "left")
-        labelled = look_up(labelled, merge, row_id=node_id).select(
-            *nodes.columns, F.coalesce("_into", "component").alias("component")
-        )
-    return labelled
+def relabel(rows: DataFrame, renames: DataFrame, row_id: str) -> DataFrame:
+    """Replace each row's `component` where `renames`, a table of old and new labels, lists it."""
+    renamed = look_up(rows, Lookup(renames.toDF("component", "_into"), ["component"], "left"), row_id=row_id)
+    return renamed.withColumn("component", F.coalesce("_into", "component")).select(*rows.columns)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -53,4 +67,4 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
     first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))

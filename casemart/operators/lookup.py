@@ -1,54 +1,90 @@
 """Joins from a large table to its lookup tables that stay balanced when one key dominates."""
 
-import math
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.literals import literal_table
-from casemart.operators.sizing import dwarfs, estimated_bytes, fits_broadcast, shuffle_partitions
+from casemart.operators.concurrency import run_together
+from casemart.operators.sizing import dwarfs, estimated_bytes, fits_broadcast, has_fixed_width, shuffle_partitions
 
-# A key that is not among this many commonest holds a fraction of a percent of the rows, and is joined unsalted.
-_MAX_HOT_KEYS = 2000
-# Hot keys are cut finer than a partition, so that their slices even out over the partitions.
+# Hot keys are cut finer than a partition, so that their slices even out over the partitions. A key is hot if it
+# fills more than one slice, which also bounds the number of hot keys of a lookup by the number of slices.
 _SLICES_PER_PARTITION = 8
 # How much of the rows is looked at to find the hot keys. That decides only how the join is balanced.
 _PROBE_BYTES = 16 * 1024 * 1024
 _MIN_PROBE_FRACTION = 0.001
+# A key filter has this many bits, 64 to a row: at most 6 MB to broadcast, however many keys go in.
+_FILTER_BITS = 2**24
 
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A table to join on the columns `on`, which both sides name alike. It has one or a few rows per key."""
+    """A table to join on the columns `on`, which both sides name alike. It has one or a few rows per key.
+
+    An inner lookup is `selective` if most rows have no match in it. One that is `known_large` is not measured.
+    """
 
     table: DataFrame
     on: Sequence[str]
     how: Literal["inner", "left"] = "inner"
+    selective: bool = False
+    known_large: bool = False
 
     @cached_property
     def is_small(self) -> bool:
-        return fits_broadcast(self.table)
+        return not self.known_large and fits_broadcast(self.table)
+
+    @property
+    def adds_text(self) -> bool:
+        """Whether it adds any column of varying width to the rows."""
+        return not all(has_fixed_width(field) for field in self.table.schema if field.name not in self.on)
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, row_id: str) -> DataFrame:
     """Join `rows` to every lookup: by broadcast where its size allows, else by a salted shuffle.
 
-    Broadcast joins come first, so that the rows are as few and as narrow as possible when shuffled. `row_id`
-    is a column that varies among rows of one key. Salting by it, not at random, sends a row to the same
-    partition when a lost task is run again.
+    The rows are shuffled as few and as narrow as possible: selective lookups cut them beforehand, and small lookups
+    add their text only afterwards. `row_id` is a column that varies among rows of one key. Salting by it, not at
+    random, sends a row to the same partition when a lost task is run again.
     """
-    large = [lookup for lookup in lookups if not lookup.is_small]
-    hot_keys = _hot_keys(rows, large)
+    measure(lookups)
+    small = [lookup for lookup in lookups if lookup.is_small]
+    large = sorted((lookup for lookup in lookups if not lookup.is_small), key=lambda lookup: lookup.adds_text)
+    if not large:
+        return _broadcast_joins(rows, small)
+
     for lookup in lookups:
-        if lookup.is_small:
-            rows = rows.join(F.broadcast(lookup.table), list(lookup.on), lookup.how)
+        if lookup.selective:
+            rows = possibly_matching(rows, lookup.table, lookup.on)
+    hot_keys = _hot_keys(rows, large)
+    rows = _broadcast_joins(rows, [lookup for lookup in small if not lookup.adds_text])
     for lookup, slices in zip(large, hot_keys, strict=True):
         rows = _salted_join(rows, lookup, slices, row_id)
-    return rows
+    return _broadcast_joins(rows, [lookup for lookup in small if lookup.adds_text])
+
+
+def measure(lookups: Sequence[Lookup]) -> None:
+    """Settle which of the lookups are small, all at once instead of one job after another."""
+    if len(lookups) > 1:
+        run_together(lookups[0].table.sparkSession, *(partial(getattr, lookup, "is_small") for lookup in lookups))
+
+
+def possibly_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those `rows` whose key occurs in `keys`, found without shuffling the rows.
+
+    The keys are hashed into a bitmap of fixed size. The more keys there are, the more other rows get through.
+    """
+    slot = F.pmod(_key_hash(rows, on), F.lit(_FILTER_BITS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits"))
+    is_set = (word == F.col("_filter_word")) & (F.bit_get("_filter_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def relevant_to(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -56,44 +92,53 @@ def relevant_to(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
     A stored table that dwarfs the batch is filtered as it is scanned, so that a small batch never has it shuffled.
     """
-    keys = batch.select(key).distinct()
-    if dwarfs(stored, batch) and fits_broadcast(keys):
-        return stored.join(F.broadcast(keys), key, "left_semi")
-    return stored
+    return possibly_matching(stored, batch, [key]) if dwarfs(stored, batch) else stored
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The hash of a key as the types of `rows`: equal keys of different types would hash differently."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+
+def _broadcast_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    for lookup in lookups:
+        rows = rows.join(F.broadcast(lookup.table), list(lookup.on), lookup.how)
+    return rows
 
 
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
-    """For each lookup, the hashes of its common keys and how many slices each needs; found in one pass."""
+    """For each lookup, the hashes of the keys that fill more than one slice, and how many slices each needs."""
     slices = [{} for _ in lookups]
-    if not lookups or rows.isStreaming:
+    if rows.isStreaming:
         return slices
-    fraction = min(max(_PROBE_BYTES / max(estimated_bytes(rows), 1), _MIN_PROBE_FRACTION), 1.0)
-    # The constant is a key that every row has, so the highest count is the number of rows.
-    hashes = F.array(*(F.xxhash64(*lookup.on) for lookup in lookups), F.lit(0))
-    counts = rows.sample(fraction, seed=0).select(F.posexplode(hashes)).groupBy("pos", "col").count()
-    commonest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    all_slices = shuffle_partitions(rows) * _SLICES_PER_PARTITION
-    for position, key_hash, n in commonest:
-        needed = min(math.ceil(n / commonest[0]["count"] * all_slices), n)
-        if needed > 1 and position < len(lookups):
-            slices[position][key_hash] = needed
+    probe = rows.sample(min(max(_PROBE_BYTES / max(estimated_bytes(rows), 1), _MIN_PROBE_FRACTION), 1.0), seed=0)
+    counts = probe.select(F.posexplode(F.array(*(_key_hash(rows, lookup.on) for lookup in lookups))))
+    counts = counts.groupBy("pos", "col").count().where(F.col("count") > 1)
+    share = F.try_divide("count", probe.agg(F.count("*")).scalar())
+    needed = F.least(F.ceil(share * shuffle_partitions(rows) * _SLICES_PER_PARTITION), "count")
+    for position, key_hash, n in counts.select("pos", "col", needed.alias("n")).where(F.col("n") > 1).collect():
+        slices[position][key_hash] = n
     return slices
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id: str) -> DataFrame:
-    """Deal the rows of each hot key over its slices, and copy its lookup rows to every slice."""
+    """Deal the rows of each hot key over its slices, and copy its lookup rows to every slice.
+
+    The hint keeps Spark from broadcasting either side on an estimate from compressed bytes.
+    """
     if not slices:
-        return rows.join(lookup.table, list(lookup.on), lookup.how)
-    hot = F.broadcast(literal_table(rows.sparkSession, slices.items(), "_key_hash long, _slices int"))
+        return rows.join(lookup.table.hint("merge"), list(lookup.on), lookup.how)
+    listed = F.lit(json.dumps([{"_key_hash": key_hash, "_slices": n} for key_hash, n in slices.items()]))
+    hot = rows.sparkSession.range(1, numPartitions=1).select(
+        F.inline(F.from_json(listed, "array<struct<_key_hash long, _slices int>>"))
+    )
     n_slices = F.coalesce("_slices", F.lit(1))
-    # Equal keys of different types would hash differently.
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in lookup.on))
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        return side.withColumn("_key_hash", _key_hash(rows, lookup.on)).join(F.broadcast(hot), "_key_hash", "left")
 
     dealt = with_slices(rows).select(*rows.columns, F.pmod(F.hash(row_id), n_slices).alias("_salt"))
     copied = with_slices(lookup.table).select(
         *lookup.table.columns, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_salt")
     )
-    return dealt.join(copied, [*lookup.on, "_salt"], lookup.how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*lookup.on, "_salt"], lookup.how).drop("_salt")

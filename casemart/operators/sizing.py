@@ -2,12 +2,15 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from casemart.storage.filesystem import StoragePath
 
-_FIELD_OVERHEAD_BYTES = 8
+_FIELD_BYTES = 8
+# An unfiltered table whose estimate is this many times the broadcast threshold is not worth measuring.
+_PLAINLY_HUGE_RATIO = 16
 _BYTES_WORTH_A_TASK = 256 * 1024
 _MIN_GAIN_FROM_SPREADING = 3
 _DWARFING_RATIO = 4
@@ -18,9 +21,29 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD_BYTES * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def has_fixed_width(field: StructField) -> bool:
+    """Whether all values of a column take the same few bytes, as numbers and dates do."""
+    return isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType | BinaryType)
+
+
+def _content_bytes(table: DataFrame, field: StructField) -> Column:
+    value = table[field.name] if isinstance(field.dataType, AtomicType) else table[field.name].cast("string")
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The size of the rows in memory, from one pass over the columns of varying width."""
+    contents = (_content_bytes(table, field) for field in table.schema if not has_fixed_width(field))
+    row_bytes = sum(contents, F.lit(_FIELD_BYTES * (len(table.columns) + 1)))
+    return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+
+
+def _is_plain_scan(table: DataFrame) -> bool:
+    """Whether the plan only projects one source, so that it has all the rows that its estimate counts."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.children().isEmpty()
 
 
 def _settings(table: DataFrame):
@@ -33,13 +56,15 @@ def shuffle_partitions(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether `table`, uncompressed, is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    The estimate ignores filters and multiplies the sides of a join, so a table that fails it is measured
-    as well: one pass over it is cheap beside the shuffle of a larger table that a broadcast saves.
+    The estimate can only rule a table out. It counts compressed bytes, and repetitive text takes hundreds of times
+    more in memory. It also ignores filters, so anything but a plain scan is measured whatever its estimate.
     """
     limit = _settings(table).autoBroadcastJoinThreshold()
-    return limit > 0 and (estimated_bytes(table) <= limit or _measured_bytes(table) <= limit)
+    if limit <= 0 or (estimated_bytes(table) > _PLAINLY_HUGE_RATIO * limit and _is_plain_scan(table)):
+        return False
+    return measured_bytes(table) <= limit
 
 
 def dwarfs(table: DataFrame, other: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.operators import numbering
+from casemart.operators import lookup, numbering
 from casemart.operators.components import connected_components
 from casemart.operators.concurrency import run_together
 from casemart.operators.edits import one_edit_links
@@ -14,7 +14,7 @@ from casemart.operators.literals import literal_table
 from casemart.operators.lookup import Lookup, look_up, relevant_to
 from casemart.operators.numbering import dense_ids, running_sums
 from casemart.operators.reshape import to_matrix
-from casemart.operators.sizing import fits_broadcast, spread
+from casemart.operators.sizing import estimated_bytes, fits_broadcast, spread
 from casemart.storage.scratch import materialize
 from tests.support import brute_force_components, groups_of, physical_plan, tuples
 
@@ -107,6 +107,21 @@ def test_only_tables_within_the_threshold_are_broadcast(spark, configure):
     assert not fits_broadcast(large)
 
 
+def test_a_table_that_compresses_well_is_judged_by_its_size_in_memory(spark):
+    address = F.concat(F.repeat(F.lit("RUA COMPRIDA "), 200), F.col("id") % 3)
+    places = materialize(spark.range(20_000).select(F.col("id").alias("key"), address.alias("address")))
+    assert estimated_bytes(places) < 1_000_000 and not fits_broadcast(places)
+    plan = physical_plan(look_up(skewed_rows(spark), Lookup(places, ["key"]), row_id="id"))
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
+def test_every_key_above_a_share_of_a_partition_is_salted_however_many_there_are(spark, configure):
+    configure("spark.sql.shuffle.partitions", 2000)
+    rows = spark.range(30_000).withColumns({"a": F.col("id") % 1500, "b": F.col("id") % 1501})
+    found = lookup._hot_keys(rows, [Lookup(rows, [key]) for key in ("a", "b", "id")])
+    assert [len(keys) for keys in found] == [1500, 1501, 0]
+
+
 def test_a_huge_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
     small, huge = spark.range(5, 8), spark.range(100_000)
@@ -129,7 +144,9 @@ def test_components_of_chains_stars_and_random_graphs(spark):
     edges = [(i, i + 1) for i in range(300)] + [(599, i) for i in range(400, 599)] + [(600, 600)]
     edges += [(rng.randrange(700, 1000), rng.randrange(700, 1000)) for _ in range(150)]
     labelled = connected_components(spark.range(1000), "id", literal_table(spark, edges, "a long, b long"))
-    assert groups_of(labelled.collect()) == brute_force_components(range(1000), edges)
+    groups = brute_force_components(range(1000), edges)
+    assert groups_of(labelled.collect()) == groups
+    assert {component for _, component in labelled.collect()} == set(map(min, groups))
 
 
 def one_edit_apart(a: str, b: str) -> bool:
