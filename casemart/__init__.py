@@ -2,20 +2,27 @@
 
 from casemart.dimensions.star import Star
 from casemart.errors import CasemartError
-from casemart.plans.load import append, audit, load_deliveries, refresh
+from casemart.functions.dates import DateLayout
+from casemart.model import RegionTransfer
+from casemart.plans.corrections import merge_corrections
+from casemart.plans.load import append, audit, load_deliveries, load_extract, refresh
 from casemart.plans.upkeep import initialize
 from casemart.plans.warehouse import Warehouse
 from casemart.reports.dashboard import dashboard, standard_report
 from casemart.reports.views import RawView, StarView
 from casemart.sources.deliveries import Deliveries
 from casemart.sources.extract import read_extract, read_ordered_extract
+from casemart.staging.rules import LoadRules
 from casemart.storage.store import Batch
 
 __all__ = [
     "Batch",
     "CasemartError",
+    "DateLayout",
     "Deliveries",
+    "LoadRules",
     "RawView",
+    "RegionTransfer",
     "Star",
     "StarView",
     "Warehouse",
@@ -24,6 +31,8 @@ __all__ = [
     "dashboard",
     "initialize",
     "load_deliveries",
+    "load_extract",
+    "merge_corrections",
     "read_extract",
     "read_ordered_extract",
     "refresh",

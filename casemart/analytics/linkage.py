@@ -1,17 +1,25 @@
 """Notifications that probably describe one case, entered more than once with differing values.
 
-Nothing in the extract identifies a person, so the evidence has to be strong. Two notifications are linked when they
-have the same known municipality, sex and age (which is given to the day), and differ in at most one aspect: one of
-the three opening dates, the neighbourhood, the patient's profile, the tests, the symptoms or the follow-up. Dates
-are compared as days, however they are written. A case is all notifications that links connect.
+Rows that are equal once cleaned are always one case. Beyond that the evidence has to be strong, because nothing in the
+extract identifies a person. Two notifications are linked when they have the same known municipality, sex and age, and
+differ in at most one aspect: one of the three opening dates, the neighbourhood, the patient's profile, the tests, the
+symptoms or the follow-up. Dates are compared as days, however they are written.
+
+Agreeing on nothing is no evidence, so enough of the other aspects must be known, an opening date among them. Few are
+enough where the age is given to the day. An age in whole years is shared by many strangers, and needs nearly all,
+the neighbourhood included. A case is all notifications that links connect.
 
 No pairs are compared. Each notification gets one match key per aspect, made of everything but that aspect, and
 those that share a key are linked to the first among them.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.cases import age_names_a_day
+from casemart.functions.codegen import outlined
 from casemart.functions.dates import date_key, parse_day
 from casemart.functions.keys import natural_key
 from casemart.functions.text import clean
@@ -20,15 +28,16 @@ from casemart.model import (
     CLASSIFICATION,
     CLINICAL,
     CLOSED,
+    DATE_ROLES,
     DIAGNOSED,
     DIED,
     EXAM,
-    MISSING,
     NOTIFIED,
     ORDER,
     PATIENT,
     REGISTERED,
     UNKNOWN,
+    DateRole,
 )
 from casemart.operators.components import connected_components
 from casemart.operators.lookup import Lookup, look_up
@@ -37,23 +46,48 @@ from casemart.storage.scratch import materialize
 
 PERSON = ("municipio", "sexo", AGE_TEXT)
 OPENING_DATES = (NOTIFIED, REGISTERED, DIAGNOSED)
-# With fewer readable opening dates, a link could rest on no date at all.
-MIN_OPENING_DATES = 2
+# How many known aspects two notifications must agree on, by how their age is given.
+KNOWN_ASPECTS_WITH_AGE_IN_DAYS = 3
+KNOWN_ASPECTS_WITH_AGE_IN_YEARS = 6
 
 
 def _aspects() -> dict[str, Column]:
-    """A number for each aspect, which is equal where two notifications agree on it."""
-    closing_days = (date_key(parse_day(role.column)) for role in (CLOSED, DIED))
+    """For each aspect a number that is equal where two notifications agree on it, and odd where it is known."""
+
+    def number(is_known: Column, *values: Column) -> Column:
+        return outlined(F.shiftleft(F.xxhash64(*values), 1) + is_known.cast("int"))
+
+    def day(role: DateRole) -> Column:
+        return number(parse_day(role.column).isNotNull(), parse_day(role.column))
+
+    def answers(columns: Sequence[str], enough: int, *more: Column) -> Column:
+        key = natural_key(columns)
+        return number(F.regexp_count(key, F.lit(UNKNOWN)) <= len(columns) - enough, key, *more)
+
     return {
-        **{role.event: date_key(parse_day(role.column)) for role in OPENING_DATES},
-        "neighbourhood": F.xxhash64(clean("bairro")),
-        "patient": F.xxhash64(natural_key(PATIENT.attributes)),
-        "tests": F.xxhash64(natural_key(EXAM.attributes)),
-        "symptoms": F.xxhash64(natural_key(CLINICAL.attributes)),
-        "follow_up": F.xxhash64(natural_key(CLASSIFICATION.attributes), *closing_days),
+        **{role.event: day(role) for role in OPENING_DATES},
+        "neighbourhood": answers(["bairro"], 1),
+        "patient": answers(PATIENT.attributes, 5),
+        "tests": answers(EXAM.attributes, 1),
+        "symptoms": answers(CLINICAL.attributes, 8),
+        "follow_up": answers(CLASSIFICATION.attributes, 2, *(date_key(parse_day(r.column)) for r in (CLOSED, DIED))),
     }
 
 
+def _match_key(aspects: Sequence[str], differing: str) -> Column:
+    """The key of all aspects but one; null where too few of those are known to support a link."""
+    agreeing = [name for name in aspects if name != differing]
+
+    def known(names: Iterable[str]) -> Column:
+        return sum((F.col(name).bitwiseAND(1) for name in names if name in agreeing), F.lit(0))
+
+    is_enough = F.when(F.col("has_age_in_days"), known(agreeing) >= KNOWN_ASPECTS_WITH_AGE_IN_DAYS).otherwise(
+        (known(agreeing) >= KNOWN_ASPECTS_WITH_AGE_IN_YEARS) & (known(["neighbourhood"]) > 0)
+    )
+    is_dated = known(role.event for role in OPENING_DATES) > 0
+    return F.when(F.col("has_person") & is_dated & is_enough, F.xxhash64(F.lit(differing), *agreeing))
+
+
 def link_cases(extract: DataFrame) -> DataFrame:
     """The notifications of every case that has more than one.
 
@@ -66,15 +100,14 @@ def link_cases(extract: DataFrame) -> DataFrame:
         spread(extract, ORDER).select(
             ORDER,
             F.xxhash64(person).alias("person"),
-            F.array_contains(person, UNKNOWN).alias("is_anonymous"),
+            (~F.array_contains(person, UNKNOWN)).alias("has_person"),
+            age_names_a_day(AGE_TEXT).alias("has_age_in_days"),
+            F.xxhash64(natural_key([role.column for role in DATE_ROLES])).alias("written_dates"),
             *(value.alias(name) for name, value in aspects.items()),
         )
     )
-    opening_dates = sum((F.col(role.event) != MISSING).cast("int") for role in OPENING_DATES)
-    entries = entries.where(~F.col("is_anonymous") & (opening_dates >= MIN_OPENING_DATES))
-
-    match_keys = (F.xxhash64(F.lit(name), *(other for other in aspects if other != name)) for name in aspects)
-    keyed = entries.select(ORDER, "person", F.explode(F.array(*match_keys)).alias("match_key"))
+    match_keys = [F.xxhash64("written_dates", *aspects), *(_match_key(list(aspects), name) for name in aspects)]
+    keyed = entries.select(ORDER, "person", F.explode(F.array(*match_keys)).alias("match_key")).dropna()
     shared = materialize(
         keyed.groupBy("person", "match_key")
         .agg(F.min(ORDER).alias("first"), F.count("*").alias("n"))

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.dimensions.calendar import in_calendar
+from casemart.dimensions.calendar import STANDARD_SPAN, Span, in_calendar
 from casemart.functions.dates import parse_day
 from casemart.model import NOTIFIED, REGISTERED
 from casemart.operators.literals import literal_table
@@ -20,19 +20,22 @@ from casemart.operators.literals import literal_table
 _PRIOR_ROWS = 30
 
 
-def nowcast(extract: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
+def nowcast(extract: DataFrame, cutoff: date, days: int = 28, span: Span = STANDARD_SPAN) -> DataFrame:
     """For each of the `days` up to `cutoff`: the rows `seen` by then, their `estimate`d final number, and the `actual`.
 
     The estimate uses only rows notified and registered by the cut-off. One aggregation reduces the extract to a row
-    per number of days, so the windows that follow are bounded by the calendar.
+    per number of days, so the windows that follow are bounded by the calendar's `span`. Dates outside it are taken
+    for typing errors, so it must include the cut-off.
     """
+    if not span[0] <= cutoff <= span[1]:
+        raise ValueError(f"The cut-off {cutoff} lies outside the calendar; pass the span of an extended one.")
     notified, registered = F.col(NOTIFIED.event), F.col(REGISTERED.event)
     pairs = (
         extract.groupBy(NOTIFIED.column, REGISTERED.column)
         .count()
         .select(*(parse_day(role.column).alias(role.event) for role in (NOTIFIED, REGISTERED)), "count")
     )
-    taken = F.when(in_calendar(notified) & in_calendar(registered) & (notified <= cutoff), F.col("count"))
+    taken = F.when(in_calendar(notified, span) & in_calendar(registered, span) & (notified <= cutoff), F.col("count"))
     visible = F.when(registered <= cutoff, taken)
     age, delay = F.datediff(F.lit(cutoff), notified), F.greatest(F.datediff(registered, notified), F.lit(0))
     nothing = F.lit(None).cast("long")

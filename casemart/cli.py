@@ -14,9 +14,12 @@ from casemart.analytics.risk import MODEL_TABLE, RiskModel, case_features
 from casemart.analytics.spelling import spelling_groups
 from casemart.catalog import ready_made_queries
 from casemart.errors import CasemartError, ReconciliationError
+from casemart.functions.dates import DATE_LAYOUTS, DateLayout
 from casemart.functions.text import first_number
-from casemart.model import FACT_TABLE
+from casemart.model import FACT_TABLE, RegionTransfer
 from casemart.plans import load, upkeep
+from casemart.plans.corrections import merge_corrections
+from casemart.plans.derived import refresh_derived
 from casemart.plans.export import export_flat
 from casemart.plans.summary import build_summary, merge_batch
 from casemart.plans.warehouse import Warehouse
@@ -28,6 +31,7 @@ from casemart.reports.views import WHOLE_STATE, RawView, StarView
 from casemart.session import session_builder
 from casemart.sources.deliveries import Deliveries
 from casemart.sources.extract import read_extract, read_ordered_extract
+from casemart.staging.rules import LoadRules
 from casemart.storage.filesystem import StoragePath
 from casemart.storage.store import Batch
 from casemart.streaming.announcements import announce_new_locations
@@ -93,16 +97,22 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> str:
     """Load an extract, Parquet or text: in place of all facts, or appended as a named batch."""
     warehouse, regions = Warehouse(spark, args.warehouse), _regions(spark, args)
-    extract = read_ordered_extract(spark, args.input, args.multiline)
-    if args.batch:
-        return str(load.append(warehouse, extract, args.batch, regions) or "already loaded")
-    return str(load.refresh(warehouse, extract, regions))
+    strict = not args.quarantine
+    result = load.load_extract(warehouse, args.input, regions, args.batch, _rules(args), strict, args.in_parts)
+    return str(result or "already loaded")
+
+
+def _correct(spark: SparkSession, args: Namespace) -> str:
+    """Merge a named batch of later entries, updating the facts of known cases and adding the others."""
+    warehouse, entries = Warehouse(spark, args.warehouse), read_ordered_extract(spark, args.input)
+    result = merge_corrections(warehouse, entries, args.batch, _regions(spark, args), _rules(args))
+    return str(result or "already merged")
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> str:
     """Load a folder of delivered text files of differing layouts, setting aside those that do not fit."""
     warehouse = Warehouse(spark, args.warehouse)
-    result = load.load_deliveries(warehouse, args.input, _regions(spark, args), args.batch)
+    result = load.load_deliveries(warehouse, args.input, _regions(spark, args), args.batch, rules=_rules(args))
     if result is None:
         return "already loaded"
     set_aside = (load.REFUSED_FILES_TABLE, load.QUARANTINE_TABLE)
@@ -143,6 +153,12 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.repair_locations(Warehouse(spark, args.warehouse)).where("changed")
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> str:
+    """Add inferred dimension rows for the fact keys that match nothing, so that reports count those facts."""
+    added = upkeep.backfill_orphans(Warehouse(spark, args.warehouse))
+    return "\n".join(f"rows added to {table}: {n}" for table, n in sorted(added.items())) or "no orphans"
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that many small batches have appended to as one set of well-sized files."""
     Warehouse(spark, args.warehouse).compact(args.table)
@@ -155,20 +171,24 @@ def _unused(spark: SparkSession, args: Namespace) -> str:
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Store a derived table in the warehouse: the dashboard mart, the monthly summary or the flat export."""
-    warehouse = Warehouse(spark, args.warehouse)
-    DERIVED_TABLES[args.name](warehouse, warehouse.star())
+    DERIVED_TABLES[args.name](Warehouse(spark, args.warehouse))
+
+
+def _refresh_derived(spark: SparkSession, args: Namespace) -> str:
+    """Build anew those derived tables that are behind the facts."""
+    return f"refreshed: {', '.join(refresh_derived(Warehouse(spark, args.warehouse))) or 'nothing'}"
 
 
 def _merge_summary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a named batch to the stored monthly summary, once, and show the rows that the latest batch changed."""
-    extract = read_extract(spark, args.input, args.multiline)
-    return merge_batch(Warehouse(spark, args.warehouse), extract, args.batch).where("action != 'kept'")
+    warehouse, extract = Warehouse(spark, args.warehouse), read_extract(spark, args.input)
+    return merge_batch(warehouse, extract, args.batch, _rules(args)).where("action != 'kept'")
 
 
 def _risk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the risk-of-death model on an extract and store it, or score an extract with the stored model."""
     warehouse = Warehouse(spark, args.warehouse)
-    features = case_features(read_ordered_extract(spark, args.input, args.multiline))
+    features = case_features(read_ordered_extract(spark, args.input))
     if args.name == "score":
         return RiskModel.load(warehouse).score(features)
     RiskModel.fit(features).save(warehouse)
@@ -179,13 +199,13 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a standard question from the warehouse or, with --raw, straight from an extract."""
     municipalities = args.municipality or WHOLE_STATE
     if args.raw:
-        return REPORTS[args.name](RawView(read_extract(spark, args.source, args.multiline), municipalities))
+        return REPORTS[args.name](RawView(read_extract(spark, args.source), municipalities))
     return REPORTS[args.name](StarView(Warehouse(spark, args.source).star(), municipalities))
 
 
 def _mart(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one municipality's dashboard from the stored mart, without reading any facts."""
-    return read_mart(Warehouse(spark, args.warehouse), args.municipality)
+    return read_mart(Warehouse(spark, args.warehouse), args.municipality, args.allow_stale)
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -198,7 +218,7 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.name in WAREHOUSE_CHECKS:
         return WAREHOUSE_CHECKS[args.name](Warehouse(spark, args.source).star())
     if args.name in EXTRACT_CHECKS:
-        return EXTRACT_CHECKS[args.name](read_ordered_extract(spark, args.source, args.multiline))
+        return EXTRACT_CHECKS[args.name](read_ordered_extract(spark, args.source))
     return DELIVERY_CHECKS[args.name](Deliveries.read(spark, args.source))
 
 
@@ -219,6 +239,15 @@ def _regions(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.read.parquet(args.regions)
 
 
+def _rules(args: Namespace) -> LoadRules:
+    return LoadRules(tuple(args.date_layout or DATE_LAYOUTS), tuple(args.transfer or ()), args.keep_identities)
+
+
+def _transfer(text: str) -> RegionTransfer:
+    municipality, region, cutover = (part.strip().upper() for part in text.split(","))
+    return RegionTransfer(municipality, date.fromisoformat(cutover), region)
+
+
 def _in_reading_order(result: DataFrame) -> DataFrame:
     """Sorted by the first column, then by rank or as a dashboard's axes are, then by the other columns in turn."""
     first, *others = result.columns
@@ -233,6 +262,7 @@ def _in_reading_order(result: DataFrame) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casemart", description=__doc__)
+    parser.set_defaults(transfer=None, keep_identities=False)
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "input": {"help": "file or folder to read"},
@@ -240,7 +270,18 @@ def _parser() -> argparse.ArgumentParser:
         "source": {"help": "the warehouse, extract or folder to read"},
         "--regions": {"help": "Parquet table of municipio and regional_saude (default: the built-in list)"},
         "--batch": {"type": Batch, "help": "append under this name; a name that is already loaded adds nothing"},
-        "--multiline": {"action": "store_true", "help": "quoted fields of a text extract may hold line breaks"},
+        "--date-layout": {
+            "type": DateLayout.of,
+            "action": "append",
+            "help": "such as d.M.yyyy; repeat it to try several in order, in place of the default layouts",
+        },
+        "--transfer": {
+            "type": _transfer,
+            "action": "append",
+            "metavar": "MUNICIPALITY,REGION,YYYY-MM-DD",
+            "help": "move a municipality to a region from that day on; the warehouse remembers it",
+        },
+        "--keep-identities": {"action": "store_true", "help": "store what `correct` needs to find the fact of a case"},
         "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
         "--rows": {"type": int, "default": 1000, "help": "how many rows to show (default: %(default)s)"},
     }
@@ -255,28 +296,35 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **shared[argument])
         return subparser
 
-    shown = ("--output", "--rows")
+    shown, loaded = ("--output", "--rows"), ("input", "warehouse", "--regions", "--date-layout", "--transfer")
     command(_init, "warehouse").add_argument(
         "--calendar-until", type=date.fromisoformat, metavar="YYYY-MM-DD", help="extend the calendar to this day"
     )
-    command(_load, "input", "warehouse", "--batch", "--regions", "--multiline")
-    command(_load_files, "input", "warehouse", "--batch", "--regions")
+    loader = command(_load, *loaded, "--batch", "--keep-identities")
+    loader.add_argument("--quarantine", action="store_true", help="set damaged text records aside instead of stopping")
+    loader.add_argument("--in-parts", action="store_true", help="the files are parts of one text with one header")
+    command(_load_files, *loaded, "--batch", "--keep-identities")
+    command(_correct, *loaded).add_argument("batch", type=Batch)
     watch = command(_watch, "input", "warehouse", "--regions", names=("load", "ingest", "kpis", "months", "locations"))
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
     command(_audit, "warehouse")
     command(_history, "warehouse", *shown)
     command(_repair, "warehouse", *shown)
+    command(_backfill, "warehouse")
     command(_compact, "warehouse").add_argument("table")
     command(_unused, "warehouse").add_argument("--keep", type=int, default=1, help="versions to keep readable")
     command(_build, "warehouse", names=DERIVED_TABLES)
-    command(_merge_summary, "input", "warehouse", "--multiline", *shown).add_argument("batch", type=Batch)
-    command(_risk, "input", "warehouse", "--multiline", *shown, names=("train", "score"))
-    report = command(_report, "source", "--multiline", *shown, names=REPORTS)
+    command(_refresh_derived, "warehouse")
+    command(_merge_summary, "input", "warehouse", "--date-layout", *shown).add_argument("batch", type=Batch)
+    command(_risk, "input", "warehouse", *shown, names=("train", "score"))
+    report = command(_report, "source", *shown, names=REPORTS)
     report.add_argument("--raw", action="store_true", help="the source is an uncleaned extract, Parquet or text")
     report.add_argument("--municipality", action="append", help="may be repeated (default: the whole state)")
-    command(_mart, "warehouse", *shown).add_argument("municipality")
+    mart = command(_mart, "warehouse", *shown)
+    mart.add_argument("municipality")
+    mart.add_argument("--allow-stale", action="store_true", help="warn instead of stopping if it is behind the facts")
     command(_analyse, "warehouse", *shown, names=ANALYSES)
-    command(_check, "source", "--multiline", *shown, names=[*WAREHOUSE_CHECKS, *EXTRACT_CHECKS, *DELIVERY_CHECKS])
+    command(_check, "source", *shown, names=[*WAREHOUSE_CHECKS, *EXTRACT_CHECKS, *DELIVERY_CHECKS])
     sql = command(_sql, "warehouse", *shown)
     sql.add_argument("statement")
     sql.add_argument("values", nargs="*")

@@ -1,6 +1,7 @@
 """A data folder: the inputs of the ready-made queries, one Parquet table each.
 
     notifications.parquet     the raw extract
+    later_entries.parquet     forms keyed in afterwards, many of which enter a case again
     health_regions.parquet    the region of each listed municipality
     csv_lines.parquet         delivered text files, one row per line
     csv_files.parquet         what their senders declared about them
@@ -51,6 +52,9 @@ class Dataset:
     def extract(self) -> DataFrame:
         return self._read("notifications", EXTRACT_SCHEMA)
 
+    def later_entries(self) -> DataFrame:
+        return self._read("later_entries", EXTRACT_SCHEMA)
+
     def regions(self) -> DataFrame:
         return self._read("health_regions", REGIONS_SCHEMA)
 

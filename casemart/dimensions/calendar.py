@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import date_key, year_month
-from casemart.model import CALENDAR_END, CALENDAR_KEY, CALENDAR_START
+from casemart.model import CALENDAR_END, CALENDAR_KEY, CALENDAR_START, MISSING
+
+# The first and the last day of a calendar.
+Span = tuple[date, date]
+STANDARD_SPAN: Span = (CALENDAR_START, CALENDAR_END)
 
 
 def calendar_days(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
@@ -28,6 +32,14 @@ def calendar_days(spark: SparkSession, start: date = CALENDAR_START, end: date =
     )
 
 
-def in_calendar(day: Column) -> Column:
-    """Whether the calendar covers a day; null for null."""
-    return day.between(CALENDAR_START, CALENDAR_END)
+def calendar_span(stored: DataFrame | None) -> Span:
+    """The span of a stored calendar; the standard one where no day is stored."""
+    if stored is None:
+        return STANDARD_SPAN
+    first, last = stored.where(F.col(CALENDAR_KEY) != MISSING).agg(F.min("data"), F.max("data")).first()
+    return (first, last) if first else STANDARD_SPAN
+
+
+def in_calendar(day: Column, span: Span) -> Column:
+    """Whether a calendar covers a day; null for null."""
+    return day.between(*span)

@@ -1,6 +1,7 @@
-"""The default row of each dimension, which facts point at when they have no member."""
+"""The default row of each dimension, which facts point at when they have no member, and rows made like it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from casemart.model import (
@@ -13,9 +14,12 @@ from casemart.model import (
     SCHEMAS,
     STATE,
     UNKNOWN,
+    Dimension,
 )
 from casemart.operators.literals import literal_table
 
+INFERRED_PREFIX = "INFERRED:"
+
 # Any other text column of a default row is unknown, and any other number is 1.
 _DEFAULTS = {
     **dict.fromkeys(PRIMARY_KEYS.values(), MISSING),
@@ -32,6 +36,16 @@ _DEFAULTS = {
 
 def default_row(spark: SparkSession, table: str) -> DataFrame:
     """The row with key -1 of a dimension table."""
-    schema = SCHEMAS[table]
-    values = [_DEFAULTS.get(field.name, UNKNOWN if field.dataType == StringType() else 1) for field in schema]
-    return literal_table(spark, [values], schema)
+    return literal_table(spark, [list(_default_values(table).values())], SCHEMAS[table])
+
+
+def inferred_rows(keys: DataFrame, dimension: Dimension) -> DataFrame:
+    """A row like the default one under each of the `keys`, a table of one column. Its natural key names that key."""
+    key = F.col(dimension.key)
+    natural_key = F.when(key == MISSING, DEFAULT_NATURAL_KEY).otherwise(F.concat(F.lit(INFERRED_PREFIX), key))
+    values = _default_values(dimension.table) | {dimension.key: key, dimension.natural_key: natural_key}
+    return keys.toDF(dimension.key).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def _default_values(table: str) -> dict:
+    return {f.name: _DEFAULTS.get(f.name, UNKNOWN if f.dataType == StringType() else 1) for f in SCHEMAS[table]}

@@ -3,7 +3,7 @@
 A place has at most as many rows as there are regions, so windows over a place are small whatever the data.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,22 +14,28 @@ KEY, PLACE = LOCATION.key, LOCATION.natural_key
 HISTORY_COLUMNS = ("data_inicio", "data_fim", "versao", "flg_atual")
 
 
-def with_history(versions: DataFrame, transfer: RegionTransfer = REGION_TRANSFER) -> DataFrame:
+def with_history(versions: DataFrame, transfers: Sequence[RegionTransfer]) -> DataFrame:
     """Set the version number, validity and current flag of all rows of some places.
 
-    Versions follow their keys, except that the region a municipality was transferred to comes last. History is
-    therefore the same in whatever order the regions were first seen.
+    Versions follow their keys, except that the regions a municipality was transferred to come last, each from its
+    cutover. History is therefore the same in whatever order the regions were first seen. A change of region that no
+    transfer explains is dated like the built-in transfer.
     """
-    is_destination = (F.col("municipio") == transfer.municipality) & (F.col(REGION) == transfer.after)
-    in_order = Window.partitionBy(PLACE).orderBy(is_destination, KEY)
-    number = F.row_number().over(in_order)
-    is_last = F.lead(KEY).over(in_order).isNull()
+    cutover = F.coalesce(
+        *(
+            F.when((F.col("municipio") == move.municipality) & (F.col(REGION) == move.after), move.cutover)
+            for move in reversed(transfers)
+        )
+    )
+    in_order = Window.partitionBy(PLACE).orderBy(cutover.asc_nulls_first(), KEY)
+    number, changed_on = F.row_number().over(in_order), F.coalesce(cutover, F.lit(REGION_TRANSFER.cutover))
+    next_start = F.lead(changed_on).over(in_order)
     return versions.withColumns(
         {
-            "data_inicio": F.when(number == 1, HISTORY_START).otherwise(transfer.cutover),
-            "data_fim": F.when(is_last, OPEN_END).otherwise(transfer.cutover - timedelta(days=1)),
+            "data_inicio": F.when(number == 1, HISTORY_START).otherwise(changed_on),
+            "data_fim": F.coalesce(F.date_sub(next_start, 1), F.lit(OPEN_END)),
             "versao": number,
-            "flg_atual": is_last,
+            "flg_atual": next_start.isNull(),
         }
     )
 
@@ -39,19 +45,25 @@ def superseded(stored: DataFrame, additions: DataFrame) -> DataFrame:
     return stored.join(additions.select(PLACE), PLACE, "left_semi")
 
 
-def merge_versions(stored: DataFrame, additions: DataFrame) -> DataFrame:
+def redone_places(stored: DataFrame | None, additions: DataFrame, transfers: Sequence[RegionTransfer]) -> DataFrame:
+    """All rows, stored and new, of the places that gain a version, with their history redone."""
+    if stored is not None:
+        additions = superseded(stored, additions).drop(*HISTORY_COLUMNS).unionByName(additions)
+    return with_history(additions, transfers).select(*SCHEMAS[LOCATION.table].names)
+
+
+def merge_versions(stored: DataFrame, additions: DataFrame, transfers: Sequence[RegionTransfer]) -> DataFrame:
     """The whole dimension with new rows added. Only the places that gain a row have their history redone."""
     untouched = stored.join(additions.select(PLACE), PLACE, "left_anti")
-    redone = with_history(superseded(stored, additions).drop(*HISTORY_COLUMNS).unionByName(additions))
-    return untouched.unionByName(redone).select(*SCHEMAS[LOCATION.table].names)
+    return redone_places(stored, additions, transfers).unionByName(untouched)
 
 
-def repair_history(stored: DataFrame) -> DataFrame:
+def repair_history(stored: DataFrame, transfers: Sequence[RegionTransfer]) -> DataFrame:
     """Redo the history of every place, and say which rows `changed`. Keys stay, so facts are unaffected."""
     history = F.struct(*HISTORY_COLUMNS)
     remembered = stored.withColumn("_before", history)
     is_default = F.col(KEY) == MISSING
-    repaired = with_history(remembered.where(~is_default)).unionByName(remembered.where(is_default))
+    repaired = with_history(remembered.where(~is_default), transfers).unionByName(remembered.where(is_default))
     return repaired.withColumn("changed", history != F.col("_before")).drop("_before")
 
 
@@ -71,19 +83,29 @@ def reclassifications(members: DataFrame, stored: DataFrame) -> DataFrame:
     return arrivals.join(current, PLACE).select(PLACE, "new_region", "new_key", "old_key", "old_region", "n_rows")
 
 
-def version_changes(locations: DataFrame) -> DataFrame:
-    """One row for each step from one version of a place to the next."""
+def version_changes(locations: DataFrame, **more: str) -> DataFrame:
+    """One row for each step from one version of a place to the next, in the order of their numbers and keys.
+
+    It has the key and region of both, and likewise an `old_` and a `new_` column for each of `more`.
+    """
     in_order = Window.partitionBy(PLACE).orderBy("versao", KEY)
+    described = {"key": KEY, "region": REGION, **more}
     return locations.select(
         PLACE,
-        F.lag(KEY).over(in_order).alias("old_key"),
-        F.lag(REGION).over(in_order).alias("old_region"),
-        F.col(KEY).alias("new_key"),
-        F.col(REGION).alias("new_region"),
+        *(F.lag(column).over(in_order).alias(f"old_{name}") for name, column in described.items()),
+        *(F.col(column).alias(f"new_{name}") for name, column in described.items()),
         F.col("data_inicio").alias("changed_on"),
     ).where(F.col("old_key").isNotNull())
 
 
+def changes_made(redone: DataFrame, members: DataFrame) -> DataFrame:
+    """The steps of which a load added one or both versions, with the number of its facts in each version."""
+    loaded = members.where(F.col("dimension") == LOCATION.table).select("natural_key", "region", "n_rows", "is_new")
+    counted = redone.join(loaded.toDF(PLACE, REGION, "n_rows", "is_new").hint("merge"), [PLACE, REGION], "left")
+    steps = version_changes(counted.fillna(0, "n_rows"), facts="n_rows", added="is_new")
+    return steps.where(F.col("old_added") | F.col("new_added")).drop("old_added", "new_added")
+
+
 def with_current_region(locations: DataFrame) -> DataFrame:
     """Add `current_region`: that of the place's current row with the highest key, or else the row's own."""
     current = F.max_by(REGION, F.when(F.col("flg_atual"), F.col(KEY))).over(Window.partitionBy(PLACE))

@@ -18,6 +18,7 @@ from casemart.operators.numbering import dense_ids
 from casemart.operators.reshape import union_all
 
 MEMBER = ("dimension", "natural_key", "region")
+KEY_USE = ("dimension", "member_key")
 
 
 @dataclass(frozen=True)
@@ -149,5 +150,11 @@ def attach_keys(identified: DataFrame, key_maps: Mapping[Dimension, DataFrame])
     return keyed.fillna(MISSING, [dimension.foreign_key for dimension in key_maps])
 
 
+def facts_per_key(facts: DataFrame) -> DataFrame:
+    """How many `facts` point at each `member_key` of each `dimension`, from one pass."""
+    pointers = (F.struct(F.lit(d.table), F.col(d.foreign_key).alias("key")) for d in DIMENSIONS)
+    return facts.select(F.inline(F.array(*pointers))).toDF(*KEY_USE).groupBy(*KEY_USE).agg(F.count("*").alias("facts"))
+
+
 def _identity(dimension: Dimension) -> list[str]:
     return [dimension.natural_key, REGION] if dimension.versioned else [dimension.natural_key]

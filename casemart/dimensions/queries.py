@@ -1,11 +1,13 @@
 """What the extract of a data folder means for its stored dimensions. Nothing stored is changed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.dataset import Dataset
-from casemart.dimensions.history import reclassifications, repair_history, version_changes
+from casemart.dimensions.history import PLACE, reclassifications, version_changes
 from casemart.dimensions.members import assign_keys, attach_keys, growth, key_usage, match_members, stored_key_map
 from casemart.model import DIMENSIONS, LOCATION, ORDER
+from casemart.quality.locations import history_faults
 from casemart.staging.conform import identify
 from casemart.storage.scratch import materialize
 
@@ -34,5 +36,7 @@ def location_reclassifications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_version_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every change of region in the stored location history, read as it should be even where it is flawed."""
-    return version_changes(repair_history(Dataset(spark, folder).stored(LOCATION.table)))
+    """Every step between two versions of a place, just as stored; `flawed` marks an inconsistent history."""
+    stored = Dataset(spark, folder).stored(LOCATION.table)
+    flawed = history_faults(stored).select(PLACE, F.lit(True).alias("flawed")).distinct()
+    return version_changes(stored).join(flawed.hint("merge"), PLACE, "left").fillna(False, "flawed")

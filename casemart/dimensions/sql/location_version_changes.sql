@@ -1,4 +1,6 @@
-SELECT later.nk_localidade, earlier.sk_localidade AS old_key, earlier.regional_saude AS old_region,
-    later.sk_localidade AS new_key, later.regional_saude AS new_region, later.data_inicio AS changed_on
-FROM repaired_locations earlier
-JOIN repaired_locations later ON later.nk_localidade = earlier.nk_localidade AND later.versao = earlier.versao + 1
+SELECT nk_localidade, lag(sk_localidade) OVER place AS old_key, lag(regional_saude) OVER place AS old_region,
+    sk_localidade AS new_key, regional_saude AS new_region, data_inicio AS changed_on,
+    nk_localidade IN (SELECT nk_localidade FROM history_faults) AS flawed
+FROM stored_localidade
+WINDOW place AS (PARTITION BY nk_localidade ORDER BY versao, sk_localidade)
+QUALIFY old_key IS NOT NULL

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.dimensions.calendar import calendar_days
+from casemart.dimensions.calendar import Span, calendar_days, calendar_span
 from casemart.errors import MissingInputError
 from casemart.model import (
     CALENDAR_KEY,
@@ -21,7 +21,7 @@ from casemart.model import (
     DateRole,
     Dimension,
 )
-from casemart.operators.lookup import Lookup, look_up
+from casemart.operators.lookup import Lookup, look_up, measure, possibly_matching
 from casemart.operators.reshape import sum_by
 
 _OWNERS = {
@@ -36,10 +36,19 @@ def _owned_by(table: str, attributes: Sequence[str]) -> tuple[str, ...]:
 
 
 class Star:
-    """The tables of a star schema. `open_table` gives each by name, or None, and is asked only for those used."""
+    """The tables of a star schema. `open_table` gives each by name, or None, and is asked only for those used.
 
-    def __init__(self, open_table: Callable[[str], DataFrame | None]):
+    `open_facts_of`, if the storage can offer it, gives at least the facts of some municipalities without reading all.
+    """
+
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame | None],
+        open_facts_of: Callable[[Sequence[str]], DataFrame] | None = None,
+    ):
         self._open_table = cache(open_table)
+        self._open_facts_of = open_facts_of
+        self._has_few_locations = False
         self._lookups: dict[tuple, Lookup] = {}
 
     @classmethod
@@ -68,9 +77,22 @@ class Star:
             return calendar_days(self.facts.sparkSession)
         return stored.where(F.col(CALENDAR_KEY) != MISSING)
 
-    def with_locations(self, locations: DataFrame) -> "Star":
-        """The same star with a filtered or enriched location dimension."""
-        return Star(lambda table: locations if table == LOCATION.table else self._open_table(table))
+    @property
+    def span(self) -> Span:
+        """The first and the last day of the calendar."""
+        return calendar_span(self._open_table(CALENDAR_TABLE))
+
+    def with_locations(self, locations: DataFrame, municipalities: Sequence[str] = ()) -> "Star":
+        """The same star with a filtered or enriched location dimension.
+
+        If that has only some `municipalities`, naming them lets the other facts be skipped before any shuffle.
+        """
+        replaced = {LOCATION.table: locations}
+        if municipalities and self._open_facts_of:
+            replaced[FACT_TABLE] = self._open_facts_of(municipalities)
+        star = Star(lambda table: replaced[table] if table in replaced else self._open_table(table))
+        star._has_few_locations = bool(municipalities)
+        return star
 
     def facts_with(self, *attributes: str, keep_unmatched: bool = False) -> DataFrame:
         """The facts with attributes of any dimensions; a location counts whether it is current or not.
@@ -79,16 +101,7 @@ class Star:
         that supply an attribute are joined. A fact that matches no row of one is left out, unless
         `keep_unmatched` is set: then it needs only its location, and other attributes may be null.
         """
-        how = "left" if keep_unmatched else "inner"
-        facts = self.facts
-        if of_day := _owned_by(CALENDAR_TABLE, attributes):
-            facts = self.join_calendar(facts, NOTIFIED, {name: name for name in of_day}, how)
-        lookups = (
-            self.lookup(dimension, names, "inner" if dimension is LOCATION else how)
-            for dimension in DIMENSIONS
-            if (names := _owned_by(dimension.table, attributes))
-        )
-        return look_up(facts, *lookups, row_id=FACT_KEY)
+        return self._described(self.facts, attributes, keep_unmatched)
 
     def totals(
         self, by: Sequence[str], sums: Mapping[str, Column], using: Sequence[str] = (), keep_unmatched: bool = False
@@ -99,19 +112,23 @@ class Star:
         are summed per location first, so that only those sums are shuffled to meet it.
         """
         of_place = _owned_by(LOCATION.table, by)
+        measure(self._lookups_for([*by, *using], keep_unmatched))
         if not of_place or (places := self.lookup(LOCATION, of_place)).is_small:
             return sum_by(self.facts_with(*by, *using, keep_unmatched=keep_unmatched), by, sums)
         others = [name for name in by if name not in of_place]
-        facts = self.facts_with(*others, *using, keep_unmatched=keep_unmatched)
-        per_place = sum_by(facts, [LOCATION.foreign_key, *others], sums).join(places.table, LOCATION.foreign_key)
-        return sum_by(per_place, by, {name: F.col(name) for name in sums})
+        facts = possibly_matching(self.facts, places.table, places.on) if places.selective else self.facts
+        facts = self._described(facts, [*others, *using], keep_unmatched)
+        per_place = sum_by(facts, [LOCATION.foreign_key, *others], sums)
+        placed = per_place.join(places.table.hint("merge"), LOCATION.foreign_key)
+        return sum_by(placed, by, {name: F.col(name) for name in sums})
 
     def lookup(self, dimension: Dimension, attributes: Sequence[str], how: str = "inner") -> Lookup:
         """Attributes of a dimension, ready to be joined to facts. It is kept, so that its size is checked once."""
         request = (dimension, *attributes, how)
         if request not in self._lookups:
             rows = self.table(dimension.table).select(F.col(dimension.key).alias(dimension.foreign_key), *attributes)
-            self._lookups[request] = Lookup(rows, [dimension.foreign_key], how)
+            selective = dimension is LOCATION and how == "inner" and self._has_few_locations
+            self._lookups[request] = Lookup(rows, [dimension.foreign_key], how, selective)
         return self._lookups[request]
 
     def join_calendar(self, facts: DataFrame, role: DateRole, names: Mapping[str, str], how: str = "left") -> DataFrame:
@@ -122,3 +139,16 @@ class Star:
         renamed = (F.col(attribute).alias(name) for attribute, name in names.items())
         days = self.days.select(F.col(CALENDAR_KEY).alias(role.foreign_key), *renamed)
         return facts.join(F.broadcast(days), role.foreign_key, how)
+
+    def _lookups_for(self, attributes: Sequence[str], keep_unmatched: bool) -> list[Lookup]:
+        return [
+            self.lookup(dimension, names, "left" if keep_unmatched and dimension is not LOCATION else "inner")
+            for dimension in DIMENSIONS
+            if (names := _owned_by(dimension.table, attributes))
+        ]
+
+    def _described(self, facts: DataFrame, attributes: Sequence[str], keep_unmatched: bool) -> DataFrame:
+        """The calendar comes last, so that its text is in no shuffle that a large dimension needs."""
+        facts = look_up(facts, *self._lookups_for(attributes, keep_unmatched), row_id=FACT_KEY)
+        of_day = {name: name for name in _owned_by(CALENDAR_TABLE, attributes)}
+        return self.join_calendar(facts, NOTIFIED, of_day, "left" if keep_unmatched else "inner") if of_day else facts

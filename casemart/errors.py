@@ -18,8 +18,16 @@ class ReconciliationError(CasemartError):
 
 
 class ConcurrentCommitError(CasemartError):
-    """Another writer published a version first; the job can be run again as it is."""
+    """Another writer changed the same tables first; the job can be run again as it is."""
 
 
 class NotAQueryError(CasemartError):
     """An ad hoc statement is not a single, well-formed query."""
+
+
+class DamagedExtractError(CasemartError):
+    """A text extract has a record that cannot be read without guessing."""
+
+
+class StaleTableError(CasemartError):
+    """A derived table was built before the latest change to the facts."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casemart.functions.codegen import outlined
-from casemart.functions.text import WHITE_SPACE, cleans_to
+from casemart.functions.text import WHITE_SPACE, clean, cleans_to
 from casemart.model import MISSING, Measure
 
 _YEARS = rf"(?i)(?<!\d)(\d++)[{WHITE_SPACE}]*+ano"
@@ -18,6 +18,11 @@ def age_in_years(column: str) -> Column:
     return outlined(F.coalesce(years, F.when(is_infant, 0), F.lit(MISSING)))
 
 
+def age_names_a_day(column: str) -> Column:
+    """Whether an age is given to the day, which few people of one place share. Never null."""
+    return clean(column).contains("DIA")
+
+
 def flag(column: str, answer: str) -> Column:
     """1 if the uncleaned column holds `answer` once cleaned, else 0."""
     return outlined(cleans_to(column, answer).cast("int"))

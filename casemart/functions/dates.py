@@ -1,5 +1,6 @@
 """Reading of free-text dates."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,9 +18,31 @@ class DateLayout(NamedTuple):
     pattern: str
     as_iso: str | None = None
 
+    @classmethod
+    def of(cls, layout: str) -> "DateLayout":
+        """From a picture such as `d.M.yyyy` or `yyyy-M-dTH:m:s`; anything else in it stands for itself, in any case.
+
+        The year has four digits and every other number one or two. A time must be real, and is then ignored.
+        """
+        parts = [part[0] if part[0] in "MdHms" else part for part in re.findall("yyyy|MM?|dd?|HH?|mm?|ss?|.", layout)]
+        named = [part for part in parts if part in _DAY_PARTS]
+        if sorted(named) != sorted(_DAY_PARTS):
+            raise ValueError(f"The date layout {layout!r} must have yyyy, M and d, once each.")
+        pattern = "".join(_NUMBERS.get(part) or re.escape(part) for part in parts)
+        return cls(f"(?iu:{pattern})", "-".join(f"${named.index(part) + 1}" for part in _DAY_PARTS))
+
 
-_TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 _YEAR = r"(?!0000)(\d{4})"
+_DAY_PARTS = ("yyyy", "M", "d")
+_NUMBERS = {
+    "yyyy": _YEAR,
+    "M": r"(\d\d?)",
+    "d": r"(\d\d?)",
+    "H": r"(?:[01]?\d|2[0-3])",
+    "m": r"[0-5]?\d",
+    "s": r"[0-5]?\d",
+}
+_TIME = "{H}:{m}:{s}".format_map(_NUMBERS)
 
 # In order of preference, so an ambiguous 04/03/2021 is read month first.
 DATE_LAYOUTS = (
@@ -45,9 +68,9 @@ def parse_day(column: str, layouts: Sequence[DateLayout] = DATE_LAYOUTS) -> Colu
     return outlined(F.coalesce(*readings))
 
 
-def date_key(day: Column) -> Column:
-    """The calendar key of a day, the integer yyyyMMdd; -1 for null."""
-    return F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day), F.lit(MISSING))
+def date_key(day: Column, if_null: Column | int = MISSING) -> Column:
+    """The calendar key of a day, the integer yyyyMMdd."""
+    return F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day), F.lit(if_null))
 
 
 def year_month(day: Column) -> Column:

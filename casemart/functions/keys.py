@@ -1,5 +1,6 @@
 """Natural keys: one string that identifies a combination of cleaned values."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,6 +10,8 @@ from casemart.functions.codegen import outlined
 from casemart.functions.text import clean, quoted
 
 _COLUMNS_PER_METHOD = 8
+# Stored tables are laid out by this number, so it must never change.
+_MUNICIPALITY_CLUSTERS = 8
 
 
 def natural_key(columns: Sequence[str]) -> Column:
@@ -40,3 +43,13 @@ def raw_digest(columns: Sequence[str]) -> Column:
     # The bytes FE and FF occur in no UTF-8 text, so they can mark nulls and column boundaries.
     values = ", ".join(f"coalesce({quoted(column)}, string(X'FE'))" for column in columns)
     return F.unhex(F.sha2(F.expr(f"concat_ws(string(X'FF'), {values})"), 256))
+
+
+def municipality_cluster(municipality: Column) -> Column:
+    """The folder for the rows of a cleaned municipality; a hash, because free text need not make a valid file name."""
+    return (F.crc32(municipality.cast("binary")) % _MUNICIPALITY_CLUSTERS).cast("int")
+
+
+def clusters_of(municipalities: Sequence[str]) -> list[int]:
+    """The folders that `municipality_cluster` gives for some cleaned names."""
+    return sorted({zlib.crc32(name.encode()) % _MUNICIPALITY_CLUSTERS for name in municipalities})

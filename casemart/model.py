@@ -54,15 +54,21 @@ HEALTH_REGIONS = {
 
 @dataclass(frozen=True)
 class RegionTransfer:
-    """A municipality's move from one health region to another, in force from `cutover` on."""
+    """A municipality's move to the health region `after`, for notifications from the day `cutover` on.
+
+    Earlier and undated ones stay in its listed region, or in `before` if that is given. With `dates_as_text` the
+    cleaned date is compared with the cutover as text, so that a missing date counts as after it.
+    """
 
     municipality: str
     cutover: date
-    before: str
     after: str
+    before: str | None = None
+    dates_as_text: bool = False
 
 
-REGION_TRANSFER = RegionTransfer("ANCHIETA", date(2021, 1, 1), before="SUL", after="METROPOLITANA")
+# Dates are compared as text here because the warehouses that this library continues were loaded that way.
+REGION_TRANSFER = RegionTransfer("ANCHIETA", date(2021, 1, 1), "METROPOLITANA", before="SUL", dates_as_text=True)
 
 ORDER = "src_order"
 AGE_TEXT = "idade_na_data_notificacao"

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.literals import literal_table
+from casemart.operators.sizing import estimated_bytes
 from casemart.storage.scratch import materialize
 
 BLOCK_BITS = 18
 # Up to this many block totals are added up in memory. More are themselves summed block by block.
 MAX_BLOCKS_IN_MEMORY = 20_000
+_CHEAP_PASS_BYTES = 64 * 1024 * 1024
 
 
 class RunningSums:
@@ -29,9 +31,9 @@ class RunningSums:
     def __init__(self, rows: DataFrame, order: str, sums: Mapping[str, Column], within: Sequence[str] = ()):
         self._order, self._sums, self._within = order, sums, list(within)
         self._block = f"_block_of_{order}"
-        self._starts = self._block_starts(
-            self._in_blocks(rows).groupBy(*within, self._block).agg(*(F.sum(name).alias(name) for name in sums))
-        )
+        totals = self._in_blocks(rows).groupBy(*within, self._block).agg(*(F.sum(name).alias(name) for name in sums))
+        # Totals too many to add up in memory are read again, which must not cost another pass over large rows.
+        self._starts = self._block_starts(materialize(totals) if estimated_bytes(rows) > _CHEAP_PASS_BYTES else totals)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, order: str, name: str, within: Sequence[str] = ()) -> "RunningSums":
@@ -55,7 +57,7 @@ class RunningSums:
         blocks = [tuple(block) for block in totals.take(MAX_BLOCKS_IN_MEMORY + 1)]
         if len(blocks) > MAX_BLOCKS_IN_MEMORY:
             sums = {f"_through_{name}": F.col(name) for name in self._sums}
-            through = running_sums(materialize(totals), self._block, sums, self._within)
+            through = running_sums(totals, self._block, sums, self._within)
             return through.select(*keys, *(F.col(name) - own for name, own in sums.items())).toDF(*names)
         if any(None in block for block in blocks):
             raise ValueError(f"Cannot order rows by {self._order}: it, a group column or a summed value is null.")

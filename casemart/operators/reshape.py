@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.storage.scratch import materialize
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same column names."""
@@ -51,7 +53,8 @@ def fill_empty_cells(counts: DataFrame, within: str, rows: Sequence[str], column
 
 def to_matrix(cells: DataFrame, rows: Sequence[str], column: str, value: str = "n") -> DataFrame:
     """Lay cells out with one column per label found, in sorted order, and 0 in the gaps."""
-    wide = cells.groupBy(*rows).pivot(column).sum(value)
+    # A pivot reads its input twice, first to find the labels.
+    wide = materialize(cells).groupBy(*rows).pivot(column).sum(value)
     # Labels may contain dots or differ only in case, so the gaps are filled under neutral names.
     neutral = wide.toDF(*rows, *(f"_label_{i}" for i in range(len(wide.columns) - len(rows))))
     return neutral.fillna(0, neutral.columns[len(rows) :]).orderBy(*rows).toDF(*wide.columns)

@@ -61,10 +61,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     The estimate can only rule a table out. It counts compressed bytes, and repetitive text takes hundreds of times
     more in memory. It also ignores filters, so anything but a plain scan is measured whatever its estimate.
     """
-    limit = _settings(table).autoBroadcastJoinThreshold()
-    if limit <= 0 or (estimated_bytes(table) > _PLAINLY_HUGE_RATIO * limit and _is_plain_scan(table)):
+    limit, estimate = _settings(table).autoBroadcastJoinThreshold(), estimated_bytes(table)
+    if limit <= 0 or (estimate > _PLAINLY_HUGE_RATIO * limit and _is_plain_scan(table)):
         return False
-    return measured_bytes(table) <= limit
+    # One task can read files that small, which saves the measurement a shuffle.
+    return measured_bytes(table.coalesce(1) if estimate <= limit else table) <= limit
 
 
 def dwarfs(table: DataFrame, other: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from casemart.dimensions.star import Star
 from casemart.model import AGE, DATE_ROLES, DIMENSIONS, FACT_COUNT, FACT_KEY, MEASURES, REGION, UNKNOWN
 from casemart.operators.lookup import look_up
 from casemart.operators.sizing import spread
-from casemart.storage.store import TableStore
+from casemart.plans.warehouse import Warehouse
 
 FLAT_TABLE = "flat_notifications"
 
@@ -29,9 +29,9 @@ def flatten(star: Star) -> DataFrame:
     ).fillna(UNKNOWN, attributes)
 
 
-def export_flat(store: TableStore, star: Star) -> DataFrame:
+def export_flat(warehouse: Warehouse, star: Star | None = None) -> DataFrame:
     """Store the flattened star, replacing an earlier export, and return it as stored."""
-    return store.save(FLAT_TABLE, flatten(star))
+    return warehouse.derive(FLAT_TABLE, flatten, star)
 
 
 def with_natural_keys(star: Star) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every load takes the same steps:
 
-1. Clean the extract once and stage it as narrow rows of keys and measures.
+1. Read and clean the extract once, count its control totals, and stage it as narrow rows of keys and measures.
 2. Find its distinct members and key the new ones.
-3. Write the dimensions and the facts side by side, where no reader looks yet.
+3. Write the dimensions and the facts side by side, where no reader looks yet. Facts are clustered by municipality.
 4. Read the facts back and compare their control totals with the source's.
 5. Publish all tables in one commit.
 
@@ -12,29 +12,34 @@ A load that fails at any point has changed nothing, and can simply be run again.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from functools import partial
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casemart.dimensions.members import attach_keys, key_map
 from casemart.errors import MissingInputError, ReconciliationError
 from casemart.functions.cases import measure_sums
-from casemart.model import DIMENSIONS, FACT_KEY, FACT_TABLE, MEASURES, ORDER, SCHEMAS
+from casemart.model import DATE_ROLES, DIMENSIONS, FACT_KEY, FACT_TABLE, MEASURES, MISSING, ORDER, SCHEMAS
 from casemart.operators.concurrency import run_together
 from casemart.operators.numbering import RunningSums
 from casemart.plans.upkeep import DimensionUpdate
 from casemart.plans.warehouse import Warehouse
 from casemart.quality.totals import ControlTotals, Reconciliation
-from casemart.sources.deliveries import Deliveries
-from casemart.staging.conform import conform
+from casemart.sources.deliveries import DAMAGE, Deliveries, refuse_damage
+from casemart.sources.extract import is_text_extract, read_ordered_extract
+from casemart.staging.conform import UNREADABLE, case_identity, conform
+from casemart.staging.rules import LoadRules
+from casemart.storage.freshness import note_batch, note_restatement
 from casemart.storage.scratch import Scratch
-from casemart.storage.store import Batch, Change, Version
+from casemart.storage.store import CLUSTER, Batch, Change, Version
 
 REFUSED_FILES_TABLE = "refused_files"
 QUARANTINE_TABLE = "quarantined_lines"
+IDENTITIES_TABLE = "case_identities"
+IDENTITY = "identity"
+STORED_FACT_COLUMNS = (*SCHEMAS[FACT_TABLE].names, CLUSTER)
 
 logger = logging.getLogger(__name__)
 
@@ -58,23 +63,70 @@ class FactLedger:
         return cls(highest_id or 0, ControlTotals(*totals))
 
 
-def refresh(warehouse: Warehouse, extract: DataFrame, regions: DataFrame | None = None) -> Reconciliation:
+def refresh(
+    warehouse: Warehouse, extract: DataFrame, regions: DataFrame | None = None, rules: LoadRules = LoadRules()
+) -> Reconciliation:
     """Replace all facts with those of a full extract, creating the warehouse if need be.
 
     Dimensions keep their keys and grow. Fact ids run from 1 in the order of `src_order`, which must be unique.
     A full extract is taken to include the batches appended before, so their names still count as loaded.
     """
-    return _load(warehouse, warehouse.begin(), extract, regions, batch=None, reports={})
+    return _load_table(warehouse, lambda: extract, None, regions, rules)
 
 
 def append(
-    warehouse: Warehouse, extract: DataFrame, batch: Batch, regions: DataFrame | None = None
+    warehouse: Warehouse,
+    extract: DataFrame,
+    batch: Batch,
+    regions: DataFrame | None = None,
+    rules: LoadRules = LoadRules(),
 ) -> Reconciliation | None:
     """Add a batch's facts, continuing the ids and control totals. Returns None if it is already loaded."""
+    return _load_table(warehouse, lambda: extract, batch, regions, rules)
+
+
+def load_extract(
+    warehouse: Warehouse,
+    path: str,
+    regions: DataFrame | None = None,
+    batch: Batch | None = None,
+    rules: LoadRules = LoadRules(),
+    strict: bool = True,
+    in_parts: bool = False,
+) -> Reconciliation | None:
+    """Load the extract at `path`, Parquet or text: as a full refresh, or appended if `batch` is given.
+
+    Text may have line breaks in quoted fields. A record with broken quoting or too many fields stops a `strict` load,
+    which names it and publishes nothing; otherwise it is quarantined with its text and gives no fact. With `in_parts`,
+    the files are consecutive parts of one text, of which only the first has a header.
+    """
+    spark = warehouse.spark
+    if not is_text_extract(spark, path):
+        return _load_table(warehouse, lambda: read_ordered_extract(spark, path), batch, regions, rules)
     change = warehouse.begin()
-    if _is_loaded(change, batch):
+    if is_loaded(change, batch):
         return None
-    return _load(warehouse, change, extract, regions, batch, reports={})
+    with Scratch(spark) as scratch:
+        files = Deliveries.read(spark, path, F.lit(path) if in_parts else None, scratch, multiline=True)
+        files.require_accepted()
+        is_damaged = F.col("fault.fault").isin(*DAMAGE).eqNullSafe(True)
+        load = _Load(warehouse, change, scratch, batch, rules)
+        staged = load.stage(files.judged_lines(), regions, F.col("is_record") & ~is_damaged, F.col("fault"))
+        damaged = staged.where(is_damaged).select("fault.*")
+        if strict:
+            refuse_damage(damaged)
+        n_quarantined, n_records, result = run_together(
+            spark,
+            lambda: load.write(QUARANTINE_TABLE, damaged).count(),
+            staged.where(~F.col("fault.fault").eqNullSafe("empty")).count,
+            load.write_star,
+        )
+    if n_records != result.facts.rows + n_quarantined:
+        raise ReconciliationError(
+            f"Nothing was published to {warehouse.root}: {n_records} records gave "
+            f"{result.facts.rows} facts and {n_quarantined} quarantined records."
+        )
+    return load.publish(replace(result, quarantined=n_quarantined))
 
 
 def load_deliveries(
@@ -83,20 +135,28 @@ def load_deliveries(
     regions: DataFrame | None = None,
     batch: Batch | None = None,
     file_id: Column | None = None,
+    rules: LoadRules = LoadRules(),
 ) -> Reconciliation | None:
     """Load a folder of delivered text files: as a full refresh, or appended if `batch` is given.
 
     Refused files and faulty lines are stored in tables of their own, in the same commit as the facts.
     """
-    change = warehouse.begin()
-    if batch and _is_loaded(change, batch):
+    spark, change = warehouse.spark, warehouse.begin()
+    if is_loaded(change, batch):
         return None
-    with Scratch(warehouse.spark) as scratch:
-        deliveries = Deliveries.read(warehouse.spark, folder, file_id, scratch)
+    with Scratch(spark) as scratch:
+        deliveries = Deliveries.read(spark, folder, file_id, scratch)
         if not batch and FACT_TABLE in change.base and deliveries.check_headers().where("accepted").isEmpty():
             raise MissingInputError(f"No file under {folder} has the required columns, so the stored facts were kept.")
-        reports = {REFUSED_FILES_TABLE: deliveries.refused_files(), QUARANTINE_TABLE: deliveries.faulty_lines()}
-        return _load(warehouse, change, deliveries.records(), regions, batch, reports)
+        load = _Load(warehouse, change, scratch, batch, rules)
+        staged, _ = run_together(
+            spark,
+            lambda: load.stage(deliveries.judged_lines(), regions, F.col("is_record"), F.col("fault")),
+            lambda: load.write(REFUSED_FILES_TABLE, deliveries.refused_files()),
+        )
+        faulty = staged.where(F.col("fault").isNotNull()).select("fault.*")
+        result, _ = run_together(spark, load.write_star, lambda: load.write(QUARANTINE_TABLE, faulty))
+    return load.publish(result)
 
 
 def audit(warehouse: Warehouse) -> Reconciliation:
@@ -113,53 +173,112 @@ def history(warehouse: Warehouse) -> DataFrame:
     return commits.select("version", "committed_at", "operation", "batch", "audit.source.*")
 
 
-def _facts(conformed: DataFrame, members: DataFrame, numbering: RunningSums, highest_id: int) -> DataFrame:
-    """One fact per conformed row. Ids come last, so that only rows of integers are shuffled to be numbered."""
+def with_foreign_keys(conformed: DataFrame, members: DataFrame) -> DataFrame:
+    """Conformed rows with all columns of a fact but its id."""
     keyed = attach_keys(conformed, {dimension: key_map(members, dimension) for dimension in DIMENSIONS})
-    return numbering.add_to(keyed).withColumn(FACT_KEY, F.col(FACT_KEY) + highest_id).select(*SCHEMAS[FACT_TABLE].names)
+    return keyed.replace(UNREADABLE, MISSING, [role.foreign_key for role in DATE_ROLES])
 
 
-def _is_loaded(change: Change, batch: Batch) -> bool:
-    if loaded := change.base.includes(batch):
+def is_loaded(change: Change, batch: Batch | None) -> bool:
+    """Whether a batch is given, and is in the version that `change` starts from."""
+    if loaded := batch is not None and change.base.includes(batch):
         logger.info("%s is already in %s; nothing to do.", batch, change.store.root)
     return loaded
 
 
-def _load(
+def publish_facts(
+    change: Change, operation: str, batch: Batch | None, result: Reconciliation, ledger: FactLedger
+) -> Reconciliation:
+    """Commit a change to the facts with its audit and the new `ledger`, provided that it reconciles."""
+    if not result.ok:
+        raise ReconciliationError(f"Nothing was published to {change.store.root}, as the facts are {result}")
+    change.state[FACT_TABLE] = asdict(ledger)
+    version = change.commit(operation, batch, notes={"audit": asdict(result)})
+    logger.info("Published version %d of %s, %s", version.number, change.store.root, result)
+    return result
+
+
+def _load_table(
     warehouse: Warehouse,
-    change: Change,
-    extract: DataFrame,
-    regions: DataFrame | None,
+    read: Callable[[], DataFrame],
     batch: Batch | None,
-    reports: Mapping[str, DataFrame],
-) -> Reconciliation:
-    """Append the extract as `batch`, or without one replace the facts. `reports` are further tables to write."""
-    spark = warehouse.spark
-    write = change.append if batch else change.replace
-    with Scratch(spark) as scratch:
-        conformed, source_totals, update, ledger, *_ = run_together(
-            spark,
-            lambda: scratch.materialize(conform(extract, regions)),
-            lambda: ControlTotals.of_extract(extract),
-            lambda: DimensionUpdate(change),
-            lambda: FactLedger.of(warehouse, change.base) if batch else FactLedger(),
-            *(partial(write, table, rows) for table, rows in reports.items()),
+    regions: DataFrame | None,
+    rules: LoadRules,
+) -> Reconciliation | None:
+    change = warehouse.begin()
+    if is_loaded(change, batch):
+        return None
+    with Scratch(warehouse.spark) as scratch:
+        load = _Load(warehouse, change, scratch, batch, rules)
+        load.stage(read(), regions, is_fact=F.lit(True))
+        result = load.write_star()
+    return load.publish(result)
+
+
+class _Load:
+    """One load in progress: `stage`, `write_star`, `publish`. It appends as `batch`, or without one replaces."""
+
+    def __init__(self, warehouse: Warehouse, change: Change, scratch: Scratch, batch: Batch | None, rules: LoadRules):
+        self._warehouse, self._change, self._scratch, self._batch = warehouse, change, scratch, batch
+        self._rules = rules.applied_in(change)
+        self._keeps_identities = rules.keep_identities or IDENTITIES_TABLE in change.base
+        self.write = change.append if batch else change.replace
+
+    def stage(self, extract: DataFrame, regions: DataFrame | None, is_fact: Column, *carried: Column) -> DataFrame:
+        """Make the only pass over the source, and return it conformed, with the `carried` columns.
+
+        The rows for which `is_fact` holds will become facts. Their control totals are counted on the way.
+        """
+        identity = [case_identity(self._rules).alias(IDENTITY)] if self._keeps_identities else []
+        counted = {"rows": F.lit(True), **{measure.label: F.col(measure.column) == 1 for measure in MEASURES}}
+        unreadable = {role.column: F.col(role.foreign_key) == UNREADABLE for role in DATE_ROLES}
+        counts = [F.count_if(F.col("is_fact") & holds).alias(name) for name, holds in (counted | unreadable).items()]
+        seen = Observation()
+
+        def write_staged() -> DataFrame:
+            conformed = conform(extract, regions, self._rules, [is_fact.alias("is_fact"), *identity, *carried])
+            return self._scratch.materialize(conformed.observe(seen, *counts))
+
+        staged, self._update, self._ledger = run_together(
+            self._warehouse.spark,
+            write_staged,
+            lambda: DimensionUpdate(self._change, self._rules),
+            lambda: FactLedger.of(self._warehouse, self._change.base) if self._batch else FactLedger(),
         )
+        self._conformed = staged.where("is_fact")
+        self._source = ControlTotals(*(seen.get[name] for name in counted))
+        self._unreadable = {name: seen.get[name] for name in unreadable}
+        return staged
+
+    def write_star(self) -> Reconciliation:
+        """Write the dimensions and the facts, and compare the facts as written with the source."""
+        spark, update = self._warehouse.spark, self._update
         members, numbering = run_together(
             spark,
-            lambda: update.key_members(conformed, scratch),
-            lambda: RunningSums.of_rows(conformed, ORDER, FACT_KEY),
+            lambda: update.key_members(self._conformed, self._scratch),
+            lambda: RunningSums.of_rows(self._conformed, ORDER, FACT_KEY),
         )
-        written_facts, *_ = run_together(
+        written, *_ = run_together(
             spark,
-            lambda: write(FACT_TABLE, _facts(conformed, members, numbering, ledger.highest_id)),
+            lambda: ControlTotals.of_facts(self._write_facts(members, numbering)),
+            lambda: update.log_changes(members),
             *update.writes(members),
         )
+        return Reconciliation(self._source, written, self._unreadable)
 
-    result = Reconciliation(source_totals, ControlTotals.of_facts(written_facts))
-    if not result.ok:
-        raise ReconciliationError(f"Nothing was published to {warehouse.root}, as the facts are {result}")
-    change.state[FACT_TABLE] = asdict(FactLedger(ledger.highest_id + source_totals.rows, ledger.totals + source_totals))
-    version = change.commit("append" if batch else "refresh", batch, notes={"audit": asdict(result)})
-    logger.info("Published version %d of %s, %s", version.number, warehouse.root, result)
-    return result
+    def publish(self, result: Reconciliation) -> Reconciliation:
+        if not self._batch:
+            note_restatement(self._change)
+        elif result.source.rows:
+            note_batch(self._change, self._batch)
+        ledger = FactLedger(self._ledger.highest_id + result.source.rows, self._ledger.totals + result.source)
+        return publish_facts(self._change, "append" if self._batch else "refresh", self._batch, result, ledger)
+
+    def _write_facts(self, members: DataFrame, numbering: RunningSums) -> DataFrame:
+        """One fact per conformed row. Ids come last, so that only rows of integers are shuffled to be numbered."""
+        numbered = numbering.add_to(with_foreign_keys(self._conformed, members))
+        facts = numbered.withColumn(FACT_KEY, F.col(FACT_KEY) + self._ledger.highest_id)
+        if self._keeps_identities:
+            facts = self._scratch.materialize(facts.select(*STORED_FACT_COLUMNS, IDENTITY))
+            self.write(IDENTITIES_TABLE, facts.select(IDENTITY, FACT_KEY).dropna())
+        return self.write(FACT_TABLE, facts.select(*STORED_FACT_COLUMNS))

@@ -1,5 +1,7 @@
 """The warehouse jobs, run on a data folder. Each writes a warehouse of its own and returns what it stored."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,26 +10,54 @@ from pyspark.sql import functions as F
 from casemart.dataset import Dataset
 from casemart.dimensions.calendar import calendar_days
 from casemart.dimensions.defaults import default_row
+from casemart.dimensions.members import KEY_USE, facts_per_key
+from casemart.dimensions.star import Star
+from casemart.functions.dates import DateLayout
+from casemart.functions.text import cleans_to
 from casemart.model import (
+    CALENDAR_END,
+    CALENDAR_KEY,
     CALENDAR_TABLE,
     CLASSIFICATION,
     CLINICAL,
+    DATE_ROLES,
     DIED_OF_DISEASE,
+    DIMENSIONS,
     EXAM,
+    FACT_KEY,
     FACT_TABLE,
     LOCATION,
+    MISSING,
+    ORDER,
     PATIENT,
     RECOVERED,
+    REGION,
     SCHEMAS,
+    UNKNOWN,
+    Dimension,
+    RegionTransfer,
 )
 from casemart.operators.concurrency import run_together
-from casemart.operators.reshape import union_all
-from casemart.plans.export import export_flat
+from casemart.operators.numbering import dense_ids
+from casemart.operators.reshape import sum_by, union_all
+from casemart.plans.corrections import CORRECTIONS_TABLE, merge_corrections
+from casemart.plans.derived import refresh_derived, stale_tables
+from casemart.plans.export import export_flat, with_natural_keys
 from casemart.plans.load import append, refresh
-from casemart.plans.summary import build_summary, merge_batch
-from casemart.plans.upkeep import initialize, repair_locations, update_dimensions
+from casemart.plans.summary import SUMMARY_TABLE, build_summary, merge_batch
+from casemart.plans.upkeep import (
+    LOCATION_CHANGES_TABLE,
+    backfill_orphans,
+    extend_calendar,
+    initialize,
+    repair_locations,
+    update_dimensions,
+)
 from casemart.plans.warehouse import Warehouse
 from casemart.quality.keys import calendar_usage, table_inventory
+from casemart.reports.mart import MART_TABLE, build_mart
+from casemart.staging.rules import LoadRules
+from casemart.storage.freshness import read_derived
 from casemart.storage.store import Batch
 
 CASES_BY_PLACE_AND_OUTCOME = """
@@ -41,7 +71,11 @@ CASES_BY_PLACE_AND_OUTCOME = """
     WHERE municipio = ? AND evolucao = ?
 """
 
+DAY_FIRST_LAYOUTS = ("yyyy-M-d", "yyyy-M-d H:m:s", "yyyy-M-dTH:m:s", "yyyy/M/d", "d/M/yyyy", "d.M.yyyy")
+LINHARES_TO_CENTRAL = RegionTransfer("LINHARES", date(2022, 7, 1), "CENTRAL")
+
 _EXTRACT_BATCH = Batch("notifications")
+_LATER_BATCH = Batch("later entries")
 
 
 def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,21 +141,7 @@ def plain_dimensions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.warehouse(dimension.table for dimension in dimensions)
     before = warehouse.star()
     update_dimensions(warehouse, data.extract(), dimensions=dimensions)
-    after = warehouse.star()
-
-    def members(star) -> DataFrame:
-        return union_all(
-            star.table(dimension.table).select(
-                F.lit(dimension.table).alias("dimension"),
-                F.col(dimension.key).alias("member_key"),
-                F.col(dimension.natural_key).alias("natural_key"),
-                F.array(*dimension.attributes).alias("attributes"),
-            )
-            for dimension in dimensions
-        )
-
-    earlier = members(before).select("dimension", "member_key", F.lit(False).alias("is_new"))
-    return members(after).join(earlier, ["dimension", "member_key"], "left").fillna(True, "is_new")
+    return _members(before, warehouse.star(), dimensions, added="is_new")
 
 
 def clinical_junk_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,6 +186,119 @@ def star_flat_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_flat(data.empty_warehouse(), data.star())
 
 
+def region_transfer_load(spark: SparkSession, folder: str, transfer: RegionTransfer = LINHARES_TO_CENTRAL) -> DataFrame:
+    """Refresh the stored warehouse under a further transfer, and return the load's log of reclassified places."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse()
+    refresh(warehouse, data.extract(), data.regions(), LoadRules(transfers=(transfer,)))
+    return warehouse.read(LOCATION_CHANGES_TABLE).drop("after_version")
+
+
+def date_layout_load(spark: SparkSession, folder: str, layouts: Sequence[str] = DAY_FIRST_LAYOUTS) -> DataFrame:
+    """Load the extract and append the later entries under the caller's date layouts.
+
+    Returns each fact's date keys as stored, and how many of its dates were given but could not be read.
+    """
+    data, rules = Dataset(spark, folder), LoadRules(tuple(map(DateLayout.of, layouts)))
+    warehouse = data.empty_warehouse()
+    first_load = refresh(warehouse, data.extract(), data.regions(), rules)
+    append(warehouse, data.later_entries(), _LATER_BATCH, data.regions(), rules)
+
+    def dates_given(rows: DataFrame, ids_before: int) -> DataFrame:
+        flags = rows.select(ORDER, *((~cleans_to(role.column, UNKNOWN)).alias(role.column) for role in DATE_ROLES))
+        return dense_ids(flags, ORDER, FACT_KEY).withColumn(FACT_KEY, F.col(FACT_KEY) + ids_before)
+
+    given = dates_given(data.extract(), 0).unionByName(dates_given(data.later_entries(), first_load.facts.rows))
+    unreadable = sum((F.col(role.column) & (F.col(role.foreign_key) == MISSING)).cast("int") for role in DATE_ROLES)
+    facts = warehouse.read(FACT_TABLE).join(given.hint("merge"), FACT_KEY)
+    return facts.select(FACT_KEY, *(role.foreign_key for role in DATE_ROLES), unreadable.alias("unreadable_dates"))
+
+
+def fact_correction_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the extract, then merge the later entries, twice to no further effect; returns every fact and its fate."""
+    data = Dataset(spark, folder)
+    warehouse = data.empty_warehouse()
+    refresh(warehouse, data.extract(), data.regions(), LoadRules(keep_identities=True))
+    for _ in range(2):
+        merge_corrections(warehouse, data.later_entries(), _LATER_BATCH, data.regions())
+    facts = with_natural_keys(warehouse.star()).drop("versao")
+    judged = facts.join(warehouse.read(CORRECTIONS_TABLE).hint("merge"), FACT_KEY, "left").fillna("kept", "action")
+    return judged.select(FACT_KEY, "action", *facts.columns[1:])
+
+
+def orphan_member_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Add inferred rows for the fact keys that match nothing, and list every dimension row with its facts."""
+    warehouse = Dataset(spark, folder).warehouse()
+    before = warehouse.star()
+    backfill_orphans(warehouse)
+    members = _members(before, warehouse.star(), DIMENSIONS, added="inferred")
+    return members.join(facts_per_key(before.facts), list(KEY_USE), "left").fillna(0, "facts")
+
+
+def calendar_extension(spark: SparkSession, folder: str, until: date = date(2031, 12, 31)) -> DataFrame:
+    """Extend the calendar, and list each added day with every fact date that it brings into reports.
+
+    A day that no fact uses has one row, with an empty `fk_column` and the id -1.
+    """
+    warehouse = Dataset(spark, folder).warehouse([FACT_TABLE])
+    initialize(warehouse)
+    for _ in range(2):
+        extend_calendar(warehouse, until)
+    added = warehouse.read(CALENDAR_TABLE).where(F.col("data") > CALENDAR_END)
+    date_keys = [role.foreign_key for role in DATE_ROLES]
+    dates = warehouse.read(FACT_TABLE).unpivot(FACT_KEY, date_keys, "fk_column", CALENDAR_KEY)
+    # The calendar has one row per day, however many facts there are.
+    used = dates.join(F.broadcast(added), CALENDAR_KEY)
+    unused = added.join(used.groupBy(CALENDAR_KEY).count(), CALENDAR_KEY, "left").where(F.isnull("count"))
+    days = used.unionByName(unused, allowMissingColumns=True).fillna({"fk_column": "", FACT_KEY: MISSING})
+    return days.select(CALENDAR_KEY, "fk_column", FACT_KEY, *added.columns[1:])
+
+
+def derived_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart and the summary, append the extract and refresh them, comparing both with the facts each time."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse()
+    run_together(spark, partial(build_mart, warehouse), partial(build_summary, warehouse))
+    stages = [_stored_and_live_totals(warehouse, "built")]
+    append(warehouse, data.extract(), _EXTRACT_BATCH, data.regions())
+    stages.append(_stored_and_live_totals(warehouse, "appended"))
+    refresh_derived(warehouse)
+    return union_all([*stages, _stored_and_live_totals(warehouse, "refreshed")])
+
+
+def _stored_and_live_totals(warehouse: Warehouse, stage: str) -> DataFrame:
+    """Each municipality's total in the mart and in the summary, beside what the facts give."""
+    stale, counts = stale_tables(warehouse), {"mart": F.lit(1), "summary": F.col("data").isNotNull()}
+    mart, summary = (read_derived(warehouse, table, allow_stale=True) for table in (MART_TABLE, SUMMARY_TABLE))
+    in_mart = mart.where("panel = 'kpi' AND row_label = 'total'").select(F.lit("mart"), "municipio", "value")
+    stored = in_mart.union(summary.select(F.lit("summary"), "municipio", "total"))
+    keys = ["derived_table", "municipio"]
+    stored = sum_by(stored.toDF(*keys, "total"), keys, {"stored_total": F.col("total")})
+    live = warehouse.star().totals(["municipio"], counts, using=["data"], keep_unmatched=True)
+    live = live.unpivot("municipio", list(counts), "derived_table", "live_total").where("live_total > 0")
+    is_stale = F.when(F.col("derived_table") == "mart", MART_TABLE in stale).otherwise(SUMMARY_TABLE in stale)
+    compared = live.join(stored, keys, "left").fillna(0, "stored_total")
+    return compared.select(F.lit(stage).alias("stage"), *keys, "stored_total", "live_total", is_stale.alias("stale"))
+
+
+def _members(before: Star, after: Star, dimensions: Sequence[Dimension], added: str) -> DataFrame:
+    """All rows of some dimensions `after` a job, with a column `added` that marks those absent `before` it."""
+
+    def members(star: Star) -> DataFrame:
+        return union_all(
+            star.table(dimension.table).select(
+                F.lit(dimension.table).alias("dimension"),
+                F.col(dimension.key).alias("member_key"),
+                F.col(dimension.natural_key).alias("natural_key"),
+                F.array(*dimension.attributes, *[REGION, "estado"] * dimension.versioned).alias("attributes"),
+            )
+            for dimension in dimensions
+        )
+
+    earlier = members(before).select(*KEY_USE, F.lit(False).alias(added))
+    return members(after).join(earlier.hint("merge"), list(KEY_USE), "left").fillna(True, added)
+
+
 def _load_locations(data: Dataset, warehouse: Warehouse) -> DataFrame:
     update_dimensions(warehouse, data.extract(), data.regions(), [LOCATION])
     return _validity_as_text(warehouse.read(LOCATION.table))

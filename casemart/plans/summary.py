@@ -7,12 +7,15 @@ merged here, in either order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.dimensions.calendar import in_calendar
+from casemart.dimensions.calendar import calendar_span, in_calendar
 from casemart.dimensions.star import Star
 from casemart.functions.cases import by_label, indicator
 from casemart.functions.dates import parse_day, year_month
 from casemart.functions.text import clean
-from casemart.model import CONFIRMED_CASES, DEATHS, NOTIFIED
+from casemart.model import CALENDAR_TABLE, CONFIRMED_CASES, DEATHS, NOTIFIED
+from casemart.plans.warehouse import Warehouse
+from casemart.staging.rules import LoadRules
+from casemart.storage.freshness import covers, note_batch
 from casemart.storage.store import Batch, TableStore
 
 SUMMARY_TABLE = "monthly_summary"
@@ -22,32 +25,33 @@ _MEASURES = (CONFIRMED_CASES, DEATHS)
 _FIGURES = ("total", *(measure.label for measure in _MEASURES))
 
 
-def build_summary(store: TableStore, star: Star) -> DataFrame:
-    """Store the summary of all facts, replacing any earlier one. It covers the batches loaded into `store` so far."""
-    change = store.begin()
-    summary = star.totals(_KEYS, {"total": F.lit(1), **by_label(*_MEASURES)})
-    stored = change.replace(SUMMARY_TABLE, summary.withColumn("action", F.lit("inserted")))
-    change.state[SUMMARY_TABLE] = change.base.batches
-    change.commit("build summary")
-    return stored
+def build_summary(warehouse: Warehouse, star: Star | None = None) -> DataFrame:
+    """Store the summary of all facts, replacing any earlier one. It covers the batches loaded so far."""
+
+    def summary(facts: Star) -> DataFrame:
+        totals = facts.totals(_KEYS, {"total": F.lit(1), **by_label(*_MEASURES)})
+        return totals.withColumn("action", F.lit("inserted"))
+
+    return warehouse.derive(SUMMARY_TABLE, summary, star)
 
 
-def merge_batch(store: TableStore, extract: DataFrame, batch: Batch) -> DataFrame:
+def merge_batch(store: TableStore, extract: DataFrame, batch: Batch, rules: LoadRules = LoadRules()) -> DataFrame:
     """Add a batch of raw notifications to the summary, unless it has been added, and return the summary.
 
-    `action` tells what the latest batch did to a row: `inserted`, `updated` or `kept`.
+    `action` tells what the latest batch did to a row: `inserted`, `updated` or `kept`. Like a summary that is built
+    from the facts, it counts the days of the stored calendar.
     """
     change = store.begin()
     stored = store.read(SUMMARY_TABLE, change.base)
-    covered = change.state[SUMMARY_TABLE]
-    if batch.is_among(covered):
+    if covers(change.base, SUMMARY_TABLE, batch):
         return stored
     # Undated rows are dropped after the aggregation; a filter before it would parse every date a second time.
-    day = parse_day(NOTIFIED.column)
+    day = parse_day(NOTIFIED.column, rules.date_layouts)
+    is_dated = in_calendar(day, calendar_span(change.stored(CALENDAR_TABLE)))
     arrivals = extract.select(
         clean("municipio").alias("municipio"),
-        F.when(in_calendar(day), year_month(day)).alias("ano_mes"),
-        in_calendar(day).cast("int").alias("total"),
+        F.when(is_dated, year_month(day)).alias("ano_mes"),
+        is_dated.cast("int").alias("total"),
         *(indicator(measure).alias(measure.label) for measure in _MEASURES),
         F.lit(True).alias("in_batch"),
     )
@@ -60,6 +64,6 @@ def merge_batch(store: TableStore, extract: DataFrame, batch: Batch) -> DataFram
         .agg(*(F.sum(figure).alias(figure) for figure in _FIGURES), action.alias("action"))
         .where(F.col("total") > 0),
     )
-    change.state[SUMMARY_TABLE] = {**covered, batch.name: batch.number}
+    note_batch(change, batch, SUMMARY_TABLE)
     change.commit(f"merge {batch.name} into summary")
     return merged

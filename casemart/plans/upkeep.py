@@ -5,11 +5,27 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemart.dimensions.calendar import calendar_days
-from casemart.dimensions.defaults import default_row
-from casemart.dimensions.history import merge_versions, repair_history, superseded, with_history
-from casemart.dimensions.members import KeyUsage, assign_keys, key_usage, match_members, new_rows
+from casemart.dimensions.defaults import default_row, inferred_rows
+from casemart.dimensions.history import (
+    changes_made,
+    merge_versions,
+    redone_places,
+    repair_history,
+    superseded,
+    with_history,
+)
+from casemart.dimensions.members import (
+    KEY_USE,
+    KeyUsage,
+    assign_keys,
+    facts_per_key,
+    key_usage,
+    match_members,
+    new_rows,
+)
 from casemart.model import CALENDAR_KEY, CALENDAR_TABLE, DIMENSIONS, FACT_TABLE, LOCATION, SCHEMAS, Dimension
 from casemart.operators.concurrency import run_together
 from casemart.operators.literals import literal_table
@@ -17,15 +33,26 @@ from casemart.operators.lookup import relevant_to
 from casemart.operators.reshape import union_all
 from casemart.plans.warehouse import Warehouse
 from casemart.staging.conform import identify
+from casemart.staging.rules import LoadRules
+from casemart.storage.freshness import note_restatement
 from casemart.storage.scratch import Scratch
 from casemart.storage.store import Change
 
+LOCATION_CHANGES_TABLE = "location_changes"
+
 
 class DimensionUpdate:
     """What one change does to some dimensions: key the members of an extract, then store the new ones."""
 
-    def __init__(self, change: Change, dimensions: Sequence[Dimension] = DIMENSIONS, with_calendar: bool = True):
+    def __init__(
+        self,
+        change: Change,
+        rules: LoadRules = LoadRules(),
+        dimensions: Sequence[Dimension] = DIMENSIONS,
+        with_calendar: bool = True,
+    ):
         self._change = change
+        self._transfers = rules.all_transfers
         self._spark = change.store.spark
         self._dimensions = {dimension.table: dimension for dimension in dimensions}
         tables = [*self._dimensions, CALENDAR_TABLE] if with_calendar else self._dimensions
@@ -45,6 +72,12 @@ class DimensionUpdate:
         """One independent step per table, which stores the new members and any fixed rows that it lacks."""
         return [partial(self._extend, table, members) for table in self._stored]
 
+    def log_changes(self, members: DataFrame) -> None:
+        """Add the places that gain a version beside another to `location_changes`, with the version before the load."""
+        redone = redone_places(self._stored[LOCATION.table], new_rows(members, LOCATION), self._transfers)
+        steps = changes_made(redone, members).withColumn("after_version", F.lit(self._change.base.number))
+        self._change.append(LOCATION_CHANGES_TABLE, steps)
+
     def _extend(self, table: str, members: DataFrame | None) -> None:
         stored, parts = self._stored[table], self._missing_fixed_rows(table)
         write = self._change.append
@@ -54,10 +87,10 @@ class DimensionUpdate:
             if not dimension.versioned:
                 parts.append(additions)
             elif stored is None or superseded(stored, additions).isEmpty():
-                parts.append(with_history(additions))
+                parts.append(with_history(additions, self._transfers))
             else:
                 # Only when a stored version has to be closed is the dimension written anew.
-                parts.append(merge_versions(stored, additions))
+                parts.append(merge_versions(stored, additions, self._transfers))
                 write = self._change.replace
         if parts:
             write(table, union_all(parts))
@@ -86,14 +119,16 @@ def update_dimensions(
     extract: DataFrame,
     regions: DataFrame | None = None,
     dimensions: Sequence[Dimension] = DIMENSIONS,
+    rules: LoadRules = LoadRules(),
 ) -> DataFrame:
     """Add an extract's unseen members to the dimensions, leaving the facts alone.
 
     Returns the members of the extract, each with its `member_key`, `n_rows` and `is_new`.
     """
     change = warehouse.begin()
-    update = DimensionUpdate(change, dimensions, with_calendar=False)
-    members = update.key_members(identify(extract, regions, dimensions), Scratch(warehouse.spark))
+    rules = rules.applied_in(change)
+    update = DimensionUpdate(change, rules, dimensions, with_calendar=False)
+    members = update.key_members(identify(extract, regions, dimensions, rules=rules), Scratch(warehouse.spark))
     run_together(warehouse.spark, *update.writes(members))
     if not change.is_empty:
         change.commit("update dimensions")
@@ -103,7 +138,8 @@ def update_dimensions(
 def repair_locations(warehouse: Warehouse) -> DataFrame:
     """Mend location histories with two current rows or inverted versions. Returns all rows, with `changed`."""
     change = warehouse.begin()
-    repaired = Scratch(warehouse.spark).materialize(repair_history(warehouse.read(LOCATION.table, change.base)))
+    stored, rules = warehouse.read(LOCATION.table, change.base), LoadRules().as_of(change.base)
+    repaired = Scratch(warehouse.spark).materialize(repair_history(stored, rules.all_transfers))
     change.replace(LOCATION.table, repaired.drop("changed"))
     change.commit("repair locations")
     return repaired
@@ -116,4 +152,28 @@ def extend_calendar(warehouse: Warehouse, until: date) -> None:
     absent = calendar_days(warehouse.spark, end=until).join(stored, CALENDAR_KEY, "left_anti")
     if not absent.isEmpty():
         change.append(CALENDAR_TABLE, absent)
+        note_restatement(change)
         change.commit("extend calendar")
+
+
+def backfill_orphans(warehouse: Warehouse) -> dict[str, int]:
+    """Give every key that facts use and its dimension lacks an inferred row, and count those rows by table.
+
+    Reports then count such facts under unknown values instead of dropping them. The facts are read once, and stay.
+    """
+    change = warehouse.begin()
+    star = warehouse.star(change.base)
+    known = union_all(star.table(d.table).select(F.lit(d.table), d.key).toDF(*KEY_USE) for d in DIMENSIONS)
+    with Scratch(warehouse.spark) as scratch:
+        orphans = scratch.materialize(facts_per_key(star.facts).join(known, list(KEY_USE), "left_anti"))
+        added = dict(orphans.groupBy("dimension").count().collect())
+
+        def backfill(dimension: Dimension) -> None:
+            keys = orphans.where(F.col("dimension") == dimension.table).select("member_key")
+            change.append(dimension.table, inferred_rows(keys, dimension))
+
+        run_together(warehouse.spark, *(partial(backfill, d) for d in DIMENSIONS if d.table in added))
+    if added:
+        note_restatement(change)
+        change.commit("backfill orphans", notes={"inferred": added})
+    return added

@@ -1,6 +1,6 @@
 """The warehouse: a table store that holds the star schema."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import ParseException
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from casemart.dimensions.star import Star
 from casemart.errors import MissingInputError, NotAQueryError
+from casemart.functions.keys import clusters_of
 from casemart.model import FACT_TABLE, SCHEMAS
-from casemart.storage.store import TableStore, Version
+from casemart.storage.freshness import note_rebuilt, note_restatement
+from casemart.storage.store import Change, TableStore, Version
 
 
 class Warehouse(TableStore):
@@ -18,7 +20,20 @@ class Warehouse(TableStore):
     def star(self, version: Version | None = None) -> Star:
         """The tables of one version, by default the latest. Later loads do not affect it."""
         version = version or self._existing()
-        return Star(lambda table: self.read(table, version) if table in version else None)
+        return Star(
+            lambda table: self.read(table, version) if table in version else None,
+            lambda municipalities: self.read(FACT_TABLE, version, clusters_of(municipalities)),
+        )
+
+    def derive(
+        self, table: str, build: Callable[[Star], DataFrame], star: Star | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store what `build` makes of the latest version, or of another `star`, noting which facts it covers."""
+        change = self.begin() if star else Change(self, self._existing())
+        stored = change.replace(table, build(star or self.star(change.base)), partition_by)
+        note_rebuilt(change, table)
+        change.commit(f"build {table}")
+        return stored
 
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Take over star tables that already exist as Parquet, by table name, without copying them."""
@@ -27,6 +42,7 @@ class Warehouse(TableStore):
             change.adopt(table, path, SCHEMAS[table])
         if FACT_TABLE in paths:
             change.state.pop(FACT_TABLE, None)
+        note_restatement(change)
         change.commit("adopt")
 
     def sql(self, statement: str, parameters: Sequence[Any] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.dimensions.calendar import in_calendar
+from casemart.dimensions.calendar import STANDARD_SPAN, Span, in_calendar
 from casemart.functions.cases import age_in_years
 from casemart.functions.dates import parse_day
 from casemart.functions.keys import content_digest, raw_digest
@@ -124,8 +124,8 @@ def repeated_records(extract: DataFrame) -> DataFrame:
     )
 
 
-def broken_date_rules(extract: DataFrame) -> DataFrame:
-    """One row per notification and `rule` that its dates break."""
+def broken_date_rules(extract: DataFrame, span: Span = STANDARD_SPAN) -> DataFrame:
+    """One row per notification and `rule` that its dates break, for a calendar of that `span`."""
     parsed = spread(extract, ORDER).select(
         ORDER,
         *(role.column for role in DATE_ROLES),
@@ -135,7 +135,7 @@ def broken_date_rules(extract: DataFrame) -> DataFrame:
     unreadable = outside = F.lit(False)
     for role in DATE_ROLES:
         unreadable |= F.when(F.col(role.event).isNull(), ~cleans_to(role.column, UNKNOWN))
-        outside |= ~in_calendar(F.col(role.event))
+        outside |= ~in_calendar(F.col(role.event), span)
     has_death_day = F.col(DIED.event).isNotNull()
     verdicts = parsed.select(
         ORDER,

@@ -1,15 +1,2 @@
-WITH versions AS (FROM stored_localidade WHERE sk_localidade <> -1),
-faults (nk_localidade, fault) AS (
-    SELECT nk_localidade, 'current' FROM versions GROUP BY ALL HAVING count(*) FILTER (flg_atual) <> 1
-    UNION
-    SELECT nk_localidade, 'numbering' FROM versions GROUP BY ALL
-    HAVING list(versao ORDER BY versao) <> generate_series(1, count(*))
-    UNION
-    SELECT nk_localidade, 'overlap' FROM versions a JOIN versions b USING (nk_localidade)
-    WHERE a.sk_localidade < b.sk_localidade AND greatest(a.data_inicio, b.data_inicio) <= least(a.data_fim, b.data_fim)
-    UNION
-    SELECT nk_localidade, 'inverted' FROM versions a JOIN versions b USING (nk_localidade)
-    WHERE a.municipio = 'ANCHIETA' AND a.regional_saude = 'SUL' AND b.regional_saude = 'METROPOLITANA'
-        AND a.data_inicio > b.data_inicio
-)
-SELECT nk_localidade, fault, count(*) AS n_versions FROM faults JOIN versions USING (nk_localidade) GROUP BY ALL
+SELECT nk_localidade, fault, count(*) AS n_versions
+FROM history_faults JOIN stored_versions USING (nk_localidade) GROUP BY ALL

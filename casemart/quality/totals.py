@@ -1,7 +1,7 @@
 """Control totals, which show that a load lost and invented nothing."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +37,21 @@ class ControlTotals:
     def __add__(self, other: "ControlTotals") -> "ControlTotals":
         return ControlTotals(*map(sum, zip(astuple(self), astuple(other), strict=True)))
 
+    def __sub__(self, other: "ControlTotals") -> "ControlTotals":
+        return self + ControlTotals(*(-total for total in astuple(other)))
+
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The totals of a source beside those of the facts that should reflect it."""
+    """The totals of a source beside those of the facts that should reflect it.
+
+    A load also reports how many values of each date column named no day, and how many records it set aside.
+    """
 
     source: ControlTotals
     facts: ControlTotals
+    unreadable_dates: dict[str, int] = field(default_factory=dict)
+    quarantined: int = 0
 
     @property
     def ok(self) -> bool:
@@ -61,7 +69,9 @@ class Reconciliation:
 
     def __str__(self) -> str:
         figures = ", ".join(f"{metric} {facts} of {source}" for metric, source, facts in self.metrics())
-        return f"{'reconciled' if self.ok else 'NOT reconciled'}: {figures}"
+        remarks = [f"{n} unreadable in {column}" for column, n in self.unreadable_dates.items() if n]
+        remarks += [f"{self.quarantined} records quarantined"] if self.quarantined else []
+        return "; ".join([f"{'reconciled' if self.ok else 'NOT reconciled'}: {figures}", *remarks])
 
 
 def totals_by_batch(extract: DataFrame, batch_sizes: Sequence[int] = (DEFAULT_BATCH_SIZE,)) -> DataFrame:

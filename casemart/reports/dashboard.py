@@ -4,7 +4,7 @@ Asking the questions one by one would scan and join the notifications once each.
 cell that it falls in on each panel, and a single aggregation fills them all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.cases import by_label, percent
 from casemart.model import COMORBIDITIES, DIED_OF_DISEASE, FEMALE, HEADLINE_MEASURES, MALE, YES
+from casemart.operators.reshape import sum_by
 from casemart.reports.standard import OPTIONAL_DATES, TOP_MUNICIPALITIES, keep_leading_municipalities
 from casemart.reports.views import FILTER, WHOLE_STATE, View
 
@@ -31,7 +32,7 @@ class Breakdown(NamedTuple):
 
 
 class Figure(NamedTuple):
-    """A cell that is always present. Its value is an expression over the sums of `_weights`."""
+    """A cell that is always present. Its value is an expression over the numbers of notifications with each mark."""
 
     panel: str
     label: str
@@ -59,7 +60,8 @@ def dashboard(view: View) -> DataFrame:
     headlines = [Figure("kpi", name, F.col(name)) for name in ("total", *(m.label for m in HEADLINE_MEASURES))]
     fatality = Figure("kpi", "fatality_pct", percent("deaths", "confirmed"))
     # The pyramid has exactly two sides, so other spellings of a sex have no place in it.
-    return _cells(view, [*headlines, fatality], pyramid_sexes=F.col("sexo").isin(MALE, FEMALE))
+    pyramid_sexes = F.col("sexo").isin(MALE, FEMALE)
+    return _cells(view, [*headlines, fatality], by_label(*HEADLINE_MEASURES), pyramid_sexes)
 
 
 def standard_report(view: View) -> DataFrame:
@@ -68,7 +70,9 @@ def standard_report(view: View) -> DataFrame:
     figures += [Figure("missing", view.date_column(role), F.col(name)) for name, role in OPTIONAL_DATES.items()]
     if view.n_columns is not None:
         figures.append(Figure("shape", "columns", F.lit(view.n_columns)))
-    return _cells(view, figures, pyramid_sexes=view.says("sexo", MALE, FEMALE))
+    marks = {name: F.col("evolucao").isNotNull() & view.lacks_date(role) for name, role in OPTIONAL_DATES.items()}
+    marks["no_outcome"] = ~view.is_known("evolucao")
+    return _cells(view, figures, marks, pyramid_sexes=view.says("sexo", MALE, FEMALE))
 
 
 def _conditions(view: View, pyramid_sexes: Column) -> dict[str, Column]:
@@ -80,25 +84,14 @@ def _conditions(view: View, pyramid_sexes: Column) -> dict[str, Column]:
     }
 
 
-def _weights(view: View) -> dict[str, Column]:
-    """What a notification adds to each total. The optimizer drops those that no figure uses."""
-    is_classified = F.col("evolucao").isNotNull()
-    weights = {
-        "total": F.lit(1),
-        **by_label(*HEADLINE_MEASURES),
-        **{f"has_{column}": view.says(column, YES) for column in COMORBIDITIES},
-        **{name: is_classified & view.lacks_date(role) for name, role in OPTIONAL_DATES.items()},
-        "no_outcome": ~view.is_known("evolucao"),
-    }
-    return {name: weight.cast("int") for name, weight in weights.items()}
-
-
-def _cells(view: View, figures: Sequence[Figure], pyramid_sexes: Column) -> DataFrame:
+def _cells(view: View, figures: Sequence[Figure], marks: Mapping[str, Column], pyramid_sexes: Column) -> DataFrame:
+    """The breakdowns and the `figures`, which count the notifications that have each of the yes-or-no `marks`."""
     comorbidities = (Figure("comorbidity", label, F.col(f"has_{c}")) for c, label in view.comorbidity_labels.items())
     figures = [*figures, *comorbidities]
-    weights = _weights(view)
-    rows = view.rows(*_ATTRIBUTES).withColumns(_conditions(view, pyramid_sexes) | weights)
-    groups = _with_grand_totals(view, _tally(rows, list(weights)), list(weights))
+    marks = {"total": F.lit(1), **marks, **{f"has_{column}": view.says(column, YES) for column in COMORBIDITIES}}
+    packed = sum(F.shiftleft(F.coalesce(mark.cast("int"), F.lit(0)), bit) for bit, mark in enumerate(marks.values()))
+    rows = view.rows(*_ATTRIBUTES).withColumns(_conditions(view, pyramid_sexes) | {"marks": packed})
+    groups = _unpacked(view, _tally(rows), list(marks))
     if WHOLE_STATE in view.filters:
         is_outcome = F.col("panel").eqNullSafe("outcome")
         groups = keep_leading_municipalities(groups, view, "row_label", TOP_MUNICIPALITIES, among=is_outcome)
@@ -110,34 +103,34 @@ def _cells(view: View, figures: Sequence[Figure], pyramid_sexes: Column) -> Data
     return groups.select(FILTER, F.inline(cells)).where(F.col("col_label").isNotNull())
 
 
-def _tally(rows: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """For each cell of the breakdowns: its `n` notifications, their `hits` towards a rate, and their summed weights."""
-    panel, numbered = F.col("panel"), dict(enumerate(BREAKDOWNS, start=1))
+def _tally(rows: DataFrame) -> DataFrame:
+    """Count the notifications `n` by cell and `bits`. That one count is all that is aggregated per notification.
+
+    On the panel of a rate, the bits say whether it is a hit. One more panel, without name or labels, has the marks.
+    """
+    panel, unnamed = F.col("panel"), len(BREAKDOWNS) + 1
     row_labels = (F.when(F.col(b.where), F.col(b.row)) if b.where else F.col(b.row) for b in BREAKDOWNS)
     col_labels = (F.col(b.column) if b.column else F.lit("") for b in BREAKDOWNS)
-    hit = F.coalesce(*(F.when(panel == number, F.col(b.rate_of)) for number, b in numbered.items() if b.rate_of))
+    no_label = F.lit(None).cast("string")
+    hits = (F.when(panel == n, F.col(b.rate_of).cast("int")) for n, b in enumerate(BREAKDOWNS, start=1) if b.rate_of)
+    cell = {
+        "row_label": F.elt(panel, *row_labels, no_label),
+        "col_label": F.elt(panel, *col_labels, no_label),
+        "bits": F.coalesce(F.when(panel == unnamed, F.col("marks")), *hits),
+    }
     return (
-        rows.withColumn("panel", F.explode(F.lit(list(numbered))))
-        .withColumns({"row_label": F.elt(panel, *row_labels), "col_label": F.elt(panel, *col_labels)})
-        .where(F.col("row_label").isNotNull())
-        .groupBy(FILTER, *_LABELS)
-        .agg(F.count("*").alias("n"), F.sum(hit.cast("int")).alias("hits"), *(F.sum(w).alias(w) for w in weights))
-        .withColumn("panel", F.element_at(F.lit([breakdown.panel for breakdown in BREAKDOWNS]), panel))
+        rows.withColumn("panel", F.explode(F.lit(list(range(1, unnamed + 1)))))
+        .withColumns(cell)
+        .where(F.col("row_label").isNotNull() | (panel == unnamed))
+        .groupBy(FILTER, *_LABELS, "bits")
+        .agg(F.count("*").alias("n"))
+        .withColumn("panel", F.try_element_at(F.lit([breakdown.panel for breakdown in BREAKDOWNS]), panel))
     )
 
 
-def _with_grand_totals(view: View, tallies: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """Add for each filter a row without labels that has the weights of all its notifications.
-
-    Every notification falls in exactly one cell of the outcome panel, so those cells add up to it.
-    """
-    own, unlabelled = F.struct(*_LABELS), F.lit(None)
-    destinations = F.when(F.col("panel") == "outcome", F.array(own, unlabelled)).otherwise(F.array(own))
-    return (
-        tallies.select(FILTER, F.inline(destinations), "n", "hits", *weights)
-        .unionByName(view.filter_table(tallies.sparkSession), allowMissingColumns=True)
-        .repartition(FILTER)
-        .groupBy(FILTER, *_LABELS)
-        .agg(*(F.sum(name).alias(name) for name in ("n", "hits", *weights)))
-        .fillna(0, list(weights))
-    )
+def _unpacked(view: View, tallies: DataFrame, marks: Sequence[str]) -> DataFrame:
+    """One row per cell with its `n` and `hits`. Every filter has a row without labels, with the count of each mark."""
+    n, bits = F.col("n"), F.col("bits")
+    sums = {"n": n, "hits": n * bits, **{mark: n * F.bit_get(bits, F.lit(bit)) for bit, mark in enumerate(marks)}}
+    complete = tallies.unionByName(view.filter_table(tallies.sparkSession), allowMissingColumns=True)
+    return sum_by(complete.repartition(FILTER), [FILTER, *_LABELS], sums).fillna(0, list(marks))

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.dimensions.star import Star
+from casemart.plans.warehouse import Warehouse
 from casemart.reports.dashboard import dashboard
 from casemart.reports.views import EACH_MUNICIPALITY, FILTER, StarView
+from casemart.storage.freshness import read_derived
 from casemart.storage.store import TableStore
 
 MART_TABLE = "municipality_dashboards"
@@ -18,8 +20,19 @@ def _folder(municipality: Column) -> Column:
     return F.pmod(F.crc32(municipality.cast("binary")), F.lit(_FOLDERS))
 
 
-def build_mart(store: TableStore, star: Star) -> DataFrame:
+def build_mart(warehouse: Warehouse, star: Star | None = None) -> DataFrame:
     """Store the dashboard cells of every municipality, replacing an earlier mart whole; returns them as stored."""
+    return warehouse.derive(MART_TABLE, _arranged_cells, star, partition_by=["folder"]).drop("folder")
+
+
+def read_mart(store: TableStore, municipality: str, allow_stale: bool = False) -> DataFrame:
+    """The stored cells of one municipality. Only the file that holds them is opened, and a stale mart is refused."""
+    name = F.lit(municipality.strip().upper())
+    is_wanted = (F.col("folder") == _folder(name)) & (F.col("municipio") == name)
+    return read_derived(store, MART_TABLE, allow_stale).where(is_wanted).drop("folder")
+
+
+def _arranged_cells(star: Star) -> DataFrame:
     # The municipality is a column here, so the outcome panel needs no axis for it.
     is_outcome = F.col("panel") == "outcome"
     cells = dashboard(StarView(star, EACH_MUNICIPALITY)).select(
@@ -30,12 +43,4 @@ def build_mart(store: TableStore, star: Star) -> DataFrame:
         "value",
         _folder(F.col(FILTER)).alias("folder"),
     )
-    arranged = cells.repartition(_FOLDERS, "folder").sortWithinPartitions("folder", "municipio")
-    return store.save(MART_TABLE, arranged, partition_by=["folder"]).drop("folder")
-
-
-def read_mart(store: TableStore, municipality: str) -> DataFrame:
-    """The stored cells of one municipality. Only the file that holds them is opened."""
-    name = F.lit(municipality.strip().upper())
-    is_wanted = (F.col("folder") == _folder(name)) & (F.col("municipio") == name)
-    return store.read(MART_TABLE).where(is_wanted).drop("folder")
+    return cells.repartition(_FOLDERS, "folder").sortWithinPartitions("folder", "municipio")

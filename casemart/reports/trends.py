@@ -12,8 +12,6 @@ from casemart.dimensions.star import Star
 from casemart.functions.cases import by_label, percent
 from casemart.functions.dates import week_start
 from casemart.model import (
-    CALENDAR_END,
-    CALENDAR_START,
     CLOSED,
     CONFIRMED_CASES,
     DIED,
@@ -53,7 +51,7 @@ def case_backlog(star: Star) -> DataFrame:
         .agg(*(F.count_if(F.col("event") == event).alias(event) for event in ("opened", "closed")))
     )
     still_open = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy(REGION).orderBy("day"))
-    every_day = fill_days(daily, REGION, ["opened", "closed"], (CALENDAR_START, CALENDAR_END))
+    every_day = fill_days(daily, REGION, ["opened", "closed"], star.span)
     return every_day.withColumn("still_open", still_open)
 
 

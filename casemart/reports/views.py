@@ -91,7 +91,8 @@ class StarView(View):
 
     def __init__(self, star: Star, municipalities: str | Sequence[str] = WHOLE_STATE):
         super().__init__(municipalities)
-        self._star = star.with_locations(self._under_filters(star.locations, F.col("municipio")))
+        only = () if WHOLE_STATE in self.filters else self.filters
+        self._star = star.with_locations(self._under_filters(star.locations, F.col("municipio")), only)
 
     def rows(self, *attributes: str) -> DataFrame:
         return self._star.facts_with(FILTER, *attributes, keep_unmatched=True)

@@ -141,6 +141,20 @@ repaired_locations AS (
         FROM stored_localidade WHERE sk_localidade <> -1
     )
 ),
+stored_versions AS (FROM stored_localidade WHERE sk_localidade <> -1),
+history_faults (nk_localidade, fault) AS (
+    SELECT nk_localidade, 'current' FROM stored_versions GROUP BY ALL HAVING count(*) FILTER (flg_atual) <> 1
+    UNION
+    SELECT nk_localidade, 'numbering' FROM stored_versions GROUP BY ALL
+    HAVING list(versao ORDER BY versao) <> generate_series(1, count(*))
+    UNION
+    SELECT nk_localidade, 'overlap' FROM stored_versions a JOIN stored_versions b USING (nk_localidade)
+    WHERE a.sk_localidade < b.sk_localidade AND greatest(a.data_inicio, b.data_inicio) <= least(a.data_fim, b.data_fim)
+    UNION
+    SELECT nk_localidade, 'inverted' FROM stored_versions a JOIN stored_versions b USING (nk_localidade)
+    WHERE a.municipio = 'ANCHIETA' AND a.regional_saude = 'SUL' AND b.regional_saude = 'METROPOLITANA'
+        AND a.data_inicio > b.data_inicio
+),
 
 -- The stored star.
 calendar AS (

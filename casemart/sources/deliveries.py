@@ -2,28 +2,28 @@
 
 Spark's CSV reader binds every file to one header, repairs bad quoting silently and does not number lines.
 Senders differ in column order and make mistakes that must be reported back to them, so lines are split here,
-with built-in functions. A record is one line; a line break cannot be quoted.
+with built-in functions.
 """
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.errors import DamagedExtractError, MissingInputError
+from casemart.functions.text import quoted
 from casemart.model import HEADER_NAMES
 from casemart.operators.lookup import Lookup, look_up
 from casemart.operators.reshape import sum_by
-from casemart.sources.file_order import number_in_file_order, tag_origin
-from casemart.sources.text_format import ENCODING, QUOTE, SEPARATOR, unless_null_token
+from casemart.sources.file_order import tag_origin
+from casemart.sources.lines import TEXT_OPTIONS, count_fields, holds_fields, line_text, numbered_lines, split_fields
+from casemart.sources.text_format import unless_null_token
 from casemart.storage.filesystem import StoragePath
 from casemart.storage.scratch import Scratch
 
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-
-# Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = f'(?:{_QUOTED}|(?!")[^;]*+)'
-_WELL_FORMED_LINE = rf"\A{_FIELD}(?:;{_FIELD})*+\z"
+# The faults after which nobody can tell which value belongs to which column.
+DAMAGE = {"broken": "has a quote that is not closed properly", "long": "has more fields than its header"}
 
 
 class Deliveries:
@@ -37,32 +37,47 @@ class Deliveries:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, file_id: Column | None = None, scratch: Scratch | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        file_id: Column | None = None,
+        scratch: Scratch | None = None,
+        multiline: bool = False,
     ) -> "Deliveries":
-        """All files under `folder`, in the order of their paths unless `file_id` says otherwise."""
+        """All files under `folder`, in the order of their paths unless `file_id` says otherwise.
+
+        A record is one line, unless `multiline` lets quoted fields hold line breaks.
+        """
         StoragePath(spark, folder).require("folder of delivered files")
         scan = tag_origin(spark.read.options(**TEXT_OPTIONS).text(folder), file_id)
-        return cls.from_scan(scan, scratch or Scratch(spark))
+        return cls.from_scan(scan, scratch or Scratch(spark), multiline)
 
     @classmethod
-    def from_scan(cls, scan: DataFrame, scratch: Scratch) -> "Deliveries":
-        """The files of a text scan that went through `tag_origin`. Lines may end in LF or CR LF."""
-        content = F.col("value").cast("binary")
-        length = F.octet_length(content) - F.col("value").endswith("\r").cast("int")
-        unnumbered = scan.withColumn("line_bytes", content.substr(F.lit(1), length)).drop("value")
-        lines = number_in_file_order(unnumbered, scratch)
+    def from_scan(cls, scan: DataFrame, scratch: Scratch, multiline: bool = False) -> "Deliveries":
+        """The files of a text scan that went through `tag_origin`."""
+        lines = numbered_lines(scan, scratch, multiline)
         return cls(lines, scratch.materialize(lines.where(F.col("line_no") == 1)))
 
-    def records(self) -> DataFrame:
-        """The records of every accepted file, with the required columns picked by header name.
+    def records(self, names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
+        """The records of every accepted file, with each column of `names` picked by its header name.
 
         Null tokens and the fields that a short record lacks are null. Nothing is trimmed or converted.
         """
-        placed = look_up(self._body.where(_holds_fields()), self._accepted_layouts, row_id="line_no")
-        values = F.expr(f"transform(indexes, i -> {unless_null_token('get(fields, i)')})")
-        locators = (column for column in self.lines.columns if column != "line_bytes")
-        picked = (f"get(picked, {i}) AS {column}" for i, column in enumerate(HEADER_NAMES))
-        return placed.withColumn("fields", _fields()).withColumn("picked", values).selectExpr(*locators, *picked)
+        layouts = self._layouts(names).dropna(subset="indexes").drop("header_fields")
+        placed = look_up(self._body.where(holds_fields()), Lookup(layouts, ["file_id"]), row_id="line_no")
+        return _picked(placed.withColumn("fields", split_fields()), names, *self._locators)
+
+    def judged_lines(self) -> DataFrame:
+        """Every line after a header, split once for both purposes of a load.
+
+        Where `is_record` holds it has the columns of `records`. `fault` is null, or the line's row of `faulty_lines`.
+        """
+        placed = look_up(self._body, Lookup(self._layouts(HEADER_NAMES), ["file_id"], "left"), row_id="line_no")
+        split = placed.fillna(0, "header_fields").withColumn("fields", F.when(holds_fields(), split_fields()))
+        is_record = (F.col("fields").isNotNull() & F.col("indexes").isNotNull()).alias("is_record")
+        fault = F.when(_is_faulty(), F.struct(*self._locators, *_fault_columns())).alias("fault")
+        counted = split.withColumn("n_fields", F.array_size("fields"))
+        return _picked(counted, HEADER_NAMES, *self._locators, is_record, fault)
 
     def check_headers(self) -> DataFrame:
         """For each file, the required names that its header lacks, its other names, and whether it is accepted."""
@@ -81,30 +96,21 @@ class Deliveries:
         """The files that give no records, with the columns that they lack."""
         return self.check_headers().where(~F.col("accepted")).select("file_id", "missing_columns")
 
+    def require_accepted(self) -> None:
+        """Stop if any file is refused, and name it."""
+        if refused := self.refused_files().first():
+            raise MissingInputError(f"The extract at {refused.file_id} lacks the columns {refused.missing_columns}.")
+
     def faulty_lines(self) -> DataFrame:
         """The lines that are `empty`, `broken` in their quoting, or `short` or `long` against their header."""
         widths = self._headers.select("file_id", F.size("names").alias("header_fields"))
-        counted = self._body.withColumn("n_fields", F.when(_holds_fields(), _count_fields()))
+        counted = self._body.withColumn("n_fields", count_fields())
         compared = look_up(counted, Lookup(widths, ["file_id"], "left"), row_id="line_no").fillna(0, "header_fields")
-        fault = (
-            F.when(F.octet_length("line_bytes") == 0, "empty")
-            .when(F.col("n_fields").isNull(), "broken")
-            .when(F.col("n_fields") < F.col("header_fields"), "short")
-            .when(F.col("n_fields") > F.col("header_fields"), "long")
-        )
-        return compared.where(~F.col("n_fields").eqNullSafe(F.col("header_fields"))).select(
-            "file_id",
-            "line_no",
-            fault.alias("fault"),
-            "n_fields",
-            "header_fields",
-            _text().alias("line_text"),
-            "line_bytes",
-        )
+        return compared.where(_is_faulty()).select(*self._locators, *_fault_columns())
 
     def check_declared_rows(self, manifest: DataFrame) -> DataFrame:
         """Compare each file's `declared_rows` in the senders' manifest with the records that it really holds."""
-        counts = sum_by(self._body, ["file_id"], {"records": _holds_fields(), "n": F.lit(1)})
+        counts = sum_by(self._body, ["file_id"], {"records": holds_fields(), "n": F.lit(1)})
         records, declared = F.col("records"), F.col("declared_rows")
         status = (
             F.when(declared.isNull(), "undeclared")
@@ -129,49 +135,49 @@ class Deliveries:
     def _body(self) -> DataFrame:
         return self.lines.where(F.col("line_no") > 1)
 
+    @property
+    def _locators(self) -> list[str]:
+        return [column for column in self.lines.columns if column != "line_bytes"]
+
     @cached_property
     def _headers(self) -> DataFrame:
         """The names in each header that has any."""
-        return self._first_lines.where(_holds_fields()).select("file_id", _fields().alias("names"))
-
-    @cached_property
-    def _accepted_layouts(self) -> Lookup:
-        """For each file that has all required columns, the index of each among its fields."""
-        required = F.lit(list(HEADER_NAMES.values()))
-        indexes = F.transform(required, lambda name: (F.array_position("names", name) - 1).cast("int"))
-        complete = self._headers.where(F.size(F.array_except(required, "names")) == 0)
-        return Lookup(complete.select("file_id", indexes.alias("indexes")), ["file_id"])
-
-
-def _text() -> Column:
-    return F.decode("line_bytes", ENCODING)
-
-
-def _has_quote() -> Column:
-    """Most lines have none, and need no regular expression."""
-    return F.contains("line_bytes", F.lit(QUOTE.encode(ENCODING)))
-
-
-def _holds_fields() -> Column:
-    """Whether a line is neither empty nor broken."""
-    return F.when(_has_quote(), _text().rlike(_WELL_FORMED_LINE)).otherwise(F.octet_length("line_bytes") > 0)
-
-
-def _quoted_fields() -> Column:
-    """The fields of a well-formed line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(_text(), F.lit(SEPARATOR)), F.lit(f"({_FIELD}){SEPARATOR}"))
+        return self._first_lines.where(holds_fields()).select("file_id", split_fields().alias("names"))
+
+    def _layouts(self, names: Mapping[str, str]) -> DataFrame:
+        """The width of each header and, if it has all required columns, the index of each of `names` in it."""
+        wanted, required = (F.lit(list(columns.values())) for columns in (names, HEADER_NAMES))
+        indexes = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+        if_complete = F.when(F.size(F.array_except(required, "names")) == 0, indexes)
+        return self._headers.select("file_id", F.size("names").alias("header_fields"), if_complete.alias("indexes"))
+
+
+def refuse_damage(faulty_lines: DataFrame) -> None:
+    """Stop at the first of some faulty lines that is broken or too long, and name it."""
+    first = faulty_lines.where(F.col("fault").isin(*DAMAGE)).orderBy("file_id", "line_no")
+    if line := first.select("file_id", "line_no", "fault", F.substring("line_text", 1, 60).alias("start")).first():
+        raise DamagedExtractError(
+            f"The record at line {line.line_no} of {line.file_id} {DAMAGE[line.fault]}: {line.start!r}. "
+            "`load --quarantine` sets such records aside."
+        )
 
 
-def _fields() -> Column:
-    """The fields of a well-formed line."""
+def _picked(lines: DataFrame, names: Mapping[str, str], *others: Column | str) -> DataFrame:
+    """The `others`, and one column per entry of `names` from each line's `fields` and `indexes`."""
+    values = F.expr(f"transform(indexes, i -> {unless_null_token('get(fields, i)')})")
+    picked = (F.expr(f"get(picked, {i}) AS {quoted(column)}") for i, column in enumerate(names))
+    return lines.withColumn("picked", values).select(*others, *picked)
 
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith(QUOTE), F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(field)
 
-    return F.when(_has_quote(), F.transform(_quoted_fields(), unquote)).otherwise(F.split(_text(), SEPARATOR))
+def _is_faulty() -> Column:
+    return ~F.col("n_fields").eqNullSafe(F.col("header_fields"))
 
 
-def _count_fields() -> Column:
-    """The number of fields of a well-formed line."""
-    return F.when(_has_quote(), F.size(_quoted_fields())).otherwise(F.size(F.split(_text(), SEPARATOR)))
+def _fault_columns() -> list[Column | str]:
+    fault = (
+        F.when(F.octet_length("line_bytes") == 0, "empty")
+        .when(F.col("n_fields").isNull(), "broken")
+        .when(F.col("n_fields") < F.col("header_fields"), "short")
+        .when(F.col("n_fields") > F.col("header_fields"), "long")
+    )
+    return [fault.alias("fault"), "n_fields", "header_fields", line_text().alias("line_text"), "line_bytes"]

@@ -3,47 +3,69 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casemart.errors import MissingInputError
+from casemart.errors import DamagedExtractError, MissingInputError
 from casemart.functions.text import quoted
 from casemart.model import HEADER_NAMES, ORDER, TEXT_COLUMNS
+from casemart.sources.deliveries import Deliveries, refuse_damage
 from casemart.sources.file_order import number_in_file_order, tag_origin
-from casemart.sources.text_format import ENCODING, QUOTE, SEPARATOR, unless_null_token
+from casemart.sources.lines import TEXT_OPTIONS, count_fields, without_carriage_return
+from casemart.sources.text_format import BYTE_ORDER_MARK, ENCODING, QUOTE, SEPARATOR, unless_null_token
 from casemart.storage.filesystem import StoragePath
 from casemart.storage.scratch import Scratch
 
 _COLUMN_OF_HEADER = {name: column for column, name in HEADER_NAMES.items()}
 
 
-def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Every column of the extract at `path`, the required ones under their warehouse names.
-
-    Parquet is told from text by content. Text files must share one header; use `Deliveries` where they do
-    not. `multiline` allows line breaks inside quotes, at the price of one task per file.
-    """
+def is_text_extract(spark: SparkSession, path: str) -> bool:
+    """Tell text from Parquet by the content of the first file. Text that is marked as UTF-8 is refused."""
     source = StoragePath(spark, path)
     sample = source.first_data_file()
     if sample is None:
         raise MissingInputError(f"No extract found at {source}.")
-    if sample.is_parquet_file():
+    if sample.read_bytes(len(BYTE_ORDER_MARK)) == BYTE_ORDER_MARK:
+        raise DamagedExtractError(f"{sample} starts with a UTF-8 byte order mark, but an extract must be Latin-1.")
+    return not sample.is_parquet_file()
+
+
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of the extract at `path`, the required ones under their warehouse names.
+
+    Text files must share one header; use `Deliveries` where they do not. A quoted line break stays in its field.
+    A record with broken quoting or too many fields stops the reading, with a message that names it.
+    """
+    source = StoragePath(spark, path)
+    if not is_text_extract(spark, path):
         return _with_columns(spark.read.parquet(path), TEXT_COLUMNS, source)
 
-    text = spark.read.csv(
-        path, header=True, sep=SEPARATOR, encoding=ENCODING, escape=QUOTE, multiLine=multiline, enforceSchema=False
-    )
-    return _with_columns(text, HEADER_NAMES.values(), source).selectExpr(
-        *(f"{unless_null_token(quoted(name))} AS {quoted(_COLUMN_OF_HEADER.get(name, name))}" for name in text.columns)
-    )
+    text = spark.read.csv(path, header=True, sep=SEPARATOR, encoding=ENCODING, escape=QUOTE, enforceSchema=False)
+    header = _with_columns(text, HEADER_NAMES.values(), source).columns
+    names = {_COLUMN_OF_HEADER.get(name, name): name for name in header}
+    if _has_only_plain_lines(spark, path, len(header)):
+        return text.selectExpr(*(f"{unless_null_token(quoted(name))} AS {quoted(new)}" for new, name in names.items()))
+    files = Deliveries.read(spark, path, multiline=True)
+    refuse_damage(files.faulty_lines())
+    files.require_accepted()
+    return files.records(names).drop("file_id", "line_no")
 
 
-def read_ordered_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_ordered_extract(spark: SparkSession, path: str) -> DataFrame:
     """The required columns of an extract with `src_order`, which is taken from file order if it has none."""
-    extract = read_extract(spark, path, multiline)
+    extract = read_extract(spark, path)
     if ORDER not in extract.columns:
         extract = number_in_file_order(tag_origin(extract.select(*TEXT_COLUMNS)), Scratch(spark))
     return extract.select(ORDER, *TEXT_COLUMNS)
 
 
+def _has_only_plain_lines(spark: SparkSession, path: str, n_columns: int) -> bool:
+    """Whether every line is one sound record or empty, so that Spark's faster CSV reader has nothing to guess."""
+    content = without_carriage_return(F.col("value").cast("binary")).alias("line_bytes")
+    lines = spark.read.options(**TEXT_OPTIONS).text(path).select(content).where(F.octet_length("line_bytes") > 0)
+    is_plain = (count_fields() <= n_columns) & ~F.contains("line_bytes", F.lit(b"\r"))
+    return lines.where(~is_plain.eqNullSafe(True)).count() == 0
+
+
 def _with_columns(extract: DataFrame, required: Iterable[str], source: StoragePath) -> DataFrame:
     missing = sorted(set(required) - set(extract.columns))
     if missing:

@@ -9,6 +9,7 @@ from casemart.operators.sizing import even_out
 from casemart.storage.scratch import Scratch
 
 _SPLIT = ("_path", "_split_start")
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def tag_origin(scan: DataFrame, file_id: Column | None = None) -> DataFrame:
@@ -23,15 +24,19 @@ def tag_origin(scan: DataFrame, file_id: Column | None = None) -> DataFrame:
         (path if file_id is None else file_id).alias("file_id"),
         path.alias("_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),
+        F.when(~path.rlike(_COMPRESSED), F.col("_metadata.file_size")).alias("_file_bytes"),
     )
 
 
-def number_in_file_order(tagged: DataFrame, scratch: Scratch) -> DataFrame:
+def number_in_file_order(tagged: DataFrame, scratch: Scratch, row_bytes: Column | None = None) -> DataFrame:
     """Number the rows from 1: `line_no` within each `file_id`, and `src_order` across all files.
 
     A task counts its rows as it reads them, and the totals of the splits before it turn that count into a
     position. The rows are written down in between, because Spark may split the files differently on a second
     scan. A large input is never shuffled; the windows see one row per split.
+
+    Given the `row_bytes` that a row takes in its file, the first row of an uncompressed file also tells how many
+    `unread_bytes` of the file are in no row.
     """
     staged = scratch.materialize(even_out(tagged.withColumn("_seen", F.monotonically_increasing_id()), "_seen"))
     earlier = Window.orderBy("file_id", *_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
@@ -39,13 +44,21 @@ def number_in_file_order(tagged: DataFrame, scratch: Scratch) -> DataFrame:
     def shift(window) -> Column:
         return F.coalesce(F.sum("rows").over(window), F.lit(0)) + 1 - F.col("first_seen")
 
-    shifts = scratch.materialize(
-        staged.groupBy("file_id", *_SPLIT)
-        .agg(F.count("*").alias("rows"), F.min("_seen").alias("first_seen"))
-        .select(*_SPLIT, shift(earlier.partitionBy("file_id")).alias("_in_file"), shift(earlier).alias("_overall"))
+    splits = staged.groupBy("file_id", "_file_bytes", *_SPLIT).agg(
+        F.count("*").alias("rows"),
+        F.min("_seen").alias("first_seen"),
+        F.sum(F.lit(row_bytes).cast("long")).alias("bytes"),
+    )
+    shifts = splits.repartition(1).select(
+        *_SPLIT,
+        shift(earlier.partitionBy("file_id")).alias("_in_file"),
+        shift(earlier).alias("_overall"),
+        F.when(F.col("_split_start") == 0, F.col("first_seen")).alias("_first_of_file"),
+        (F.col("_file_bytes") - F.sum("bytes").over(Window.partitionBy("_path"))).alias("_unread"),
     )
-    return look_up(staged, Lookup(shifts, _SPLIT), row_id="_seen").select(
-        *(column for column in tagged.columns if column not in _SPLIT),
+    return look_up(staged, Lookup(scratch.materialize(shifts), _SPLIT), row_id="_seen").select(
+        *(column for column in tagged.columns if column not in (*_SPLIT, "_file_bytes")),
         (F.col("_seen") + F.col("_in_file")).alias("line_no"),
         (F.col("_seen") + F.col("_overall")).alias(ORDER),
+        F.when(F.col("_seen") == F.col("_first_of_file"), F.col("_unread")).alias("unread_bytes"),
     )

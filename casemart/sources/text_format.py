@@ -3,6 +3,7 @@
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
 QUOTE = '"'
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # Field contents that mean "no value", as spreadsheets and data-frame libraries write it. They are matched
 # exactly, after unquoting and before trimming.

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.cases import age_in_years, indicator
+from casemart.functions.cases import age_in_years, age_names_a_day, indicator
+from casemart.functions.codegen import outlined
 from casemart.functions.dates import date_key, parse_day
-from casemart.functions.keys import natural_key
-from casemart.functions.text import clean_columns
+from casemart.functions.keys import municipality_cluster, natural_key
+from casemart.functions.text import clean, clean_columns, cleans_to
 from casemart.model import (
     AGE,
     AGE_TEXT,
@@ -16,12 +17,21 @@ from casemart.model import (
     DIMENSIONS,
     FACT_COUNT,
     MEASURES,
+    MISSING,
+    NOTIFIED,
     ORDER,
     TEXT_COLUMNS,
+    UNKNOWN,
+    DateRole,
     Dimension,
 )
 from casemart.operators.sizing import spread
 from casemart.staging.regions import select_with_region
+from casemart.staging.rules import LoadRules
+from casemart.storage.store import CLUSTER
+
+# The date key of a conformed row whose date was given but names no day. Its fact gets the missing key.
+UNREADABLE = -2
 
 
 def clean_extract(extract: DataFrame) -> DataFrame:
@@ -44,11 +54,19 @@ def measure_columns() -> list[Column]:
     return [F.lit(1).alias(FACT_COUNT), *(indicator(measure).alias(measure.column) for measure in MEASURES)]
 
 
+def case_identity(rules: LoadRules) -> Column:
+    """A digest of a row's notification day, age, place and sex. Null unless all are known, the age to the day."""
+    day, described = parse_day(NOTIFIED.column, rules.date_layouts), (AGE_TEXT, "municipio", "bairro", "sexo")
+    is_known = ~F.array_contains(F.array(*map(clean, described)), UNKNOWN) & age_names_a_day(AGE_TEXT)
+    return outlined(F.when(is_known, F.unhex(F.sha2(F.concat(day.cast("string"), natural_key(described)), 256))))
+
+
 def identify(
     extract: DataFrame,
     regions: DataFrame | None = None,
     dimensions: Sequence[Dimension] = DIMENSIONS,
     more: Sequence[Column] = (),
+    rules: LoadRules = LoadRules(),
 ) -> DataFrame:
     """`src_order`, what identifies each row's member in the `dimensions`, and `more` columns over the extract.
 
@@ -56,11 +74,19 @@ def identify(
     """
     columns = [*natural_key_columns(dimensions), *more]
     if any(dimension.versioned for dimension in dimensions):
-        return select_with_region(spread(extract, ORDER), regions, *columns)
+        return select_with_region(spread(extract, ORDER), regions, *columns, rules=rules)
     return spread(extract, ORDER).select(ORDER, *columns)
 
 
-def conform(extract: DataFrame, regions: DataFrame | None = None) -> DataFrame:
-    """Everything that a fact needs, with natural keys where it will have surrogate keys."""
-    age = age_in_years(AGE_TEXT).alias(AGE)
-    return identify(extract, regions, more=[*date_key_columns(), age, *measure_columns()])
+def conform(
+    extract: DataFrame, regions: DataFrame | None = None, rules: LoadRules = LoadRules(), more: Sequence[Column] = ()
+) -> DataFrame:
+    """Everything that a fact needs, with natural keys where it will have surrogate keys, and `more` columns."""
+
+    def key_of(role: DateRole) -> Column:
+        without_day = F.when(cleans_to(role.column, UNKNOWN), MISSING).otherwise(UNREADABLE)
+        return outlined(date_key(parse_day(role.column, rules.date_layouts), without_day)).alias(role.foreign_key)
+
+    dates = map(key_of, DATE_ROLES)
+    age, cluster = age_in_years(AGE_TEXT).alias(AGE), municipality_cluster(clean("municipio")).alias(CLUSTER)
+    return identify(extract, regions, more=[*dates, age, *measure_columns(), cluster, *more], rules=rules)

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.dates import parse_day
 from casemart.functions.text import clean
-from casemart.model import HEALTH_REGIONS, NOTIFIED, ORDER, OTHER_REGIONS, REGION, REGION_TRANSFER, REGIONS_SCHEMA
+from casemart.model import HEALTH_REGIONS, NOTIFIED, ORDER, OTHER_REGIONS, REGION, REGIONS_SCHEMA, RegionTransfer
 from casemart.operators.literals import literal_table
 from casemart.operators.lookup import Lookup, look_up
+from casemart.staging.rules import LoadRules
 
 
 def default_regions(spark: SparkSession) -> DataFrame:
@@ -15,23 +17,32 @@ def default_regions(spark: SparkSession) -> DataFrame:
     return literal_table(spark, listed, REGIONS_SCHEMA)
 
 
-def select_with_region(extract: DataFrame, regions: DataFrame | None, *columns: Column) -> DataFrame:
+def select_with_region(
+    extract: DataFrame, regions: DataFrame | None, *columns: Column, rules: LoadRules = LoadRules()
+) -> DataFrame:
     """`src_order`, the `columns`, and `regional_saude`: what `regions` lists for the municipality, or the catch-all.
 
-    `regions` names a municipality at most once; None stands for the built-in table. The region of the transferred
-    municipality depends on the notification date instead. That date is compared with the cutover as text, as in
-    the warehouses that this library continues, so a missing date counts as after it.
+    None stands for the built-in table of regions. A transferred municipality gets the region of the latest transfer
+    that its notification date has reached.
     """
     regions = default_regions(extract.sparkSession) if regions is None else regions
-    listed = Lookup(regions.select("municipio", REGION).toDF("_municipality", "_listed"), ["_municipality"], "left")
-    move = REGION_TRANSFER
-    by_date = F.when(clean("_notified") >= move.cutover.isoformat(), move.after).otherwise(move.before)
-    transferred = F.when(F.col("_municipality") == move.municipality, by_date)
+    # A municipality that is listed twice must not double its notifications.
+    once_each = regions.coalesce(1).groupBy("municipio").agg(F.max(REGION))
+    listed = Lookup(once_each.toDF("_municipality", "_listed"), ["_municipality"], "left")
+
+    def has_reached(move: RegionTransfer) -> Column:
+        if move.dates_as_text:
+            return clean("_notified") >= move.cutover.isoformat()
+        return parse_day("_notified", rules.date_layouts) >= move.cutover
+
+    moves = {move: F.col("_municipality") == move.municipality for move in rules.all_transfers}
+    moved = (F.when(applies & has_reached(move), move.after) for move, applies in reversed(moves.items()))
+    not_yet_moved = (F.when(applies, move.before) for move, applies in moves.items() if move.before)
     # Selecting first keeps the raw columns out of the join.
     clues = (clean("municipio").alias("_municipality"), F.col(NOTIFIED.column).alias("_notified"))
     rows = extract.select(ORDER, *columns, *clues)
     return (
         look_up(rows, listed, row_id=ORDER)
-        .withColumn(REGION, F.coalesce(transferred, "_listed", F.lit(OTHER_REGIONS)))
+        .withColumn(REGION, F.coalesce(*moved, *not_yet_moved, "_listed", F.lit(OTHER_REGIONS)))
         .drop("_municipality", "_notified", "_listed")
     )

@@ -1,5 +1,6 @@
 """File operations through the session's Hadoop configuration, so they work wherever Spark can read."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 from casemart.errors import MissingInputError
 
 _PARQUET_MAGIC = b"PAR1"
+# Some file systems let a rename overwrite, so the threads of one application take turns to check and rename.
+_RENAMING = Lock()
 
 
 class StoragePath:
@@ -72,7 +75,8 @@ class StoragePath:
 
     def move_to(self, target: "StoragePath") -> bool:
         """Rename this path, unless the target exists. Tells whether it did."""
-        return not self._fs.exists(target._path) and self._fs.rename(self._path, target._path)
+        with _RENAMING:
+            return not self._fs.exists(target._path) and self._fs.rename(self._path, target._path)
 
     def create(self, content: bytes) -> bool:
         """Make the file appear whole, unless it exists. Tells whether it did."""

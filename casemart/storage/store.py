@@ -8,22 +8,29 @@ a new folder, and a small numbered commit file then says which folders make up e
 
 A job that fails before its commit leaves no trace that a reader can see. Nothing is ever overwritten or
 deleted, so a reader keeps a consistent version for as long as it needs.
+
+Rows that are written with a column `cluster` go to one subfolder per value. That column is no part of the table; it
+lets a reader who wants only some clusters skip the files of the others.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from casemart.errors import ConcurrentCommitError, MissingInputError
 from casemart.storage.filesystem import StoragePath
 
+CLUSTER = "cluster"
+
 _WRITE_PREFIX = "write-"
+_CLUSTERED_SUFFIX = "-clustered"
 
 
 @dataclass(frozen=True)
@@ -61,7 +68,7 @@ class Version:
 
 
 class TableStore:
-    """The tables under `root`. Any number of jobs may read them while one writes."""
+    """The tables under `root`. Any number of jobs may read them, and jobs may write different ones at once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -78,20 +85,35 @@ class TableStore:
         commit.require(f"version {number}")
         return Version(**json.loads(commit.read_bytes()))
 
-    def read(self, table: str, version: Version | None = None) -> DataFrame:
-        """A table as of `version`, by default the latest."""
-        version = version or self.latest()
+    def read(self, table: str, version: Version | None = None, clusters: Sequence[int] | None = None) -> DataFrame:
+        """A table as of `version`, by default the latest. With `clusters`, at least the rows in those."""
+        rows = self.read_with_clusters(table, version or self.latest())
+        if clusters is not None and CLUSTER in rows.columns:
+            rows = rows.where(F.col(CLUSTER).isin(*clusters) | F.isnull(CLUSTER))
+        return rows.drop(CLUSTER)
+
+    def read_with_clusters(self, table: str, version: Version) -> DataFrame:
+        """A table for rewriting: if any of its rows are clustered, with `cluster`, which is null for the others."""
         if table not in version:
             raise MissingInputError(f"No table {table} found at {self.root}.")
         return self.read_folders(version.folders[table], StructType.fromJson(version.schemas[table]))
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of some folders, committed or not."""
-        return self.spark.read.schema(schema).parquet(*map(self._full_path, folders))
+        parts = []
+        if plain := [self._full_path(folder) for folder in folders if not folder.endswith(_CLUSTERED_SUFFIX)]:
+            parts.append(self.spark.read.schema(schema).parquet(*plain))
+        if clustered := [self._full_path(folder) for folder in folders if folder.endswith(_CLUSTERED_SUFFIX)]:
+            # The option lets the subfolders of several folders be the partitions of one table.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            parts.append(reader.schema(StructType([*schema, StructField(CLUSTER, IntegerType())])).parquet(*clustered))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
 
     def write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows where no reader looks yet."""
         folder = f"{table}/{_WRITE_PREFIX}{uuid4().hex}"
+        if CLUSTER in rows.columns:
+            folder, partition_by = folder + _CLUSTERED_SUFFIX, [CLUSTER, *partition_by]
         rows.write.partitionBy(*partition_by).parquet(self._full_path(folder))
         return folder
 
@@ -114,9 +136,9 @@ class TableStore:
     def compact(self, table: str) -> None:
         """Rewrite a table that consists of many appends as one folder of well-sized files."""
         change = self.begin()
-        rows = self.read(table, change.base)
+        rows = self.read_with_clusters(table, change.base)
         if len(change.base.folders[table]) > 1:
-            change.replace(table, rows.hint("rebalance"))
+            change.replace(table, rows.hint("rebalance", *{CLUSTER}.intersection(rows.columns)))
             change.commit(f"compact {table}")
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
@@ -152,13 +174,15 @@ class Change:
         self.state = dict(base.state)
         self._folders = dict(base.folders)
         self._schemas = dict(base.schemas)
+        self._tables_read: set[str] = set()
 
     @property
     def is_empty(self) -> bool:
         return self._folders == self.base.folders
 
     def stored(self, table: str) -> DataFrame | None:
-        """A table as it was when the change began, if it existed."""
+        """A table as it was when the change began, if it existed. The change then depends on it staying so."""
+        self._tables_read.add(table)
         return self.store.read(table, self.base) if table in self.base else None
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -176,16 +200,43 @@ class Change:
         self._folders[table], self._schemas[table] = [str(files)], schema.jsonValue()
 
     def commit(self, operation: str, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> Version:
-        """Publish the writes, and with them the fact that `batch` has been applied."""
+        """Publish the writes, and with them the fact that `batch` has been applied.
+
+        If other jobs have committed meanwhile, the change goes on top of theirs, unless they changed a table, a piece
+        of state or a batch name that this one depends on.
+        """
         about = {"operation": operation, "committed_at": datetime.now(UTC).isoformat(), **(notes or {})}
         batches = dict(self.base.batches)
         if batch:
             about["batch"] = asdict(batch)
             batches[batch.name] = batch.number
-        version = Version(self.base.number + 1, self._folders, self._schemas, batches, self.state, about)
-        self.store.publish(version)
-        return version
+        base = latest = self.base
+        while True:
+            version = Version(
+                latest.number + 1,
+                self._merged(base.folders, self._folders, latest.folders, self._tables_read),
+                self._merged(base.schemas, self._schemas, latest.schemas),
+                self._merged(base.batches, batches, latest.batches),
+                self._merged(base.state, self.state, latest.state),
+                about,
+            )
+            try:
+                self.store.publish(version)
+                return version
+            except ConcurrentCommitError:
+                latest = self.store.latest()
+                if latest.number < version.number:
+                    raise
+
+    def _merged(self, base: Mapping, ours: Mapping, theirs: Mapping, read: Iterable[str] = ()) -> dict:
+        """Their entries, with those that this change has set or removed."""
+        changed = {key for key in {*base, *ours} if base.get(key) != ours.get(key)}
+        if contested := sorted(key for key in changed.union(read) if base.get(key) != theirs.get(key)):
+            raise ConcurrentCommitError(f"Another job changed {', '.join(contested)} in {self.store.root} first.")
+        kept = {key: value for key, value in theirs.items() if key not in changed}
+        return kept | {key: value for key, value in ours.items() if key in changed}
 
     def _add(self, table: str, folder: str, schema: StructType, kept: list[str]) -> DataFrame:
+        schema = StructType([field for field in schema if field.name != CLUSTER])
         self._folders[table], self._schemas[table] = [*kept, folder], schema.jsonValue()
-        return self.store.read_folders([folder], schema)
+        return self.store.read_folders([folder], schema).drop(CLUSTER)

@@ -8,6 +8,7 @@ from casemart.dimensions.history import PLACE
 from casemart.model import LOCATION, ORDER, REGION
 from casemart.operators.lookup import relevant_to
 from casemart.staging.conform import identify
+from casemart.staging.rules import LoadRules
 from casemart.storage.store import Batch, TableStore
 from casemart.streaming.runner import start_job
 
@@ -44,4 +45,5 @@ def announce_new_locations(
         )
         change.commit("announce locations", batch)
 
-    return start_job(identify(notifications, regions, [LOCATION]), store, "announcements", announce, every)
+    places = identify(notifications, regions, [LOCATION], rules=LoadRules().as_of(store.latest()))
+    return start_job(places, store, "announcements", announce, every)

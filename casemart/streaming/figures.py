@@ -5,23 +5,26 @@ one row per municipality, or per region and month, so it does not grow with the
 than increments, which makes a replayed batch harmless.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemart.dimensions.calendar import in_calendar
+from casemart.dimensions.calendar import calendar_span, in_calendar
 from casemart.functions.cases import measure_sums, percent
 from casemart.functions.dates import parse_day, year_month
 from casemart.functions.text import clean
-from casemart.model import MEASURES, NOTIFIED, REGION, REGISTERED
+from casemart.model import CALENDAR_END, CALENDAR_START, CALENDAR_TABLE, MEASURES, NOTIFIED, REGION, REGISTERED
+from casemart.operators.reshape import sum_by
 from casemart.staging.conform import measure_columns
 from casemart.staging.regions import select_with_region
+from casemart.staging.rules import LoadRules
 from casemart.storage.store import Batch, TableStore
 from casemart.streaming.runner import start_job, state_partitions
 
 KPI_TABLE = "municipality_kpis"
 MONTHLY_TABLE = "monthly_region_counts"
 
+_MONTHLY_DETAIL_TABLE = "monthly_region_detail"
 # The state has a few hundred rows, and every state store writes files in every batch.
 _STATE_PARTITIONS = 4
 
@@ -41,13 +44,22 @@ def track_kpis(store: TableStore, notifications: DataFrame, every: str | None =
 def track_months(
     store: TableStore, notifications: DataFrame, regions: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each region's notifications per month current, with those that were registered in a later month."""
+    """Keep each region's notifications per month current, with those that were registered in a later month.
+
+    Dates count if the store's calendar covers them. Rows dated after the standard calendar are counted apart, by day,
+    so none is lost: they show from the first batch after the calendar is extended.
+    """
     notified, registered = parse_day(NOTIFIED.column), parse_day(REGISTERED.column)
-    month = F.when(in_calendar(notified), year_month(notified))
-    is_late = in_calendar(registered) & (registered > F.last_day(notified))
-    keys, counts = (REGION, "ano_mes"), ("n", "registered_late")
+    is_late = registered > F.last_day(notified)
+    described = {
+        "ano_mes": F.when(notified >= CALENDAR_START, year_month(notified)),
+        "notified_beyond": F.when(notified > CALENDAR_END, notified),
+        "registered_beyond": F.when(is_late & (registered > CALENDAR_END), registered),
+    }
+    keys, counts = (REGION, *described), ("n", "registered_late")
+    columns = (value.alias(name) for name, value in (described | {"is_late": is_late}).items())
     months = (
-        select_with_region(notifications, regions, month.alias("ano_mes"), is_late.alias("is_late"))
+        select_with_region(notifications, regions, *columns, rules=LoadRules().as_of(store.latest()))
         .groupBy(*keys)
         .agg(F.count("ano_mes").alias("n"), F.count_if("is_late").alias("registered_late"))
         .where(F.col("n") > 0)
@@ -55,10 +67,17 @@ def track_months(
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
         change = store.begin()
-        if (stored := change.stored(MONTHLY_TABLE)) is not None:
+        if (stored := change.stored(_MONTHLY_DETAIL_TABLE)) is not None:
             # Counts only grow, so of two rows for a month the larger is the newer.
             changed = stored.unionByName(changed).groupBy(*keys).agg(*(F.max(n).alias(n) for n in counts))
-        change.replace(MONTHLY_TABLE, changed)
+        span = calendar_span(store.read(CALENDAR_TABLE, change.base) if CALENDAR_TABLE in change.base else None)
+
+        def is_covered(day: str) -> Column:
+            return F.isnull(day) | in_calendar(F.col(day), span)
+
+        shown = change.replace(_MONTHLY_DETAIL_TABLE, changed).where(is_covered("notified_beyond"))
+        late = F.when(is_covered("registered_beyond"), F.col("registered_late")).otherwise(0)
+        change.replace(MONTHLY_TABLE, sum_by(shown, [REGION, "ano_mes"], {"n": F.col("n"), "registered_late": late}))
         change.commit("update months", batch)
 
     with state_partitions(notifications.sparkSession, _STATE_PARTITIONS):

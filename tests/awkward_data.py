@@ -33,6 +33,7 @@ from tests.support import text_lines
 
 _FILE_SCHEMAS = {
     "notifications": to_arrow_schema(EXTRACT_SCHEMA),
+    "later_entries": to_arrow_schema(EXTRACT_SCHEMA),
     "health_regions": to_arrow_schema(REGIONS_SCHEMA),
     "csv_lines": pa.schema({"file_id": pa.int64(), "line_no": pa.int64(), "line_bytes": pa.binary()}),
     "csv_files": pa.schema(
@@ -137,6 +138,7 @@ def _delivered_lines(notifications: list[dict]) -> list[dict]:
         12: ['"' + header, records[0]],
         13: ["", header, records[0]],
         14: [None, header, records[0]],
+        15: ["\xef\xbb\xbf" + header, *records],
         2**40: [header, None, None, records[1], None, records[2]],
     }
     return [
@@ -147,6 +149,13 @@ def _delivered_lines(notifications: list[dict]) -> list[dict]:
     ]
 
 
+def _later_entries(notifications: list[dict]) -> list[dict]:
+    """Earlier cases entered again with further ways of writing a date, and new ones."""
+    dates = ["04.03.2021", "2021-03-04t9:0:0", "12/25/2020", "31.2.2021", "2021-03-04T24:00:00", "4.3.21"]
+    rows = [{**row, "data_cadastro": dates[i % len(dates)]} for i, row in enumerate(notifications[:30])]
+    return [{**row, ORDER: 7 * (50 - i)} for i, row in enumerate(rows + awkward_notifications(40, seed=9))]
+
+
 def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, schema in _FILE_SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
@@ -159,12 +168,17 @@ def write_empty_folder(folder: Path) -> str:
 
 def write_awkward_folder(folder: Path, seed: int = 0) -> str:
     notifications = awkward_notifications(300, seed)
+    for row, day in zip(notifications[100:], ["2022-07-01", "2022-06-30", None, "1/7/2031"], strict=False):
+        row.update(municipio="Linhares", bairro="Centro", data_notificacao=day)
+    for row, address in zip(notifications[110:], ["Rua A\nCentro", 'a, "b"\r\n, c', "km 4; casa 2"], strict=False):
+        row.update(municipio="SERRA", bairro=address)
     regions = {"SERRA": "METROPOLITANA", "ANCHIETA": "SUL", "A|B": "NORTE"}
     declared = {-3: 26, 2: 5, 10: 99, 11: None, 77: 0}
     return _write(
         folder,
         {
             "notifications": notifications,
+            "later_entries": _later_entries(notifications),
             "health_regions": [{"municipio": name, "regional_saude": region} for name, region in regions.items()],
             "csv_lines": _delivered_lines(notifications),
             "csv_files": [

@@ -3,20 +3,20 @@
 import random
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from casemart.analytics import queries
-from casemart.analytics.linkage import PERSON, link_cases
+from casemart.analytics.linkage import link_cases
 from casemart.analytics.nowcast import nowcast
 from casemart.analytics.patterns import symptom_clusters
 from casemart.analytics.risk import RiskModel, case_features
-from casemart.model import AGE_TEXT, ORDER
+from casemart.model import AGE_TEXT, ORDER, TEXT_COLUMNS
 from casemart.portable_sql import with_shared_steps
-from tests.support import brute_force_components, column, duckdb_over, extract_of, groups_of, tuples
+from tests.support import column, duckdb_over, extract_of, groups_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -171,41 +171,52 @@ def test_the_nowcast_recovers_a_known_delay_without_looking_ahead(spark):
     assert [row[3] for row in with_hindsight] == [row[3] for row in result]
 
 
-def test_linkage_equals_a_comparison_of_all_pairs(spark):
-    # Made-up entries with few possible values, so that many come close. Each maps what is written to what it means.
-    days = {"2021-03-14": 14, "14/03/2021": 14, "2021-03-15": 15, "2021-03-16": 16, "sem data": None}
-    choices = {
-        "municipio": {"Serra": 1, " SERRA": 1, "Viana": 2, None: None},
-        "sexo": {"F": 1, "f": 1},
-        AGE_TEXT: {"30 anos, 1 dia": 1, "30 ANOS, 1 DIA": 1, " ": None},
-        **dict.fromkeys(("data_notificacao", "data_cadastro", "data_diagnostico"), days),
-        **dict.fromkeys(("bairro", "gestante", "resultado_rt_pcr", "tosse", "evolucao"), {"a": 1, "A ": 1, None: 2}),
-    }
-    rng = random.Random(5)
-    rows = [{name: rng.choice(list(values)) for name, values in choices.items()} for _ in range(400)]
-    rows += [{}] * 3 + rows[:40]
-    meanings = {i: {name: choices[name].get(row.get(name)) for name in choices} for i, row in enumerate(rows, start=1)}
-    usable = {
-        i: row
-        for i, row in meanings.items()
-        if all(row[name] for name in PERSON) and sum(bool(row[name]) for name in row if name.startswith("data_")) >= 2
-    }
-
-    def differences(i: int, j: int) -> set[str]:
-        return {name for name in choices if usable[i][name] != usable[j][name]}
-
-    pairs = [pair for pair in combinations(usable, 2) if len(d := differences(*pair)) <= 1 and d.isdisjoint(PERSON)]
-    cases = {case for case in brute_force_components(usable, pairs) if len(case) > 1}
-
-    linked = link_cases(extract_of(spark, rows)).collect()
-    assert len(cases) > 5
-    assert groups_of((row.src_order, row.case_id) for row in linked) == cases
-    assert {(row.case_id, row.entries) for row in linked} == {(min(case), len(case)) for case in cases}
+def test_every_group_of_repeats_lies_within_one_case(spark, folder):
+    case_of = dict(tuples(queries.probable_same_case_linkage(spark, folder), ORDER, "case_id"))
+    repeats = "SELECT list(src_order), COLUMNS(* EXCLUDE (src_order)) FROM cleaned GROUP BY ALL HAVING count(*) > 1"
+    groups = [orders for orders, *_ in duckdb_over(folder).sql(with_shared_steps(repeats)).fetchall()]
+    assert groups and all(len({case_of[order] for order in orders}) == 1 for orders in groups)
+
+
+def planted_cases() -> list[list[dict]]:
+    """Made-up cases, each a list of its entries: re-entries, housemates, and strangers with nearly empty forms."""
+    rng, cases = random.Random(5), []
+    changes = [
+        {"evolucao": "Cura", "data_encerramento": "2021-04-20"},
+        {"data_cadastro": "2021-04-02"},
+        {"resultado_rt_pcr": "Inconclusivo"},
+        {"bairro": None},
+        {"tosse": "Ignorado"},
+        {"municipio": " SERRA"},
+    ]
+    for number in range(600):
+        entry = {name: rng.choice(["Não"] * 4 + ["Sim"]) for name in TEXT_COLUMNS if not name.startswith("data_")}
+        entry |= dict.fromkeys(("data_notificacao", "data_cadastro", "data_diagnostico"), f"2021-3-{number % 5 + 1}")
+        age = f"{rng.randrange(20, 60)} anos" + (f", {rng.randrange(12)} meses, {number % 30} dias" * (number % 7 > 0))
+        entry |= {"municipio": "Serra", "bairro": f"B{rng.randrange(8)}", "sexo": rng.choice("MF"), AGE_TEXT: age}
+        cases.append(list(accumulate(rng.sample(changes, number % 4), dict.__or__, initial=entry)))
+        if number % 6 == 0:
+            cases.append([entry | {AGE_TEXT: f"{number % 17} anos, 1 mes, {number % 29} dias"}])
+    tested = {"municipio": "Serra", "sexo": "F", AGE_TEXT: "30 anos"}
+    tested |= dict.fromkeys(("data_notificacao", "data_cadastro", "data_diagnostico"), "2021-03-04")
+    return cases + [[tested | {"bairro": f"Bairro {number}"}] for number in range(50)]
+
+
+def test_linkage_finds_planted_re_entries_and_keeps_look_alikes_apart(spark):
+    entries = [(case, entry) for case, own in enumerate(planted_cases()) for entry in own]
+    linked = link_cases(extract_of(spark, [entry for _, entry in entries]))
+
+    def pairs(labels) -> set[tuple]:
+        return {pair for group in groups_of(labels) for pair in combinations(sorted(group), 2)}
+
+    found, true = pairs(tuples(linked, ORDER, "case_id")), pairs(enumerate((case for case, _ in entries), start=1))
+    assert len(found & true) >= 0.995 * len(found)
+    assert len(found & true) >= 0.95 * len(true)
 
 
 def test_linkage_says_what_differs(spark):
-    entry = {"municipio": "Serra", "sexo": "F", AGE_TEXT: "30 anos, 1 dia"}
+    entry = {"municipio": "Serra", "sexo": "F", AGE_TEXT: "30 anos, 1 dia", "resultado_rt_pcr": "Positivo"}
     entry |= {"data_notificacao": "2021-03-04", "data_diagnostico": "2021-03-01"}
-    closed = {**entry, "evolucao": "Cura", "data_encerramento": "2021-03-20"}
+    closed = {**entry, "evolucao": "Cura", "data_encerramento": "2021-03-20", "data_notificacao": "2021/3/4"}
     rows = [entry, closed, {**closed, "bairro": "Centro"}, {**entry, "sexo": "M"}]
     assert tuples(link_cases(extract_of(spark, rows))) == [(i, 1, 3, "neighbourhood,follow_up") for i in (1, 2, 3)]

@@ -3,6 +3,7 @@
 import pytest
 
 from casemart.cli import main
+from casemart.model import AGE_TEXT, REGION
 from tests.support import WORKED_ROWS, text_lines, tuples, write_parquet_extract, write_text
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -77,3 +78,18 @@ def test_a_batch_is_merged_into_the_summary_once(paths, capsys):
     for _ in range(2):
         assert main(["merge-summary", paths["EXTRACT"], paths["WAREHOUSE"], "july"]) == 0
         assert "|SERRA|2020-06|4|4|2|updated|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_load_takes_the_callers_rules_and_can_be_corrected(warehouse, tmp_path, capsys):
+    case = {**WORKED_ROWS[0], "data_notificacao": "4.3.2023", AGE_TEXT: "25 anos, 3 dias", "evolucao": None}
+    first = write_text(tmp_path / "first.csv", text_lines([case]))
+    later = write_text(tmp_path / "later.csv", text_lines([{**case, "evolucao": "Cura"}]))
+    layout, transfer = ["--date-layout", "d.M.yyyy"], ["--transfer", "Serra,Central,2023-01-01"]
+
+    assert main(["load", first, warehouse.root, *layout, *transfer, "--keep-identities"]) == 0
+    assert main(["correct", later, warehouse.root, "tuesday", *layout]) == 0
+    assert main(["backfill", warehouse.root]) == main(["refresh-derived", warehouse.root]) == 0
+
+    facts = warehouse.star().facts_with(REGION)
+    assert tuples(facts, "fk_tempo_notificacao", REGION, "qtd_curados") == [(20230304, "CENTRAL", 1)]
+    assert capsys.readouterr().out.endswith("no orphans\nrefreshed: nothing\n")

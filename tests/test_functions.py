@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemart.functions.cases import age_in_years, percent
+from casemart.functions.codegen import outlined
 from casemart.functions.dates import DateLayout, date_key, parse_day
 from casemart.functions.keys import natural_key, raw_digest, split_natural_key
 from casemart.functions.text import clean, first_number
@@ -114,3 +115,19 @@ def test_raw_digests_tell_nulls_and_boundaries_apart(spark):
 
 def test_a_percentage_of_nothing_is_zero(spark):
     assert dict(spark.range(3).select("id", percent(F.lit(3), "id")).collect()) == {0: 0.0, 1: 300.0, 2: 150.0}
+
+
+@pytest.mark.parametrize("layout", ["d/M", "yyyy-M-d-d", "yy-M-d"])
+def test_a_date_layout_needs_year_month_and_day(layout):
+    with pytest.raises(ValueError, match="once each"):
+        DateLayout.of(layout)
+
+
+def test_an_outlined_expression_is_generated_once(spark):
+    digits = F.regexp_extract(F.col("id").cast("string"), r"(\d)", 1)
+
+    def matcher_calls(value) -> int:
+        plan = spark.range(3).select(value)._jdf.queryExecution()
+        return spark._jvm.PythonSQLUtils.explainString(plan, "codegen").lower().count("matcher(")
+
+    assert matcher_calls(outlined(digits)) == matcher_calls(digits) > 0

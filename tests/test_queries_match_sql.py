@@ -25,18 +25,7 @@ def test_query_matches_its_statement(spark, folders, name):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "csv_line_check",
-        "location_as_of_check",
-        "missing_profile",
-        "neighbourhood_spelling_groups",
-        "region_month_rollup",
-        "star_dashboard",
-        "top_municipality_outcomes",
-    ],
-)
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in statements("casemart.staging")])
 def test_the_plans_for_large_dimensions_give_the_same_result(spark, folders, name):
     assert_matches_sql(QUERIES[name](spark, folders["awkward"]), STATEMENTS[name], folders["awkward"])
 

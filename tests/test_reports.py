@@ -128,3 +128,33 @@ def test_plans_read_no_more_than_they_need(spark, folders, configure):
     assert "ReadSchema: struct<fk_localidade:bigint,fk_paciente:bigint>" in plan
     assert "EqualTo(municipio,SERRA)" in plan
     assert "stored_clinico" not in plan
+
+
+def plan_nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from plan_nodes(plan.children().apply(i))
+
+
+def test_facts_meet_a_large_location_table_without_text_and_already_cut_to_the_municipality(spark, folders, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    stored = Dataset(spark, folders["sample"]).star()
+    expected = tuples(standard_report(StarView(stored, "serra")))
+    unused_places = spark.range(10**6, 2 * 10**6).selectExpr("id AS sk_localidade", "'SERRA' AS municipio")
+    enlarged = stored.with_locations(stored.locations.unionByName(unused_places, allowMissingColumns=True))
+
+    report = standard_report(StarView(enlarged, "serra"))
+
+    nodes = plan_nodes(report._jdf.queryExecution().executedPlan())
+    (shuffle,) = (node for node in nodes if node.nodeName() == "Exchange" and "fk_clinico" in node.schema().toDDL())
+    assert "STRING" not in shuffle.schema().toDDL()
+    assert "LeftSemi" in shuffle.toString()
+    assert tuples(report) == expected
+
+
+def test_a_report_on_one_municipality_skips_the_files_of_others(star):
+    def files_read(facts) -> set[tuple]:
+        return set(tuples(facts.selectExpr("input_file_name()")))
+
+    assert files_read(star.with_locations(star.locations, ["SERRA"]).facts) < files_read(star.facts)
+    assert "PartitionFilters: [((cluster" in physical_plan(standard.kpi_summary(StarView(star, "serra")))

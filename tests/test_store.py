@@ -45,6 +45,33 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert store.read("a").count() == 1
 
 
+def test_writers_of_different_tables_both_commit(spark, store):
+    loader, announcer, reader = store.begin(), store.begin(), store.begin()
+    loader.append("facts", spark.range(1))
+    loader.state["ledger"] = 1
+    announcer.append("announcements", spark.range(2))
+    reader.stored("facts")
+
+    loader.commit("load", Batch("load"))
+    latest = announcer.commit("announce", Batch("announce"))
+
+    assert (store.read("facts").count(), store.read("announcements").count()) == (1, 2)
+    assert (latest.number, latest.state, set(latest.batches)) == (2, {"ledger": 1}, {"load", "announce"})
+    with pytest.raises(ConcurrentCommitError, match="changed facts"):
+        reader.commit("based on facts that have changed")
+
+
+def test_clusters_are_hidden_skipped_and_kept_by_compaction(spark, store):
+    for rows in ("SELECT 9L id", "SELECT id, int(id % 3) cluster FROM range(6)", "SELECT 6L id, 0 cluster"):
+        change = store.begin()
+        change.append("a", spark.sql(rows))
+        change.commit("test")
+    for _ in range(2):
+        assert tuples(store.read("a")) == [(i,) for i in (*range(7), 9)]
+        assert tuples(store.read("a", clusters=[0])) == [(0,), (3,), (6,), (9,)]
+        store.compact("a")
+
+
 def test_batches_are_remembered_across_many_versions(store):
     for number in range(12):
         store.begin().commit("test", Batch("feed", number))

@@ -1,13 +1,17 @@
 """Reading real files. Their content, corrupted lines included, is made up for the tests."""
 
+import csv
 import gzip
+import io
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from casemart import Deliveries, read_extract, read_ordered_extract
-from casemart.errors import MissingInputError
+from casemart.errors import DamagedExtractError, MissingInputError
 from casemart.model import ORDER, TEXT_COLUMNS
+from casemart.sources import lines
 from tests.support import WORKED_ROWS, column, text_lines, tuples, write_parquet_extract, write_text
 
 TRICKY_VALUES = ['a;"b"', 'in"side', "back\\slash\\", "São José\xa0", " NA", "Null", "\x85", "NA", "n/a", ""]
@@ -79,9 +83,54 @@ def test_a_text_extract_reads_like_the_same_table(spark, tmp_path):
     assert read_extract(spark, str(tmp_path / "table")).count() == len(rows)
 
 
-def test_a_text_extract_may_quote_line_breaks_on_request(spark, tmp_path):
+def test_a_text_extract_may_quote_line_breaks(spark, tmp_path):
     path = write_text(tmp_path / "extract.csv", text_lines(places(["duas\nlinhás", "uma"])))
-    assert column(read_ordered_extract(spark, path, multiline=True), "bairro", ORDER) == ["duas\nlinhás", "uma"]
+    assert column(read_ordered_extract(spark, path), "bairro", ORDER) == ["duas\nlinhás", "uma"]
+
+
+def test_quoted_line_breaks_are_followed_across_tasks_as_one_reader_would(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 4096)
+    monkeypatch.setattr(lines, "BLOCK_LINES", 16)
+    rng = random.Random(1)
+    names = ["".join(rng.choices(['"', ";", "\n", "\r\n", "é"], k=rng.randrange(1, 9))) for _ in range(300)]
+    text = "\r\n".join(text_lines(places(names)))
+    assert [row["Bairro"] for row in csv.DictReader(io.StringIO(text, newline=""), delimiter=";")] == names
+    write_text(tmp_path / "a.csv", [text, '"never closed', "still open"], "\r\n")
+    write_text(tmp_path / "b.csv", text_lines(places(["next file"])))
+
+    files = Deliveries.read(spark, str(tmp_path), multiline=True)
+
+    assert column(files.records(), "bairro", ORDER) == [*names, "next file"]
+    assert tuples(files.faulty_lines(), "line_no", "fault", "line_text") == [
+        (text.count("\n") + 2, "broken", '"never closed\r\nstill open')
+    ]
+
+
+def test_a_quote_that_swallows_a_whole_block_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK_LINES", 16)
+    header, *records = text_lines(places(["x"] * 50))
+    with pytest.raises(DamagedExtractError, match="is not closed within 16 lines"):
+        read_extract(spark, write_text(tmp_path / "a.csv", [header, '"open', *records]))
+
+
+def test_a_record_with_too_many_fields_is_named(spark, tmp_path):
+    header, record = text_lines(places(["x"]))
+    with pytest.raises(DamagedExtractError, match="line 3 of .*a.csv has more fields"):
+        read_extract(spark, write_text(tmp_path / "a.csv", [header, record, f"{record};more"]))
+
+
+def test_a_file_with_a_byte_order_mark_is_refused(spark, tmp_path):
+    content = "\n".join(text_lines(WORKED_ROWS))
+    (tmp_path / "a").write_bytes(content.encode("utf-8-sig"))
+    (tmp_path / "b").write_bytes(f"{content}\r\n".encode("utf-8-sig"))
+    (tmp_path / "c").write_bytes(content.encode("latin-1"))
+
+    deliveries = Deliveries.read(spark, str(tmp_path), file_name())
+
+    assert tuples(deliveries.refused_files()) == [("a", "DataNotificacao"), ("b", "DataNotificacao")]
+    assert set(tuples(deliveries.records(), "file_id")) == {("c",)}
+    with pytest.raises(DamagedExtractError, match="byte order mark"):
+        read_extract(spark, str(tmp_path / "a"))
 
 
 def test_absent_input_is_named(spark, tmp_path):
