@@ -28,7 +28,7 @@ IDENTIFIED_FACTS = with_shared_steps(
 
 def test_the_merge_of_the_sample_equals_a_replay(spark, folders):
     def identified(table: str) -> list[tuple]:
-        connection = duckdb_over(folders["empty"])
+        connection = duckdb_over(folders["sample"])
         connection.from_arrow(pq.read_table(f"{folders['sample']}/{table}.parquet")).create_view("notifications")
         return connection.sql(IDENTIFIED_FACTS).fetchall()
 

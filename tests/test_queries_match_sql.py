@@ -25,9 +25,12 @@ def test_query_matches_its_statement(spark, folders, name):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in statements("casemart.staging")])
-def test_the_plans_for_large_dimensions_give_the_same_result(spark, folders, name):
-    assert_matches_sql(QUERIES[name](spark, folders["awkward"]), STATEMENTS[name], folders["awkward"])
+@pytest.mark.parametrize("names", [list(STATEMENTS)[i : i + 4] for i in range(0, len(STATEMENTS), 4)], ids="+".join)
+def test_the_plans_for_large_dimensions_give_the_same_result(spark, folders, names):
+    def check(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders["awkward"]), STATEMENTS[name], folders["awkward"])
+
+    run_together(spark, *(partial(check, name) for name in names))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
