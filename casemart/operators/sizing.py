@@ -14,6 +14,9 @@ _PLAINLY_HUGE_RATIO = 16
 _BYTES_WORTH_A_TASK = 256 * 1024
 _MIN_GAIN_FROM_SPREADING = 3
 _DWARFING_RATIO = 4
+_MAX_REMEMBERED_SIZES = 1000
+
+_remembered_sizes: dict[tuple, int] = {}
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -64,8 +67,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit, estimate = _settings(table).autoBroadcastJoinThreshold(), estimated_bytes(table)
     if limit <= 0 or (estimate > _PLAINLY_HUGE_RATIO * limit and _is_plain_scan(table)):
         return False
-    # One task can read files that small, which saves the measurement a shuffle.
-    return measured_bytes(table.coalesce(1) if estimate <= limit else table) <= limit
+    return (measured_bytes(table) if estimate > limit else _bytes_from_small_files(table, estimate)) <= limit
+
+
+def _bytes_from_small_files(table: DataFrame, estimate: int) -> int:
+    """Measure in one task, without a shuffle. Reports ask the same of the same files, so answers are remembered."""
+    files = table.inputFiles()
+    question = (table.semanticHash(), estimate, *files)
+    if not files or (size := _remembered_sizes.get(question)) is None:
+        if len(_remembered_sizes) >= _MAX_REMEMBERED_SIZES:
+            _remembered_sizes.clear()
+        size = _remembered_sizes[question] = measured_bytes(table.coalesce(1))
+    return size
 
 
 def dwarfs(table: DataFrame, other: DataFrame) -> bool:
