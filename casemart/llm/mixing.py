@@ -1,6 +1,6 @@
 """Mixing the sources of a corpus to target weights, in an order in which every stretch is close to those weights.
 
-Each source's documents are shuffled, laid end to end for as many rounds as its target needs, and cut into blocks of
+Each source's documents are shuffled, laid end to end for as many epochs as its target needs, and cut into blocks of
 equally many words. The slots of the mix get van der Corput points, and the sources' cumulative weights turn each
 point into a source. A source's n-th slot then takes its n-th block. The first 2^m of those points are exactly the
 multiples of 2^-m, so every source gets just the slots that it needs.
@@ -72,7 +72,7 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of `total_share` times the words of `docs`, in which no document occurs over `max_repeats` times.
 
-    `weights` maps sources to weights, 0 if absent, or is a sequence that is dealt round the sources in sorted order.
+    `weights` maps sources to weights, 0 if absent, or is a sequence that is repeated over the sources in sorted order.
     A source that cannot fill its share is used to the limit, and the rest is shared again by weight. Each source gives
     its target, rounded to whole words. The same input and seed always give the same mix.
 
@@ -134,12 +134,12 @@ def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
 
 
 def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The stretches of documents that make up each source's blocks. Every round has its own shuffled order."""
+    """The stretches of documents that make up each source's blocks. Every epoch has its own shuffled order."""
     size, quota, start, block = (F.col(name) for name in ("size", "quota", "start", "block"))
-    last_round = _quotient(quota - 1, F.col("source_size"))
-    rounds = documents.where((size > 0) & (quota > 0)).withColumn("round", F.explode(F.sequence(F.lit(0), last_round)))
-    shuffled = rounds.withColumn("luck", F.xxhash64(F.lit(seed), "round", "id"))
-    part = F.shiftleft("round", _PART_BITS) + F.shiftrightunsigned("luck", 64 - _PART_BITS)
+    last_epoch = _quotient(quota - 1, F.col("source_size"))
+    epochs = documents.where((size > 0) & (quota > 0)).withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    shuffled = epochs.withColumn("luck", F.xxhash64(F.lit(seed), "epoch", "id"))
+    part = F.shiftleft("epoch", _PART_BITS) + F.shiftrightunsigned("luck", 64 - _PART_BITS)
     laid = _with_sum_before(shuffled.withColumn("part", part), ["luck", "id"], size, "start").where(start < quota)
 
     end = F.least(start + size, quota)

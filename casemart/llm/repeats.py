@@ -5,7 +5,7 @@ the period, both land on one. So if only the short windows that start on the cov
 of a long window still hold such an anchor at the same place (Burkhardt and Kärkkäinen, "Fast lightweight suffix
 array construction and checking", 2003). Only anchors that occur again are extended to the long windows around them.
 
-Both rounds are a count by hash, so a passage in a third of all documents shrinks to one row per task before the
+Both steps are a count by hash, so a passage in a third of all documents shrinks to one row per task before the
 shuffle, and no occurrences are ever paired. What is sent back to a document is the list of its candidates that turned
 out to be unique: each of those is its hash's only row, so no join on a frequent hash is needed.
 """
