@@ -20,14 +20,23 @@ from casemart.storage.scratch import scratch_path
 
 # Working arrays take tens of bytes per byte of text, so a small batch also keeps them in the processor's cache.
 BATCH_BYTES = 1 << 20
+# What Spark hands to Python at once. It is held several times over, in the JVM and in the worker.
+ARROW_BATCH_BYTES = 6 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Arrays = Sequence[np.ndarray | pa.Array | list]
 
 _applications_with_package: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once per application, so that it need not be installed there.
+
+    Unless the session has chosen a size for Arrow batches, it gets one that suits rows of text.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     context = spark.sparkContext
     package = Path(__file__).resolve().parents[1]
     if context.applicationId in _applications_with_package or not package.is_dir():
@@ -51,13 +60,15 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> I
         part = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
         for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), batch.num_rows]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow would keep the most that it ever held.
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]], returns: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of rows. `compute` yields the columns listed in `returns`."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_as_batch(arrays, arrow_schema) for arrays in compute(batches)), schema)
@@ -74,7 +85,7 @@ def with_batch_columns(
 
     `compute` gets one Arrow array per input and gives one value per row. Other columns stay in the JVM.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 

@@ -15,13 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.batches import Arrays, flat, lists_of, map_batches, offsets_of, sliced
+from casemart.llm.batches import ARROW_BATCH_BYTES, Arrays, flat, lists_of, map_batches, offsets_of, sliced
 from casemart.llm.maxent import CLASS_SIZE, SMOOTHING, WordClasses, add_gradient, log_probabilities, tokens_of
 from casemart.llm.steps import stepwise
 from casemart.operators.lookup import Lookup, look_up
 from casemart.storage.scratch import materialize
 
-_COUNT_BATCH_BYTES = 8 << 20
 _ROWS_PER_BLOCK = 512
 # Every task sends a whole gradient, so their number follows the cluster and not the corpus.
 _TASKS_PER_CORE = 8
@@ -110,7 +109,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-    for large in sliced(batches, _COUNT_BATCH_BYTES):
+    for large in sliced(batches, ARROW_BATCH_BYTES):
         tokens = np.concatenate([tokens_of(batch["text"])[0] for batch in sliced([large])])
         yield np.unique(tokens, return_counts=True)
 

@@ -6,7 +6,7 @@ der Merwe, "Formalizing BPE tokenization", 2023). A piece therefore weighs 0 aft
 infinity after any other, and the only finite path is the encoding.
 """
 
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -89,13 +89,16 @@ class Lattice:
         ids, offsets = flat(self.backtrace(self.forward(parts.dictionary)).take(parts.indices))
         return lists_of(ids, offsets[np.searchsorted(starts, text_offsets)])
 
-    def surfaces(self, opening: bool) -> list[bytes]:
-        """What each id decodes to. The piece that is `opening` a text loses the space that the model put there."""
-        surfaces = [text.removeprefix(self.prefix if opening else "").encode() for text in self._texts[:-1]]
-        for byte, piece in enumerate(self._byte_ids):
-            surfaces[piece] = bytes([byte])
-        surfaces[self.processor.unk_id()] = self.processor.decode([self.processor.unk_id()]).encode()
-        return surfaces
+    @cached_property
+    def surfaces(self) -> pa.BinaryArray:
+        """What each id decodes to, and then the same without the space that the model puts before a text."""
+        special = {int(piece): bytes([byte]) for byte, piece in enumerate(self._byte_ids)}
+        special[self.processor.unk_id()] = self.processor.decode([self.processor.unk_id()]).encode()
+        return pa.array(
+            special.get(piece) or text.removeprefix(prefix).encode()
+            for prefix in ("", self.prefix)
+            for piece, text in enumerate(self._texts[:-1])
+        )
 
     def forward(self, texts: pa.Array, first_sizes: np.ndarray | None = None) -> Paths:
         """Viterbi's recurrence for all texts together, a character per step; `first_sizes` fixes their first pieces."""

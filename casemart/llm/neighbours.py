@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.llm.batches import flat, ship_package
+from casemart.llm.batches import flat, prepare_workers
 from casemart.llm.vantage_tree import Search, VantageTree
 from casemart.storage.scratch import materialize
 
@@ -32,7 +32,7 @@ def build_index(
     """Index every usable vector. The result is a written table with one tree per row, and can be stored like any."""
     vectors = _usable(rows, id_col, vector_col)
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), _parts(vectors, shard_components)))
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     trees = sharded.groupBy("dimension", "shard").applyInArrow(_build, f"dimension int, shard long, {_TREE}")
     return materialize(trees)
 
@@ -61,7 +61,7 @@ def nearest_neighbours(
     blocks = asked.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
     blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
 
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     met = trees.groupBy(*tile).cogroup(blocks.groupBy(*tile))
     found = met.applyInArrow(partial(_search, k, relaxation), "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import ConfigurationError
-from casemart.llm.batches import Arrays, offsets_of, sliced, with_batch_columns
+from casemart.llm.batches import ARROW_BATCH_BYTES, Arrays, offsets_of, sliced, with_batch_columns
 from casemart.llm.lattice import SPACE_MARK, Lattice, best_states, lattice_of
 from casemart.llm.steps import stepwise
 from casemart.storage.scratch import materialize
@@ -27,8 +27,6 @@ from casemart.storage.scratch import materialize
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 16_384
 
-# A larger batch repeats more of its words, and each distinct word is solved once.
-_ENCODE_BATCH_BYTES = 8 << 20
 # A code point that is no character, so that no piece holds it.
 _SEPARATOR = "\U0010ffff"
 _TRANSFER = "struct<n_entries int, overhangs array<int>, cells array<int>, scores array<double>>"
@@ -52,10 +50,13 @@ class PieceTokenizer:
         if self._lattice.processor.decode(self._lattice.processor.encode(probe)) != probe:
             raise ConfigurationError("The model normalises text or has no byte fallback, which is not supported.")
 
-    def encode(self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",), and_decode: bool = False
+    ) -> DataFrame:
         """One row for each of `docs`, with the columns `keep` and `piece_ids`: the ids that SentencePiece gives.
 
-        A null text gives null, and an empty text no ids. The kept columns may be null or repeated.
+        A null text gives null, and an empty text no ids. The kept columns may be null or repeated. With `and_decode`,
+        `decoded` is what `decode` makes of the ids; a task then needs one Python process for both, instead of two.
         """
         text = F.replace(F.make_valid_utf8(F.col(text_col).cast("string")), F.lit(SPACE_MARK), F.lit(" "))
         prefixed = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(self._lattice.prefix), "text"))
@@ -65,8 +66,10 @@ class PieceTokenizer:
             rows = docs.where(chosen).select(F.struct(*keep).alias("row"), text.alias("text"))
             return rows.withColumn("text", prefixed)
 
-        encoded = self._traced(prepared(~is_long), F.col("text")).drop("text")
-        return encoded.unionByName(self._encode_in_chunks(prepared(is_long))).select("row.*", "piece_ids")
+        short = self._traced(prepared(~is_long), F.col("text"), and_decode).drop("text")
+        long = self._encode_in_chunks(prepared(is_long))
+        encoded = short.unionByName(self.decode(long, text_col="decoded") if and_decode else long)
+        return encoded.select("row.*", *short.columns[1:])
 
     def decode(self, encoded: DataFrame, ids_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
         """Add or replace `text_col`: the text of each list of ids, null for a null list.
@@ -74,14 +77,13 @@ class PieceTokenizer:
         Decoding undoes encoding, except that U+2581, SentencePiece's mark for a space, comes back as a space. An id
         that is null or outside the vocabulary counts as the unknown piece, and stray bytes become U+FFFD.
         """
-        surfaces = pa.array(self._lattice.surfaces(opening=False) + self._lattice.surfaces(opening=True))
-        spell = partial(_spell, surfaces, self._lattice.processor.unk_id())
-        spelled = with_batch_columns(encoded, [F.col(ids_col)], spell, f"`{text_col}` binary")
+        spelled = with_batch_columns(encoded, [F.col(ids_col)], partial(_spell, self._model), f"`{text_col}` binary")
         return spelled.withColumn(text_col, F.make_valid_utf8(F.col(text_col).cast("string")))
 
-    def _traced(self, rows: DataFrame, text: Column) -> DataFrame:
-        trace = partial(_trace, self._model)
-        return with_batch_columns(rows, [text], trace, "piece_ids array<int>", _ENCODE_BATCH_BYTES)
+    def _traced(self, rows: DataFrame, text: Column, and_decode: bool = False) -> DataFrame:
+        """Add the ids of `text`. Batches are left whole, as each distinct word of a batch is solved once."""
+        returns = "piece_ids array<int>, decoded string" if and_decode else "piece_ids array<int>"
+        return with_batch_columns(rows, [text], partial(_trace, self._model, and_decode), returns, ARROW_BATCH_BYTES)
 
     def _encode_in_chunks(self, rows: DataFrame) -> DataFrame:
         size, margin, chunk = self._chunk_chars, self._lattice.longest_piece, F.col("chunk")
@@ -115,9 +117,12 @@ def _in_chunk_order(name: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("chunk", name)))[name]
 
 
-def _trace(model: bytes, texts: pa.Array) -> Arrays:
+def _trace(model: bytes, and_decode: bool, texts: pa.Array) -> Arrays:
     ids = lattice_of(model).encode(texts.fill_null(""))
-    return [pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())]
+    ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+    if not and_decode:
+        return [ids]
+    return ids, pa.concat_arrays(_spell(model, *part.columns)[0] for part in sliced([pa.record_batch([ids], ["ids"])]))
 
 
 def _windows(size: int, margin: int, texts: pa.Array) -> Arrays:
@@ -170,7 +175,7 @@ def _transfers(model: bytes, windows: pa.Array, starts: pa.Array, ends: pa.Array
 
     texts, first_sizes = pa.array([run[0] for run in runs]), pa.array([run[1] for run in runs])
     pending = iter(runs)
-    for batch in sliced([pa.record_batch([texts, first_sizes], ["text", "first_size"])], _ENCODE_BATCH_BYTES):
+    for batch in sliced([pa.record_batch([texts, first_sizes], ["text", "first_size"])], ARROW_BATCH_BYTES):
         paths = lattice.forward(batch["text"], batch["first_size"].to_numpy())
         for offset, (_, first_size, exits, row, transfer) in zip(paths.offsets[:-1], pending, strict=False):
             last = offset + exits[:, 1] - 1
@@ -197,8 +202,9 @@ def _scan(documents: pa.ListArray) -> Arrays:
     return [[overhangs(document.as_py()) for document in documents]]
 
 
-def _spell(surfaces: pa.Array, unknown: int, id_lists: pa.ListArray) -> Arrays:
-    """Join the surfaces of the ids. The second half of `surfaces` is for the first visible piece of a text."""
+def _spell(model: bytes, id_lists: pa.ListArray) -> Arrays:
+    lattice = lattice_of(model)
+    surfaces, unknown = lattice.surfaces, lattice.processor.unk_id()
     ids, n_ids = id_lists.flatten().fill_null(unknown).to_numpy(), len(surfaces) // 2
     ids = np.where((ids >= 0) & (ids < n_ids), ids, unknown)
     offsets = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())

@@ -51,12 +51,11 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
-    tokenizer = PieceTokenizer()
     docs = read_table(spark, folder, "documents").withColumn("text_hash", F.xxhash64("text"))
-    return tokenizer.decode(tokenizer.encode(docs, keep=["doc_id", "text_hash"])).select(
+    return PieceTokenizer().encode(docs, keep=["doc_id", "text_hash"], and_decode=True).select(
         "doc_id",
         F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trip"),
         "piece_ids",
     )
 
