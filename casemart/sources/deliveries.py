@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.errors import DamagedExtractError, MissingInputError
+from casemart.functions.codegen import outlined
 from casemart.functions.text import quoted
 from casemart.model import HEADER_NAMES
 from casemart.operators.lookup import Lookup, look_up
@@ -75,7 +76,7 @@ class Deliveries:
         placed = look_up(self._body, Lookup(self._layouts(HEADER_NAMES), ["file_id"], "left"), row_id="line_no")
         split = placed.fillna(0, "header_fields").withColumn("fields", F.when(holds_fields(), split_fields()))
         is_record = (F.col("fields").isNotNull() & F.col("indexes").isNotNull()).alias("is_record")
-        fault = F.when(_is_faulty(), F.struct(*self._locators, *_fault_columns())).alias("fault")
+        fault = outlined(F.when(_is_faulty(), F.struct(*self._locators, *_fault_columns()))).alias("fault")
         counted = split.withColumn("n_fields", F.array_size("fields"))
         return _picked(counted, HEADER_NAMES, *self._locators, is_record, fault)
 

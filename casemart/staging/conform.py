@@ -1,13 +1,14 @@
 """From raw text to the values that the warehouse stores."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.cases import age_in_years, age_names_a_day, indicator
 from casemart.functions.codegen import outlined
-from casemart.functions.dates import date_key, parse_day
+from casemart.functions.dates import DateLayout, date_key, parse_day
 from casemart.functions.keys import municipality_cluster, natural_key
 from casemart.functions.text import clean, clean_columns, cleans_to
 from casemart.model import (
@@ -46,7 +47,7 @@ def date_key_columns() -> list[Column]:
 
 def natural_key_columns(dimensions: Sequence[Dimension] = DIMENSIONS) -> list[Column]:
     """The natural key of a notification in each dimension."""
-    return [natural_key(dimension.attributes).alias(dimension.natural_key) for dimension in dimensions]
+    return [_natural_key_column(dimension) for dimension in dimensions]
 
 
 def measure_columns() -> list[Column]:
@@ -82,11 +83,21 @@ def conform(
     extract: DataFrame, regions: DataFrame | None = None, rules: LoadRules = LoadRules(), more: Sequence[Column] = ()
 ) -> DataFrame:
     """Everything that a fact needs, with natural keys where it will have surrogate keys, and `more` columns."""
+    return identify(extract, regions, more=[*_fact_columns(tuple(rules.date_layouts)), *more], rules=rules)
+
+
+@cache
+def _fact_columns(date_layouts: tuple[DateLayout, ...]) -> tuple[Column, ...]:
+    """Kept between loads, because building them takes thousands of calls to the JVM."""
 
     def key_of(role: DateRole) -> Column:
         without_day = F.when(cleans_to(role.column, UNKNOWN), MISSING).otherwise(UNREADABLE)
-        return outlined(date_key(parse_day(role.column, rules.date_layouts), without_day)).alias(role.foreign_key)
+        return outlined(date_key(parse_day(role.column, date_layouts), without_day)).alias(role.foreign_key)
+
+    cluster = outlined(municipality_cluster(clean("municipio"))).alias(CLUSTER)
+    return *map(key_of, DATE_ROLES), age_in_years(AGE_TEXT).alias(AGE), *measure_columns(), cluster
+
 
-    dates = map(key_of, DATE_ROLES)
-    age, cluster = age_in_years(AGE_TEXT).alias(AGE), municipality_cluster(clean("municipio")).alias(CLUSTER)
-    return identify(extract, regions, more=[*dates, age, *measure_columns(), cluster, *more], rules=rules)
+@cache
+def _natural_key_column(dimension: Dimension) -> Column:
+    return natural_key(dimension.attributes).alias(dimension.natural_key)

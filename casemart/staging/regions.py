@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.codegen import outlined
 from casemart.functions.dates import parse_day
 from casemart.functions.text import clean
 from casemart.model import HEALTH_REGIONS, NOTIFIED, ORDER, OTHER_REGIONS, REGION, REGIONS_SCHEMA, RegionTransfer
@@ -43,6 +44,6 @@ def select_with_region(
     rows = extract.select(ORDER, *columns, *clues)
     return (
         look_up(rows, listed, row_id=ORDER)
-        .withColumn(REGION, F.coalesce(*moved, *not_yet_moved, "_listed", F.lit(OTHER_REGIONS)))
+        .withColumn(REGION, outlined(F.coalesce(*moved, *not_yet_moved, "_listed", F.lit(OTHER_REGIONS))))
         .drop("_municipality", "_notified", "_listed")
     )

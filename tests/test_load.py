@@ -1,10 +1,12 @@
 """Loading and maintaining a warehouse."""
 
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from casemart import Batch, Warehouse, append, audit, initialize, load_deliveries, refresh
+from casemart import Batch, Deliveries, Warehouse, append, audit, initialize, load_deliveries, refresh
 from casemart.dataset import Dataset
 from casemart.errors import MissingInputError, NotAQueryError, ReconciliationError
 from casemart.model import AGE, CALENDAR_TABLE, FACT_KEY, FACT_TABLE, LOCATION, OPEN_END, REGION, SCHEMAS, TEXT_COLUMNS
@@ -15,6 +17,7 @@ from casemart.plans.upkeep import extend_calendar, repair_locations, update_dime
 from casemart.quality.keys import check_primary_keys
 from casemart.quality.locations import history_faults
 from casemart.quality.totals import ControlTotals
+from casemart.staging.conform import conform
 from tests.awkward_data import awkward_notifications, cleaned
 from tests.support import WORKED_ROWS, column, extract_of, text_lines, tuples, write_text
 
@@ -160,6 +163,15 @@ def test_a_folder_without_a_usable_file_does_not_empty_the_warehouse(worked, tmp
     assert audit(worked).facts == WORKED_TOTALS
 
 
+def test_the_generated_methods_of_a_load_are_small_enough_for_the_jvm_to_compile(spark, folders, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    data = Dataset(spark, folders["sample"])
+    lines = Deliveries(data.delivered_lines().withColumn("src_order", F.col("line_no"))).judged_lines()
+    for staged in (conform(data.extract()), conform(lines, more=[F.col("is_record"), F.col("fault")])):
+        code = spark._jvm.PythonSQLUtils.explainString(staged._jdf.queryExecution(), "codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_upkeep_commits_nothing_the_second_time(spark, folders):
     data = Dataset(spark, folders["awkward"])
     warehouse = data.warehouse()
