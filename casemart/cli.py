@@ -120,12 +120,12 @@ def _load_files(spark: SparkSession, args: Namespace) -> str:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> str | None:
-    """Keep tables current from a landing folder: of text files for `ingest`, else of Parquet extracts."""
+    """Keep tables current from a landing folder of Parquet, or of text for `ingest`. Only `load` takes load rules."""
     StoragePath(spark, args.input).require("landing folder")
     warehouse, regions = Warehouse(spark, args.warehouse), _regions(spark, args)
     rows = watch_extracts(spark, args.input)
     jobs = {
-        "load": lambda: load_stream(warehouse, rows, regions, args.every),
+        "load": lambda: load_stream(warehouse, rows, regions, args.every, _rules(args)),
         "ingest": lambda: ingest_deliveries(warehouse, args.input, every=args.every),
         "kpis": lambda: track_kpis(warehouse, rows, args.every),
         "months": lambda: track_months(warehouse, rows, regions, args.every),
@@ -305,7 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     loader.add_argument("--in-parts", action="store_true", help="the files are parts of one text with one header")
     command(_load_files, *loaded, "--batch", "--keep-identities")
     command(_correct, *loaded).add_argument("batch", type=Batch)
-    watch = command(_watch, "input", "warehouse", "--regions", names=("load", "ingest", "kpis", "months", "locations"))
+    watch = command(_watch, *loaded, names=("load", "ingest", "kpis", "months", "locations"))
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
     command(_audit, "warehouse")
     command(_history, "warehouse", *shown)

@@ -3,9 +3,12 @@ WITH counted (municipio, is_dated, was_stored) AS (
     UNION ALL
     SELECT municipio, year(notified) BETWEEN 2020 AND 2026, false FROM cleaned JOIN case_days USING (src_order)
     UNION ALL
-    -- A load gives the location dimension its default row, if it lacks one.
-    SELECT 'NÃO INFORMADO', notified IS NOT NULL, false FROM wide_facts
-    WHERE fk_localidade = -1 AND sk_localidade IS NULL
+    -- Stored facts without a location may match one that the load adds, or the default row that it supplies.
+    SELECT added.municipio, notified IS NOT NULL, false
+    FROM wide_facts JOIN (
+        SELECT merged_key, municipio FROM extract_places WHERE is_new UNION ALL VALUES (-1, 'NÃO INFORMADO')
+    ) AS added ON fk_localidade = merged_key
+    WHERE sk_localidade IS NULL
 ),
 totals AS (
     SELECT derived_table, municipio, count(*) FILTER (was_stored) AS at_first, count(*) AS at_last

@@ -9,7 +9,7 @@ a new folder, and a small numbered commit file then says which folders make up e
 A job that fails before its commit leaves no trace that a reader can see. Nothing is ever overwritten or
 deleted, so a reader keeps a consistent version for as long as it needs.
 
-Rows that are written with a column `cluster` go to one subfolder per value. That column is no part of the table; it
+Rows that are written with the column `storage_cluster` go to one subfolder per value. It is no part of the table; it
 lets a reader who wants only some clusters skip the files of the others.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from casemart.errors import ConcurrentCommitError, MissingInputError
 from casemart.storage.filesystem import StoragePath
 
-CLUSTER = "cluster"
+CLUSTER = "storage_cluster"
 
 _WRITE_PREFIX = "write-"
 _CLUSTERED_SUFFIX = "-clustered"
@@ -93,7 +93,7 @@ class TableStore:
         return rows.drop(CLUSTER)
 
     def read_with_clusters(self, table: str, version: Version) -> DataFrame:
-        """A table for rewriting: if any of its rows are clustered, with `cluster`, which is null for the others."""
+        """A table for rewriting: if any of its rows are clustered, with that column, which is null for the others."""
         if table not in version:
             raise MissingInputError(f"No table {table} found at {self.root}.")
         return self.read_folders(version.folders[table], StructType.fromJson(version.schemas[table]))

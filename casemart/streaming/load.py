@@ -11,17 +11,22 @@ from casemart.plans.load import append, audit
 from casemart.plans.upkeep import initialize
 from casemart.plans.warehouse import Warehouse
 from casemart.quality.totals import Reconciliation
+from casemart.staging.rules import LoadRules
 from casemart.streaming.runner import start_job
 
 
 def load_stream(
-    warehouse: Warehouse, notifications: DataFrame, regions: DataFrame | None = None, every: str | None = None
+    warehouse: Warehouse,
+    notifications: DataFrame,
+    regions: DataFrame | None = None,
+    every: str | None = None,
+    rules: LoadRules = LoadRules(),
 ) -> StreamingQuery:
     """Append each micro-batch as an audited load of its own.
 
     The batch number is committed together with the facts, so a replayed batch is recognised and skipped.
     """
-    return start_job(notifications, warehouse, "load", partial(append, warehouse, regions=regions), every)
+    return start_job(notifications, warehouse, "load", partial(append, warehouse, regions=regions, rules=rules), every)
 
 
 def catch_up(warehouse: Warehouse, notifications: DataFrame, regions: DataFrame | None = None) -> Reconciliation:

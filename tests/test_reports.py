@@ -157,4 +157,4 @@ def test_a_report_on_one_municipality_skips_the_files_of_others(star):
         return set(tuples(facts.selectExpr("input_file_name()")))
 
     assert files_read(star.with_locations(star.locations, ["SERRA"]).facts) < files_read(star.facts)
-    assert "PartitionFilters: [((cluster" in physical_plan(standard.kpi_summary(StarView(star, "serra")))
+    assert "PartitionFilters: [((storage_cluster" in physical_plan(standard.kpi_summary(StarView(star, "serra")))

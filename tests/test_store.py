@@ -7,7 +7,7 @@ import pytest
 
 from casemart.errors import ConcurrentCommitError, ConfigurationError, MissingInputError
 from casemart.storage.scratch import Scratch, shared_folder
-from casemart.storage.store import Batch, TableStore
+from casemart.storage.store import CLUSTER, Batch, TableStore
 from tests.support import tuples
 
 
@@ -62,7 +62,7 @@ def test_writers_of_different_tables_both_commit(spark, store):
 
 
 def test_clusters_are_hidden_skipped_and_kept_by_compaction(spark, store):
-    for rows in ("SELECT 9L id", "SELECT id, int(id % 3) cluster FROM range(6)", "SELECT 6L id, 0 cluster"):
+    for rows in ("SELECT 9L id", f"SELECT id, int(id % 3) {CLUSTER} FROM range(6)", f"SELECT 6L id, 0 {CLUSTER}"):
         change = store.begin()
         change.append("a", spark.sql(rows))
         change.commit("test")
