@@ -63,3 +63,11 @@ def test_empty_tables_and_tables_without_words(spark):
 
 def test_the_sample_corpus_matches_the_statement(spark, corpus_folder):
     assert_matches_sql(repeat_removal(spark, corpus_folder), statement("repeat_removal"), corpus_folder)
+
+
+def test_the_result_is_the_same_after_an_executor_is_lost(spark):
+    cut = remove_repeats(documents(spark, ["a b c d", "b c d e", "x y z"]), 3).select("doc_id", "text")
+    before = sorted(cut.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(cut.collect()) == before == [(0, "a "), (1, "e"), (2, "x y z")]
