@@ -1,6 +1,6 @@
 """Joins from a large table to its lookup tables that stay balanced when one key dominates."""
 
-import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -126,19 +126,22 @@ def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id
 
     The hint keeps Spark from broadcasting either side on an estimate from compressed bytes.
     """
-    if not slices:
-        return rows.join(lookup.table.hint("merge"), list(lookup.on), lookup.how)
-    listed = F.lit(json.dumps([{"_key_hash": key_hash, "_slices": n} for key_hash, n in slices.items()]))
-    hot = rows.sparkSession.range(1, numPartitions=1).select(
-        F.inline(F.from_json(listed, "array<struct<_key_hash long, _slices int>>"))
-    )
-    n_slices = F.coalesce("_slices", F.lit(1))
+    n_slices = _slices_of(slices)
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", _key_hash(rows, lookup.on)).join(F.broadcast(hot), "_key_hash", "left")
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_key_hash", _key_hash(rows, lookup.on))
 
-    dealt = with_slices(rows).select(*rows.columns, F.pmod(F.hash(row_id), n_slices).alias("_salt"))
-    copied = with_slices(lookup.table).select(
+    dealt = hashed(rows).select(*rows.columns, F.pmod(F.hash(row_id), n_slices).alias("_salt"))
+    copied = hashed(lookup.table).select(
         *lookup.table.columns, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_salt")
     )
     return dealt.join(copied.hint("merge"), [*lookup.on, "_salt"], lookup.how).drop("_salt")
+
+
+def _slices_of(slices: dict[int, int]) -> Column:
+    """The slices for a row's `_key_hash`, rounded up to a power of two, so that a few tests of sets decide it."""
+    hashes_by_slices = defaultdict(list)
+    for key_hash, n in slices.items():
+        hashes_by_slices[1 << (n - 1).bit_length()].append(f"{key_hash}L")
+    choices = (F.when(F.expr(f"_key_hash IN ({', '.join(hashes)})"), n) for n, hashes in hashes_by_slices.items())
+    return F.coalesce(*choices, F.lit(1))
