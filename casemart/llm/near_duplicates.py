@@ -28,11 +28,13 @@ from casemart.operators.components import component_labels, relabel
 from casemart.operators.lookup import Lookup, look_up, possibly_matching
 from casemart.storage.scratch import Scratch, materialize
 
-# A tile compares about this many documents with as many others.
-TILE_SIDE = 256
+# A tile compares the signatures of about this many documents with as many others, and the texts of at most that many.
+TILE_SIDE = 1024
+TEXT_TILE_SIDE = 192
 
 _SET_KEY = ["set_hash", "second_set_hash"]
-_MEMBERS_PER_BATCH = 512
+_MEMBERS_PER_BATCH = 1024
+_LEFTS_PER_PASS = 128
 
 
 def near_duplicate_groups(
@@ -155,27 +157,28 @@ def _remaining_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _screen(tiles: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of each tile that are in a pair which the signatures cannot rule out, with their `partners`."""
+    """The members of pairs that the signatures cannot rule out, with their `partners`, in smaller tiles."""
     members = look_up(tiles, Lookup(originals.drop(*_SET_KEY), ["id"]), row_id="tile")
     gathered = members.repartition("tile").groupBy("tile").agg(F.collect_list(F.struct("*")).alias("members"))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in sliced(batches, _MEMBERS_PER_BATCH):
             rows = pa.RecordBatch.from_struct_array(batch["members"].flatten())
-            left, right = _plausible_pairs(minhash, rows, owners_of(offsets_of(batch["members"].value_lengths())))
-            involved = np.flatnonzero(np.bincount(np.concatenate([left, right])))
-            partners = lists_of(rows["id"].to_numpy()[right], np.searchsorted(left, np.append(involved, len(rows))))
-            yield *rows.select(["tile", "id", "digest", "component"]).take(involved).columns, partners
+            tile_of = owners_of(offsets_of(batch["members"].value_lengths()))
+            lefts = np.flatnonzero(rows["is_left"].to_numpy(zero_copy_only=False))
+            passes = np.split(lefts, range(_LEFTS_PER_PASS, len(lefts), _LEFTS_PER_PASS))
+            pairs = np.hstack([_plausible_pairs(minhash, rows, tile_of, part) for part in passes])
+            yield _text_tiles(rows, tile_of, pairs, TEXT_TILE_SIDE)
 
     returns = "tile long, id long, digest long, component long, partners array<long>"
     return map_batches(gathered.select("members"), screen, returns)
 
 
-def _plausible_pairs(minhash: MinHash, rows: pa.RecordBatch, tile_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of each left and right member of a tile that still need their sets compared."""
+def _plausible_pairs(minhash: MinHash, rows: pa.RecordBatch, tile_of: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+    """The row numbers of each of `lefts` and each right member of its tile that still need their sets compared."""
     ids, components = rows["id"].to_numpy(), rows["component"].to_numpy()
     is_left, is_right = (rows[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right"))
-    lefts, rights = np.flatnonzero(is_left), np.flatnonzero(is_right)
+    rights = np.flatnonzero(is_right)
     first, beyond = (np.searchsorted(tile_of[rights], tile_of[lefts], side) for side in ("left", "right"))
     offsets = offsets_of(beyond - first)
     owner = owners_of(offsets)
@@ -189,10 +192,23 @@ def _plausible_pairs(minhash: MinHash, rows: pa.RecordBatch, tile_of: np.ndarray
     is_close = minhash.estimate(signatures[left], signatures[right]) >= minhash.least_estimate
     left, right = left[is_close], right[is_close]
     if rows["bucket"].null_count:
-        return left, right
+        return np.array([left, right])
     # A pair that shares several buckets is left to the first of them.
     is_here = bands[left, (bands[left] == bands[right]).argmax(axis=1)] == rows["bucket"].to_numpy()[left]
-    return left[is_here], right[is_here]
+    return np.array([left[is_here], right[is_here]])
+
+
+def _text_tiles(rows: pa.RecordBatch, tile_of: np.ndarray, pairs: np.ndarray, side: int) -> Arrays:
+    """Cut the members of each tile that are in a pair into blocks, and make a new tile of every two that have pairs."""
+    earlier = offsets_of(np.bincount(pairs.ravel(), minlength=len(rows)) > 0)
+    block = (earlier[:-1] - earlier[np.searchsorted(tile_of, tile_of)]) // side
+    cells = block[pairs].min(axis=0) << 16 | block[pairs].max(axis=0)
+    placed, member = np.unique(cells * len(rows) + pairs, return_inverse=True)
+    cell, row = np.divmod(placed, len(rows))
+    partner_ids = rows["id"].to_numpy()[pairs[1, np.argsort(member[0], kind="stable")]]
+    partners = lists_of(partner_ids, offsets_of(np.bincount(member[0], minlength=len(row))))
+    tile = rows["tile"].to_numpy()[row] ^ scramble(cell.view(np.uint64)).view(np.int64)
+    return tile, *rows.select(["id", "digest", "component"]).take(row).columns, partners
 
 
 class _Suspect(NamedTuple):

@@ -49,6 +49,7 @@ def hard_corpus() -> list[str | None]:
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, configure, width):
     if width == 2:
         monkeypatch.setattr(near_duplicates, "TILE_SIDE", 16)
+        monkeypatch.setattr(near_duplicates, "TEXT_TILE_SIDE", 5)
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
     texts = hard_corpus()
     docs = with_clashing_columns(documents(spark, texts), "component", "bucket", "kept")
