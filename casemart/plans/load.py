@@ -258,9 +258,11 @@ class _Load:
             lambda: update.key_members(self._conformed, self._scratch),
             lambda: RunningSums.of_rows(self._conformed, ORDER, FACT_KEY),
         )
+        # The facts take longest, so they are planned before the other steps compete for the session.
+        facts = numbering.add_to(with_foreign_keys(self._conformed, members))
         written, *_ = run_together(
             spark,
-            lambda: ControlTotals.of_facts(self._write_facts(members, numbering)),
+            lambda: ControlTotals.of_facts(self._write_facts(facts)),
             lambda: update.log_changes(members),
             *update.writes(members),
         )
@@ -274,9 +276,8 @@ class _Load:
         ledger = FactLedger(self._ledger.highest_id + result.source.rows, self._ledger.totals + result.source)
         return publish_facts(self._change, "append" if self._batch else "refresh", self._batch, result, ledger)
 
-    def _write_facts(self, members: DataFrame, numbering: RunningSums) -> DataFrame:
-        """One fact per conformed row. Ids come last, so that only rows of integers are shuffled to be numbered."""
-        numbered = numbering.add_to(with_foreign_keys(self._conformed, members))
+    def _write_facts(self, numbered: DataFrame) -> DataFrame:
+        """Store facts that were numbered from 1 after getting their keys, so that only integers were shuffled."""
         facts = numbered.withColumn(FACT_KEY, F.col(FACT_KEY) + self._ledger.highest_id)
         if self._keeps_identities:
             facts = self._scratch.materialize(facts.select(*STORED_FACT_COLUMNS, IDENTITY))

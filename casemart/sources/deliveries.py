@@ -6,7 +6,7 @@ with built-in functions.
 """
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ class Deliveries:
     def check_headers(self) -> DataFrame:
         """For each file, the required names that its header lacks, its other names, and whether it is accepted."""
         names = F.coalesce("names", F.array().cast("array<string>"))
-        required = F.lit(list(HEADER_NAMES.values()))
+        required = _name_array(*HEADER_NAMES.values())
         missing = F.array_except(required, names)
         return self._files.join(self._headers, "file_id", "left").select(
             "file_id",
@@ -147,7 +147,7 @@ class Deliveries:
 
     def _layouts(self, names: Mapping[str, str]) -> DataFrame:
         """The width of each header and, if it has all required columns, the index of each of `names` in it."""
-        wanted, required = (F.lit(list(columns.values())) for columns in (names, HEADER_NAMES))
+        wanted, required = (_name_array(*columns.values()) for columns in (names, HEADER_NAMES))
         indexes = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
         if_complete = F.when(F.size(F.array_except(required, "names")) == 0, indexes)
         return self._headers.select("file_id", F.size("names").alias("header_fields"), if_complete.alias("indexes"))
@@ -163,11 +163,16 @@ def refuse_damage(faulty_lines: DataFrame) -> None:
         )
 
 
+@cache
+def _name_array(*names: str) -> Column:
+    return F.lit(list(names))
+
+
 def _picked(lines: DataFrame, names: Mapping[str, str], *others: Column | str) -> DataFrame:
     """The `others`, and one column per entry of `names` from each line's `fields` and `indexes`."""
     values = F.expr(f"transform(indexes, i -> {unless_null_token('get(fields, i)')})")
-    picked = (F.expr(f"get(picked, {i}) AS {quoted(column)}") for i, column in enumerate(names))
-    return lines.withColumn("picked", values).select(*others, *picked)
+    picked = (f"get(picked, {i}) AS {quoted(column)}" for i, column in enumerate(names))
+    return lines.select(*others, values.alias("picked")).selectExpr("* EXCEPT (picked)", *picked)
 
 
 def _is_faulty() -> Column:

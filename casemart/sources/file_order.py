@@ -49,7 +49,7 @@ def number_in_file_order(tagged: DataFrame, scratch: Scratch, row_bytes: Column
         F.min("_seen").alias("first_seen"),
         F.sum(F.lit(row_bytes).cast("long")).alias("bytes"),
     )
-    shifts = splits.repartition(1).select(
+    shifts = splits.coalesce(1).select(
         *_SPLIT,
         shift(earlier.partitionBy("file_id")).alias("_in_file"),
         shift(earlier).alias("_overall"),
