@@ -101,7 +101,8 @@ def version_changes(locations: DataFrame, **more: str) -> DataFrame:
 def changes_made(redone: DataFrame, members: DataFrame) -> DataFrame:
     """The steps of which a load added one or both versions, with the number of its facts in each version."""
     loaded = members.where(F.col("dimension") == LOCATION.table).select("natural_key", "region", "n_rows", "is_new")
-    counted = redone.join(loaded.toDF(PLACE, REGION, "n_rows", "is_new").hint("merge"), [PLACE, REGION], "left")
+    versioned = redone.where((F.col("versao") > 1) | ~F.col("flg_atual"))
+    counted = versioned.join(loaded.toDF(PLACE, REGION, "n_rows", "is_new").hint("merge"), [PLACE, REGION], "left")
     steps = version_changes(counted.fillna(0, "n_rows"), facts="n_rows", added="is_new")
     return steps.where(F.col("old_added") | F.col("new_added")).drop("old_added", "new_added")
 

@@ -126,9 +126,10 @@ class Star:
         """Attributes of a dimension, ready to be joined to facts. It is kept, so that its size is checked once."""
         request = (dimension, *attributes, how)
         if request not in self._lookups:
-            rows = self.table(dimension.table).select(F.col(dimension.key).alias(dimension.foreign_key), *attributes)
+            whole = self.table(dimension.table)
+            rows = whole.select(F.col(dimension.key).alias(dimension.foreign_key), *attributes)
             selective = dimension is LOCATION and how == "inner" and self._has_few_locations
-            self._lookups[request] = Lookup(rows, [dimension.foreign_key], how, selective)
+            self._lookups[request] = Lookup(rows, [dimension.foreign_key], how, selective, whole=whole)
         return self._lookups[request]
 
     def join_calendar(self, facts: DataFrame, role: DateRole, names: Mapping[str, str], how: str = "left") -> DataFrame:

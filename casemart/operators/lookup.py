@@ -27,6 +27,7 @@ class Lookup:
     """A table to join on the columns `on`, which both sides name alike. It has one or a few rows per key.
 
     An inner lookup is `selective` if most rows have no match in it. One that is `known_large` is not measured.
+    If it only picks columns of a `whole` table, that is measured first, as its size serves for any choice of columns.
     """
 
     table: DataFrame
@@ -34,10 +35,12 @@ class Lookup:
     how: Literal["inner", "left"] = "inner"
     selective: bool = False
     known_large: bool = False
+    whole: DataFrame | None = None
 
     @cached_property
     def is_small(self) -> bool:
-        return not self.known_large and fits_broadcast(self.table)
+        tables = [self.table] if self.whole is None else [self.whole, self.table]
+        return not self.known_large and any(map(fits_broadcast, tables))
 
     @property
     def adds_text(self) -> bool:

@@ -111,20 +111,25 @@ def _tally(rows: DataFrame) -> DataFrame:
     panel, unnamed = F.col("panel"), len(BREAKDOWNS) + 1
     row_labels = (F.when(F.col(b.where), F.col(b.row)) if b.where else F.col(b.row) for b in BREAKDOWNS)
     col_labels = (F.col(b.column) if b.column else F.lit("") for b in BREAKDOWNS)
-    no_label = F.lit(None).cast("string")
     hits = (F.when(panel == n, F.col(b.rate_of).cast("int")) for n, b in enumerate(BREAKDOWNS, start=1) if b.rate_of)
+    # Spark's fastest hash table takes no null keys, so what is absent becomes null only after the count.
     cell = {
-        "row_label": F.elt(panel, *row_labels, no_label),
-        "col_label": F.elt(panel, *col_labels, no_label),
-        "bits": F.coalesce(F.when(panel == unnamed, F.col("marks")), *hits),
+        "row_label": F.elt(panel, *row_labels, F.lit("")),
+        "col_label": F.elt(panel, *col_labels, F.lit("")),
+        "bits": F.coalesce(F.when(panel == unnamed, F.col("marks")), *hits, F.lit(-1)),
+    }
+    named = {
+        "panel": F.try_element_at(F.lit([breakdown.panel for breakdown in BREAKDOWNS]), panel),
+        **{label: F.when(panel != unnamed, F.col(label)) for label in ("row_label", "col_label")},
+        "bits": F.nullif("bits", F.lit(-1)),
     }
     return (
         rows.withColumn("panel", F.explode(F.lit(list(range(1, unnamed + 1)))))
         .withColumns(cell)
-        .where(F.col("row_label").isNotNull() | (panel == unnamed))
+        .where(F.col("row_label").isNotNull())
         .groupBy(FILTER, *_LABELS, "bits")
         .agg(F.count("*").alias("n"))
-        .withColumn("panel", F.try_element_at(F.lit([breakdown.panel for breakdown in BREAKDOWNS]), panel))
+        .withColumns(named)
     )
 
 
