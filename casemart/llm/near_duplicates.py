@@ -159,7 +159,9 @@ def _remaining_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
 def _screen(tiles: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of pairs that the signatures cannot rule out, with their `partners`, in smaller tiles."""
     members = look_up(tiles, Lookup(originals.drop(*_SET_KEY), ["id"]), row_id="tile")
-    gathered = members.repartition("tile").groupBy("tile").agg(F.collect_list(F.struct("*")).alias("members"))
+    # With each side together, a few documents on the left fill one block, and every text on the right travels once.
+    by_side = F.sort_array(F.collect_list(F.struct("is_right", *members.drop("is_right").columns)))
+    gathered = members.repartition("tile").groupBy("tile").agg(by_side.alias("members"))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in sliced(batches, _MEMBERS_PER_BATCH):
