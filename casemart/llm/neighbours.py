@@ -4,10 +4,11 @@ Vectors are dealt to shards by a hash of their id, so a cluster of equal vectors
 Every block of queries meets every shard's tree, and the shards' best rows are merged.
 
 A vector takes no part, as a query or as a candidate, if it or its id is null, if it is empty or zero, or if a component
-is null or not finite. Vectors meet only others of their own length. Repeated rows count each time, and columns other
-than the id and the vector are ignored.
+is null or not finite. Vectors meet only others of their own length. A repeated row is a candidate each time, but
+rows with one id ask one query, by the greatest of their vectors. Columns other than the id and the vector are ignored.
 """
 
+from dataclasses import fields
 from functools import partial
 
 import numpy as np
@@ -23,7 +24,7 @@ RELAXATION = 1.25
 # A shard, or a block of queries, holds about this many components: 4 MB.
 SHARD_COMPONENTS = 1 << 19
 
-_TREE = "ids array<long>, vectors array<double>, vantages array<double>, shells array<double>"
+_TREE = "ids array<long>, vectors array<double>, vantages array<double>, shells array<double>, copy_ranks array<long>"
 
 
 def build_index(
@@ -53,8 +54,9 @@ def nearest_neighbours(
     """
     if k < 1 or relaxation < 1:
         raise ValueError("Both k and the relaxation must be at least 1.")
-    asked = _usable(queries, id_col, vector_col)
-    n_blocks = _parts(asked, block_components)
+    usable = _usable(queries, id_col, vector_col)
+    asked = usable.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("dimension", F.size("vector"))
+    n_blocks = _parts(usable, block_components)
     n_shards = _by_dimension(index.groupBy("dimension").agg(F.max("shard") + 1))
     tile = ["dimension", "shard", "block"]
     trees = index.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
@@ -103,9 +105,9 @@ def _search(k: int, relaxation: float, trees: pa.Table, queries: pa.Table) -> pa
     names = ["query_id", "id", "score"]
     if not trees.num_rows or not queries.num_rows:
         return pa.table([np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], names)
-    ids, vectors, vantages, shells = (trees[n][0].values.to_numpy() for n in ("ids", "vectors", "vantages", "shells"))
+    ids, vectors, vantages, shells, ranks = (trees[field.name][0].values.to_numpy() for field in fields(VantageTree))
     vectors = vectors.reshape(len(ids), -1)
-    tree = VantageTree(ids, vectors, vantages.reshape(-1, vectors.shape[1] + 1), shells.reshape(-1, 2, 2))
+    tree = VantageTree(ids, vectors, vantages.reshape(-1, vectors.shape[1] + 1), shells.reshape(-1, 2, 2), ranks)
     query_ids, asked = _ids_and_vectors(queries)
     search = Search(tree, query_ids, asked, k, relaxation)
     query, place = np.nonzero(search.scores > -np.inf)

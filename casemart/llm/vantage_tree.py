@@ -20,13 +20,14 @@ class VantageTree:
     """A complete binary tree; node `n` has the children `2n + 1` and `2n + 2`, which halve its stretch of the rows.
 
     The first child has the rows nearer to the node's vantage point. `shells[n, child]` holds the least and the greatest
-    distance from that point to a row of the child.
+    distance from that point to a row of the child. `copy_ranks` counts the smaller ids that have a row's very vector.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     vantages: np.ndarray
     shells: np.ndarray
+    copy_ranks: np.ndarray
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray) -> "VantageTree":
@@ -43,7 +44,7 @@ class VantageTree:
             half = (end - start) // 2
             shells[node] = np.sort(distances)[[[0, half - 1], [half, -1]]]
             stretches += [(start, start + half), (start + half, end)]
-        return cls(ids[order], vectors[order], vantages, shells)
+        return cls(ids[order], vectors[order], vantages, shells, _copy_ranks(ids, vectors)[order])
 
 
 class Search:
@@ -89,8 +90,11 @@ class Search:
         """Offer a leaf's rows to some queries.
 
         A matrix product may round equal vectors differently, so it only picks the pairs that are then scored singly.
+        Ties go to the smaller id, so among equal vectors only the first k ids can win, and one more for a query's own.
         """
-        ids, vectors, k = self._tree.ids[rows], self._tree.vectors[rows], self.scores.shape[1]
+        k = self.scores.shape[1]
+        can_win = self._tree.copy_ranks[rows] <= k
+        ids, vectors = self._tree.ids[rows][can_win], self._tree.vectors[rows][can_win]
         self.n_compared += len(active) * len(ids)
         floor = self.scores[active, -1] - _PRODUCT_SLACK * self._scale[active]
         is_offered = (self._queries[active] @ vectors.T >= floor[:, None]) & (self._query_ids[active, None] != ids)
@@ -105,6 +109,13 @@ class Search:
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
 
 
+def _copy_ranks(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    kinds, id_ranks = (np.unique(values, return_inverse=True)[1] for values in (as_bytes, ids))
+    distinct, places = np.unique(kinds * len(ids) + id_ranks, return_inverse=True)
+    return places - np.searchsorted(distinct, kinds * len(ids))
+
+
 def _lifted(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1)
     return np.column_stack([vectors / lengths.max(), np.sqrt(1 - (lengths / lengths.max()) ** 2)])

@@ -54,6 +54,19 @@ def test_the_tree_prunes_and_a_larger_relaxation_prunes_more():
     assert np.mean([len({*a} & {*b}) for a, b in zip(exact.ids, relaxed.ids, strict=True)]) >= 9
 
 
+def test_a_repeated_query_lists_each_neighbour_once(spark):
+    vectors = {i: [float(i), 1.0] for i in range(1, 7)}
+    table = table_of(spark, [*vectors.items(), (1, vectors[1]), (1, [-1.0, 0.0])])
+    assert tuples(nearest_neighbours(build_index(table), table.where("vec_id = 1"), 4)) == brute_force(vectors, [1], 4)
+
+
+def test_a_large_group_of_equal_vectors_costs_no_more_than_a_small_one():
+    ids, asked = np.array([0, 0, *range(3000)]), np.array([0, 2, 2999])
+    search = Search(VantageTree.build(ids, np.ones((len(ids), 3))), asked, np.ones((3, 3)), 4, relaxation=1)
+    assert search.ids.tolist() == [[1, 2, 3, 4], [0, 0, 0, 1], [0, 0, 0, 1]]
+    assert search.n_compared == 3 * 7
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     some, none = table_of(spark, [(1, [1.0]), (2, [2.0])]), table_of(spark, [])
     assert nearest_neighbours(build_index(none), some, 3).collect() == []
