@@ -24,7 +24,7 @@ def is_text_extract(spark: SparkSession, path: str) -> bool:
     sample = source.first_data_file()
     if sample is None:
         raise MissingInputError(f"No extract found at {source}.")
-    if sample.read_bytes(len(BYTE_ORDER_MARK)) == BYTE_ORDER_MARK:
+    if sample.starts_with(BYTE_ORDER_MARK):
         raise DamagedExtractError(f"{sample} starts with a UTF-8 byte order mark, but an extract must be Latin-1.")
     return not sample.is_parquet_file()
 

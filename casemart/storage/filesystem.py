@@ -61,6 +61,15 @@ class StoragePath:
         finally:
             stream.close()
 
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether the content starts with `prefix`, once unpacked as Spark would by the file's extension."""
+        codecs = self._spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+        stream = codecs.createInputStream(self._spark._jsc.hadoopConfiguration(), self._path)
+        try:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
     def is_parquet_file(self) -> bool:
         return self.read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
 

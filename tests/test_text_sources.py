@@ -133,6 +133,16 @@ def test_a_file_with_a_byte_order_mark_is_refused(spark, tmp_path):
         read_extract(spark, str(tmp_path / "a"))
 
 
+def test_a_compressed_extract_with_a_byte_order_mark_is_refused(spark, tmp_path):
+    content = "\n".join(text_lines(WORKED_ROWS))
+    (tmp_path / "marked.gz").write_bytes(gzip.compress(content.encode("utf-8-sig")))
+    (tmp_path / "plain.gz").write_bytes(gzip.compress(content.encode("latin-1")))
+
+    assert read_extract(spark, str(tmp_path / "plain.gz")).count() == len(WORKED_ROWS)
+    with pytest.raises(DamagedExtractError, match="byte order mark"):
+        read_extract(spark, str(tmp_path / "marked.gz"))
+
+
 def test_absent_input_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No extract found at .*nothing"):
         read_extract(spark, str(tmp_path / "nothing"))
