@@ -14,6 +14,7 @@ from casemart.model import (
     DIMENSIONS,
     FACT_KEY,
     FACT_TABLE,
+    FREQUENT_KEYS_TABLE,
     LOCATION,
     MISSING,
     NOTIFIED,
@@ -129,7 +130,8 @@ class Star:
             whole = self.table(dimension.table)
             rows = whole.select(F.col(dimension.key).alias(dimension.foreign_key), *attributes)
             selective = dimension is LOCATION and how == "inner" and self._has_few_locations
-            self._lookups[request] = Lookup(rows, [dimension.foreign_key], how, selective, whole=whole)
+            on, frequent = [dimension.foreign_key], self._frequent_keys(dimension)
+            self._lookups[request] = Lookup(rows, on, how, selective, whole=whole, frequent=frequent)
         return self._lookups[request]
 
     def join_calendar(self, facts: DataFrame, role: DateRole, names: Mapping[str, str], how: str = "left") -> DataFrame:
@@ -141,6 +143,13 @@ class Star:
         days = self.days.select(F.col(CALENDAR_KEY).alias(role.foreign_key), *renamed)
         return facts.join(F.broadcast(days), role.foreign_key, how)
 
+    def _frequent_keys(self, dimension: Dimension) -> DataFrame | None:
+        stored = self._open_table(FREQUENT_KEYS_TABLE)
+        if stored is None:
+            return None
+        keys = stored.where(F.col("dimension") == dimension.table)
+        return keys.select(F.col("member_key").alias(dimension.foreign_key), F.col("facts").alias("count"), "share")
+
     def _lookups_for(self, attributes: Sequence[str], keep_unmatched: bool) -> list[Lookup]:
         return [
             self.lookup(dimension, names, "left" if keep_unmatched and dimension is not LOCATION else "inner")

@@ -181,6 +181,7 @@ HEADLINE_MEASURES = (CONFIRMED_CASES, DEATHS, RECOVERIES)
 CALENDAR_TABLE = "dim_tempo"
 CALENDAR_KEY = "sk_tempo"
 FACT_TABLE = "fato_notificacoes"
+FREQUENT_KEYS_TABLE = "frequent_keys"
 FACT_KEY = "id_notificacao"
 FACT_COUNT = "qtd_notificacao"
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.concurrency import run_together
+from casemart.operators.reshape import union_all
 from casemart.operators.sizing import dwarfs, estimated_bytes, fits_broadcast, has_fixed_width, shuffle_partitions
 
 # Hot keys are cut finer than a partition, so that their slices even out over the partitions. A key is hot if it
@@ -28,6 +29,7 @@ class Lookup:
 
     An inner lookup is `selective` if most rows have no match in it. One that is `known_large` is not measured.
     If it only picks columns of a `whole` table, that is measured first, as its size serves for any choice of columns.
+    Where the `frequent` keys are known, with their `count` and `share` of the rows, the rows are not probed for them.
     """
 
     table: DataFrame
@@ -36,6 +38,7 @@ class Lookup:
     selective: bool = False
     known_large: bool = False
     whole: DataFrame | None = None
+    frequent: DataFrame | None = None
 
     @cached_property
     def is_small(self) -> bool:
@@ -114,14 +117,26 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]
     slices = [{} for _ in lookups]
     if rows.isStreaming:
         return slices
+    are_known = all(lookup.frequent is not None for lookup in lookups)
+    shares = (_known_shares if are_known else _probed_shares)(rows, lookups).toDF("lookup", "key", "count", "share")
+    needed = F.least(F.ceil(F.col("share") * shuffle_partitions(rows) * _SLICES_PER_PARTITION), "count")
+    for position, key_hash, n in shares.select("lookup", "key", needed.alias("n")).where(F.col("n") > 1).collect():
+        slices[position][key_hash] = n
+    return slices
+
+
+def _known_shares(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """For each frequent key: the position of its lookup, its hash, and its count and share of the rows."""
+    hashed = (lookup.frequent.select(_key_hash(rows, lookup.on).alias("key"), "count", "share") for lookup in lookups)
+    return union_all([keys.select(F.lit(position).alias("lookup"), "*") for position, keys in enumerate(hashed)])
+
+
+def _probed_shares(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Like `_known_shares`, for the keys that occur more than once in a sample of the rows."""
     probe = rows.sample(min(max(_PROBE_BYTES / max(estimated_bytes(rows), 1), _MIN_PROBE_FRACTION), 1.0), seed=0)
     counts = probe.select(F.posexplode(F.array(*(_key_hash(rows, lookup.on) for lookup in lookups))))
     counts = counts.groupBy("pos", "col").count().where(F.col("count") > 1)
-    share = F.try_divide("count", probe.agg(F.count("*")).scalar())
-    needed = F.least(F.ceil(share * shuffle_partitions(rows) * _SLICES_PER_PARTITION), "count")
-    for position, key_hash, n in counts.select("pos", "col", needed.alias("n")).where(F.col("n") > 1).collect():
-        slices[position][key_hash] = n
-    return slices
+    return counts.withColumn("share", F.try_divide("count", probe.agg(F.count("*")).scalar()))
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id: str) -> DataFrame:

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.dimensions.members import facts_per_key
 from casemart.errors import MissingInputError
 from casemart.model import FACT_KEY, FACT_TABLE, ORDER
 from casemart.operators.concurrency import run_together
 from casemart.operators.lookup import Lookup, look_up, relevant_to
 from casemart.operators.numbering import dense_ids
+from casemart.plans.frequent_keys import count_keys
 from casemart.plans.load import (
     IDENTITIES_TABLE,
     IDENTITY,
@@ -72,8 +74,11 @@ def merge_corrections(
             partial(update.log_changes, members),
             *update.writes(members),
         )
+        # An update keeps the place of its fact, and only the location dimension grows large.
+        n_inserted = result.source.rows - ledger.totals.rows
+        count_keys(change, facts_per_key(inserted), ledger.totals.rows, n_inserted)
     note_restatement(change)
-    new_ledger = FactLedger(ledger.highest_id + result.source.rows - ledger.totals.rows, result.source)
+    new_ledger = FactLedger(ledger.highest_id + n_inserted, result.source)
     return publish_facts(change, "merge corrections", batch, result, new_ledger)
 
 

@@ -24,6 +24,7 @@ from casemart.functions.cases import measure_sums
 from casemart.model import DATE_ROLES, DIMENSIONS, FACT_KEY, FACT_TABLE, MEASURES, MISSING, ORDER, SCHEMAS
 from casemart.operators.concurrency import run_together
 from casemart.operators.numbering import RunningSums
+from casemart.plans.frequent_keys import count_keys
 from casemart.plans.upkeep import DimensionUpdate
 from casemart.plans.warehouse import Warehouse
 from casemart.quality.totals import ControlTotals, Reconciliation
@@ -258,10 +259,12 @@ class _Load:
             lambda: update.key_members(self._conformed, self._scratch),
             lambda: RunningSums.of_rows(self._conformed, ORDER, FACT_KEY),
         )
+        per_key = members.withColumnRenamed("n_rows", "facts")
         written, *_ = run_together(
             spark,
             lambda: ControlTotals.of_facts(self._write_facts(members, numbering)),
             lambda: update.log_changes(members),
+            lambda: count_keys(self._change, per_key, self._ledger.totals.rows, self._source.rows),
             *update.writes(members),
         )
         return Reconciliation(self._source, written, self._unreadable)

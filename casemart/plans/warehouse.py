@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from casemart.dimensions.star import Star
 from casemart.errors import MissingInputError, NotAQueryError
 from casemart.functions.keys import clusters_of
-from casemart.model import FACT_TABLE, SCHEMAS
+from casemart.model import FACT_TABLE, FREQUENT_KEYS_TABLE, SCHEMAS
 from casemart.storage.freshness import note_rebuilt, note_restatement
 from casemart.storage.store import Change, TableStore, Version
 
@@ -20,8 +20,9 @@ class Warehouse(TableStore):
     def star(self, version: Version | None = None) -> Star:
         """The tables of one version, by default the latest. Later loads do not affect it."""
         version = version or self._existing()
+        usable = {table for table in version.folders if table != FREQUENT_KEYS_TABLE or table in version.state}
         return Star(
-            lambda table: self.read(table, version) if table in version else None,
+            lambda table: self.read(table, version) if table in usable else None,
             lambda municipalities: self.read(FACT_TABLE, version, clusters_of(municipalities)),
         )
 
@@ -42,6 +43,7 @@ class Warehouse(TableStore):
             change.adopt(table, path, SCHEMAS[table])
         if FACT_TABLE in paths:
             change.state.pop(FACT_TABLE, None)
+            change.state.pop(FREQUENT_KEYS_TABLE, None)
         note_restatement(change)
         change.commit("adopt")
 
