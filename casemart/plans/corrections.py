@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from casemart.dimensions.members import facts_per_key
 from casemart.errors import MissingInputError
-from casemart.model import FACT_KEY, FACT_TABLE, ORDER
+from casemart.functions.cases import measure_sums
+from casemart.model import FACT_KEY, FACT_TABLE, MEASURES, ORDER, SCHEMAS
 from casemart.operators.concurrency import run_together
 from casemart.operators.lookup import Lookup, look_up, relevant_to
 from casemart.operators.numbering import dense_ids
@@ -28,7 +29,7 @@ from casemart.staging.conform import case_identity, conform
 from casemart.staging.rules import LoadRules
 from casemart.storage.freshness import note_restatement
 from casemart.storage.scratch import Scratch
-from casemart.storage.store import Batch, Change
+from casemart.storage.store import Batch, Change, folder_name
 
 CORRECTIONS_TABLE = "fact_corrections"
 
@@ -104,14 +105,34 @@ def _with_ids(matched: DataFrame, highest_id: int) -> DataFrame:
 
 
 def _write_facts(change: Change, changed: DataFrame, ledger: FactLedger) -> Reconciliation:
-    """Store the changed facts, and compare the whole table with what it should hold. Only updates rewrite it."""
+    """Store the changed facts, and compare the table with what it should hold.
+
+    Only the folders that hold an updated fact are written anew, so correcting recent batches spares the history.
+    """
     rows, expected = changed.select(*STORED_FACT_COLUMNS), ledger.totals + ControlTotals.of_facts(changed)
     updates = changed.where(F.col("action") == "updated").select(FACT_KEY, F.lit(True).alias("is_replaced"))
     if updates.isEmpty():
         return Reconciliation(expected, ledger.totals + ControlTotals.of_facts(change.append(FACT_TABLE, rows)))
-    stored = change.store.read_with_clusters(FACT_TABLE, change.base)
-    marked = look_up(stored, Lookup(updates, [FACT_KEY], "left"), row_id=FACT_KEY)
-    kept = marked.where(F.col("is_replaced").isNull()).drop("is_replaced")
-    written = change.replace(FACT_TABLE, rows.unionByName(kept, allowMissingColumns=True))
-    replaced = ControlTotals.of_facts(marked.where("is_replaced"))
-    return Reconciliation(expected - replaced, ControlTotals.of_facts(written))
+    replaced = _totals_by_folder(change.stored(FACT_TABLE), updates)
+    folders = change.base.folders_named(FACT_TABLE, replaced)
+    touched = change.store.read_folders(folders, SCHEMAS[FACT_TABLE])
+    marked = look_up(touched, Lookup(updates, [FACT_KEY], "left"), row_id=FACT_KEY)
+    rows = rows.unionByName(marked.where(F.isnull("is_replaced")).drop("is_replaced"), allowMissingColumns=True)
+    written, removed = run_together(
+        change.store.spark,
+        lambda: ControlTotals.of_facts(change.replace_folders(FACT_TABLE, folders, rows)),
+        lambda: ControlTotals.of_facts(touched),
+    )
+    return Reconciliation(expected - sum(replaced.values(), ControlTotals()), ledger.totals - removed + written)
+
+
+def _totals_by_folder(facts: DataFrame, ids: DataFrame) -> dict[str, ControlTotals]:
+    """The totals of the stored facts that `ids` lists, by the name of their folder.
+
+    Ids rise from batch to batch, so the statistics of the files let the scan skip all batches before the lowest.
+    """
+    (lowest,) = ids.agg(F.min(FACT_KEY)).first()
+    recent = facts.where(F.col(FACT_KEY) >= lowest).withColumn("file", F.input_file_name())
+    found = look_up(recent, Lookup(ids, [FACT_KEY], selective=True), row_id=FACT_KEY)
+    totals = found.groupBy(folder_name("file")).agg(F.count("*"), *measure_sums(*MEASURES))
+    return {name: ControlTotals(*figures) for name, *figures in totals.collect()}

@@ -14,13 +14,13 @@ lets a reader who wants only some clusters skip the files of the others.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -66,6 +66,21 @@ class Version:
     def includes(self, batch: Batch) -> bool:
         return batch.is_among(self.batches)
 
+    def folders_named(self, table: str, names: Collection[str]) -> list[str]:
+        """The folders of a table for which `folder_name` gave `names`. Any unknown name stands for all adopted ones."""
+        own = {folder.rpartition("/")[2]: folder for folder in self.folders[table] if not _is_adopted(folder)}
+        adopted = filter(_is_adopted, self.folders[table]) if set(names) - own.keys() else ()
+        return [*adopted, *(folder for name, folder in own.items() if name in names)]
+
+
+def folder_name(file: str) -> Column:
+    """The name of the written folder in a column of file paths."""
+    return F.regexp_extract(file, f".*/({_WRITE_PREFIX}[^/]*)/", 1)
+
+
+def _is_adopted(folder: str) -> bool:
+    return ":" in folder
+
 
 class TableStore:
     """The tables under `root`. Any number of jobs may read them, and jobs may write different ones at once."""
@@ -159,7 +174,7 @@ class TableStore:
 
     def _full_path(self, folder: str) -> str:
         """Folders are relative to the root, so that a store can be moved; adopted ones are full URIs."""
-        return folder if ":" in folder else f"{self.root}/{folder}"
+        return folder if _is_adopted(folder) else f"{self.root}/{folder}"
 
     def _commit_file(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.root}/commits/{name}.json")
@@ -193,6 +208,11 @@ class Change:
         """Make `rows` the whole table, and return them as written."""
         return self._add(table, self.store.write_folder(table, rows, partition_by), rows.schema, kept=[])
 
+    def replace_folders(self, table: str, folders: Collection[str], rows: DataFrame) -> DataFrame:
+        """Put `rows` in place of some of a table's folders, and return those rows as written."""
+        kept = [folder for folder in self._folders[table] if folder not in folders]
+        return self._add(table, self.store.write_folder(table, rows), rows.schema, kept)
+
     def adopt(self, table: str, path: str, schema: StructType) -> None:
         """Make existing Parquet files the whole table. They are not copied, and will never be changed."""
         files = StoragePath(self.store.spark, path)

@@ -65,3 +65,19 @@ def test_cases_that_were_appended_or_inserted_can_be_corrected_in_turn(spark, wa
     updates = [("second", number, "updated") for number in (1, 2, 3)]
     assert tuples(warehouse.read(CORRECTIONS_TABLE)) == [("first", 2, "inserted"), *updates]
     assert audit(warehouse).ok
+
+
+def test_only_the_batches_with_an_updated_fact_are_rewritten(spark, warehouse):
+    def cases(names: str, outcome: str | None = None):
+        known = {"data_notificacao": "2021-03-04", AGE_TEXT: "30 anos, 2 dias", "sexo": "F"}
+        return extract_of(spark, [known | {"municipio": "SERRA", "bairro": n, "evolucao": outcome} for n in names])
+
+    append(warehouse, cases("AB"), Batch("first"), rules=LoadRules(keep_identities=True))
+    append(warehouse, cases("CD"), Batch("second"))
+    first, second = warehouse.latest().folders[FACT_TABLE]
+
+    result = merge_corrections(warehouse, cases("DE", "Cura"), Batch("outcomes"))
+
+    assert {first, second}.intersection(warehouse.latest().folders[FACT_TABLE]) == {first}
+    assert tuples(warehouse.read(FACT_TABLE), FACT_KEY, "qtd_curados") == [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1)]
+    assert audit(warehouse).facts == result.facts == result.source

@@ -7,7 +7,7 @@ import pytest
 
 from casemart.errors import ConcurrentCommitError, ConfigurationError, MissingInputError
 from casemart.storage.scratch import Scratch, shared_folder
-from casemart.storage.store import CLUSTER, Batch, TableStore
+from casemart.storage.store import CLUSTER, Batch, TableStore, Version
 from tests.support import tuples
 
 
@@ -128,3 +128,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/x"}, sparkContext=context)) == "hdfs:/x"
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_name_that_no_written_folder_has_stands_for_the_adopted_ones():
+    version = Version(folders={"t": ["file:/old/write-*", "t/write-1", "t/write-2-clustered"]})
+    assert version.folders_named("t", ["write-2-clustered"]) == ["t/write-2-clustered"]
+    assert version.folders_named("t", ["write-9", "write-1"]) == ["file:/old/write-*", "t/write-1"]
+    assert version.folders_named("t", [""]) == ["file:/old/write-*"]
