@@ -24,7 +24,10 @@ RELAXATION = 1.25
 # A shard, or a block of queries, holds about this many components: 4 MB.
 SHARD_COMPONENTS = 1 << 19
 
-_TREE = "ids array<long>, vectors array<double>, vantages array<double>, shells array<double>, copy_ranks array<long>"
+_TREE = (
+    "ids array<long>, vectors array<double>, vantages array<double>, shells array<double>, lengths array<double>, "
+    "copy_ranks array<long>"
+)
 
 
 def build_index(
@@ -105,9 +108,10 @@ def _search(k: int, relaxation: float, trees: pa.Table, queries: pa.Table) -> pa
     names = ["query_id", "id", "score"]
     if not trees.num_rows or not queries.num_rows:
         return pa.table([np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], names)
-    ids, vectors, vantages, shells, ranks = (trees[field.name][0].values.to_numpy() for field in fields(VantageTree))
+    ids, vectors, vantages, *ranges, ranks = (trees[field.name][0].values.to_numpy() for field in fields(VantageTree))
     vectors = vectors.reshape(len(ids), -1)
-    tree = VantageTree(ids, vectors, vantages.reshape(-1, vectors.shape[1] + 1), shells.reshape(-1, 2, 2), ranks)
+    shells, lengths = (values.reshape(-1, 2, 2) for values in ranges)
+    tree = VantageTree(ids, vectors, vantages.reshape(-1, vectors.shape[1]), shells, lengths, ranks)
     query_ids, asked = _ids_and_vectors(queries)
     search = Search(tree, query_ids, asked, k, relaxation)
     query, place = np.nonzero(search.scores > -np.inf)

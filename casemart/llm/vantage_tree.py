@@ -1,8 +1,8 @@
 """A vantage-point tree for the largest inner products among the vectors of one shard (after Yianilos, 1993).
 
-An inner product is no distance, so the vectors are lifted onto a unit sphere: each is divided by the greatest length
-and gains one component that makes up the rest. A query of length 1 gains a zero there. Its distance to a lifted
-vector then falls as their inner product grows, and the triangle inequality applies.
+An inner product is no distance, so the tree divides the vectors' directions, to which the triangle inequality applies.
+That bounds the cosine between a query and the rows of a subtree, and the lengths of those rows make it a bound on the
+product. A long vector therefore loosens the bounds of the subtrees that hold it, and touches no other.
 """
 
 from dataclasses import dataclass
@@ -20,45 +20,47 @@ class VantageTree:
     """A complete binary tree; node `n` has the children `2n + 1` and `2n + 2`, which halve its stretch of the rows.
 
     The first child has the rows nearer to the node's vantage point. `shells[n, child]` holds the least and the greatest
-    distance from that point to a row of the child. `copy_ranks` counts the smaller ids that have a row's very vector.
+    distance from that point to the direction of a row of the child, and `lengths[n, child]` the least and the greatest
+    length of such a row. `copy_ranks` counts the smaller ids that have a row's very vector.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     vantages: np.ndarray
     shells: np.ndarray
+    lengths: np.ndarray
     copy_ranks: np.ndarray
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray) -> "VantageTree":
         """Each node's vantage point is its row farthest from the parent's, which spreads the distances widely."""
-        lifted = _lifted(vectors)
+        row_lengths, directions = _lengths_and_directions(vectors)
         n_inner = (1 << ((len(ids) - 1) // LEAF_SIZE).bit_length()) - 1
         order, stretches = np.argsort(ids, kind="stable"), [(0, len(ids))]
-        vantages, shells = np.zeros((n_inner, lifted.shape[1])), np.zeros((n_inner, 2, 2))
+        vantages, (shells, lengths) = np.zeros((n_inner, vectors.shape[1])), np.zeros((2, n_inner, 2, 2))
         for node in range(n_inner):
             start, end = stretches[node]
-            vantages[node] = lifted[order[end - 1]]
-            distances = _distance(lifted[order[start:end]] @ vantages[node])
+            vantages[node] = directions[order[end - 1]]
+            distances = _distance(directions[order[start:end]] @ vantages[node])
             order[start:end] = order[start:end][np.argsort(distances, kind="stable")]
             half = (end - start) // 2
             shells[node] = np.sort(distances)[[[0, half - 1], [half, -1]]]
+            lengths[node] = [(child.min(), child.max()) for child in np.split(row_lengths[order[start:end]], [half])]
             stretches += [(start, start + half), (start + half, end)]
-        return cls(ids[order], vectors[order], vantages, shells, _copy_ranks(ids, vectors)[order])
+        return cls(ids[order], vectors[order], vantages, shells, lengths, _copy_ranks(ids, vectors)[order])
 
 
 class Search:
     """The `k` best rows of a tree for each of many queries, which descend it together.
 
-    A subtree is skipped if the least distance that the triangle inequality allows it, times `relaxation`, exceeds
-    that of the query's k-th best row so far. A row with the query's own id is no candidate.
+    A subtree is skipped if the bound on its products is below the query's k-th best so far. A `relaxation` above 1
+    lowers that bound. A row with the query's own id is no candidate.
     """
 
     def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
         self._tree, self._query_ids, self._queries, self._relaxation = tree, query_ids, queries, relaxation
-        lengths = np.linalg.norm(queries, axis=1)
-        self._directions = queries / lengths[:, None]
-        self._scale = lengths * np.linalg.norm(tree.vectors, axis=1).max()
+        self._lengths, self._directions = _lengths_and_directions(queries)
+        self._slack = _PRODUCT_SLACK * self._lengths * np.linalg.norm(tree.vectors, axis=1).max()
         self._home = np.full(len(queries), -1)
         self.scores, self.ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
         self.n_compared = 0
@@ -74,18 +76,30 @@ class Search:
             if greedy:
                 self._home[active] = node
             return
-        distances = _distance(self._directions[active] @ self._tree.vantages[node, :-1])
+        distances = _distance(self._directions[active] @ self._tree.vantages[node])
         least, greatest = self._tree.shells[node].T[:, :, None]
         gaps = np.maximum(least - distances, distances - greatest)
         if greedy:
             enters = np.arange(2)[:, None] == gaps.argmin(axis=0)
         else:
-            radius = _distance(self.scores[active, -1] / self._scale[active])
-            enters = (gaps - _DISTANCE_SLACK) * self._relaxation <= radius
+            enters = self._bounds(node, gaps) * self._lengths[active] >= self.scores[active, -1] - self._slack[active]
         middle = (start + end) // 2
         self._descend(2 * node + 1, start, middle, active[enters[0]], greedy)
         self._descend(2 * node + 2, middle, end, active[enters[1]], greedy)
 
+    def _bounds(self, node: int, gaps: np.ndarray) -> np.ndarray:
+        """For each child, the bound on its products with queries of length 1 that lie `gaps` outside its shell.
+
+        The relaxation multiplies a gap, but may narrow the shell by no more than the same factor. Otherwise rows that
+        are all about equally far from a query would all be skipped, the best among them too. What the cosine loses
+        counts at the child's shortest length, so that no long row magnifies it.
+        """
+        gaps, widths = np.maximum(gaps - _DISTANCE_SLACK, 0), np.diff(self._tree.shells[node])
+        relaxed = np.minimum(gaps * self._relaxation, gaps + widths * (1 - 1 / self._relaxation))
+        cosines, lost = 1 - gaps**2 / 2, (relaxed**2 - gaps**2) / 2
+        shortest, longest = self._tree.lengths[node].T[:, :, None]
+        return np.maximum(cosines * shortest, cosines * longest) - lost * shortest
+
     def _scan(self, rows: slice, active: np.ndarray) -> None:
         """Offer a leaf's rows to some queries.
 
@@ -96,7 +110,7 @@ class Search:
         can_win = self._tree.copy_ranks[rows] <= k
         ids, vectors = self._tree.ids[rows][can_win], self._tree.vectors[rows][can_win]
         self.n_compared += len(active) * len(ids)
-        floor = self.scores[active, -1] - _PRODUCT_SLACK * self._scale[active]
+        floor = self.scores[active, -1] - self._slack[active]
         is_offered = (self._queries[active] @ vectors.T >= floor[:, None]) & (self._query_ids[active, None] != ids)
         query, row = np.nonzero(is_offered)
         changed = active[is_offered.any(axis=1)]
@@ -116,9 +130,11 @@ def _copy_ranks(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return places - np.searchsorted(distinct, kinds * len(ids))
 
 
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1)
-    return np.column_stack([vectors / lengths.max(), np.sqrt(1 - (lengths / lengths.max()) ** 2)])
+def _lengths_and_directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # The squares of a very short vector's components would round to zero, and leave it without a direction.
+    largest = np.abs(vectors).max(axis=1)
+    lengths = largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+    return lengths, vectors / lengths[:, None]
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from casemart.llm.neighbours import build_index, nearest_neighbours
+from casemart.llm.neighbours import RELAXATION, build_index, nearest_neighbours
 from casemart.llm.queries import embedding_neighbours
 from casemart.llm.vantage_tree import Search, VantageTree
 from tests.llm.corpus import sample_rows, with_clashing_columns
@@ -54,6 +54,34 @@ def test_the_tree_prunes_and_a_larger_relaxation_prunes_more():
     assert np.mean([len({*a} & {*b}) for a, b in zip(exact.ids, relaxed.ids, strict=True)]) >= 9
 
 
+@pytest.mark.parametrize("factors", [(10, 10, 10), (100, 100, 100), (10, 100, 0.01)])
+def test_a_few_long_vectors_do_not_hide_the_other_neighbours(spark, factors):
+    values = np.random.default_rng(3).normal(size=(2000, 16)).astype(np.float32)
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    values[:3] *= np.array(factors)[:, None]
+    vectors = dict(enumerate(values.tolist()))
+    table, expected = table_of(spark, vectors.items()), brute_force(vectors, range(0, 2000, 20), 20)
+    found = tuples(nearest_neighbours(build_index(table), table.where("vec_id % 20 = 0"), 20))
+    assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.99 * len(expected)
+
+
+def test_queries_far_from_all_rows_find_their_neighbours():
+    rng = np.random.default_rng(4)
+    vectors, queries = 1 + 0.1 * rng.normal(size=(2000, 16)), rng.normal(size=(50, 16))
+    search = Search(VantageTree.build(np.arange(2000), vectors), np.full(50, -1), queries, 10, RELAXATION)
+    expected = np.argsort(-queries @ vectors.T)[:, :10]
+    assert np.mean([len({*a} & {*b}) for a, b in zip(expected, search.ids, strict=True)]) >= 9.9
+
+
+def test_a_relaxation_of_one_is_exact_for_negative_products_and_very_short_rows():
+    rng = np.random.default_rng(5)
+    vectors, queries = rng.random((2000, 3)) * rng.lognormal(size=(2000, 1)), rng.normal(size=(100, 3))
+    vectors[-1] *= 1e-200
+    search = Search(VantageTree.build(np.arange(2000), vectors), np.full(100, -1), queries, 10, relaxation=1)
+    assert (search.scores[:, 0] < 0).any()
+    assert np.array_equal(search.ids, np.argsort(-queries @ vectors.T)[:, :10])
+
+
 def test_a_repeated_query_lists_each_neighbour_once(spark):
     vectors = {i: [float(i), 1.0] for i in range(1, 7)}
     table = table_of(spark, [*vectors.items(), (1, vectors[1]), (1, [-1.0, 0.0])])
