@@ -138,7 +138,7 @@ def _gradient(texts: DataFrame, classes: Broadcast, weights: np.ndarray) -> np.n
         sums = np.zeros(shape, np.float32)
         for batch in sliced(batches):
             tokens, offsets = tokens_of(batch["text"])
-            add_gradient(sums, classes.value, shared_weights.value, classes.value.nodes(tokens), offsets)
+            add_gradient(sums, classes.value, shared_weights.value, tokens, offsets)
         blocks = sums.reshape(n_blocks, -1)
         used = np.flatnonzero(blocks.any(axis=1))
         yield used, [blocks[block].tobytes() for block in used]
@@ -167,7 +167,7 @@ def _score_as_if_unseen(model: Broadcast, batches: Iterator[pa.RecordBatch]) ->
         tokens, offsets = tokens_of(batch["text"])
         nodes, starts = classes.nodes(tokens), offsets[:-1]
         is_unlisted = nodes == classes.unlisted
-        scores = log_probabilities(classes, weights, nodes, offsets) / math.log(10) + is_unlisted * within_unlisted
+        scores = log_probabilities(classes, weights, tokens, offsets) / math.log(10) + is_unlisted * within_unlisted
         unlisted = lists_of(tokens[is_unlisted], offsets_of(is_unlisted)[offsets])
         n_listed = np.diff(offsets - flat(unlisted)[1])
         sums = (np.add.reduceat(values, starts) for values in (unigram[nodes], scores))

@@ -90,21 +90,21 @@ class WordClasses:
         return np.where(found < 0, self.unlisted, found)
 
 
-def log_probabilities(classes: WordClasses, weights: np.ndarray, nodes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the probability of each node after the earlier ones of its text."""
-    result = np.zeros(len(nodes))
-    for token, _, chosen, probabilities in _choices(classes, weights, nodes, offsets):
+def log_probabilities(classes: WordClasses, weights: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The natural logarithm of the probability of each token's node after the earlier tokens of its text."""
+    result = np.zeros(len(tokens))
+    for token, _, chosen, probabilities in _choices(classes, weights, tokens, offsets):
         result[token] += np.log(probabilities.ravel()[chosen])
     return result
 
 
 def add_gradient(
-    sums: np.ndarray, classes: WordClasses, weights: np.ndarray, nodes: np.ndarray, offsets: np.ndarray
+    sums: np.ndarray, classes: WordClasses, weights: np.ndarray, tokens: np.ndarray, offsets: np.ndarray
 ) -> None:
     """Add the gradient of some texts' log-likelihood to `sums`, whose further column counts the uses of each row."""
     # Read as complex numbers, two columns are scattered in one pass, and scattering takes most of the time.
     column_pairs, uses = sums[:, :CLASS_SIZE].view(np.complex64).T, sums[:, CLASS_SIZE]
-    for _, rows, chosen, errors in _choices(classes, weights, nodes, offsets):
+    for _, rows, chosen, errors in _choices(classes, weights, tokens, offsets):
         errors.ravel()[chosen] -= 1
         for feature_rows in rows:
             np.add.at(uses, feature_rows, np.float32(1))
@@ -116,26 +116,29 @@ def _unlisted_mass(counts: np.ndarray, total: int, distinct: int) -> float:
     return total - int(counts.sum()) + SMOOTHING * (distinct - len(counts) + 1)
 
 
-def _features(nodes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hashes of the bigram, trigram and skip history of each token. Before a text there is a symbol of its own."""
-    history = [nodes.astype(np.uint64) + 1]
+def _features(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hashes of the bigram, trigram and skip history of each token. Before a text there are only ends of texts.
+
+    A history consists of tokens and not of their nodes, so that every word has its own, listed or not.
+    """
+    history = [tokens.astype(np.uint64)]
     for _ in range(2):
         history.append(np.roll(history[-1], 1))
-        history[-1][offsets[:-1]] = 0
+        history[-1][offsets[:-1]] = END_OF_TEXT
     _, last, before_last = history
-    return scramble(np.array([last << 2 | 1, (before_last << 30 | last) << 2 | 2, before_last << 2 | 3]))
+    return scramble(np.array([last << 2 | 1, (before_last * GOLDEN_GAMMA + last) << 2 | 2, before_last << 2 | 3]))
 
 
 def _choices(
-    classes: WordClasses, weights: np.ndarray, nodes: np.ndarray, offsets: np.ndarray
+    classes: WordClasses, weights: np.ndarray, tokens: np.ndarray, offsets: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The softmaxes between each token and the top class, in batches.
 
     A batch has the numbers of its tokens, the row of weights of each feature, the flat index of the member that was
     chosen, and the probabilities of all members.
     """
-    features, top, ones = _features(nodes, offsets), len(classes.parent) - 1, np.ones(CLASS_SIZE, np.float32)
-    shift = 65 - len(weights).bit_length()
+    features, top, ones = _features(tokens, offsets), len(classes.parent) - 1, np.ones(CLASS_SIZE, np.float32)
+    nodes, shift = classes.nodes(tokens), 65 - len(weights).bit_length()
     for start in range(0, len(nodes), _TOKENS_PER_PASS):
         node = nodes[start : start + _TOKENS_PER_PASS]
         token = np.arange(start, start + len(node))

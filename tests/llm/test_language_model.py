@@ -73,6 +73,18 @@ def test_word_order_is_learned_whatever_the_partitioning(spark):
     assert rows[0]["score"] > rows[0]["base_score"] / 2 and rows[1]["score"] < rows[1]["base_score"]
 
 
+@pytest.mark.parametrize("between", ["", "and"])
+def test_unlisted_words_are_told_apart_as_history(spark, between):
+    # Made up for the test: each of two rare words is always followed by the same common one.
+    seen = [f"east {between} left", f"west {between} right"]
+    swapped = [f"west {between} left", f"east {between} right"]
+    training = documents(spark, seen * 40 + ["left", "right", "and"] * 50)
+    model = train_language_model(training, settings=TrainingSettings(listed_tokens=4, steps=1))
+    assert model.classes.counts.min() > 40
+    rows = by_id(score_texts(documents(spark, seen + swapped), model))
+    assert rows[0]["score"] > rows[2]["score"] + 0.3 and rows[1]["score"] > rows[3]["score"] + 0.3
+
+
 def test_empty_tables_and_repeated_or_null_ids(spark):
     model = train_language_model(documents(spark, []), settings=TrainingSettings(steps=1))
     assert score_texts(documents(spark, []), model).collect() == []
