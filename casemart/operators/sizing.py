@@ -1,10 +1,11 @@
 """Decisions that depend on how large a table is."""
 
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, ShortType, StringType, StructField
 
 from casemart.storage.filesystem import StoragePath
 
@@ -14,7 +15,9 @@ _PLAINLY_HUGE_RATIO = 16
 _BYTES_WORTH_A_TASK = 256 * 1024
 _MIN_GAIN_FROM_SPREADING = 3
 _DWARFING_RATIO = 4
+_MAX_FILES_COMPARED = 1000
 _MAX_REMEMBERED_SIZES = 1000
+_GRADES_PER_DOUBLING = 8
 
 _remembered_sizes: dict[tuple, int] = {}
 
@@ -30,15 +33,22 @@ def has_fixed_width(field: StructField) -> bool:
 
 
 def _content_bytes(table: DataFrame, field: StructField) -> Column:
-    value = table[field.name] if isinstance(field.dataType, AtomicType) else table[field.name].cast("string")
-    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    value = table[field.name]
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, ShortType):
+        size = 2 * F.array_size(value)
+    else:
+        size = F.octet_length(value if isinstance(field.dataType, AtomicType) else value.cast("string"))
+    return F.coalesce(size, F.lit(0)).cast("long")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    contents = (_content_bytes(table, field) for field in table.schema if not has_fixed_width(field))
+    return sum(contents, F.lit(_FIELD_BYTES * (len(table.columns) + 1)))
 
 
 def measured_bytes(table: DataFrame) -> int:
     """The size of the rows in memory, from one pass over the columns of varying width."""
-    contents = (_content_bytes(table, field) for field in table.schema if not has_fixed_width(field))
-    row_bytes = sum(contents, F.lit(_FIELD_BYTES * (len(table.columns) + 1)))
-    return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return table.agg(F.sum(_row_bytes(table))).collect()[0][0] or 0
 
 
 def _is_plain_scan(table: DataFrame) -> bool:
@@ -70,6 +80,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (measured_bytes(table) if estimate > limit else _bytes_from_small_files(table, estimate)) <= limit
 
 
+def broadcast_part(table: DataFrame, rarity: Column) -> Column | None:
+    """A condition that picks the rows of lowest `rarity`, about as many as can be broadcast; None if none can.
+
+    `rarity` is positive and never null. It is graded by its logarithm, so that only some hundred sizes are collected.
+    """
+    limit, grade = _settings(table).autoBroadcastJoinThreshold(), F.floor(F.log2(rarity) * _GRADES_PER_DOUBLING)
+    if limit <= 0:
+        return None
+    sizes = dict(sorted(table.groupBy(grade).agg(F.sum(_row_bytes(table))).collect()))
+    fitting = [highest for highest, size in zip(sizes, accumulate(sizes.values()), strict=True) if size <= limit]
+    return grade <= fitting[-1] if fitting else None
+
+
 def _bytes_from_small_files(table: DataFrame, estimate: int) -> int:
     """Measure in one task, without a shuffle. Reports ask the same of the same files, so answers are remembered."""
     files = table.inputFiles()
@@ -110,7 +133,17 @@ def even_out(rows: DataFrame, row_id: str) -> DataFrame:
     """
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     is_small = cores * _BYTES_WORTH_A_TASK <= size < cores * _settings(rows).filesMaxPartitionBytes()
-    return rows.repartition(cores, row_id) if is_small and len(rows.inputFiles()) != 1 else rows
+    is_uneven = is_small and len(rows.inputFiles()) != 1 and not _has_even_files(rows, cores)
+    return rows.repartition(cores, row_id) if is_uneven else rows
+
+
+def _has_even_files(rows: DataFrame, cores: int) -> bool:
+    """Whether there is a file for every core, and none of more than twice the mean size."""
+    files = rows.inputFiles()
+    if not cores <= len(files) <= _MAX_FILES_COMPARED:
+        return False
+    sizes = [StoragePath(rows.sparkSession, unquote(file)).size() for file in files]
+    return max(sizes) * len(sizes) <= 2 * sum(sizes)
 
 
 def _scan_tasks(rows: DataFrame, size: int, enough: int) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.model import ORDER
 from casemart.operators.lookup import Lookup, look_up
 from casemart.operators.sizing import even_out
-from casemart.storage.scratch import Scratch
+from casemart.storage.scratch import COMPACT, Scratch
 
 _SPLIT = ("_path", "_split_start")
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
@@ -38,7 +38,8 @@ def number_in_file_order(tagged: DataFrame, scratch: Scratch, row_bytes: Column
     Given the `row_bytes` that a row takes in its file, the first row of an uncompressed file also tells how many
     `unread_bytes` of the file are in no row.
     """
-    staged = scratch.materialize(even_out(tagged.withColumn("_seen", F.monotonically_increasing_id()), "_seen"))
+    counted = tagged.withColumn("_seen", F.monotonically_increasing_id())
+    staged = scratch.materialize(even_out(counted, "_seen"), COMPACT)
     earlier = Window.orderBy("file_id", *_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
 
     def shift(window) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from casemart.errors import DamagedExtractError
 from casemart.model import ORDER
 from casemart.operators.lookup import Lookup, look_up
+from casemart.operators.marks import count_marks
 from casemart.sources.file_order import number_in_file_order
 from casemart.sources.text_format import BYTE_ORDER_MARK, ENCODING, QUOTE, SEPARATOR
-from casemart.storage.scratch import Scratch
+from casemart.storage.scratch import COMPACT, Scratch
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Quotes are followed through this many lines per task. No record can be so long as to fill a whole block.
@@ -88,36 +89,50 @@ def _ends_in_quotes() -> Column:
 def _join_quoted_breaks(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per record, under the number of its first line; `src_order` then counts records.
 
-    Whether a line starts inside quotes depends on all lines before it. So each block of lines is worked out for both
-    cases, and a pass over one row per block then decides which case holds. A file stays shared among tasks.
+    Only the lines of records that may have several are brought together; the others are just numbered anew.
     """
-    is_header = F.col("line_no") == 1
+    n_lines = lines.count()
+    counted = count_marks(lines, ORDER, _continuing_lines(lines, n_lines, scratch), n_lines, scratch)
+    placed = counted.withColumn(ORDER, F.col(ORDER) - F.col("n_marks"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", F.col("line_bytes").cast("string").alias("part"))))
+    joined = (
+        placed.where("is_near_mark")
+        .groupBy("file_id", ORDER)
+        .agg(F.min("line_no").alias("line_no"), F.array_join(parts["part"], "\n").cast("binary").alias("line_bytes"))
+    )
+    return placed.where(~F.col("is_near_mark")).select(*lines.columns).unionByName(scratch.materialize(joined, COMPACT))
+
+
+def _continuing_lines(lines: DataFrame, n_lines: int, scratch: Scratch) -> DataFrame:
+    """The `src_order` of each line that starts inside quotes.
+
+    That depends on all lines before it. So each block of lines is worked out for both cases, and a pass over one row
+    per block then decides which case holds. Only quotes and headers change the state, so of the other lines just the
+    ends of a block are followed. A file stays shared among tasks.
+    """
+    is_header, order = F.col("line_no") == 1, F.col(ORDER)
     stays_in_quotes = ~_has_quote() | F.concat(F.lit(QUOTE), line_text()).rlike(_ENDS_IN_QUOTES)
     leaves_open = F.array(_ends_in_quotes(), F.when(is_header, _ends_in_quotes()).otherwise(stays_in_quotes))
-    in_block, cases = Window.partitionBy("block").orderBy(ORDER), (0, 1)
-    blocked = lines.withColumns({"block": F.floor(F.col(ORDER) / BLOCK_LINES), "leaves_open": leaves_open})
-    begun = F.array(*(F.count_if(is_header | ~F.col("is_open")[case]).over(in_block) for case in cases))
-    followed = scratch.materialize(_follow_quotes(blocked, in_block).withColumn("begun", begun))
-
-    ends_open = F.array(*(F.col("leaves_open")[F.col("is_open")[case].cast("int")] for case in cases))
-    last_line = F.max_by(F.struct(ends_open.alias("leaves_open"), "begun", "file_id", "line_no"), ORDER)
-    blocks = followed.groupBy("block").agg(last_line.alias("last"), F.count("*").alias("n_lines"))
-    in_order, case = Window.orderBy("block"), F.col("is_open")[0].cast("int")
-    blocks = _follow_quotes(blocks.select("block", "n_lines", "last.*"), in_order).withColumn("case", case)
-    own = F.col("begun")[F.col("case")]
-    blocks = scratch.materialize(blocks.withColumn("earlier", F.sum(own).over(in_order) - own))
-    if endless := blocks.where((own == 0) & (F.col("n_lines") == BLOCK_LINES)).first():
+    telling = lines.where(_has_quote() | is_header | (order % BLOCK_LINES).isin(0, BLOCK_LINES - 1))
+    blocked = telling.withColumns({"block": F.floor(order / BLOCK_LINES), "leaves_open": leaves_open})
+    in_block = Window.partitionBy("block").orderBy(ORDER)
+    until = F.least(F.lead(ORDER).over(in_block), (F.col("block") + 1) * BLOCK_LINES, F.lit(n_lines + 1)) - 1
+    followed = scratch.materialize(_follow_quotes(blocked.drop("line_bytes"), in_block).withColumn("until", until))
+
+    ends_open = F.array(*(F.col("leaves_open")[F.col("is_open")[case].cast("int")] for case in (0, 1)))
+    blocks = followed.groupBy("block").agg(F.max_by(ends_open, ORDER).alias("leaves_open"))
+    cases = _follow_quotes(blocks, Window.orderBy("block")).select("block", F.col("is_open")[0].cast("int"))
+    decided = look_up(followed, Lookup(scratch.materialize(cases.toDF("block", "case")), ["block"]), row_id=ORDER)
+    first = F.when(F.col("is_open")[F.col("case")] & ~is_header, order).otherwise(order + 1)
+    last = F.when(ends_open[F.col("case")], F.col("until")).otherwise(order)
+
+    inside = decided.groupBy("block", "file_id").agg(F.sum(last - first + 1).alias("n"), F.min("line_no").alias("line"))
+    if endless := inside.where(F.col("n") == BLOCK_LINES).orderBy("block").first():
         raise DamagedExtractError(
-            f"A quote that opens before line {endless.line_no - BLOCK_LINES + 1} of {endless.file_id} "
+            f"A quote that opens before line {endless.line} of {endless.file_id} "
             f"is not closed within {BLOCK_LINES} lines."
         )
-
-    placed = look_up(followed, Lookup(blocks.select("block", "case", "earlier"), ["block"]), row_id=ORDER)
-    parts = F.sort_array(F.collect_list(F.struct("line_no", F.col("line_bytes").cast("string").alias("part"))))
-    records = placed.groupBy("file_id", (F.col("earlier") + own).alias(ORDER)).agg(
-        F.min("line_no").alias("line_no"), F.array_join(parts["part"], "\n").cast("binary").alias("line_bytes")
-    )
-    return scratch.materialize(records.select(*lines.columns))
+    return decided.select(F.explode(F.when(first <= last, F.sequence(first, last))).alias(ORDER))
 
 
 def _follow_quotes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -54,6 +54,10 @@ class StoragePath:
                 return found
         return None
 
+    def size(self) -> int:
+        """The bytes that this file takes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def read_bytes(self, limit: int | None = None) -> bytes:
         stream = self._fs.open(self._path)
         try:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.errors import ConfigurationError
 from casemart.storage.filesystem import TemporaryFolder
 
+# For tables that hold a whole input. Lines of text take about half the bytes that they do with the default codec.
+COMPACT = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -40,10 +43,10 @@ class Scratch:
         """A path that nothing has used yet."""
         return f"{self._root}/{uuid4().hex}"
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write `rows` and read them back: computed once, with no lineage, and of known size."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
