@@ -6,16 +6,19 @@ unversioned dimension), so the extract is read and aggregated once however many
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.keys import split_natural_key
+from casemart.functions.keys import key_rarity, split_natural_key
 from casemart.model import DIMENSIONS, MISSING, ORDER, PRIMARY_KEYS, REGION, STATE, Dimension
+from casemart.operators.concurrency import run_together
 from casemart.operators.literals import literal_table
-from casemart.operators.lookup import Lookup, look_up
-from casemart.operators.numbering import dense_ids
+from casemart.operators.lookup import Lookup, look_up, measure
+from casemart.operators.numbering import RunningSums, block_column, dense_ids, in_blocks
 from casemart.operators.reshape import union_all
+from casemart.operators.sizing import broadcast_part
 
 MEMBER = ("dimension", "natural_key", "region")
 KEY_USE = ("dimension", "member_key")
@@ -116,11 +119,12 @@ def growth(identified: DataFrame, stored: Mapping[Dimension, DataFrame | None])
 
 
 def key_map(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The keyed members of one dimension, under the dimension's own column names."""
+    """The keyed members of one dimension, under the dimension's own column names, with their `n_rows`."""
     return members.where(F.col("dimension") == dimension.table).select(
         F.col("member_key").alias(dimension.key),
         F.col("natural_key").alias(dimension.natural_key),
         *([F.col("region").alias(REGION)] if dimension.versioned else []),
+        "n_rows",
     )
 
 
@@ -140,14 +144,58 @@ def new_rows(members: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def attach_keys(identified: DataFrame, key_maps: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Replace what identifies each row's members with their foreign keys; -1 where a map lacks the member."""
-    lookups = [
-        Lookup(keys.withColumnRenamed(dimension.key, dimension.foreign_key), _identity(dimension), "left")
-        for dimension, keys in key_maps.items()
-    ]
-    keyed = look_up(identified, *lookups, row_id=ORDER).drop(*(column for lookup in lookups for column in lookup.on))
-    return keyed.fillna(MISSING, [dimension.foreign_key for dimension in key_maps])
+def attach_keys(
+    identified: DataFrame, key_maps: Mapping[Dimension, DataFrame], numbering: RunningSums | None = None
+) -> DataFrame:
+    """Replace what identifies each row's members with their foreign keys; -1 where a map lacks the member.
+
+    A map has one row per member. However large it is, the rows are shuffled at most once, without their natural keys.
+    A `numbering` by `src_order` is added in that same shuffle.
+    """
+    maps = {d: keys.withColumnRenamed(d.key, d.foreign_key) for d, keys in key_maps.items()}
+    lookups = {d: Lookup(keys.drop("n_rows"), _identity(d), "left") for d, keys in maps.items()}
+    measure(list(lookups.values()))
+    keyed = look_up(identified, *(lookup for lookup in lookups.values() if lookup.is_small), row_id=ORDER)
+    if large := {dimension: keys for dimension, keys in maps.items() if not lookups[dimension].is_small}:
+        keyed = _with_keys_of_large_maps(keyed, identified, large)
+    keyed = keyed.drop(*(column for lookup in lookups.values() for column in lookup.on))
+    keyed = keyed.fillna(MISSING, [dimension.foreign_key for dimension in key_maps])
+    return (numbering.add_to(keyed) if numbering else keyed).drop(block_column(ORDER))
+
+
+def _with_keys_of_large_maps(rows: DataFrame, identified: DataFrame, maps: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Add the keys of the commonest members by broadcast. The others are looked up apart, and sorted in by row.
+
+    `rows` are the `identified` ones with further columns. A hash tells apart rows that share a `src_order`.
+    """
+    foreign_keys = [dimension.foreign_key for dimension in maps]
+    members_hash = F.hash(*(column for dimension in maps for column in _identity(dimension)))
+    hashed = identified.withColumn("_members", members_hash)
+    parts = run_together(rows.sparkSession, *(partial(_common_and_rare_keys, hashed, *item) for item in maps.items()))
+    for dimension, (common, _) in zip(maps, parts, strict=True):
+        rows = rows.join(F.broadcast(common), _identity(dimension), "left")
+    lacks_a_key = F.array_contains(F.array(*map(F.isnull, foreign_keys)), True)
+    rows = rows.withColumns({"_members": F.when(lacks_a_key, members_hash), "_is_row": F.lit(True)})
+    for _, found in parts:
+        rows = rows.unionByName(found, allowMissingColumns=True)
+    same_row = Window.partitionBy(block_column(ORDER)).orderBy(ORDER, "_members").rangeBetween(0, 0)
+    completed = {key: F.coalesce(key, F.max(key).over(same_row)) for key in foreign_keys}
+    return in_blocks(rows, ORDER).withColumns(completed).where("_is_row").drop("_members", "_is_row")
+
+
+def _common_and_rare_keys(hashed: DataFrame, dimension: Dimension, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The part of a map that can be broadcast, and the key of each row whose member is in the rest."""
+    on, is_counted = _identity(dimension), "n_rows" in keys.columns
+    is_common = broadcast_part(keys, 1 / F.col("n_rows") if is_counted else key_rarity(dimension.foreign_key))
+    if is_common is None:
+        is_common = F.lit(False)
+    common, rare, frequent = keys.where(is_common).drop("n_rows"), keys.where(~is_common), None
+    if is_counted:
+        share = F.col("n_rows") / rare.agg(F.sum("n_rows")).scalar()
+        frequent = rare.select(*on, F.col("n_rows").alias("count"), share.alias("share"))
+    wanted = hashed.select(ORDER, "_members", *on).join(F.broadcast(common), on, "left_anti")
+    found = look_up(wanted, Lookup(rare.drop("n_rows"), on, known_large=True, frequent=frequent), row_id=ORDER)
+    return common, found.drop(*on)
 
 
 def facts_per_key(facts: DataFrame) -> DataFrame:

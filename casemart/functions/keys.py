@@ -33,6 +33,11 @@ def split_natural_key(key: str) -> Column:
     return F.split(text, "s")
 
 
+def key_rarity(surrogate_key: str) -> Column:
+    """A guess at how rare a member is. Keys are given as members are first seen, so common ones tend to be low."""
+    return F.greatest(F.col(surrogate_key), F.lit(0)) + 1.0
+
+
 def content_digest(columns: Sequence[str]) -> Column:
     """32 bytes that stand for the cleaned columns, so that wide rows need not be shuffled to be compared."""
     return F.unhex(F.sha2(natural_key(columns), 256))

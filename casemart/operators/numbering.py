@@ -21,6 +21,17 @@ MAX_BLOCKS_IN_MEMORY = 20_000
 _CHEAP_PASS_BYTES = 64 * 1024 * 1024
 
 
+def block_column(order: str) -> str:
+    """The name of the column that `in_blocks` adds."""
+    return f"_block_of_{order}"
+
+
+def in_blocks(rows: DataFrame, order: str) -> DataFrame:
+    """The rows with their block. Rows that were shuffled by that column and still have it are summed where they are."""
+    block = block_column(order)
+    return rows if block in rows.columns else rows.withColumn(block, F.shiftright(rows[order].cast("long"), BLOCK_BITS))
+
+
 class RunningSums:
     """Sums of some values over each row and all earlier ones of its group, in two passes.
 
@@ -30,7 +41,7 @@ class RunningSums:
 
     def __init__(self, rows: DataFrame, order: str, sums: Mapping[str, Column], within: Sequence[str] = ()):
         self._order, self._sums, self._within = order, sums, list(within)
-        self._block = f"_block_of_{order}"
+        self._block = block_column(order)
         totals = self._in_blocks(rows).groupBy(*within, self._block).agg(*(F.sum(name).alias(name) for name in sums))
         # Totals too many to add up in memory are read again, which must not cost another pass over large rows.
         self._starts = self._block_starts(materialize(totals) if estimated_bytes(rows) > _CHEAP_PASS_BYTES else totals)
@@ -48,7 +59,7 @@ class RunningSums:
         return self._in_blocks(rows).join(self._starts, keys, "left").select(*rows.columns, *sums)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({self._block: F.shiftright(F.col(self._order).cast("long"), BLOCK_BITS), **self._sums})
+        return in_blocks(rows, self._order).withColumns(dict(self._sums))
 
     def _block_starts(self, totals: DataFrame) -> DataFrame:
         """For each block, the sums over all earlier blocks of its group."""

@@ -33,7 +33,7 @@ from casemart.sources.extract import is_text_extract, read_ordered_extract
 from casemart.staging.conform import UNREADABLE, case_identity, conform
 from casemart.staging.rules import LoadRules
 from casemart.storage.freshness import note_batch, note_restatement
-from casemart.storage.scratch import Scratch
+from casemart.storage.scratch import COMPACT, Scratch
 from casemart.storage.store import CLUSTER, Batch, Change, Version
 
 REFUSED_FILES_TABLE = "refused_files"
@@ -174,9 +174,9 @@ def history(warehouse: Warehouse) -> DataFrame:
     return commits.select("version", "committed_at", "operation", "batch", "audit.source.*")
 
 
-def with_foreign_keys(conformed: DataFrame, members: DataFrame) -> DataFrame:
-    """Conformed rows with all columns of a fact but its id."""
-    keyed = attach_keys(conformed, {dimension: key_map(members, dimension) for dimension in DIMENSIONS})
+def with_foreign_keys(conformed: DataFrame, members: DataFrame, numbering: RunningSums | None = None) -> DataFrame:
+    """Conformed rows with all columns of a fact; its id only if there is a `numbering`."""
+    keyed = attach_keys(conformed, {dimension: key_map(members, dimension) for dimension in DIMENSIONS}, numbering)
     return keyed.replace(UNREADABLE, MISSING, [role.foreign_key for role in DATE_ROLES])
 
 
@@ -238,7 +238,7 @@ class _Load:
 
         def write_staged() -> DataFrame:
             conformed = conform(extract, regions, self._rules, [is_fact.alias("is_fact"), *identity, *carried])
-            return self._scratch.materialize(conformed.observe(seen, *counts))
+            return self._scratch.materialize(conformed.observe(seen, *counts), COMPACT)
 
         staged, self._update, self._ledger = run_together(
             self._warehouse.spark,
@@ -279,9 +279,9 @@ class _Load:
 
     def _write_facts(self, members: DataFrame, numbering: RunningSums) -> DataFrame:
         """One fact per conformed row. Ids come last, so that only rows of integers are shuffled to be numbered."""
-        numbered = numbering.add_to(with_foreign_keys(self._conformed, members))
+        numbered = with_foreign_keys(self._conformed, members, numbering)
         facts = numbered.withColumn(FACT_KEY, F.col(FACT_KEY) + self._ledger.highest_id)
         if self._keeps_identities:
-            facts = self._scratch.materialize(facts.select(*STORED_FACT_COLUMNS, IDENTITY))
+            facts = self._scratch.materialize(facts.select(*STORED_FACT_COLUMNS, IDENTITY), COMPACT)
             self.write(IDENTITIES_TABLE, facts.select(IDENTITY, FACT_KEY).dropna())
         return self.write(FACT_TABLE, facts.select(*STORED_FACT_COLUMNS))
