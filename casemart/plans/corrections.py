@@ -10,7 +10,8 @@ from casemart.errors import MissingInputError
 from casemart.functions.cases import measure_sums
 from casemart.model import FACT_KEY, FACT_TABLE, MEASURES, ORDER, SCHEMAS
 from casemart.operators.concurrency import run_together
-from casemart.operators.lookup import Lookup, look_up, relevant_to
+from casemart.operators.lookup import relevant_to
+from casemart.operators.marks import flag_marks
 from casemart.operators.numbering import dense_ids
 from casemart.plans.frequent_keys import count_keys
 from casemart.plans.load import (
@@ -25,10 +26,10 @@ from casemart.plans.load import (
 from casemart.plans.upkeep import DimensionUpdate
 from casemart.plans.warehouse import Warehouse
 from casemart.quality.totals import ControlTotals, Reconciliation
-from casemart.staging.conform import case_identity, conform
+from casemart.staging.conform import IDENTITY_BYTES, case_identity, conform
 from casemart.staging.rules import LoadRules
 from casemart.storage.freshness import note_restatement
-from casemart.storage.scratch import Scratch
+from casemart.storage.scratch import COMPACT, Scratch
 from casemart.storage.store import Batch, Change, folder_name
 
 CORRECTIONS_TABLE = "fact_corrections"
@@ -54,22 +55,24 @@ def merge_corrections(
     if IDENTITIES_TABLE not in change.base:
         raise MissingInputError(f"The facts at {warehouse.root} were not loaded with --keep-identities.")
     rules = rules.applied_in(change)
+    identity = case_identity(rules).alias(IDENTITY)
     with Scratch(spark) as scratch:
         staged, update, ledger = run_together(
             spark,
-            lambda: scratch.materialize(conform(entries, regions, rules, [case_identity(rules).alias(IDENTITY)])),
+            lambda: scratch.materialize(conform(entries, regions, rules, [identity]), COMPACT),
             lambda: DimensionUpdate(change, rules),
             lambda: FactLedger.of(warehouse, change.base),
         )
-        matched = scratch.materialize(_matched_to_facts(staged, change.stored(IDENTITIES_TABLE)))
+        matched = scratch.materialize(_matched_to_facts(staged, change.stored(IDENTITIES_TABLE)), COMPACT)
         members = update.key_members(matched, scratch)
-        changed = scratch.materialize(with_foreign_keys(_with_ids(matched, ledger.highest_id), members))
+        keyed = scratch.materialize(with_foreign_keys(matched, members), COMPACT)
+        changed = scratch.materialize(_with_ids(keyed, ledger.highest_id), COMPACT)
 
         inserted = changed.where(F.col("action") == "inserted")
         log = changed.select(F.lit(batch.name).alias("batch"), FACT_KEY, "action")
         result, *_ = run_together(
             spark,
-            partial(_write_facts, change, changed, ledger),
+            partial(_write_facts, change, changed, ledger, scratch),
             partial(change.append, IDENTITIES_TABLE, inserted.select(IDENTITY, FACT_KEY).dropna()),
             partial(change.append, CORRECTIONS_TABLE, log),
             partial(update.log_changes, members),
@@ -86,14 +89,18 @@ def merge_corrections(
 def _matched_to_facts(entries: DataFrame, identities: DataFrame) -> DataFrame:
     """The entries that count, each with the id of the fact that it replaces, or null.
 
-    Both sides are reduced to one row per identity before they meet, however often a case was entered.
+    Both sides are reduced to one row per identity before they meet, however often a case was entered. An entry that
+    replaces a fact loses its identity, which is stored already. Stored identities may be whole digests.
     """
+    identities = identities.withColumn(IDENTITY, F.col(IDENTITY).substr(1, IDENTITY_BYTES))
     known = entries.where(F.col(IDENTITY).isNotNull())
     last_entries = known.groupBy(IDENTITY).agg(F.max(ORDER).alias(ORDER))
-    last_facts = relevant_to(known, identities, IDENTITY).groupBy(IDENTITY).agg(F.max(FACT_KEY).alias(FACT_KEY))
-    targets = last_entries.join(last_facts.hint("merge"), IDENTITY, "left").drop(IDENTITY)
+    wanted = relevant_to(known.select(IDENTITY), identities, IDENTITY)
+    last_facts = wanted.groupBy(IDENTITY).agg(F.max(FACT_KEY).alias(FACT_KEY))
+    targets = last_entries.join(last_facts.hint("merge"), IDENTITY, "left")
+    targets = targets.withColumn(IDENTITY, F.when(F.isnull(FACT_KEY), F.col(IDENTITY)))
     anonymous = entries.where(F.col(IDENTITY).isNull())
-    return known.join(targets.hint("merge"), ORDER).unionByName(anonymous, allowMissingColumns=True)
+    return known.drop(IDENTITY).join(targets.hint("merge"), ORDER).unionByName(anonymous, allowMissingColumns=True)
 
 
 def _with_ids(matched: DataFrame, highest_id: int) -> DataFrame:
@@ -104,20 +111,20 @@ def _with_ids(matched: DataFrame, highest_id: int) -> DataFrame:
     return matched.where(~is_new).withColumn("action", F.lit("updated")).unionByName(inserted)
 
 
-def _write_facts(change: Change, changed: DataFrame, ledger: FactLedger) -> Reconciliation:
+def _write_facts(change: Change, changed: DataFrame, ledger: FactLedger, scratch: Scratch) -> Reconciliation:
     """Store the changed facts, and compare the table with what it should hold.
 
     Only the folders that hold an updated fact are written anew, so correcting recent batches spares the history.
     """
     rows, expected = changed.select(*STORED_FACT_COLUMNS), ledger.totals + ControlTotals.of_facts(changed)
-    updates = changed.where(F.col("action") == "updated").select(FACT_KEY, F.lit(True).alias("is_replaced"))
+    updates = changed.where(F.col("action") == "updated").select(FACT_KEY)
     if updates.isEmpty():
         return Reconciliation(expected, ledger.totals + ControlTotals.of_facts(change.append(FACT_TABLE, rows)))
-    replaced = _totals_by_folder(change.stored(FACT_TABLE), updates)
+    replaced = _totals_by_folder(change.stored(FACT_TABLE), updates, scratch)
     folders = change.base.folders_named(FACT_TABLE, replaced)
     touched = change.store.read_folders(folders, SCHEMAS[FACT_TABLE])
-    marked = look_up(touched, Lookup(updates, [FACT_KEY], "left"), row_id=FACT_KEY)
-    rows = rows.unionByName(marked.where(F.isnull("is_replaced")).drop("is_replaced"), allowMissingColumns=True)
+    marked = flag_marks(touched, FACT_KEY, scratch, is_replaced=updates)
+    rows = rows.unionByName(marked.where(~F.col("is_replaced")).drop("is_replaced"), allowMissingColumns=True)
     written, removed = run_together(
         change.store.spark,
         lambda: ControlTotals.of_facts(change.replace_folders(FACT_TABLE, folders, rows)),
@@ -126,13 +133,13 @@ def _write_facts(change: Change, changed: DataFrame, ledger: FactLedger) -> Reco
     return Reconciliation(expected - sum(replaced.values(), ControlTotals()), ledger.totals - removed + written)
 
 
-def _totals_by_folder(facts: DataFrame, ids: DataFrame) -> dict[str, ControlTotals]:
+def _totals_by_folder(facts: DataFrame, ids: DataFrame, scratch: Scratch) -> dict[str, ControlTotals]:
     """The totals of the stored facts that `ids` lists, by the name of their folder.
 
     Ids rise from batch to batch, so the statistics of the files let the scan skip all batches before the lowest.
     """
     (lowest,) = ids.agg(F.min(FACT_KEY)).first()
     recent = facts.where(F.col(FACT_KEY) >= lowest).withColumn("file", F.input_file_name())
-    found = look_up(recent, Lookup(ids, [FACT_KEY], selective=True), row_id=FACT_KEY)
+    found = flag_marks(recent, FACT_KEY, scratch, is_listed=ids).where("is_listed")
     totals = found.groupBy(folder_name("file")).agg(F.count("*"), *measure_sums(*MEASURES))
     return {name: ControlTotals(*figures) for name, *figures in totals.collect()}

@@ -34,9 +34,13 @@ def export_flat(warehouse: Warehouse, star: Star | None = None) -> DataFrame:
     return warehouse.derive(FLAT_TABLE, flatten, star)
 
 
-def with_natural_keys(star: Star) -> DataFrame:
-    """Every fact with natural keys in place of surrogate keys, which depend on the order of loading."""
+def with_natural_keys(star: Star, facts: DataFrame | None = None) -> DataFrame:
+    """Every fact with natural keys in place of surrogate keys, which depend on the order of loading.
+
+    `facts`, if given, stands in for the star's own, and may have further columns.
+    """
+    facts = star.facts if facts is None else facts
     wanted = {d: [d.natural_key, REGION, "versao"] if d.versioned else [d.natural_key] for d in DIMENSIONS}
     replacing = {dimension.foreign_key: names for dimension, names in wanted.items()}
-    keyed = look_up(star.facts, *(star.lookup(d, names, "left") for d, names in wanted.items()), row_id=FACT_KEY)
-    return keyed.select(*(name for column in star.facts.columns for name in replacing.get(column, [column])))
+    keyed = look_up(facts, *(star.lookup(d, names, "left") for d, names in wanted.items()), row_id=FACT_KEY)
+    return keyed.select(*(name for column in facts.columns for name in replacing.get(column, [column])))

@@ -38,6 +38,7 @@ from casemart.model import (
     RegionTransfer,
 )
 from casemart.operators.concurrency import run_together
+from casemart.operators.marks import flag_marks
 from casemart.operators.numbering import dense_ids
 from casemart.operators.reshape import sum_by, union_all
 from casemart.plans.corrections import CORRECTIONS_TABLE, merge_corrections
@@ -58,6 +59,7 @@ from casemart.quality.keys import calendar_usage, table_inventory
 from casemart.reports.mart import MART_TABLE, build_mart
 from casemart.staging.rules import LoadRules
 from casemart.storage.freshness import read_derived
+from casemart.storage.scratch import Scratch
 from casemart.storage.store import Batch
 
 CASES_BY_PLACE_AND_OUTCOME = """
@@ -221,9 +223,11 @@ def fact_correction_merge(spark: SparkSession, folder: str) -> DataFrame:
     refresh(warehouse, data.extract(), data.regions(), LoadRules(keep_identities=True))
     for _ in range(2):
         merge_corrections(warehouse, data.later_entries(), _LATER_BATCH, data.regions())
-    facts = with_natural_keys(warehouse.star()).drop("versao")
-    judged = facts.join(warehouse.read(CORRECTIONS_TABLE).hint("merge"), FACT_KEY, "left").fillna("kept", "action")
-    return judged.select(FACT_KEY, "action", *facts.columns[1:])
+    star, log = warehouse.star(), warehouse.read(CORRECTIONS_TABLE)
+    logged = {name: log.where(F.col("action") == name).select(FACT_KEY) for name in ("updated", "inserted")}
+    action = F.coalesce(*(F.when(F.col(name), name) for name in logged), F.lit("kept")).alias("action")
+    flagged = flag_marks(star.facts, FACT_KEY, Scratch(spark), **logged)
+    return with_natural_keys(star, flagged.select(FACT_KEY, action, *star.facts.columns[1:])).drop("versao")
 
 
 def orphan_member_backfill(spark: SparkSession, folder: str) -> DataFrame:

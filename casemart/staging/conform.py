@@ -33,6 +33,8 @@ from casemart.storage.store import CLUSTER
 
 # The date key of a conformed row whose date was given but names no day. Its fact gets the missing key.
 UNREADABLE = -2
+# Among ten billion cases, two share this many bytes of a digest with a probability below 1e-18.
+IDENTITY_BYTES = 16
 
 
 def clean_extract(extract: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ def case_identity(rules: LoadRules) -> Column:
     """A digest of a row's notification day, age, place and sex. Null unless all are known, the age to the day."""
     day, described = parse_day(NOTIFIED.column, rules.date_layouts), (AGE_TEXT, "municipio", "bairro", "sexo")
     is_known = ~F.array_contains(F.array(*map(clean, described)), UNKNOWN) & age_names_a_day(AGE_TEXT)
-    return outlined(F.when(is_known, F.unhex(F.sha2(F.concat(day.cast("string"), natural_key(described)), 256))))
+    digest = F.unhex(F.sha2(F.concat(day.cast("string"), natural_key(described)), 256))
+    return outlined(F.when(is_known, digest.substr(1, IDENTITY_BYTES)))
 
 
 def identify(
