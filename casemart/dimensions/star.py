@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casemart.dimensions.calendar import Span, calendar_days, calendar_span
 from casemart.errors import MissingInputError
+from casemart.functions.keys import key_rarity
 from casemart.model import (
     CALENDAR_KEY,
     CALENDAR_TABLE,
@@ -109,8 +110,8 @@ class Star:
     ) -> DataFrame:
         """`sums` over the facts, grouped `by` attributes. They may be `using` others, except those of the location.
 
-        The location dimension is the one that grows with the facts. Once it is too large to broadcast, the facts
-        are summed per location first, so that only those sums are shuffled to meet it.
+        The location dimension is the one that grows with the facts. Once it is too large to broadcast whole, the facts
+        of the rarer locations are summed per location first, so that only those sums are shuffled to meet it.
         """
         of_place = _owned_by(LOCATION.table, by)
         measure(self._lookups_for([*by, *using], keep_unmatched))
@@ -119,8 +120,13 @@ class Star:
         others = [name for name in by if name not in of_place]
         facts = possibly_matching(self.facts, places.table, places.on) if places.selective else self.facts
         facts = self._described(facts, [*others, *using], keep_unmatched)
-        per_place = sum_by(facts, [LOCATION.foreign_key, *others], sums)
+        is_common = places.is_common
+        rare = facts if is_common is None else facts.where(~is_common)
+        per_place = sum_by(rare, [LOCATION.foreign_key, *others], sums)
         placed = per_place.join(places.table.hint("merge"), LOCATION.foreign_key)
+        if is_common is not None:
+            common = facts.where(is_common).join(F.broadcast(places.table.where(is_common)), LOCATION.foreign_key)
+            placed = placed.unionByName(sum_by(common, by, sums), allowMissingColumns=True)
         return sum_by(placed, by, {name: F.col(name) for name in sums})
 
     def lookup(self, dimension: Dimension, attributes: Sequence[str], how: str = "inner") -> Lookup:
@@ -131,7 +137,8 @@ class Star:
             rows = whole.select(F.col(dimension.key).alias(dimension.foreign_key), *attributes)
             selective = dimension is LOCATION and how == "inner" and self._has_few_locations
             on, frequent = [dimension.foreign_key], self._frequent_keys(dimension)
-            self._lookups[request] = Lookup(rows, on, how, selective, whole=whole, frequent=frequent)
+            rarity = None if selective else key_rarity(dimension.foreign_key)
+            self._lookups[request] = Lookup(rows, on, how, selective, whole=whole, frequent=frequent, rarity=rarity)
         return self._lookups[request]
 
     def join_calendar(self, facts: DataFrame, role: DateRole, names: Mapping[str, str], how: str = "left") -> DataFrame:

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from casemart.operators.concurrency import run_together
 from casemart.operators.reshape import union_all
-from casemart.operators.sizing import dwarfs, estimated_bytes, fits_broadcast, has_fixed_width, shuffle_partitions
+from casemart.operators.sizing import (
+    broadcast_part,
+    dwarfs,
+    estimated_bytes,
+    fits_broadcast,
+    has_fixed_width,
+    shuffle_partitions,
+)
 
 # Hot keys are cut finer than a partition, so that their slices even out over the partitions. A key is hot if it
 # fills more than one slice, which also bounds the number of hot keys of a lookup by the number of slices.
@@ -30,6 +37,8 @@ class Lookup:
     An inner lookup is `selective` if most rows have no match in it. One that is `known_large` is not measured.
     If it only picks columns of a `whole` table, that is measured first, as its size serves for any choice of columns.
     Where the `frequent` keys are known, with their `count` and `share` of the rows, the rows are not probed for them.
+    `rarity` is a positive number, computed from the key alone, that tends to be low for the keys of many rows. Of a
+    large table the part of lowest rarity is then broadcast, and only the rows with other keys are shuffled.
     """
 
     table: DataFrame
@@ -39,12 +48,18 @@ class Lookup:
     known_large: bool = False
     whole: DataFrame | None = None
     frequent: DataFrame | None = None
+    rarity: Column | None = None
 
     @cached_property
     def is_small(self) -> bool:
         tables = [self.table] if self.whole is None else [self.whole, self.table]
         return not self.known_large and any(map(fits_broadcast, tables))
 
+    @cached_property
+    def is_common(self) -> Column | None:
+        """Whether a key is in the part of the table that can be broadcast; None if there is no such part."""
+        return None if self.rarity is None else broadcast_part(self.table, self.rarity)
+
     @property
     def adds_text(self) -> bool:
         """Whether it adds any column of varying width to the rows."""
@@ -69,8 +84,13 @@ def look_up(rows: DataFrame, *lookups: Lookup, row_id: str) -> DataFrame:
             rows = possibly_matching(rows, lookup.table, lookup.on)
     hot_keys = _hot_keys(rows, large)
     rows = _broadcast_joins(rows, [lookup for lookup in small if not lookup.adds_text])
+    divisible = []
     for lookup, slices in zip(large, hot_keys, strict=True):
-        rows = _salted_join(rows, lookup, slices, row_id)
+        if lookup.is_common is None:
+            rows = _salted_join(rows, lookup, slices, row_id)
+        else:
+            divisible.append((lookup, slices))
+    rows = _divided_joins(rows, sorted(divisible, key=lambda join: estimated_bytes(join[0].table)), row_id)
     return _broadcast_joins(rows, [lookup for lookup in small if lookup.adds_text])
 
 
@@ -112,6 +132,18 @@ def _broadcast_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
+def _divided_joins(rows: DataFrame, joins: Sequence[tuple[Lookup, dict[int, int]]], row_id: str) -> DataFrame:
+    """Join a row by broadcast up to its first rare key, and from there by shuffle. The largest table goes last."""
+    if not joins:
+        return rows
+    (first, _), *later = joins
+    rare = rows.where(~first.is_common)
+    for lookup, slices in joins:
+        rare = _salted_join(rare, lookup, slices, row_id)
+    common = _divided_joins(rows.where(first.is_common), later, row_id)
+    return common.join(F.broadcast(first.table.where(first.is_common)), list(first.on), first.how).unionByName(rare)
+
+
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
     """For each lookup, the hashes of the keys that fill more than one slice, and how many slices each needs."""
     slices = [{} for _ in lookups]
