@@ -10,7 +10,8 @@ enough where the age is given to the day. An age in whole years is shared by man
 the neighbourhood included. A case is all notifications that links connect.
 
 No pairs are compared. Each notification gets one match key per aspect, made of everything but that aspect, and
-those that share a key are linked to the first among them.
+those that share a key are linked to the first among them. Two that differ in one aspect agree on all of one half of
+the aspects, so the many notifications that share neither half with another are set aside first, and no link is lost.
 """
 
 from collections.abc import Iterable, Sequence
@@ -88,6 +89,26 @@ def _match_key(aspects: Sequence[str], differing: str) -> Column:
     return F.when(F.col("has_person") & is_dated & is_enough, F.xxhash64(F.lit(differing), *agreeing))
 
 
+def _candidates(entries: DataFrame, aspects: Sequence[str]) -> DataFrame:
+    """At least the entries that share a match key with another, found with two keys each instead of one per aspect.
+
+    An entry without a known person can only be a plain repeat, so both its keys cover all aspects.
+    """
+
+    def half_key(side: int) -> Column:
+        agreeing = F.when(F.col("has_person"), F.xxhash64(*aspects[side::2])).otherwise(F.xxhash64(*aspects))
+        return F.xxhash64(F.lit(side), "person", agreeing)
+
+    halves = entries.select(ORDER, F.explode(F.array(half_key(0), half_key(1))).alias("half"))
+    ends = F.array(F.min(ORDER), F.max(ORDER)).alias("ends")
+    shared = materialize(halves.groupBy("half").agg(ends, F.count("*").alias("n")).where(F.col("n") > 1))
+    # Most groups are pairs, whose ends are all their members.
+    crowded = Lookup(shared.where(F.col("n") > 2).select("half"), ["half"], selective=True)
+    in_crowds = look_up(halves, crowded, row_id=ORDER).select(ORDER)
+    wanted = materialize(in_crowds.union(shared.select(F.explode("ends"))).distinct())
+    return look_up(entries, Lookup(wanted, [ORDER], selective=True), row_id=ORDER)
+
+
 def link_cases(extract: DataFrame) -> DataFrame:
     """The notifications of every case that has more than one.
 
@@ -106,6 +127,7 @@ def link_cases(extract: DataFrame) -> DataFrame:
             *(value.alias(name) for name, value in aspects.items()),
         )
     )
+    entries = materialize(_candidates(entries, list(aspects)))
     match_keys = [F.xxhash64("written_dates", *aspects), *(_match_key(list(aspects), name) for name in aspects)]
     keyed = entries.select(ORDER, "person", F.explode(F.array(*match_keys)).alias("match_key")).dropna()
     shared = materialize(

@@ -8,6 +8,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from casemart.analytics import queries
 from casemart.analytics.linkage import link_cases
@@ -17,6 +18,7 @@ from casemart.analytics.risk import RiskModel, case_features
 from casemart.model import AGE_TEXT, ORDER, TEXT_COLUMNS
 from casemart.portable_sql import with_shared_steps
 from tests.support import column, duckdb_over, extract_of, groups_of, tuples
+from tests.traffic import numbered_extract, shuffled
 
 
 @pytest.fixture(scope="module")
@@ -220,3 +222,16 @@ def test_linkage_says_what_differs(spark):
     closed = {**entry, "evolucao": "Cura", "data_encerramento": "2021-03-20", "data_notificacao": "2021/3/4"}
     rows = [entry, closed, {**closed, "bairro": "Centro"}, {**entry, "sexo": "M"}]
     assert tuples(link_cases(extract_of(spark, rows))) == [(i, 1, 3, "neighbourhood,follow_up") for i in (1, 2, 3)]
+
+
+def test_linkage_shuffles_few_keys_for_notifications_that_resemble_no_other(spark):
+    # Made-up patients of different ages, except that the first four are one, entered with four neighbourhoods.
+    known = {"municipio": "Serra", "sexo": "F", "resultado_rt_pcr": "Positivo", "data_notificacao": "2021-03-04"}
+    values = {name: F.lit(value) for name, value in (known | {"data_diagnostico": "2021-03-01"}).items()}
+    values |= {AGE_TEXT: F.format_string("%d dias", F.greatest("id", F.lit(4))), "bairro": F.col("id")}
+
+    with shuffled(spark) as traffic:
+        linked = tuples(link_cases(numbered_extract(spark, 2000, **values)))
+
+    assert linked == [(i, 1, 4, "neighbourhood") for i in range(1, 5)]
+    assert 0 < traffic.rows < 4 * 2000
