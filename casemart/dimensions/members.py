@@ -6,7 +6,7 @@ unversioned dimension), so the extract is read and aggregated once however many
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from casemart.operators.literals import literal_table
 from casemart.operators.lookup import Lookup, look_up, measure
 from casemart.operators.numbering import RunningSums, block_column, dense_ids, in_blocks
 from casemart.operators.reshape import union_all
-from casemart.operators.sizing import broadcast_part
+from casemart.operators.sizing import broadcast_part, in_bounded_tasks
 
 MEMBER = ("dimension", "natural_key", "region")
 KEY_USE = ("dimension", "member_key")
@@ -41,6 +41,19 @@ class KeyUsage:
         return self.rows > self.has_default
 
 
+@dataclass(frozen=True)
+class _DividedMap:
+    """The `common` part of a map, which can be broadcast, and the key `found` for each row with another member.
+
+    The numbers of all its rows and of those found are 0 if the map does not count them.
+    """
+
+    common: DataFrame
+    found: DataFrame
+    n_rows: int
+    n_found: int
+
+
 def key_usage(tables: Mapping[str, DataFrame | None]) -> dict[str, KeyUsage]:
     """The key usage of each named dimension table, from one job."""
     keys = [
@@ -145,57 +158,86 @@ def new_rows(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def attach_keys(
-    identified: DataFrame, key_maps: Mapping[Dimension, DataFrame], numbering: RunningSums | None = None
+    identified: DataFrame,
+    key_maps: Mapping[Dimension, DataFrame],
+    numbering: RunningSums | None = None,
+    complete: bool = False,
 ) -> DataFrame:
     """Replace what identifies each row's members with their foreign keys; -1 where a map lacks the member.
 
     A map has one row per member. However large it is, the rows are shuffled at most once, without their natural keys.
-    A `numbering` by `src_order` is added in that same shuffle.
+    A `numbering` by `src_order` is added in that same shuffle. Maps are `complete` if they lack no row's member.
+    Large ones are then matched by hash instead of text, which is exact once no two members are found to share one.
     """
     maps = {d: keys.withColumnRenamed(d.key, d.foreign_key) for d, keys in key_maps.items()}
-    lookups = {d: Lookup(keys.drop("n_rows"), _identity(d), "left") for d, keys in maps.items()}
-    measure(list(lookups.values()))
-    keyed = look_up(identified, *(lookup for lookup in lookups.values() if lookup.is_small), row_id=ORDER)
-    if large := {dimension: keys for dimension, keys in maps.items() if not lookups[dimension].is_small}:
+    small, large = _small_and_large(maps)
+    if complete and large and _are_distinct(hashed := {d: _with_member_hash(keys, d) for d, keys in large.items()}):
+        identified = reduce(_with_member_hash, hashed, identified)
+        shrunk, large = _small_and_large(hashed)
+        small += shrunk
+    keyed = look_up(identified, *small, row_id=ORDER).drop(*(column for lookup in small for column in lookup.on))
+    if large:
         keyed = _with_keys_of_large_maps(keyed, identified, large)
-    keyed = keyed.drop(*(column for lookup in lookups.values() for column in lookup.on))
     keyed = keyed.fillna(MISSING, [dimension.foreign_key for dimension in key_maps])
     return (numbering.add_to(keyed) if numbering else keyed).drop(block_column(ORDER))
 
 
+def _small_and_large(maps: Mapping[Dimension, DataFrame]) -> tuple[list[Lookup], dict[Dimension, DataFrame]]:
+    """The maps that can be broadcast, as lookups, and the others."""
+    lookups = {d: Lookup(keys.drop("n_rows"), _matched_on(keys, d), "left") for d, keys in maps.items()}
+    measure(list(lookups.values()))
+    large = {dimension: keys for dimension, keys in maps.items() if not lookups[dimension].is_small}
+    return [lookup for lookup in lookups.values() if lookup.is_small], large
+
+
+def _with_member_hash(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows with one number, under the name of the natural key, for all that identifies their member."""
+    natural_key, *others = _identity(dimension)
+    return rows.withColumn(natural_key, F.xxhash64(natural_key, *others)).drop(*others)
+
+
+def _are_distinct(hashed: Mapping[Dimension, DataFrame]) -> bool:
+    hashes = (keys.select(F.lit(d.table), d.natural_key).toDF("dimension", "hash") for d, keys in hashed.items())
+    return union_all(hashes).groupBy("dimension", "hash").count().where(F.col("count") > 1).isEmpty()
+
+
 def _with_keys_of_large_maps(rows: DataFrame, identified: DataFrame, maps: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add the keys of the commonest members by broadcast. The others are looked up apart, and sorted in by row.
 
     `rows` are the `identified` ones with further columns. A hash tells apart rows that share a `src_order`.
     """
     foreign_keys = [dimension.foreign_key for dimension in maps]
-    members_hash = F.hash(*(column for dimension in maps for column in _identity(dimension)))
+    matched_on = [column for dimension, keys in maps.items() for column in _matched_on(keys, dimension)]
+    members_hash = F.hash(*matched_on)
     hashed = identified.withColumn("_members", members_hash)
     parts = run_together(rows.sparkSession, *(partial(_common_and_rare_keys, hashed, *item) for item in maps.items()))
-    for dimension, (common, _) in zip(maps, parts, strict=True):
-        rows = rows.join(F.broadcast(common), _identity(dimension), "left")
+    for dimension, part in zip(maps, parts, strict=True):
+        rows = rows.join(F.broadcast(part.common), _matched_on(part.common, dimension), "left")
     lacks_a_key = F.array_contains(F.array(*map(F.isnull, foreign_keys)), True)
-    rows = rows.withColumns({"_members": F.when(lacks_a_key, members_hash), "_is_row": F.lit(True)})
-    for _, found in parts:
-        rows = rows.unionByName(found, allowMissingColumns=True)
+    rows = rows.withColumns({"_members": F.when(lacks_a_key, members_hash), "_is_row": F.lit(True)}).drop(*matched_on)
+    for part in parts:
+        rows = rows.unionByName(part.found, allowMissingColumns=True)
+    n_sorted = max(part.n_rows for part in parts) + sum(part.n_found for part in parts)
+    blocks = in_bounded_tasks(in_blocks(rows, ORDER), n_sorted, block_column(ORDER))
     same_row = Window.partitionBy(block_column(ORDER)).orderBy(ORDER, "_members").rangeBetween(0, 0)
     completed = {key: F.coalesce(key, F.max(key).over(same_row)) for key in foreign_keys}
-    return in_blocks(rows, ORDER).withColumns(completed).where("_is_row").drop("_members", "_is_row")
+    return blocks.withColumns(completed).where("_is_row").drop("_members", "_is_row")
 
 
-def _common_and_rare_keys(hashed: DataFrame, dimension: Dimension, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The part of a map that can be broadcast, and the key of each row whose member is in the rest."""
-    on, is_counted = _identity(dimension), "n_rows" in keys.columns
+def _common_and_rare_keys(hashed: DataFrame, dimension: Dimension, keys: DataFrame) -> _DividedMap:
+    on, is_counted = _matched_on(keys, dimension), "n_rows" in keys.columns
     is_common = broadcast_part(keys, 1 / F.col("n_rows") if is_counted else key_rarity(dimension.foreign_key))
     if is_common is None:
         is_common = F.lit(False)
     common, rare, frequent = keys.where(is_common).drop("n_rows"), keys.where(~is_common), None
+    n_rows = n_rare = 0
     if is_counted:
-        share = F.col("n_rows") / rare.agg(F.sum("n_rows")).scalar()
-        frequent = rare.select(*on, F.col("n_rows").alias("count"), share.alias("share"))
+        counts = keys.agg(F.sum("n_rows"), F.sum(F.when(~is_common, F.col("n_rows")))).first()
+        n_rows, n_rare = (count or 0 for count in counts)
+        frequent = rare.select(*on, F.col("n_rows").alias("count"), (F.col("n_rows") / max(n_rare, 1)).alias("share"))
     wanted = hashed.select(ORDER, "_members", *on).join(F.broadcast(common), on, "left_anti")
-    found = look_up(wanted, Lookup(rare.drop("n_rows"), on, known_large=True, frequent=frequent), row_id=ORDER)
-    return common, found.drop(*on)
+    lookup = Lookup(rare.drop("n_rows"), on, known_large=True, frequent=frequent)
+    return _DividedMap(common, look_up(wanted, lookup, row_id=ORDER, n_rows=n_rare).drop(*on), n_rows, n_rare)
 
 
 def facts_per_key(facts: DataFrame) -> DataFrame:
@@ -206,3 +248,7 @@ def facts_per_key(facts: DataFrame) -> DataFrame:
 
 def _identity(dimension: Dimension) -> list[str]:
     return [dimension.natural_key, REGION] if dimension.versioned else [dimension.natural_key]
+
+
+def _matched_on(keys: DataFrame, dimension: Dimension) -> list[str]:
+    return [column for column in _identity(dimension) if column in keys.columns]

@@ -15,8 +15,10 @@ from casemart.operators.sizing import (
     broadcast_part,
     dwarfs,
     estimated_bytes,
+    exceeds_a_task,
     fits_broadcast,
     has_fixed_width,
+    in_bounded_tasks,
     shuffle_partitions,
 )
 
@@ -66,12 +68,13 @@ class Lookup:
         return not all(has_fixed_width(field) for field in self.table.schema if field.name not in self.on)
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, row_id: str) -> DataFrame:
+def look_up(rows: DataFrame, *lookups: Lookup, row_id: str, n_rows: int = 0) -> DataFrame:
     """Join `rows` to every lookup: by broadcast where its size allows, else by a salted shuffle.
 
     The rows are shuffled as few and as narrow as possible: selective lookups cut them beforehand, and small lookups
     add their text only afterwards. `row_id` is a column that varies among rows of one key. Salting by it, not at
-    random, sends a row to the same partition when a lost task is run again.
+    random, sends a row to the same partition when a lost task is run again. Given `n_rows`, the number of the rows,
+    a shuffle gets enough partitions to sort each in memory.
     """
     measure(lookups)
     small = [lookup for lookup in lookups if lookup.is_small]
@@ -87,10 +90,10 @@ def look_up(rows: DataFrame, *lookups: Lookup, row_id: str) -> DataFrame:
     divisible = []
     for lookup, slices in zip(large, hot_keys, strict=True):
         if lookup.is_common is None:
-            rows = _salted_join(rows, lookup, slices, row_id)
+            rows = _salted_join(rows, lookup, slices, row_id, n_rows)
         else:
             divisible.append((lookup, slices))
-    rows = _divided_joins(rows, sorted(divisible, key=lambda join: estimated_bytes(join[0].table)), row_id)
+    rows = _divided_joins(rows, sorted(divisible, key=lambda join: estimated_bytes(join[0].table)), row_id, n_rows)
     return _broadcast_joins(rows, [lookup for lookup in small if lookup.adds_text])
 
 
@@ -132,15 +135,18 @@ def _broadcast_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
-def _divided_joins(rows: DataFrame, joins: Sequence[tuple[Lookup, dict[int, int]]], row_id: str) -> DataFrame:
+def _divided_joins(
+    rows: DataFrame, joins: Sequence[tuple[Lookup, dict[int, int]]], row_id: str, n_rows: int
+) -> DataFrame:
     """Join a row by broadcast up to its first rare key, and from there by shuffle. The largest table goes last."""
     if not joins:
         return rows
     (first, _), *later = joins
     rare = rows.where(~first.is_common)
+    n_rare = rare.count() if exceeds_a_task(n_rows) else 0
     for lookup, slices in joins:
-        rare = _salted_join(rare, lookup, slices, row_id)
-    common = _divided_joins(rows.where(first.is_common), later, row_id)
+        rare = _salted_join(rare, lookup, slices, row_id, n_rare)
+    common = _divided_joins(rows.where(first.is_common), later, row_id, n_rows - n_rare)
     return common.join(F.broadcast(first.table.where(first.is_common)), list(first.on), first.how).unionByName(rare)
 
 
@@ -171,7 +177,7 @@ def _probed_shares(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return counts.withColumn("share", F.try_divide("count", probe.agg(F.count("*")).scalar()))
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id: str, n_rows: int) -> DataFrame:
     """Deal the rows of each hot key over its slices, and copy its lookup rows to every slice.
 
     The hint keeps Spark from broadcasting either side on an estimate from compressed bytes.
@@ -185,7 +191,9 @@ def _salted_join(rows: DataFrame, lookup: Lookup, slices: dict[int, int], row_id
     copied = hashed(lookup.table).select(
         *lookup.table.columns, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_salt")
     )
-    return dealt.join(copied.hint("merge"), [*lookup.on, "_salt"], lookup.how).drop("_salt")
+    on = [*lookup.on, "_salt"]
+    dealt, copied = (in_bounded_tasks(side, n_rows, *on) for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), on, lookup.how).drop("_salt")
 
 
 def _slices_of(slices: dict[int, int]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.literals import literal_table
-from casemart.operators.sizing import estimated_bytes
+from casemart.operators.sizing import estimated_bytes, in_bounded_tasks
 from casemart.storage.scratch import materialize
 
 BLOCK_BITS = 18
@@ -35,16 +35,18 @@ def in_blocks(rows: DataFrame, order: str) -> DataFrame:
 class RunningSums:
     """Sums of some values over each row and all earlier ones of its group, in two passes.
 
-    Creating the object makes the first pass, which reads only the columns involved. `order` must be unique within
-    a group, groups must be few, and nothing involved may be null.
+    Creating the object makes the first pass, which reads only the columns involved and finds `n_rows`. `order` must
+    be unique within a group, groups must be few, and nothing involved may be null.
     """
 
     def __init__(self, rows: DataFrame, order: str, sums: Mapping[str, Column], within: Sequence[str] = ()):
         self._order, self._sums, self._within = order, sums, list(within)
         self._block = block_column(order)
-        totals = self._in_blocks(rows).groupBy(*within, self._block).agg(*(F.sum(name).alias(name) for name in sums))
+        by_block = self._in_blocks(rows).groupBy(*within, self._block)
+        totals = by_block.agg(*(F.sum(name).alias(name) for name in sums), F.count("*").alias("_size"))
         # Totals too many to add up in memory are read again, which must not cost another pass over large rows.
-        self._starts = self._block_starts(materialize(totals) if estimated_bytes(rows) > _CHEAP_PASS_BYTES else totals)
+        totals = materialize(totals) if estimated_bytes(rows) > _CHEAP_PASS_BYTES else totals
+        self._starts, self.n_rows = self._block_starts(totals)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, order: str, name: str, within: Sequence[str] = ()) -> "RunningSums":
@@ -55,21 +57,29 @@ class RunningSums:
         """Add the sums to the same rows as before, which may meanwhile have gained or lost other columns."""
         keys = [*self._within, self._block]
         so_far = Window.partitionBy(*keys).orderBy(self._order).rowsBetween(Window.unboundedPreceding, 0)
-        sums = ((F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in self._sums)
-        return self._in_blocks(rows).join(self._starts, keys, "left").select(*rows.columns, *sums)
+        blocks = in_blocks(rows, self._order)
+        if self._block not in rows.columns:
+            blocks = in_bounded_tasks(blocks, self.n_rows, *keys)
+        # The order of the window also serves a merge join after it. The other way round, the rows are sorted twice.
+        in_block = {name: F.sum(name).over(so_far) for name in self._sums}
+        summed = blocks.withColumns(dict(self._sums)).withColumns(in_block)
+        sums = ((F.col(f"_before_{name}") + F.col(name)).alias(name) for name in self._sums)
+        return summed.join(self._starts, keys, "left").select(*rows.columns, *sums)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         return in_blocks(rows, self._order).withColumns(dict(self._sums))
 
-    def _block_starts(self, totals: DataFrame) -> DataFrame:
-        """For each block, the sums over all earlier blocks of its group."""
+    def _block_starts(self, totals: DataFrame) -> tuple[DataFrame, int]:
+        """For each block, the sums over all earlier blocks of its group; and the number of rows in all blocks."""
         keys = [*self._within, self._block]
         names = [*keys, *(f"_before_{name}" for name in self._sums)]
-        blocks = [tuple(block) for block in totals.take(MAX_BLOCKS_IN_MEMORY + 1)]
+        sized = totals.take(MAX_BLOCKS_IN_MEMORY + 1)
+        blocks = [block[:-1] for block in sized]
         if len(blocks) > MAX_BLOCKS_IN_MEMORY:
             sums = {f"_through_{name}": F.col(name) for name in self._sums}
             through = running_sums(totals, self._block, sums, self._within)
-            return through.select(*keys, *(F.col(name) - own for name, own in sums.items())).toDF(*names)
+            earlier = through.select(*keys, *(F.col(name) - own for name, own in sums.items()))
+            return earlier.toDF(*names), totals.agg(F.sum("_size")).first()[0]
         if any(None in block for block in blocks):
             raise ValueError(f"Cannot order rows by {self._order}: it, a group column or a summed value is null.")
 
@@ -79,7 +89,8 @@ class RunningSums:
             for block in group:
                 starts.append((*block[: len(keys)], *before))
                 before = [earlier + own for earlier, own in zip(before, block[len(keys) :], strict=True)]
-        return literal_table(totals.sparkSession, starts, totals.schema).toDF(*names)
+        earlier = literal_table(totals.sparkSession, starts, totals.schema[:-1])
+        return earlier.toDF(*names), sum(block[-1] for block in sized)
 
 
 def running_sums(rows: DataFrame, order: str, sums: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Decisions that depend on how large a table is."""
 
 from itertools import accumulate
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, ShortType, Stri
 
 from casemart.storage.filesystem import StoragePath
 
+# A task sorts this many rows of some hundred bytes without going to disk.
+TASK_ROWS = 250_000
+
 _FIELD_BYTES = 8
 # An unfiltered table whose estimate is this many times the broadcast threshold is not worth measuring.
 _PLAINLY_HUGE_RATIO = 16
@@ -110,6 +114,23 @@ def dwarfs(table: DataFrame, other: DataFrame) -> bool:
     return size > _settings(table).autoBroadcastJoinThreshold() and size > _DWARFING_RATIO * estimated_bytes(other)
 
 
+def exceeds_a_task(n_rows: int) -> bool:
+    """Whether that many rows are more than one task should sort."""
+    return n_rows > TASK_ROWS
+
+
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Make the shuffle of a window or merge join on `keys`, in as many partitions as `n_rows` rows need.
+
+    Left to itself, Spark starts from a fixed number of partitions and merges them by compressed size. Rows of keys are
+    several times larger in memory, so the sorts would spill more of them the more there are.
+    """
+    if not exceeds_a_task(n_rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * ceil(n_rows / (cores * TASK_ROWS)), *keys)
+
+
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """Share the rows among the cores before costly per-row work, if their scan would leave most cores idle.
 

@@ -175,8 +175,9 @@ def history(warehouse: Warehouse) -> DataFrame:
 
 
 def with_foreign_keys(conformed: DataFrame, members: DataFrame, numbering: RunningSums | None = None) -> DataFrame:
-    """Conformed rows with all columns of a fact; its id only if there is a `numbering`."""
-    keyed = attach_keys(conformed, {dimension: key_map(members, dimension) for dimension in DIMENSIONS}, numbering)
+    """Conformed rows, given all their `members`, with the columns of a fact; its id only if there is a `numbering`."""
+    key_maps = {dimension: key_map(members, dimension) for dimension in DIMENSIONS}
+    keyed = attach_keys(conformed, key_maps, numbering, complete=True)
     return keyed.replace(UNREADABLE, MISSING, [role.foreign_key for role in DATE_ROLES])
 
 

@@ -17,17 +17,22 @@ from tests.support import write_parquet_extract
 # The long names in `write_wordy_folder` take this many bytes in all. Only its common ones fit under the threshold.
 WORDY_BYTES = 10_000_000
 WORDY_THRESHOLD = 150_000
+LONG_ROWS = 12_000
 
 
 @dataclass
 class Traffic:
     rows: int = 0
     bytes: int = 0
+    rows_per_task: float = 0
 
 
 @contextmanager
 def shuffled(spark: SparkSession) -> Iterator[Traffic]:
-    """What the jobs of the block wrote to shuffles; known once the block has ended."""
+    """What the jobs of the block wrote to shuffles, and the most rows that a stage read from them per task.
+
+    The figures are known once the block has ended.
+    """
     context, tag, traffic = spark.sparkContext, uuid4().hex, Traffic()
     context.addJobTag(tag)
     try:
@@ -41,6 +46,7 @@ def shuffled(spark: SparkSession) -> Iterator[Traffic]:
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             traffic.rows += stage.shuffleWriteRecords()
             traffic.bytes += stage.shuffleWriteBytes()
+            traffic.rows_per_task = max(traffic.rows_per_task, stage.shuffleReadRecords() / max(stage.numTasks(), 1))
 
 
 def noise(seed: Column, length: int = 1024) -> Column:
@@ -65,3 +71,14 @@ def write_wordy_folder(folder: Path) -> str:
     write_empty_folder(folder)
     write_parquet_extract(folder / "notifications.parquet", rows)
     return str(folder)
+
+
+def write_long_folder(folder: Path) -> str:
+    """A data folder of made-up notifications in 300 places, whose positions span many blocks."""
+    rows = (
+        {ORDER: i * 5000, "municipio": "Linhares", "bairro": f"Rua {i % 300}", "data_notificacao": f"2022-{i % 13}-4"}
+        for i in range(LONG_ROWS)
+    )
+    write_empty_folder(folder)
+    write_parquet_extract(folder / "notifications.parquet", rows)
+    return str(folder)
