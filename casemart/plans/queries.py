@@ -41,6 +41,7 @@ from casemart.operators.concurrency import run_together
 from casemart.operators.marks import flag_marks
 from casemart.operators.numbering import dense_ids
 from casemart.operators.reshape import sum_by, union_all
+from casemart.operators.sizing import in_bounded_tasks
 from casemart.plans.corrections import CORRECTIONS_TABLE, merge_corrections
 from casemart.plans.derived import refresh_derived, stale_tables
 from casemart.plans.export import export_flat, with_natural_keys
@@ -204,16 +205,19 @@ def date_layout_load(spark: SparkSession, folder: str, layouts: Sequence[str] =
     data, rules = Dataset(spark, folder), LoadRules(tuple(map(DateLayout.of, layouts)))
     warehouse = data.empty_warehouse()
     first_load = refresh(warehouse, data.extract(), data.regions(), rules)
-    append(warehouse, data.later_entries(), _LATER_BATCH, data.regions(), rules)
+    second_load = append(warehouse, data.later_entries(), _LATER_BATCH, data.regions(), rules)
 
     def dates_given(rows: DataFrame, ids_before: int) -> DataFrame:
-        flags = rows.select(ORDER, *((~cleans_to(role.column, UNKNOWN)).alias(role.column) for role in DATE_ROLES))
-        return dense_ids(flags, ORDER, FACT_KEY).withColumn(FACT_KEY, F.col(FACT_KEY) + ids_before)
+        n_given = sum((~cleans_to(role.column, UNKNOWN)).cast("int") for role in DATE_ROLES)
+        numbered = dense_ids(rows.select(ORDER, n_given.alias("n_given")), ORDER, FACT_KEY)
+        return numbered.select((F.col(FACT_KEY) + ids_before).alias(FACT_KEY), "n_given")
 
+    date_keys, n_facts = [role.foreign_key for role in DATE_ROLES], first_load.facts.rows + second_load.facts.rows
+    stored = warehouse.read(FACT_TABLE).select(FACT_KEY, *date_keys)
     given = dates_given(data.extract(), 0).unionByName(dates_given(data.later_entries(), first_load.facts.rows))
-    unreadable = sum((F.col(role.column) & (F.col(role.foreign_key) == MISSING)).cast("int") for role in DATE_ROLES)
-    facts = warehouse.read(FACT_TABLE).join(given.hint("merge"), FACT_KEY)
-    return facts.select(FACT_KEY, *(role.foreign_key for role in DATE_ROLES), unreadable.alias("unreadable_dates"))
+    stored, given = (in_bounded_tasks(side, n_facts, FACT_KEY) for side in (stored, given))
+    unreadable = F.col("n_given") - sum((F.col(key) != MISSING).cast("int") for key in date_keys)
+    return stored.join(given.hint("merge"), FACT_KEY).select(*stored.columns, unreadable.alias("unreadable_dates"))
 
 
 def fact_correction_merge(spark: SparkSession, folder: str) -> DataFrame:

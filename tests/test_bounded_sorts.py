@@ -9,6 +9,7 @@ from tests.test_queries_match_sql import QUERIES, STATEMENTS
 from tests.traffic import LONG_ROWS, shuffled, write_long_folder
 
 LOADS = [
+    "date_layout_load",
     "warehouse_full_load",
 ]
 
