@@ -42,5 +42,6 @@ def with_natural_keys(star: Star, facts: DataFrame | None = None) -> DataFrame:
     facts = star.facts if facts is None else facts
     wanted = {d: [d.natural_key, REGION, "versao"] if d.versioned else [d.natural_key] for d in DIMENSIONS}
     replacing = {dimension.foreign_key: names for dimension, names in wanted.items()}
-    keyed = look_up(facts, *(star.lookup(d, names, "left") for d, names in wanted.items()), row_id=FACT_KEY)
+    lookups = (star.lookup(dimension, names, "left") for dimension, names in wanted.items())
+    keyed = look_up(facts, *lookups, row_id=FACT_KEY, n_rows=star.facts.count())
     return keyed.select(*(name for column in facts.columns for name in replacing.get(column, [column])))
