@@ -12,6 +12,7 @@ LOADS = [
     "date_layout_load",
     "region_transfer_load",
     "load_reconciliation",
+    "warehouse_reload",
     "warehouse_full_load",
 ]
 
