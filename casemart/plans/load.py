@@ -33,7 +33,7 @@ from casemart.sources.extract import is_text_extract, read_ordered_extract
 from casemart.staging.conform import UNREADABLE, case_identity, conform
 from casemart.staging.rules import LoadRules
 from casemart.storage.freshness import note_batch, note_restatement
-from casemart.storage.scratch import COMPACT, Scratch
+from casemart.storage.scratch import COMPACT, REPETITIVE, Scratch
 from casemart.storage.store import CLUSTER, Batch, Change, Version
 
 REFUSED_FILES_TABLE = "refused_files"
@@ -239,7 +239,7 @@ class _Load:
 
         def write_staged() -> DataFrame:
             conformed = conform(extract, regions, self._rules, [is_fact.alias("is_fact"), *identity, *carried])
-            return self._scratch.materialize(conformed.observe(seen, *counts), COMPACT)
+            return self._scratch.materialize(conformed.observe(seen, *counts), COMPACT, **REPETITIVE)
 
         staged, self._update, self._ledger = run_together(
             self._warehouse.spark,

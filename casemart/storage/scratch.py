@@ -10,6 +10,8 @@ from casemart.storage.filesystem import TemporaryFolder
 
 # For tables that hold a whole input. Lines of text take about half the bytes that they do with the default codec.
 COMPACT = "zstd"
+# For tables of long texts that repeat. Parquet gives up a column's dictionary at 1 MB, and then spells out each value.
+REPETITIVE = {"parquet.dictionary.page.size": 8 * 1024 * 1024, "maxRecordsPerFile": 1_000_000}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,10 +45,10 @@ class Scratch:
         """A path that nothing has used yet."""
         return f"{self._root}/{uuid4().hex}"
 
-    def materialize(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    def materialize(self, rows: DataFrame, compression: str | None = None, **options: int) -> DataFrame:
         """Write `rows` and read them back: computed once, with no lineage, and of known size."""
         path = self.new_path()
-        rows.write.parquet(path, compression=compression)
+        rows.write.options(**options).parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
