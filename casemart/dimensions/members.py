@@ -17,8 +17,9 @@ from casemart.operators.concurrency import run_together
 from casemart.operators.literals import literal_table
 from casemart.operators.lookup import Lookup, look_up, measure
 from casemart.operators.numbering import RunningSums, block_column, dense_ids, in_blocks
+from casemart.operators.packing import Packing, Ranges, value_ranges
 from casemart.operators.reshape import union_all
-from casemart.operators.sizing import broadcast_part, in_bounded_tasks
+from casemart.operators.sizing import broadcast_part, exceeds_a_task, in_bounded_tasks
 
 MEMBER = ("dimension", "natural_key", "region")
 KEY_USE = ("dimension", "member_key")
@@ -168,8 +169,12 @@ def attach_keys(
     A map has one row per member. However large it is, the rows are shuffled at most once, without their natural keys.
     A `numbering` by `src_order` is added in that same shuffle. Maps are `complete` if they lack no row's member.
     Large ones are then matched by hash instead of text, which is exact once no two members are found to share one.
+    Many numbered rows are read once more, for the ranges of their integers, so that these can be shuffled packed.
     """
     maps = {d: keys.withColumnRenamed(d.key, d.foreign_key) for d, keys in key_maps.items()}
+    ranges = {}
+    if numbering and exceeds_a_task(numbering.n_rows):
+        ranges = value_ranges(identified.drop(ORDER), *(keys.select(d.foreign_key) for d, keys in maps.items()))
     small, large = _small_and_large(maps)
     if complete and large and _are_distinct(hashed := {d: _with_member_hash(keys, d) for d, keys in large.items()}):
         identified = reduce(_with_member_hash, hashed, identified)
@@ -177,7 +182,9 @@ def attach_keys(
         small += shrunk
     keyed = look_up(identified, *small, row_id=ORDER).drop(*(column for lookup in small for column in lookup.on))
     if large:
-        keyed = _with_keys_of_large_maps(keyed, identified, large)
+        keyed = _with_keys_of_large_maps(keyed, identified, large, ranges)
+    elif numbering:
+        keyed = _shuffled_by_block(keyed, numbering.n_rows, ranges)
     keyed = keyed.fillna(MISSING, [dimension.foreign_key for dimension in key_maps])
     return (numbering.add_to(keyed) if numbering else keyed).drop(block_column(ORDER))
 
@@ -201,7 +208,15 @@ def _are_distinct(hashed: Mapping[Dimension, DataFrame]) -> bool:
     return union_all(hashes).groupBy("dimension", "hash").count().where(F.col("count") > 1).isEmpty()
 
 
-def _with_keys_of_large_maps(rows: DataFrame, identified: DataFrame, maps: Mapping[Dimension, DataFrame]) -> DataFrame:
+def _shuffled_by_block(rows: DataFrame, n_rows: int, ranges: Ranges) -> DataFrame:
+    blocks = in_blocks(rows, ORDER)
+    packing = Packing(blocks.schema, ranges)
+    return packing.unpack(in_bounded_tasks(packing.pack(blocks), n_rows, block_column(ORDER)))
+
+
+def _with_keys_of_large_maps(
+    rows: DataFrame, identified: DataFrame, maps: Mapping[Dimension, DataFrame], ranges: Ranges
+) -> DataFrame:
     """Add the keys of the commonest members by broadcast. The others are looked up apart, and sorted in by row.
 
     `rows` are the `identified` ones with further columns. A hash tells apart rows that share a `src_order`.
@@ -218,7 +233,7 @@ def _with_keys_of_large_maps(rows: DataFrame, identified: DataFrame, maps: Mappi
     for part in parts:
         rows = rows.unionByName(part.found, allowMissingColumns=True)
     n_sorted = max(part.n_rows for part in parts) + sum(part.n_found for part in parts)
-    blocks = in_bounded_tasks(in_blocks(rows, ORDER), n_sorted, block_column(ORDER))
+    blocks = _shuffled_by_block(rows, n_sorted, ranges)
     same_row = Window.partitionBy(block_column(ORDER)).orderBy(ORDER, "_members").rangeBetween(0, 0)
     completed = {key: F.coalesce(key, F.max(key).over(same_row)) for key in foreign_keys}
     return blocks.withColumns(completed).where("_is_row").drop("_members", "_is_row")
