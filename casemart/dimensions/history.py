@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.model import HISTORY_START, LOCATION, MISSING, OPEN_END, REGION, REGION_TRANSFER, SCHEMAS, RegionTransfer
+from casemart.operators.lookup import possibly_matching
+from casemart.operators.sizing import joins_by_shuffle
 
 KEY, PLACE = LOCATION.key, LOCATION.natural_key
 HISTORY_COLUMNS = ("data_inicio", "data_fim", "versao", "flg_atual")
@@ -98,6 +100,26 @@ def version_changes(locations: DataFrame, **more: str) -> DataFrame:
     ).where(F.col("old_key").isNotNull())
 
 
+def of_versioned_places(stored: DataFrame | None, members: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """At least those `stored` rows and location `members` whose place has several versions once they are merged.
+
+    All rows of a place are kept or dropped together, and only hashes are shuffled to decide which.
+    """
+    if not joins_by_shuffle(members):
+        return stored, members
+    members = members.where(F.col("dimension") == LOCATION.table).withColumn("_place", F.xxhash64("natural_key"))
+    versions = members.where("is_new").select("_place")
+    if stored is not None:
+        stored = stored.withColumn("_place", F.xxhash64(PLACE))
+        versions = versions.union(stored.select("_place"))
+    several = versions.groupBy("_place").count().where(F.col("count") > 1)
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return possibly_matching(rows, several, ["_place"]).drop("_place")
+
+    return None if stored is None else narrowed(stored), narrowed(members)
+
+
 def changes_made(redone: DataFrame, members: DataFrame) -> DataFrame:
     """The steps of which a load added one or both versions, with the number of its facts in each version."""
     loaded = members.where(F.col("dimension") == LOCATION.table).select("natural_key", "region", "n_rows", "is_new")

@@ -108,6 +108,11 @@ def _bytes_from_small_files(table: DataFrame, estimate: int) -> int:
     return size
 
 
+def joins_by_shuffle(table: DataFrame) -> bool:
+    """Whether `table` is estimated to be beyond the broadcast threshold, so that a plain join would shuffle."""
+    return estimated_bytes(table) > _settings(table).autoBroadcastJoinThreshold()
+
+
 def dwarfs(table: DataFrame, other: DataFrame) -> bool:
     """Whether `table` is estimated to be beyond the broadcast threshold, and several times the size of `other`."""
     size = estimated_bytes(table)

@@ -12,6 +12,7 @@ from casemart.dimensions.defaults import default_row, inferred_rows
 from casemart.dimensions.history import (
     changes_made,
     merge_versions,
+    of_versioned_places,
     redone_places,
     repair_history,
     superseded,
@@ -74,7 +75,8 @@ class DimensionUpdate:
 
     def log_changes(self, members: DataFrame) -> None:
         """Add the places that gain a version beside another to `location_changes`, with the version before the load."""
-        redone = redone_places(self._stored[LOCATION.table], new_rows(members, LOCATION), self._transfers)
+        stored, members = of_versioned_places(self._stored[LOCATION.table], members)
+        redone = redone_places(stored, new_rows(members, LOCATION), self._transfers)
         steps = changes_made(redone, members).withColumn("after_version", F.lit(self._change.base.number))
         self._change.append(LOCATION_CHANGES_TABLE, steps)
 
