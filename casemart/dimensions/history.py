@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.model import HISTORY_START, LOCATION, MISSING, OPEN_END, REGION, REGION_TRANSFER, SCHEMAS, RegionTransfer
-from casemart.operators.lookup import possibly_matching
+from casemart.operators.lookup import certainly_unmatched, possibly_matching
 from casemart.operators.sizing import joins_by_shuffle
 
 KEY, PLACE = LOCATION.key, LOCATION.natural_key
@@ -44,7 +44,18 @@ def with_history(versions: DataFrame, transfers: Sequence[RegionTransfer]) -> Da
 
 def superseded(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """The stored rows of the places that gain a version."""
-    return stored.join(additions.select(PLACE), PLACE, "left_semi")
+    places = additions.select(PLACE)
+    candidates = possibly_matching(stored, places, [PLACE]) if joins_by_shuffle(places) else stored
+    return candidates.join(places, PLACE, "left_semi")
+
+
+def untouched(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """The stored rows of all other places. Only those that a key filter cannot rule out are ever shuffled."""
+    places = additions.select(PLACE)
+    if not joins_by_shuffle(places):
+        return stored.join(places, PLACE, "left_anti")
+    let_through = possibly_matching(stored, places, [PLACE]).join(places, PLACE, "left_anti")
+    return certainly_unmatched(stored, places, [PLACE]).unionByName(let_through)
 
 
 def redone_places(stored: DataFrame | None, additions: DataFrame, transfers: Sequence[RegionTransfer]) -> DataFrame:
@@ -56,8 +67,7 @@ def redone_places(stored: DataFrame | None, additions: DataFrame, transfers: Seq
 
 def merge_versions(stored: DataFrame, additions: DataFrame, transfers: Sequence[RegionTransfer]) -> DataFrame:
     """The whole dimension with new rows added. Only the places that gain a row have their history redone."""
-    untouched = stored.join(additions.select(PLACE), PLACE, "left_anti")
-    return redone_places(stored, additions, transfers).unionByName(untouched)
+    return redone_places(stored, additions, transfers).unionByName(untouched(stored, additions))
 
 
 def repair_history(stored: DataFrame, transfers: Sequence[RegionTransfer]) -> DataFrame:

@@ -108,12 +108,21 @@ def possibly_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Da
 
     The keys are hashed into a bitmap of fixed size. The more keys there are, the more other rows get through.
     """
+    return _join_key_filter(rows, keys, on, "left_semi")
+
+
+def certainly_unmatched(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the `rows` that `possibly_matching` leaves out."""
+    return _join_key_filter(rows, keys, on, "left_anti")
+
+
+def _join_key_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     slot = F.pmod(_key_hash(rows, on), F.lit(_FILTER_BITS))
     word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits"))
     is_set = (word == F.col("_filter_word")) & (F.bit_get("_filter_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def relevant_to(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
