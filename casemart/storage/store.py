@@ -26,6 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from casemart.errors import ConcurrentCommitError, MissingInputError
 from casemart.storage.filesystem import StoragePath
+from casemart.storage.scratch import COMPACT
 
 CLUSTER = "storage_cluster"
 
@@ -129,7 +130,7 @@ class TableStore:
         folder = f"{table}/{_WRITE_PREFIX}{uuid4().hex}"
         if CLUSTER in rows.columns:
             folder, partition_by = folder + _CLUSTERED_SUFFIX, [CLUSTER, *partition_by]
-        rows.write.partitionBy(*partition_by).parquet(self._full_path(folder))
+        rows.write.partitionBy(*partition_by).parquet(self._full_path(folder), compression=COMPACT)
         return folder
 
     def publish(self, version: Version) -> None:
